@@ -1,0 +1,63 @@
+"""What happens to input that a job cannot use: it is set aside, or it fails the job.
+
+Readers mark such rows with a non-null ``reason`` column. Jobs take a ``Quarantine | None``, where
+None is the strict setting.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tracetally.sinks.partitioned import PartitionedTable
+from tracetally.storage import Folder, cached
+
+
+class Quarantine(PartitionedTable):
+    """A dead-letter table: input rows of the given schema, unchanged, partitioned by ``reason``."""
+
+    def __init__(self, folder: Folder, schema: T.StructType):
+        with_reason = T.StructType(list(schema.fields)).add("reason", T.StringType())
+        super().__init__(folder, with_reason, partition_by=["reason"])
+
+
+def accepted(rows: DataFrame) -> DataFrame:
+    """The rows that a reader could use."""
+    return rows.where(F.col("reason").isNull()).drop("reason")
+
+
+def rejected(rows: DataFrame) -> DataFrame:
+    """The rows that a reader could not use."""
+    return rows.where(F.col("reason").isNotNull())
+
+
+def all_or_fail(rows: DataFrame) -> DataFrame:
+    """Like :func:`accepted`, but the job fails at the first rejected row."""
+    failure = F.raise_error(F.concat(F.lit("strict mode refuses its input: "), "reason"))
+    checked = F.when(F.col("reason").isNull(), F.struct(*rows.columns)).otherwise(failure)
+    # Behind a generator, no later filter can drop a bad row before it is checked.
+    return rows.select(F.inline(F.array(checked))).drop("reason")
+
+
+@contextmanager
+def screened(
+    rows: DataFrame, quarantine: Quarantine | None, load_id: str | None = None
+) -> Iterator[DataFrame]:
+    """Set the rejected rows aside and give the accepted ones, decoding the input only once.
+
+    With a ``load_id`` the rejected rows are appended, as a stream needs it. Without one they
+    replace those of the previous run.
+    """
+    if quarantine is None:
+        yield all_or_fail(rows)
+        return
+    with cached(rows):
+        if load_id:
+            quarantine.append(rejected(rows), load_id)
+        else:
+            quarantine.replace_all(rejected(rows))
+        yield accepted(rows)
