@@ -6,7 +6,7 @@ from tracetally.plans.job_config import JobConfig, span_rate_config
 from tracetally.plans.rollup_spec import GroupField, Measure, RollupSpec
 from tracetally.plans.table_spec import SortKey, TableColumn, TableSpec
 from tracetally.session import build_session
-from tracetally.sinks.quarantine import Quarantine
+from tracetally.sinks.intake import Intake
 from tracetally.sinks.target import TargetTable
 from tracetally.storage import Folder
 from tracetally.streaming.runner import StreamRunner, finish
@@ -15,9 +15,9 @@ __all__ = [
     "ConfigError",
     "Folder",
     "GroupField",
+    "Intake",
     "JobConfig",
     "Measure",
-    "Quarantine",
     "RollupSpec",
     "SortKey",
     "StreamRunner",

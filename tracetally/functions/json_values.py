@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,39 +16,30 @@ _STRICT_SYNTAX = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
-_END_MARK = "end of 'text'"
+# A member name that no input can know, and therefore cannot forge.
+_MARK = f"m{secrets.token_hex(6)}"
 _SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 
 
-def with_document(
-    rows: DataFrame, text: Column, shape: T.StructType, renamed: T.StructType
-) -> DataFrame:
-    """Parse ``text`` once per row and add the columns ``is_object`` and ``document``.
-
-    ``is_object`` is true if the text is one complete JSON object of the given ``shape``. Only
-    then does ``document`` hold its members, converted by position to the fields of ``renamed``.
+def parse_object(text: Column, shape: T.StructType, content: Callable[[Column], Column]) -> Column:
+    """``content`` of the parsed ``text``; null unless it is one complete object of that ``shape``.
 
     Spark's parser stops after the first value and ignores what follows it. The text is therefore
     parsed as the first item of a list whose second item is a mark: only a text that ends where
     its object ends leaves the mark in its place.
+
+    The result is a generator of one row. Filters are not pushed through a generator, so none of
+    them gets its own copy of the parse.
     """
-    mark = T.StructField(_END_MARK, T.BooleanType())
-    wrapper = (
-        T.StructType()
-        .add("items", T.ArrayType(T.StructType([*shape.fields, mark])))
-        .add("broken", T.StringType())
-    )
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
-    # Filters are not pushed through a generator, so none of them gets its own copy of the parse.
-    parsed = rows.withColumn(
-        "_parsed", F.explode(F.array(F.from_json(wrapped, wrapper, _STRICT_SYNTAX)))
-    )
-    items = F.col("_parsed.items")
-    first, second = F.get(items, 0), F.get(items, 1)
-    complete = F.col("_parsed.broken").isNull() & (F.size(items) == 2) & second[_END_MARK]
-    is_object = F.coalesce(complete & first.isNotNull(), F.lit(False))
-    document = F.when(is_object, first.try_cast(T.StructType([*renamed.fields, mark])))
-    return parsed.withColumns({"is_object": is_object, "document": document}).drop("_parsed")
+    item = T.StructType(list(shape.fields)).add(_MARK, T.BooleanType())
+    wrapper = T.StructType().add(_MARK, T.ArrayType(item)).add("broken", T.StringType())
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+
+    def checked(parsed: Column) -> Column:
+        first, second = F.get(parsed[_MARK], 0), F.get(parsed[_MARK], 1)
+        return F.when(parsed["broken"].isNull() & first.isNotNull() & second[_MARK], content(first))
+
+    return F.explode(F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT_SYNTAX)), checked))
 
 
 class PathReader:
@@ -59,21 +51,25 @@ class PathReader:
 
     def __init__(self, column: str, paths: Iterable[JsonPath]):
         self._text = F.col(column)
-        names = dict.fromkeys(path.steps[0] for path in paths if isinstance(path.steps[0], str))
+        self._numbers = {path: number for number, path in enumerate(dict.fromkeys(paths))}
+        starts = dict.fromkeys(path.steps[0] for path in self._numbers)
         # JSON names are case-sensitive and Spark's field names are not, hence the numbering.
-        self._fields = {name: f"member_{number}" for number, name in enumerate(names)}
+        self._members = {name: f"m{n}" for n, name in enumerate(starts) if isinstance(name, str)}
 
     def parse(self, rows: DataFrame) -> DataFrame:
-        """Add ``is_object`` and the parsed members to ``rows``."""
-        shape, renamed = (
-            T.StructType([T.StructField(name, T.VariantType()) for name in names])
-            for names in (self._fields.keys(), self._fields.values())
-        )
-        return with_document(rows, self._text, shape, renamed)
+        """Add ``is_object``, and the type name and the text of the value at each path."""
+        shape = T.StructType([T.StructField(name, T.VariantType()) for name in self._members])
+        fields = "".join(f"{field} variant, " for field in self._members.values())
+        renamed = f"struct<{fields}mark boolean>"
+        document = parse_object(self._text, shape, lambda members: members.cast(renamed))
+        found = {"is_object": F.col("_document").isNotNull()}
+        for path, number in self._numbers.items():
+            found[f"_kind_{number}"], found[f"_text_{number}"] = self._kind_and_text(path)
+        return rows.withColumn("_document", document).withColumns(found).drop("_document")
 
     def group_value(self, path: JsonPath) -> Column:
         """The string, integer or boolean at ``path`` as text; null for anything else."""
-        kind, text = self._read(path)
+        kind, text = self._found(path)
         # Fractions and integers beyond 64 bits parse alike; only their spelling tells them apart.
         spelling = F.get_json_object(self._text, str(path))
         return F.when(kind.isin("STRING", "BIGINT", "BOOLEAN"), text).when(
@@ -83,14 +79,16 @@ class PathReader:
 
     def measure(self, path: JsonPath) -> Column:
         """The 64-bit integer at ``path``, bare or as quoted digits; null for anything else."""
-        kind, text = self._read(path)
+        kind, text = self._found(path)
         is_integer = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(_SIGNED_DIGITS))
         return F.when(is_integer, text.try_cast("long"))
 
-    def _read(self, path: JsonPath) -> tuple[Column, Column]:
-        """The type name and the text of the value at ``path``."""
-        field = self._fields.get(path.steps[0])
-        member = F.col("document")[field] if field else F.lit(None).cast("variant")
+    def _found(self, path: JsonPath) -> tuple[Column, Column]:
+        return F.col(f"_kind_{self._numbers[path]}"), F.col(f"_text_{self._numbers[path]}")
+
+    def _kind_and_text(self, path: JsonPath) -> tuple[Column, Column]:
+        field = self._members.get(path.steps[0])
+        value = F.col("_document")[field] if field else F.lit(None).cast("variant")
         below = str(JsonPath(path.steps[1:]))
-        value = F.try_variant_get(member, below, "variant") if path.steps[1:] else member
-        return F.schema_of_variant(value), F.try_variant_get(member, below, "string")
+        leaf = F.try_variant_get(value, below, "variant") if path.steps[1:] else value
+        return F.schema_of_variant(leaf), F.try_variant_get(value, below, "string")

@@ -61,9 +61,7 @@ class ConfiguredRollups:
         Records without a positive event time open no window.
         """
         typed = self._parse(records)
-        queries = [runner.branch("parse").start_files(typed, self._parsed_folder)]
-        if runner.trigger_seconds is None:
-            finish(queries)
+        queries = [runner.upstream(runner.branch("parse").start_files(typed, self._parsed_folder))]
         reader = records.sparkSession.readStream.schema(typed.schema)
         parsed = reader.parquet(self._parsed_folder.path).where(F.col("event_ms") > 0)
         for config_id, table in self.tables.items():

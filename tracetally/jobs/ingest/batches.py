@@ -12,7 +12,7 @@ from tracetally.sources.otlp import (
     Projection,
     service_of,
     spans_of,
-    start_ns,
+    start_of,
     unnest_numbered,
 )
 from tracetally.sources.records import span_record
@@ -23,7 +23,7 @@ from tracetally.storage import run_folder
 def locate_spans(batches: DataFrame) -> DataFrame:
     """One row per span, with its position in each of the three nested lists."""
     place = ["batch_id", "resource_index"]
-    start = start_ns(F.col("span"))
+    start = start_of(F.col("span"))
     return (
         _resources(batches)
         .withColumn("service", service_of(F.col("entry")))

@@ -8,33 +8,34 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracetally.sinks.partitioned import store, store_by_day
-from tracetally.sinks.quarantine import Quarantine, rejected, screened
+from tracetally.sinks.intake import Intake
+from tracetally.sinks.partitioned import store
 from tracetally.sources.messages import JSON, PROTOBUF, decode
-from tracetally.sources.otlp import SPAN_TABLE, span_table, spans_of, start_ns
+from tracetally.sources.otlp import SPAN_TABLE, span_table, spans_of, start_of
+from tracetally.sources.rejection import REJECTED, is_rejected, rejected
 from tracetally.sources.tables import read_table
 from tracetally.storage import Folder, run_folder
 
 
-def write_span_table(
+def span_table_intake(
     messages: DataFrame, encoding: str, folder: Folder, strict: bool = False
-) -> DataFrame:
-    """Decode a topic into ``<folder>/spans``, partitioned by day, and return that table."""
-    quarantine = None if strict else Quarantine(folder / "quarantine", messages.schema)
-    with screened(decode(messages, encoding, SPAN_TABLE), quarantine) as usable:
-        return store_by_day(span_table(usable, ["message_id"]), folder / "spans", "event_time")
+) -> Intake:
+    """An intake of flat spans by the day they started, and bad messages by the day they came."""
+    spans = span_table(decode(messages, encoding, SPAN_TABLE), ["message_id", REJECTED])
+    day = F.coalesce("rejected.appended_at", "event_time").cast("date")
+    return Intake(spans.withColumn("day", day), folder, strict, partition_by=["day"])
 
 
 def otlp_protobuf_decode(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Decode the archived protobuf topic into a flat span table."""
-    messages = read_table(spark, data_dir, "otlp_messages")
-    return write_span_table(messages, PROTOBUF, run_folder(spark, "decoded"), strict)
+    messages, folder = read_table(spark, data_dir, "otlp_messages"), run_folder(spark, "spans")
+    return span_table_intake(messages, PROTOBUF, folder, strict).write().drop("day")
 
 
 def otlp_json_decode(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Decode the archived OTLP/JSON topic into a flat span table."""
-    messages = read_table(spark, data_dir, "otlp_json_messages")
-    return write_span_table(messages, JSON, run_folder(spark, "decoded"), strict)
+    messages, folder = read_table(spark, data_dir, "otlp_json_messages"), run_folder(spark, "spans")
+    return span_table_intake(messages, JSON, folder, strict).write().drop("day")
 
 
 def dead_letters(topics: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,8 +75,8 @@ def describe_partitions(messages: DataFrame, encoding: str) -> DataFrame:
     sized = messages.select(
         "topic_partition", "topic_offset", "payload", F.octet_length("payload").alias("bytes")
     )
-    starts = F.transform(F.flatten(F.transform("resource_spans", spans_of)), start_ns)
-    offset, is_bad = F.col("topic_offset"), F.col("reason").isNotNull()
+    starts = F.transform(F.flatten(F.transform("resource_spans", spans_of)), start_of)
+    offset, is_bad = F.col("topic_offset"), is_rejected()
     ranges = (
         decode(sized, encoding)
         .withColumn("starts", F.coalesce(starts, F.array()))

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracetally.plans.rollup_spec import GroupField, Measure, RollupSpec
-from tracetally.sinks.quarantine import Quarantine, all_or_fail, rejected
+from tracetally.sinks.intake import Intake
 from tracetally.sources.records import RecordReader
+from tracetally.sources.rejection import rejection
 from tracetally.sources.tables import read_table
-from tracetally.storage import Folder, materialize, run_folder
+from tracetally.storage import run_folder
 
 _SERVICE = GroupField("service", "$.service")
 _BYTES = Measure("bytes", "$.http.bytes")
@@ -27,33 +27,23 @@ SHOWN_FIELDS = RollupSpec(
 )
 
 
-def extract_fields(
-    records: DataFrame,
-    shown: RollupSpec,
-    required: RollupSpec,
-    folder: Folder,
-    strict: bool = False,
-) -> DataFrame:
-    """Every record's values at the paths of ``shown``, and whether ``required`` accepts it.
-
-    Records that are not accepted go to ``<folder>/quarantine``, or fail a strict job.
-    """
+def extract_fields(records: DataFrame, shown: RollupSpec, required: RollupSpec) -> DataFrame:
+    """Every record's values at the paths of ``shown``, and whether ``required`` accepts it."""
     reader = RecordReader([shown, required])
-    is_accepted = F.col("reason").isNull()
-    values = (
-        reader.extract(records)
-        .withColumn("reason", reader.reason(required))
-        .select(*records.columns, "is_object", *reader.columns(shown), "reason")
-        .withColumns({"accepted": is_accepted, "body": F.when(~is_accepted, F.col("body"))})
+    reason = reader.reason(required)
+    return reader.extract(records).select(
+        "record_id",
+        "is_object",
+        *reader.columns(shown),
+        reason.isNull().alias("accepted"),
+        rejection(records.columns, reason),
     )
-    stored = materialize(all_or_fail(values) if strict else values, folder / "fields")
-    if not strict:
-        Quarantine(folder / "quarantine", records.schema).replace_all(rejected(stored))
-    return stored.select("record_id", "is_object", *shown.row_columns[1:], "accepted")
 
 
 def record_field_extract(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Read group values and a strict integer measure from each record; set aside the unusable."""
     records = read_table(spark, data_dir, "span_records")
-    folder = run_folder(spark, "record_fields")
-    return extract_fields(records, SHOWN_FIELDS, REQUIRED_FIELDS, folder, strict)
+    fields = extract_fields(records, SHOWN_FIELDS, REQUIRED_FIELDS)
+    intake = Intake(fields, run_folder(spark, "record_fields"), strict)
+    intake.write()
+    return intake.everything()

@@ -19,6 +19,7 @@ from tracetally.functions.clock import (
 )
 from tracetally.functions.integers import floor_to
 from tracetally.jobs.maintenance.layout import rate_table
+from tracetally.operators.rollup import combine
 from tracetally.operators.stored_rates import totals_per
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS
 from tracetally.plans.table_spec import TableColumn
@@ -63,15 +64,18 @@ def target_table_retention(spark: SparkSession, data_dir: str, now: datetime = N
     return table.read().select("day", "ts", "service", "cnt")
 
 
-def compact(table: TargetTable, window_seconds: int, days: Iterable[date] | None = None) -> None:
+def compact(
+    table: TargetTable, window_seconds: int, method: str = "sum", days: Iterable[date] | None = None
+) -> None:
     """Merge the rows that separate inserts left for one group and window, in some days or all.
 
-    Text columns make the group, integer columns are added up, and the earliest time is kept.
-    Each day changes over in one step, so a run that stops halfway loses and doubles nothing.
+    Text columns make the group, integer columns are combined by the rollup's ``method``, and the
+    earliest time is kept. Each day changes over in one step, so a run that stops halfway loses
+    and doubles nothing.
     """
     time, *others = table.spec.columns
     groups = [column.name for column in others if column.spark_type != "bigint"]
-    sums = [F.sum(c.name).alias(c.name) for c in others if c.spark_type == "bigint"]
+    sums = [combine(F.col(c.name), method).alias(c.name) for c in others if c.name not in groups]
 
     def merge(rows: DataFrame) -> DataFrame:
         windows = rows.withColumn("_window", bucket_start(time.name, window_seconds))

@@ -12,9 +12,9 @@ from tracetally.functions.integers import divide
 from tracetally.operators.ordered import earlier_max
 from tracetally.operators.spans import labelled
 from tracetally.plans.rollup_spec import ALLOWANCE_SECONDS, RATE_WINDOW_SECONDS
-from tracetally.sinks.quarantine import accepted
 from tracetally.sources.messages import PROTOBUF, decode
 from tracetally.sources.otlp import unnest_started
+from tracetally.sources.rejection import accepted
 from tracetally.sources.tables import read_table
 from tracetally.storage import materialize, run_folder
 
@@ -38,7 +38,7 @@ def audit_late_spans(
         epoch_us(F.col("appended_at")).alias("arrival"), "message_id", "payload"
     )
     spans = unnest_started(accepted(decode(arrivals, encoding)), ["arrival", "message_id"])
-    spans = materialize(spans.drop("span"), run_folder(messages.sparkSession, "arrivals"))
+    spans = materialize(spans.drop("span", "start_ns"), run_folder(spans.sparkSession, "arrivals"))
     # Taken in order of event time, a message's own spans cannot close each other's windows.
     highest = earlier_max(spans, ["arrival", "message_id", "event_ms"], ["event_ms"])["event_ms"]
     overdue = F.col("overdue_ms")

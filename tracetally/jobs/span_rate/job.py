@@ -3,88 +3,83 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tracetally.functions.clock import ns_to_ms
 from tracetally.operators.rollup import rollup
 from tracetally.plans.job_config import JobConfig
 from tracetally.plans.rollup_spec import RollupSpec
 from tracetally.sinks.database import DatabaseTable
-from tracetally.sinks.quarantine import Quarantine, accepted, all_or_fail, rejected, screened
+from tracetally.sinks.intake import Intake
 from tracetally.sinks.target import TargetTable
 from tracetally.sources.messages import PROTOBUF, decode
-from tracetally.sources.otlp import unnest, unnest_started
+from tracetally.sources.otlp import unnest
 from tracetally.sources.records import span_record_columns
+from tracetally.sources.rejection import REJECTED, accepted, fail_on_rejected
 from tracetally.storage import Folder
 from tracetally.streaming.runner import StreamRunner
 
 
+def span_starts(messages: DataFrame, encoding: str) -> DataFrame:
+    """All that a rate needs of a topic: ``service`` and ``start_ns`` per span, and ``rejected``."""
+    return unnest(decode(messages, encoding), [REJECTED]).select("service", "start_ns", REJECTED)
+
+
 def span_rollup(spans: DataFrame, spec: RollupSpec) -> DataFrame:
-    """Roll unnested spans up to rows of time, groups and measure."""
-    records = spans.select("event_ms", *span_record_columns(spec))
+    """Roll rows of ``service`` and ``start_ns`` up to rows of time, groups and measure."""
+    records = spans.select(ns_to_ms("start_ns").alias("event_ms"), *span_record_columns(spec))
     return rollup(records, spec).select(*spec.row_columns)
 
 
 class SpanRateJob:
     """One rollup of a span topic, as a stream or as a backfill.
 
-    Messages that cannot be decoded go to ``quarantine``. Without one the job is strict, and the
-    first such message fails it.
+    Creating the job checks the config and creates its table if absent: in the database if the
+    config names a host, and else in ``warehouse``. Messages that cannot be decoded are
+    quarantined in ``warehouse``, or fail a ``strict`` job.
     """
 
     def __init__(
-        self,
-        spec: RollupSpec,
-        table: TargetTable | DatabaseTable,
-        quarantine: Quarantine | None,
-        encoding: str = PROTOBUF,
+        self, config: JobConfig, warehouse: Folder, encoding: str = PROTOBUF, strict: bool = False
     ):
-        self.spec = spec
-        self.table = table
-        self.quarantine = quarantine
-        self.encoding = encoding
-
-    @classmethod
-    def create(
-        cls,
-        config: JobConfig,
-        warehouse: Folder,
-        message_schema: T.StructType,
-        encoding: str = PROTOBUF,
-        strict: bool = False,
-    ) -> SpanRateJob:
-        """Check the config against a span's record, and create its table if absent.
-
-        The table is in the database if the config names a host, and else in ``warehouse``. The
-        quarantine is always in ``warehouse``.
-        """
         span_record_columns(config.rollup)
+        self.spec = config.rollup
+        self.encoding = encoding
+        self.strict = strict
+        self._intakes = warehouse / f"{config.table.name}_intake"
         if config.connection.host:
-            table = DatabaseTable(config.table, config.connection)
-            table.create(warehouse.spark)
+            self.table = DatabaseTable(config.table, config.connection)
+            self.table.create(warehouse.spark)
         else:
-            table = TargetTable.create(warehouse, config.table)
-        quarantine = Quarantine(warehouse / f"{config.table.name}_quarantine", message_schema)
-        return cls(config.rollup, table, None if strict else quarantine, encoding)
+            self.table = TargetTable.create(warehouse, config.table)
 
     def start(self, messages: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
         """Insert each window once, when it closes. Spans without a positive start are dropped.
 
-        The quarantine is filled by a second query, which only validates the payloads.
+        The topic is read and decoded once. A strict job is a single query. Otherwise one query
+        lands the span starts and the bad messages, and a second rolls the span starts up.
         """
-        decoded = decode(messages, self.encoding)
-        usable = accepted(decoded) if self.quarantine else all_or_fail(decoded)
-        windows = span_rollup(unnest_started(usable), self.spec)
-        queries = [runner.branch("rollup").start(windows, self.table.insert)]
-        if self.quarantine:
-            bad = rejected(decode(messages, self.encoding, projection=None))
-            queries.append(runner.branch("quarantine").start(bad, self.quarantine.append))
-        return queries
+        if self.strict:
+            queries, name = [], "strict_rollup"
+            spans = accepted(fail_on_rejected(span_starts(messages, self.encoding)))
+        else:
+            intake = self.intake(messages, runner)
+            queries, name = [runner.upstream(intake.start(runner.branch("intake")))], "rollup"
+            spans = intake.accepted(streaming=True)
+        windows = span_rollup(spans.where(F.col("start_ns") > 0), self.spec)
+        return [*queries, runner.branch(name).start(windows, self.table.insert)]
+
+    def intake(self, messages: DataFrame, runner: StreamRunner) -> Intake:
+        """The intake, and so the quarantine, of the stream that ``runner`` runs."""
+        folder = self._intakes / f"stream-{runner.stream_id()}"
+        return Intake(span_starts(messages, self.encoding), folder)
 
-    def backfill(self, messages: DataFrame) -> None:
+    def backfill(self, messages: DataFrame) -> Intake:
         """Compute every window of an archive, and replace the days that they fall on."""
         if not isinstance(self.table, TargetTable):
             raise TypeError("a backfill replaces whole days, which needs a table kept in files")
-        with screened(decode(messages, self.encoding), self.quarantine) as usable:
-            windows = span_rollup(unnest(usable), self.spec)
-            self.table.replace_partitions(self.table.conform(windows))
+        folder = self._intakes.new_child("backfill")
+        intake = Intake(span_starts(messages, self.encoding), folder, self.strict)
+        self.table.replace_partitions(self.table.conform(span_rollup(intake.write(), self.spec)))
+        return intake

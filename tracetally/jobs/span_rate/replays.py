@@ -40,7 +40,7 @@ def span_rate_stream_restart(
     folder = run_folder(spark, "span_rate")
     topic = FolderTopic(folder / "topic", archive.schema)
     for _ in topic.replay(archive, "appended_at", [restart_at]):
-        job = SpanRateJob.create(span_rate_config(), folder, archive.schema)
+        job = SpanRateJob(span_rate_config(), folder)
         finish(job.start(topic.stream(), StreamRunner(folder / "checkpoint")))
     return job.table.rows()
 
@@ -52,7 +52,7 @@ def span_rate_stream_from_latest(
     archive = read_table(spark, data_dir, "otlp_messages")
     folder = run_folder(spark, "span_rate")
     topic = FolderTopic(folder / "topic", archive.schema)
-    job = SpanRateJob.create(span_rate_config(), folder, archive.schema)
+    job = SpanRateJob(span_rate_config(), folder)
     runner = StreamRunner(folder / "checkpoint")
     for _ in topic.replay(archive, "appended_at", [first_start]):
         finish(job.start(topic.stream_from_latest(runner.checkpoint), runner))
@@ -63,10 +63,8 @@ def span_rate_backfill(
     spark: SparkSession, data_dir: str, config: JobConfig | None = None, strict: bool = False
 ) -> DataFrame:
     """Build the target table from the whole archived topic, late spans and open windows too."""
-    archive = read_table(spark, data_dir, "otlp_messages")
-    folder = run_folder(spark, "span_rate")
-    job = SpanRateJob.create(config or span_rate_config(), folder, archive.schema, strict=strict)
-    job.backfill(archive)
+    job = SpanRateJob(config or span_rate_config(), run_folder(spark, "span_rate"), strict=strict)
+    job.backfill(read_table(spark, data_dir, "otlp_messages"))
     return job.table.read()
 
 
@@ -74,7 +72,6 @@ def _work_off(
     messages: DataFrame, encoding: str, config: JobConfig | None, strict: bool
 ) -> DataFrame:
     folder = run_folder(messages.sparkSession, "span_rate")
-    config = config or span_rate_config()
-    job = SpanRateJob.create(config, folder, messages.schema, encoding, strict)
+    job = SpanRateJob(config or span_rate_config(), folder, encoding, strict)
     finish(job.start(messages, StreamRunner(folder / "checkpoint")))
     return job.table.rows()

@@ -16,8 +16,8 @@ from tracetally.functions.clock import MINUTE
 from tracetally.operators.rollup import combined_measure, rollup
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS, GroupField, Measure, RollupSpec
 from tracetally.sinks.partitioned import PartitionedTable, with_day_and_hour
-from tracetally.sinks.quarantine import accepted
 from tracetally.sources.records import read_records
+from tracetally.sources.rejection import accepted
 from tracetally.sources.tables import read_table
 from tracetally.sources.topics import FolderTopic
 from tracetally.storage import Folder, cached, run_folder

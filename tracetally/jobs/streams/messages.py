@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tracetally.functions.clock import HOUR, MINUTE, bucket_start, ns_to_ms, to_utc_clock
-from tracetally.jobs.span_rate.replays import RESTART
+from tracetally.functions.clock import MINUTE, ns_to_ms, to_utc_clock
 from tracetally.operators.rollup import first_seen, watermarked
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS
-from tracetally.sinks.partitioned import PartitionedTable, with_day_and_hour
-from tracetally.sinks.quarantine import Quarantine, accepted, screened
 from tracetally.sources.messages import PROTOBUF, decode
-from tracetally.sources.otlp import SPAN_TABLE, START_TIMES, Projection, span_table, unnest_started
+from tracetally.sources.otlp import START_TIMES, Projection, unnest_started
 from tracetally.sources.records import span_rate
-from tracetally.sources.tables import read_table, stream_table, trace_batch_schema
-from tracetally.sources.topics import FolderTopic
-from tracetally.storage import Folder, no_rows, run_folder
-from tracetally.streaming.runner import LARGE_STATE, StreamRunner, drain, finish
+from tracetally.sources.rejection import accepted
+from tracetally.sources.tables import stream_table, trace_batch_schema
+from tracetally.storage import run_folder
+from tracetally.streaming.runner import LARGE_STATE, drain
 
 SPAN_IDENTITY = Projection(("trace_id", "span_id", "start_time_unix_nano"))
 _RATE_WINDOW = f"{RATE_WINDOW_SECONDS} seconds"
@@ -36,7 +30,7 @@ def deduplicated_rates(batches: DataFrame) -> DataFrame:
     identity = (
         F.coalesce("span.trace_id", F.lit("")).alias("trace_id"),
         F.coalesce("span.span_id", F.lit("")).alias("span_id"),
-        F.col("span.start_time_unix_nano").alias("start_ns"),
+        "start_ns",
     )
     return (
         watermarked(unnest_started(batches))
@@ -79,52 +73,3 @@ def stream_peak_rate_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each minute's greatest and least 5-second rate per service."""
     batches = stream_table(spark, data_dir, "trace_batches", trace_batch_schema(START_TIMES))
     return drain(peak_rates(batches), run_folder(spark, "peak_rates"))
-
-
-class SpanArchive:
-    """A flat span table partitioned by arrival hour, and a dead-letter table beside it."""
-
-    def __init__(self, folder: Folder, message_schema: T.StructType, encoding: str = PROTOBUF):
-        self.encoding = encoding
-        self._origin = [name for name in message_schema.names if name != "payload"]
-        self.dead_letters = Quarantine(folder / "dead_letters", message_schema)
-        empty = decode(no_rows(folder.spark, message_schema), encoding, SPAN_TABLE)
-        self.spans = PartitionedTable(
-            folder / "spans", self._flatten(empty).schema, ["day", "hour"], sort_by=["service"]
-        )
-
-    def append(self, messages: DataFrame, load_id: str) -> None:
-        """Decode a micro-batch once for both tables. Repeating a ``load_id`` adds to neither."""
-        decoded = decode(messages, self.encoding, SPAN_TABLE)
-        with screened(decoded, self.dead_letters, load_id) as usable:
-            self.spans.append(self._flatten(usable), load_id)
-
-    def report(self) -> DataFrame:
-        """What the archive holds per arrival hour and service."""
-        return (
-            self.spans.read()
-            .withColumn("hour_start", bucket_start("appended_at", HOUR))
-            .groupBy("hour_start", "service")
-            .agg(
-                F.count("*").alias("span_count"),
-                F.count_distinct(F.struct(*self._origin)).alias("messages"),
-                F.min("start_ns").alias("least_start_ns"),
-                F.max("start_ns").alias("greatest_start_ns"),
-            )
-        )
-
-    def _flatten(self, batches: DataFrame) -> DataFrame:
-        return with_day_and_hour(span_table(batches, self._origin), "appended_at")
-
-
-def stream_span_archive(
-    spark: SparkSession, data_dir: str, restart_at: datetime = RESTART
-) -> DataFrame:
-    """Archive the topic's spans exactly once across a restart, and report on the archive."""
-    messages = read_table(spark, data_dir, "otlp_messages")
-    folder = run_folder(spark, "span_archive")
-    topic = FolderTopic(folder / "topic", messages.schema)
-    archive = SpanArchive(folder, messages.schema)
-    for _ in topic.replay(messages, "appended_at", [restart_at]):
-        finish([StreamRunner(folder / "checkpoint").start(topic.stream(), archive.append)])
-    return archive.report()

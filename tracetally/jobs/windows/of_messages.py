@@ -8,22 +8,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracetally.functions.attributes import last_entry
+from tracetally.functions.attributes import SERVICE_KEY, last_entry
 from tracetally.functions.clock import MINUTE
 from tracetally.functions.integers import exact_sum
+from tracetally.jobs.span_rate.job import span_starts
 from tracetally.operators.rollup import first_seen, rollup, tumble
-from tracetally.operators.spans import STATUS_ERROR
+from tracetally.operators.spans import STATUS_ERROR, started
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS, GroupField, Measure, RollupSpec
-from tracetally.sinks.quarantine import Quarantine, accepted, screened
+from tracetally.sinks.intake import Intake
 from tracetally.sources.messages import JSON, PROTOBUF, decode
 from tracetally.sources.otlp import START_TIMES, Projection, unnest, unnest_started
 from tracetally.sources.records import span_rate, span_record_columns
+from tracetally.sources.rejection import accepted
 from tracetally.sources.tables import read_table, read_trace_batches
-from tracetally.storage import materialize, run_folder
+from tracetally.storage import run_folder
 
 ROLLOUT_LABELS = {"environment": "deployment.environment", "version": "service.version"}
 ROUTE, STATUS, SIZE = "http.route", "http.status_code", "http.response_size"
-HTTP_ATTRIBUTES = Projection(("start_time_unix_nano", "attributes"), (ROUTE, STATUS, SIZE))
+HTTP_FIELDS = Projection(("start_time_unix_nano", "attributes"), (SERVICE_KEY, ROUTE, STATUS, SIZE))
 
 
 def window_span_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,24 +82,21 @@ def count_by_route(batches: DataFrame, window_seconds: int = 5 * MINUTE) -> Data
 def span_attribute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes per route and HTTP status, from the protobuf topic's span attributes."""
     messages = read_table(spark, data_dir, "otlp_messages").select("payload")
-    return count_by_route(accepted(decode(messages, PROTOBUF, HTTP_ATTRIBUTES)))
+    return count_by_route(accepted(decode(messages, PROTOBUF, HTTP_FIELDS)))
 
 
 def combined_rate(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """One rate per service over several decoded sources, with ``<source>_spans`` for each.
+    """One rate per service over the spans of several sources, with ``<source>_spans`` for each.
 
     The rate is taken from the joint count, so it is cut to an integer only once.
     """
-    spans = reduce(
-        DataFrame.union,
-        (
-            unnest_started(batches).select("service", "event_ms", F.lit(name).alias("source"))
-            for name, batches in sources.items()
-        ),
+    tagged = (
+        spans.select("service", "start_ns", F.lit(name).alias("source"))
+        for name, spans in sources.items()
     )
     counts = {f"{name}_spans": F.count_if(F.col("source") == name) for name in sources}
     windows = tumble(
-        spans,
+        started(reduce(DataFrame.union, tagged)),
         RATE_WINDOW_SECONDS,
         ["service"],
         first_seen(),
@@ -110,14 +109,9 @@ def combined_rate(sources: Mapping[str, DataFrame]) -> DataFrame:
 def mixed_encoding_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rate per service over traffic that comes as protobuf, as JSON and as nested columns."""
     folder = run_folder(spark, "mixed_rate")
-    binary = read_table(spark, data_dir, "otlp_messages")
-    text = read_table(spark, data_dir, "otlp_json_messages")
-    binary_quarantine = Quarantine(folder / "protobuf_quarantine", binary.schema)
-    text_quarantine = Quarantine(folder / "json_quarantine", text.schema)
-    with (
-        screened(decode(binary, PROTOBUF), binary_quarantine) as from_binary,
-        screened(decode(text, JSON), text_quarantine) as from_text,
-    ):
-        nested = read_trace_batches(spark, data_dir, START_TIMES)
-        rates = combined_rate({PROTOBUF: from_binary, JSON: from_text, "nested": nested})
-        return materialize(rates, folder / "windows")
+    sources = {}
+    for encoding, table in {PROTOBUF: "otlp_messages", JSON: "otlp_json_messages"}.items():
+        spans = span_starts(read_table(spark, data_dir, table), encoding)
+        sources[encoding] = Intake(spans, folder / encoding).write()
+    sources["nested"] = unnest(read_trace_batches(spark, data_dir, START_TIMES))
+    return combined_rate(sources)

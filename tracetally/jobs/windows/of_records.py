@@ -10,10 +10,11 @@ from tracetally.functions.clock import HOUR, MINUTE, epoch_us
 from tracetally.functions.integers import divide
 from tracetally.operators.rollup import combined_measure, first_seen, rollup, tumble
 from tracetally.plans.rollup_spec import GroupField, Measure, RollupSpec
-from tracetally.sinks.quarantine import Quarantine, screened
+from tracetally.sinks.intake import Intake
 from tracetally.sources.records import read_records
+from tracetally.sources.rejection import REJECTED
 from tracetally.sources.tables import read_table
-from tracetally.storage import Folder, materialize, run_folder
+from tracetally.storage import Folder, run_folder
 
 SERVICE = GroupField("service", "$.service")
 REGION = GroupField("region", "$.region")
@@ -22,13 +23,9 @@ REGION = GroupField("region", "$.region")
 def rollup_records(
     records: DataFrame, spec: RollupSpec, folder: Folder, strict: bool = False
 ) -> DataFrame:
-    """Write a rollup of JSON records to ``<folder>/windows``, parsing each record once.
-
-    Rejected records go to ``<folder>/quarantine``, or fail a strict job.
-    """
-    quarantine = None if strict else Quarantine(folder / "quarantine", records.schema)
-    with screened(read_records(records, spec), quarantine) as usable:
-        return materialize(rollup(usable, spec), folder / "windows")
+    """Roll JSON records up. Rejected ones are quarantined in ``folder``, or fail a strict job."""
+    columns = ["event_ms", *spec.group_names, spec.measure.name, REJECTED]
+    return rollup(Intake(read_records(records, spec).select(columns), folder, strict).write(), spec)
 
 
 def window_sum_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +59,11 @@ def event_table_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = events.withColumns(
         {"event_ms": divide(epoch_us(F.col("ts")), 1000), "service": or_unknown("event_type")}
     )
-    folder = run_folder(spark, "event_rollup")
-    quarantine = Quarantine(folder / "quarantine", events.schema)
-    with screened(read_records(typed, spec, column="props"), quarantine) as usable:
-        hours = tumble(usable, HOUR, ["service"], first_seen(), combined_measure(spec))
-        return materialize(hours, folder / "windows")
+    values = read_records(typed, spec, "props").select("event_ms", "service", "total", REJECTED)
+    usable = Intake(values, run_folder(spark, "events")).write()
+    return tumble(usable, HOUR, ["service"], first_seen(), combined_measure(spec))
 
 
 def _over_span_records(spark: SparkSession, data_dir: str, spec: RollupSpec) -> DataFrame:
     records = read_table(spark, data_dir, "span_records")
-    return rollup_records(records, spec, run_folder(spark, "record_rollup"))
+    return rollup_records(records, spec, run_folder(spark, "records"))

@@ -6,7 +6,6 @@ and what the earlier slices contribute is carried in as one value per slice.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -14,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tracetally.functions.constants import constant
+
 ROWS_PER_SLICE = 1_000_000
 MAX_SLICES = 2**15
 _PROBES_PER_SLICE = 20
@@ -63,6 +64,4 @@ def earlier_max(rows: DataFrame, order: Sequence[str], values: Sequence[str]) ->
 
 
 def _literal_rows(rows: Sequence[Row | None], schema: T.StructType) -> Column:
-    """An array of structs as one constant, instead of an expression per value."""
-    text = json.dumps([row and row.asDict() for row in rows])
-    return F.from_json(F.lit(text), T.ArrayType(schema))
+    return constant([row and row.asDict() for row in rows], T.ArrayType(schema))

@@ -52,11 +52,14 @@ def first_seen(utc_offset_hours: int = UTC_OFFSET_HOURS) -> Column:
     return wall_clock(F.min("event_ms"), utc_offset_hours).alias("timestamp")
 
 
+def combine(value: Column, method: str) -> Column:
+    """Aggregate: measures, or the results of parts of one window, combined into one."""
+    return {"sum": exact_sum, "avg": exact_sum, "max": F.max, "min": F.min}[method](value)
+
+
 def combined_measure(spec: RollupSpec) -> Column:
     """Aggregate: the measure column of ``spec`` combined by its method."""
-    value = F.col(spec.measure.name)
-    combine = {"sum": exact_sum, "avg": exact_sum, "max": F.max, "min": F.min}[spec.measure.method]
-    result = combine(value)
+    result = combine(F.col(spec.measure.name), spec.measure.method)
     if spec.measure.method == "avg":
         result = divide(result, spec.window_seconds)
     return result.alias(spec.measure.name)

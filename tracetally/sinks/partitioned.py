@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracetally.storage import Folder, OwnFolder
+from tracetally.storage import Folder, OwnFolder, no_rows
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -68,6 +68,8 @@ class PartitionedTable:
         schema = T.StructType(list(self.schema.fields))
         if with_shard:
             schema.add("shard", T.IntegerType())
+        if not paths:
+            return no_rows(self.folder.spark, schema)
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         rows = reader.parquet(*paths).select(*schema.names)
         return rows.fillna({"shard": 0}) if with_shard else rows

@@ -1,29 +1,20 @@
-"""Decoding of trace messages, in a batch or in a stream.
-
-:func:`decode` takes rows with a ``payload`` column, keeps their other columns and adds:
-
-``reason``
-    null for a good message, else ``'null'`` or ``'undecodable'``.
-``resource_spans``
-    the content of a good message. A bad one has no spans, not even those of an intact beginning.
-
-``payload`` stays filled only where ``reason`` is, so that a bad message can be quarantined
-while the bytes of good ones are not carried any further.
-"""
+"""Decoding of trace messages, protobuf or OTLP/JSON, in a batch or in a stream."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tracetally.functions.json_values import with_document
+from tracetally.functions.json_values import parse_object
 from tracetally.sources import protobuf_batches
-from tracetally.sources.otlp import EVERYTHING, START_TIMES, Projection, struct_of
+from tracetally.sources.otlp import START_TIMES, Projection
+from tracetally.sources.rejection import rejection
 
 cloudpickle.register_pickle_by_value(protobuf_batches)
 
@@ -31,8 +22,8 @@ PROTOBUF = "protobuf"
 JSON = "json"
 ENCODINGS = (PROTOBUF, JSON)
 
-# The members of OTLP/JSON, in the order of the fields of ``EVERYTHING``. 64-bit integers are
-# read as decimals because that is the one exact type Spark accepts both quoted and bare.
+# The members of OTLP/JSON. 64-bit integers are read as decimals, because that is the one exact
+# type that Spark accepts both quoted and bare.
 _JSON_ATTRIBUTES = """array<struct<key string, value struct<
     stringValue string, intValue decimal(20,0), boolValue boolean, doubleValue string>>>"""
 _JSON_MESSAGE = f"""resourceSpans array<struct<
@@ -48,33 +39,61 @@ _JSON_MESSAGE = f"""resourceSpans array<struct<
 def decode(
     messages: DataFrame, encoding: str, projection: Projection | None = START_TIMES
 ) -> DataFrame:
-    """Decode each payload once. With ``projection=None`` the payloads are only validated."""
+    """Replace the ``payload`` column by ``resource_spans`` and ``rejected``.
+
+    A payload is rejected with the reason ``'null'`` or ``'undecodable'``. It then has no spans,
+    not even those of an intact beginning. With ``projection=None`` payloads are only validated.
+    """
     if encoding not in ENCODINGS:
         raise ValueError(f"encoding must be one of {', '.join(ENCODINGS)}, not {encoding!r}")
-    marked = messages.withColumn("reason", F.when(F.col("payload").isNull(), "null"))
+    marked = messages.withColumn("_was_null", F.col("payload").isNull())
     decoded = (_decode_protobuf if encoding == PROTOBUF else _decode_json)(marked, projection)
-    undecodable = F.when(F.col("payload").isNotNull(), "undecodable")
-    return decoded.withColumn("reason", F.coalesce("reason", undecodable))
+    # Both decoders clear the payloads that they could read.
+    reason = F.when(F.col("_was_null"), "null").when(F.col("payload").isNotNull(), "undecodable")
+    return decoded.select("*", rejection(messages.columns, reason)).drop("payload", "_was_null")
 
 
 def _decode_protobuf(messages: DataFrame, projection: Projection | None) -> DataFrame:
     schema, shape, keys = T.StructType(list(messages.schema.fields)), None, frozenset()
     if projection:
         schema = schema.add("resource_spans", projection.data_type)
-        shape = to_arrow_type(projection.data_type)
-        keys = frozenset(projection.resource_keys + projection.span_keys)
+        shape, keys = to_arrow_type(projection.data_type), frozenset(projection.attribute_keys)
     decoder = partial(protobuf_batches.decode_batches, shape=shape, keys=keys)
     return messages.mapInArrow(decoder, schema.toNullable())
 
 
 def _decode_json(messages: DataFrame, projection: Projection | None) -> DataFrame:
     """The whole shape is always parsed, so that all jobs agree on what is undecodable."""
-    parsed = with_document(
-        messages,
-        F.col("payload").cast("string"),
-        T.StructType.fromDDL(_JSON_MESSAGE),
-        struct_of(resource_spans=EVERYTHING.data_type),
+
+    def content(message: Column) -> Column:
+        if not projection:
+            return F.lit(True)
+        wanted, keys = projection.data_type, projection.attribute_keys
+        return F.struct(_projected(message["resourceSpans"], wanted, keys).alias("resource_spans"))
+
+    text, shape = F.col("payload").cast("string"), T.StructType.fromDDL(_JSON_MESSAGE)
+    return (
+        messages.withColumn("_content", parse_object(text, shape, content))
+        .withColumn("payload", F.when(F.col("_content").isNull(), F.col("payload")))
+        .select(*messages.columns, *(["_content.resource_spans"] if projection else []))
     )
-    content = ["document.resource_spans"] if projection else []
-    failed = F.when(~F.col("is_object"), F.col("payload"))
-    return parsed.withColumn("payload", failed).select(*messages.columns, *content)
+
+
+def _projected(value: Column, wanted: T.DataType, keys: Collection[str]) -> Column:
+    """The parts of a parsed JSON value that ``wanted`` has, under their column names."""
+    if isinstance(wanted, T.ArrayType):
+        if "key" in wanted.elementType.names:
+            value = F.filter(value, lambda entry: entry["key"].isin(*keys))
+        return F.transform(value, lambda item: _projected(item, wanted.elementType, keys))
+    if isinstance(wanted, T.StructType):
+        members = (
+            _projected(value[_camel_case(field.name)], field.dataType, keys).alias(field.name)
+            for field in wanted
+        )
+        return F.when(value.isNotNull(), F.struct(*members))
+    return value.try_cast(wanted)
+
+
+def _camel_case(name: str) -> str:
+    first, *others = name.split("_")
+    return first + "".join(word.title() for word in others)

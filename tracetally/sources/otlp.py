@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tracetally.functions.attributes import SERVICE_KEY, resource_label
 from tracetally.functions.clock import from_epoch_ms, ns_to_ms
+from tracetally.sources.rejection import REJECTED, is_rejected
 
 
 def struct_of(**fields: T.DataType) -> T.StructType:
@@ -55,8 +56,7 @@ class Projection:
     """
 
     span_fields: tuple[str, ...]
-    span_keys: tuple[str, ...] = ()
-    resource_keys: tuple[str, ...] = (SERVICE_KEY,)
+    attribute_keys: tuple[str, ...] = (SERVICE_KEY,)
     scope_name: bool = False
 
     @property
@@ -88,7 +88,7 @@ def spans_of(resource: Column) -> Column:
     return F.coalesce(spans, F.array())
 
 
-def start_ns(span: Column) -> Column:
+def start_of(span: Column) -> Column:
     """A span's start in epoch nanoseconds, 0 if unset."""
     return F.coalesce(span["start_time_unix_nano"], F.lit(0))
 
@@ -96,28 +96,25 @@ def start_ns(span: Column) -> Column:
 def unnest(
     batches: DataFrame, keep: Sequence[str] = (), labels: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """One row per span: the ``keep`` columns, ``service``, ``span`` and ``event_ms``.
+    """One row per span: the ``keep`` columns, ``service``, ``span``, ``start_ns``, ``event_ms``.
 
     ``labels`` maps further column names to resource attribute keys. They are looked up once per
-    resource, before its spans are exploded.
+    resource, before its spans are exploded. If ``rejected`` is kept, each rejected message
+    passes as one row without a span.
     """
     keys = {"service": SERVICE_KEY, **(labels or {})}
     attributes = F.col("entry.resource.attributes")
-    return (
-        batches.select(*keep, F.explode("resource_spans").alias("entry"))
+    return _with_start(
+        batches.select(*keep, F.explode_outer("resource_spans").alias("entry"))
         .withColumns({name: resource_label(attributes, key) for name, key in keys.items()})
-        .select(*keep, *keys, F.explode("entry.scope_spans").alias("scope"))
-        .select(*keep, *keys, F.explode("scope.spans").alias("span"))
-        .where(F.col("span").isNotNull())
-        .withColumn("event_ms", ns_to_ms(start_ns(F.col("span"))))
+        .select(*keep, *keys, F.explode_outer("entry.scope_spans").alias("scope"))
+        .select(*keep, *keys, F.explode_outer("scope.spans").alias("span"))
     )
 
 
-def unnest_started(
-    batches: DataFrame, keep: Sequence[str] = (), labels: Mapping[str, str] | None = None
-) -> DataFrame:
+def unnest_started(batches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Like :func:`unnest`, without the spans whose start is unset or negative."""
-    return unnest(batches, keep, labels).where(F.col("span.start_time_unix_nano") > 0)
+    return unnest(batches, keep).where(F.col("start_ns") > 0)
 
 
 def unnest_numbered(batches: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -133,31 +130,36 @@ def unnest_numbered(batches: DataFrame, keep: Sequence[str]) -> DataFrame:
             lambda span: F.struct(resource["service"].alias("service"), span.alias("span")),
         ),
     )
-    return (
-        batches.select(*keep, F.posexplode(F.flatten(tagged)).alias("span_index", "tagged"))
-        .select(*keep, "span_index", "tagged.service", "tagged.span")
-        .withColumn("event_ms", ns_to_ms(start_ns(F.col("span"))))
+    numbered = F.posexplode_outer(F.flatten(tagged)).alias("span_index", "tagged")
+    return _with_start(
+        batches.select(*keep, numbered).select(*keep, "span_index", "tagged.service", "tagged.span")
     )
 
 
 def span_table(batches: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The flat span table of decoded messages. Unset text is '' and unset numbers are 0."""
 
-    def field(path: str, name: str, unset: str | int) -> Column:
-        return F.coalesce(F.col(f"span.{path}"), F.lit(unset)).alias(name)
+    def field(path: str, unset: str | int) -> Column:
+        return F.coalesce(F.col(f"span.{path}"), F.lit(unset))
 
+    ids = ("trace_id", "span_id", "parent_span_id")
     return unnest_numbered(batches, keep).select(
         *keep,
         "span_index",
         "service",
-        *(
-            F.lower(field(name, name, "")).alias(name)
-            for name in ("trace_id", "span_id", "parent_span_id")
-        ),
-        field("name", "operation", ""),
-        field("kind", "kind", 0),
-        field("status.code", "status_code", 0),
-        field("start_time_unix_nano", "start_ns", 0),
-        field("end_time_unix_nano", "end_ns", 0),
+        *(F.lower(field(name, "")).alias(name) for name in ids),
+        field("name", "").alias("operation"),
+        field("kind", 0).alias("kind"),
+        field("status.code", 0).alias("status_code"),
+        "start_ns",
+        field("end_time_unix_nano", 0).alias("end_ns"),
         from_epoch_ms("event_ms").alias("event_time"),
     )
+
+
+def _with_start(rows: DataFrame) -> DataFrame:
+    is_wanted = F.col("span").isNotNull()
+    if REJECTED in rows.columns:
+        is_wanted |= is_rejected()
+    start = start_of(F.col("span"))
+    return rows.where(is_wanted).withColumns({"start_ns": start, "event_ms": ns_to_ms(start)})

@@ -7,17 +7,19 @@ executors need only ``protobuf`` and ``pyarrow``.
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
+from functools import lru_cache
 from itertools import accumulate, chain
 from operator import attrgetter
 
 import pyarrow as pa
 
-# Field names, numbers and types of the OTLP v1 trace messages. A list marks a repeated field.
+# Field names, numbers and types of the OTLP v1 trace messages. A star marks a repeated field.
+# A process sends the same resource in every message, so it is kept as bytes and parsed once.
 OTLP_MESSAGES = {
-    "TracesData": {"resource_spans": (1, ["ResourceSpans"])},
-    "ResourceSpans": {"resource": (1, "Resource"), "scope_spans": (2, ["ScopeSpans"])},
-    "Resource": {"attributes": (1, ["KeyValue"])},
-    "ScopeSpans": {"scope": (1, "InstrumentationScope"), "spans": (2, ["Span"])},
+    "TracesData": {"resource_spans": (1, "ResourceSpans*")},
+    "ResourceSpans": {"resource": (1, "bytes*"), "scope_spans": (2, "ScopeSpans*")},
+    "Resource": {"attributes": (1, "KeyValue*")},
+    "ScopeSpans": {"scope": (1, "InstrumentationScope"), "spans": (2, "Span*")},
     "InstrumentationScope": {"name": (1, "string")},
     "Span": {
         "trace_id": (1, "bytes"),
@@ -27,7 +29,7 @@ OTLP_MESSAGES = {
         "kind": (6, "int32"),
         "start_time_unix_nano": (7, "sfixed64"),
         "end_time_unix_nano": (8, "sfixed64"),
-        "attributes": (9, ["KeyValue"]),
+        "attributes": (9, "KeyValue*"),
         "status": (15, "Status"),
     },
     "Status": {"code": (3, "int32")},
@@ -41,33 +43,7 @@ OTLP_MESSAGES = {
 }
 # Messages are converted in small groups, which bounds the memory that parsed objects take.
 MESSAGES_PER_CHUNK = 256
-
-
-def traces_data_class() -> type:
-    """Build the ``TracesData`` message class, so that no generated code has to be installed."""
-    try:
-        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
-    except ImportError as error:
-        raise ImportError("decoding protobuf topics needs the 'protobuf' package") from error
-
-    proto = descriptor_pb2.FileDescriptorProto(name="otlp.proto", package="otlp", syntax="proto3")
-    for message_name, fields in OTLP_MESSAGES.items():
-        message = proto.message_type.add(name=message_name)
-        for name, (number, kind) in fields.items():
-            field = message.field.add(name=name, number=number, label="LABEL_OPTIONAL")
-            if isinstance(kind, list):
-                field.label, kind = field.LABEL_REPEATED, kind[0]
-            if kind in OTLP_MESSAGES:
-                field.type, field.type_name = field.TYPE_MESSAGE, f".otlp.{kind}"
-            else:
-                field.type = field.Type.Value(f"TYPE_{kind.upper()}")
-        if message_name == "AnyValue":
-            message.oneof_decl.add(name="value")
-            for field in message.field:
-                field.oneof_index = 0
-    pool = descriptor_pool.DescriptorPool()
-    pool.Add(proto)
-    return message_factory.GetMessageClass(pool.FindMessageTypeByName("otlp.TracesData"))
+REMEMBERED_RESOURCES = 50_000
 
 
 def decode_batches(
@@ -78,12 +54,20 @@ def decode_batches(
     Unless ``shape`` is None, a ``resource_spans`` column of that type is added, with only the
     attributes whose key is in ``keys``.
     """
-    traces_data = traces_data_class()
-    from google.protobuf.message import DecodeError
+    try:
+        from google.protobuf.message import DecodeError
+    except ImportError as error:
+        raise ImportError("decoding protobuf topics needs the 'protobuf' package") from error
+    classes = _message_classes()
+
+    @lru_cache(REMEMBERED_RESOURCES)
+    def resource(*parts: bytes) -> dict:
+        return {"attributes": _attributes(classes["Resource"].FromString(b"".join(parts)), keys)}
 
-    def parse(payload: bytes | None):
+    def parse(payload: bytes | None) -> list[tuple] | None:
         try:
-            return traces_data.FromString(payload or b"").resource_spans
+            entries = classes["TracesData"].FromString(payload or b"").resource_spans[:]
+            return [(resource(*entry.resource[:]), entry) for entry in entries]
         except DecodeError:
             return None
 
@@ -96,38 +80,74 @@ def decode_batches(
             failed = [raw if found is None else None for raw, found in zip(payloads, parsed)]
             chunk = chunk.set_column(position, "payload", pa.array(failed, chunk[position].type))
             if shape is not None:
-                resources = _column([found or () for found in parsed], shape, keys)
-                chunk = chunk.append_column("resource_spans", resources)
+                content = _resource_spans([found or [] for found in parsed], shape, keys)
+                chunk = chunk.append_column("resource_spans", content)
             yield chunk
 
 
-def _column(values: list, kind: pa.DataType, keys: Collection[str]) -> pa.Array:
-    """Convert protobuf values of one field to Arrow, a level of nesting at a time."""
-    if pa.types.is_list(kind):
-        if kind.value_type.names == ["key", "value"]:
-            lists = [[entry for entry in entries[:] if entry.key in keys] for entries in values]
-        else:
-            lists = [entries[:] for entries in values]
-        offsets = pa.array(accumulate(map(len, lists), initial=0), pa.int32())
-        items = _column(list(chain.from_iterable(lists)), kind.value_type, keys)
-        return pa.ListArray.from_arrays(offsets, items, kind)
-    if pa.types.is_struct(kind):
-        columns = [
-            _column(members, field.type, keys)
-            for field, members in zip(kind, _members(values, kind.names))
-        ]
-        return pa.StructArray.from_arrays(columns, fields=list(kind))
-    if values and isinstance(values[0], bytes):
-        values = list(map(bytes.hex, values))
-    return pa.array(values, kind)
-
-
-def _members(messages: list, names: list[str]) -> Iterator[list]:
-    """Each named field's values. Of an attribute value's alternatives, the unset are None."""
-    if "string_value" in names:
-        chosen = [message.WhichOneof("value") for message in messages]
-        for name in names:
-            yield [getattr(m, name) if which == name else None for m, which in zip(messages, chosen)]
-    else:
-        for name in names:
-            yield list(map(attrgetter(name), messages))
+def _message_classes() -> dict[str, type]:
+    """Build the message classes, so that no generated code has to be installed."""
+    from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+
+    proto = descriptor_pb2.FileDescriptorProto(name="otlp.proto", syntax="proto3")
+    for message_name, fields in OTLP_MESSAGES.items():
+        message = proto.message_type.add(name=message_name)
+        for name, (number, declared) in fields.items():
+            kind = declared.rstrip("*")
+            label = "LABEL_OPTIONAL" if kind == declared else "LABEL_REPEATED"
+            field = message.field.add(name=name, number=number, label=label)
+            if kind in OTLP_MESSAGES:
+                field.type, field.type_name = field.TYPE_MESSAGE, f".{kind}"
+            else:
+                field.type = field.Type.Value(f"TYPE_{kind.upper()}")
+        if message_name == "AnyValue":
+            message.oneof_decl.add(name="value")
+            for field in message.field:
+                field.oneof_index = 0
+    return message_factory.GetMessages([proto], descriptor_pool.DescriptorPool())
+
+
+def _resource_spans(messages: list[list], shape: pa.ListType, keys: Collection[str]) -> pa.Array:
+    """Flatten the messages down to their spans, and nest the converted columns up again."""
+    entries = list(chain.from_iterable(messages))
+    scope_lists = [entry.scope_spans[:] for _, entry in entries]
+    scopes = list(chain.from_iterable(scope_lists))
+    span_lists = [scope.spans[:] for scope in scopes]
+    spans = list(chain.from_iterable(span_lists))
+
+    scopes_shape = shape.value_type["scope_spans"].type
+    spans_shape = scopes_shape.value_type["spans"].type
+    span_fields = {name: _span_field(spans, name, keys) for name in spans_shape.value_type.names}
+    scope_fields = {"spans": _lists(span_lists, span_fields, spans_shape)}
+    if "scope" in scopes_shape.value_type.names:
+        scope_fields["scope"] = [{"name": scope.scope.name} for scope in scopes]
+    entry_fields = {
+        "resource": [resource for resource, _ in entries],
+        "scope_spans": _lists(scope_lists, scope_fields, scopes_shape),
+    }
+    return _lists(messages, entry_fields, shape)
+
+
+def _lists(groups: list[list], fields: dict, shape: pa.ListType) -> pa.Array:
+    """Lists of structs that are as long as ``groups``, from each field's values in all of them."""
+    columns = [pa.array(fields[field.name], field.type) for field in shape.value_type]
+    items = pa.StructArray.from_arrays(columns, fields=list(shape.value_type))
+    offsets = pa.array(accumulate(map(len, groups), initial=0), pa.int32())
+    return pa.ListArray.from_arrays(offsets, items, shape)
+
+
+def _span_field(spans: list, name: str, keys: Collection[str]) -> list:
+    if name == "attributes":
+        return [_attributes(span, keys) for span in spans]
+    if name == "status":
+        return [(span.status.code,) for span in spans]
+    values = map(attrgetter(name), spans)
+    return list(map(bytes.hex, values) if name.endswith("_id") else values)
+
+
+def _attributes(owner, keys: Collection[str]) -> list[tuple]:
+    return [
+        (entry.key, {field.name: value for field, value in entry.value.ListFields()})
+        for entry in owner.attributes[:]
+        if entry.key in keys
+    ]

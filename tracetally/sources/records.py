@@ -17,6 +17,7 @@ from tracetally.functions.json_values import PathReader
 from tracetally.plans.errors import ConfigError
 from tracetally.plans.paths import JsonPath
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS, RollupSpec
+from tracetally.sources.rejection import rejection
 
 # The "count" member of every span's record.
 SPAN_WEIGHT = 2
@@ -96,16 +97,14 @@ class RecordReader:
 
 
 def read_records(records: DataFrame, spec: RollupSpec, column: str = "body") -> DataFrame:
-    """Add one rollup's group and measure columns, and ``reason``, to rows with an ``event_ms``.
+    """Replace the JSON ``column`` by one rollup's group and measure columns, and ``rejected``.
 
-    The JSON text stays filled only in rejected rows, ready for the quarantine.
+    The records must have their event time in ``event_ms``.
     """
     reader = RecordReader([spec], column)
-    return (
-        reader.extract(records)
-        .select(*records.columns, *reader.columns(spec), reader.reason(spec).alias("reason"))
-        .withColumn(column, F.when(F.col("reason").isNotNull(), F.col(column)))
-    )
+    rejected = rejection(records.columns, reader.reason(spec))
+    values = reader.extract(records).select(*records.columns, *reader.columns(spec), rejected)
+    return values.drop(column)
 
 
 def _numbered(prefix: str, paths: Iterable[str]) -> dict[JsonPath, str]:

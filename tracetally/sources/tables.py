@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracetally.sources.otlp import EVERYTHING, Projection, struct_of
+from tracetally.storage import row_group_bytes
+
+# The tables whose rows cost far more to decode than to read.
+ENCODED_TABLES = ("otlp_messages", "otlp_json_messages", "span_records", "events")
+# Less uncompressed input than this is not worth a task of its own.
+MIN_TASK_BYTES = 4 * 2**20
 
 _MESSAGE = "message_id bigint, topic_partition int, topic_offset bigint, appended_at timestamp_ntz"
 
@@ -39,7 +46,8 @@ def read_table(
     spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:
     """Read an input table with its declared schema, or with a narrower one."""
-    return spark.read.schema(schema or SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(schema or SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _spread(rows, data_dir, name)
 
 
 def stream_table(
@@ -48,9 +56,26 @@ def stream_table(
     """Read an input table as a stream; what it holds at the start is the first micro-batch."""
     # As a pattern the path may match a single file, which a plain stream path may not be.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema or SCHEMAS[name]).parquet(pattern)
+    rows = spark.readStream.schema(schema or SCHEMAS[name]).parquet(pattern)
+    return _spread(rows, data_dir, name)
 
 
 def read_trace_batches(spark: SparkSession, data_dir: str, projection: Projection) -> DataFrame:
     """Read the projected parts of ``trace_batches``."""
     return read_table(spark, data_dir, "trace_batches", trace_batch_schema(projection))
+
+
+def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal an encoded table out to more tasks if its row groups would leave most cores idle.
+
+    A scan cannot split a row group. A table with enough of them, so any large one, is left alone.
+    """
+    if name not in ENCODED_TABLES:
+        return rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    groups = row_group_bytes(spark, f"{data_dir}/{name}.parquet", enough=cores)
+    tasks = min(cores, sum(groups) // MIN_TASK_BYTES)
+    if not groups or tasks < 2 * len(groups):
+        return rows
+    return rows.repartition(tasks, F.col("_metadata.row_index"))

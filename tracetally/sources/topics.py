@@ -35,8 +35,8 @@ class KafkaTopic:
         }
 
     def stream(self, spark: SparkSession, from_latest: bool = True) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.reader_options(from_latest))
-        return kafka_messages(reader.load())
+        """Subscribe to the topic's records."""
+        return spark.readStream.format("kafka").options(**self.reader_options(from_latest)).load()
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache, cached_property
+from itertools import islice
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,6 +43,9 @@ class Folder:
     def _files(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def is_local(self) -> bool:
+        return self._files.getScheme() == "file"
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -97,6 +101,19 @@ class OwnFolder(Folder):
         self._files.delete(self._location, True)
 
 
+def row_group_bytes(spark: SparkSession, path: str, enough: int) -> list[int]:
+    """The uncompressed sizes of a Parquet table's row groups; it stops looking at ``enough``."""
+    table, settings, sizes = Folder(spark, path), spark._jsc.hadoopConfiguration(), []
+    footers = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    entries = table._files.listStatusIterator(table._location)
+    while len(sizes) < enough and entries.hasNext():
+        entry = entries.next()
+        if entry.isFile() and not entry.getPath().getName().startswith(("_", ".")):
+            blocks = footers.readFooter(settings, entry.getPath()).getBlocks()
+            sizes += [block.getTotalByteSize() for block in islice(blocks, enough)]
+    return sizes
+
+
 @cache
 def _local_root() -> str:
     return tempfile.mkdtemp(prefix="tracetally-")

@@ -22,6 +22,15 @@ LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local disk Hadoop starts a process for each rename through its file context, and it keeps
+# checksum files of its own. Both cost a small stream more time than its data does.
+_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 _POLL_SECONDS = 1
 
 
@@ -41,22 +50,39 @@ class StreamRunner:
         """A runner for one of several queries of the same job."""
         return replace(self, checkpoint=self.checkpoint / name)
 
+    def stream_id(self) -> str:
+        """A name that the stream gets at its first start and keeps across restarts."""
+        return self.checkpoint.remember("stream_id", uuid.uuid4().hex[:12])
+
+    def with_settings(self, settings: Mapping[str, str]) -> StreamRunner:
+        """This runner with further settings; those that it already has take precedence."""
+        return replace(self, settings={**settings, **self.settings})
+
     def start(self, rows: DataFrame, insert: Insert) -> StreamingQuery:
         """Pass each micro-batch to ``insert``.
 
         Batch numbers begin at 0 in every checkpoint, so the load id also names the checkpoint.
         Several jobs can therefore share a table.
         """
-        stream_id = self.checkpoint.remember("stream_id", uuid.uuid4().hex[:12])
+        stream_id = self.stream_id()
 
         def write(batch: DataFrame, batch_id: int) -> None:
             insert(batch, f"{stream_id}-{batch_id}")
 
         return self._start(rows, rows.writeStream.foreachBatch(write))
 
-    def start_files(self, rows: DataFrame, output: Folder) -> StreamingQuery:
+    def start_files(
+        self, rows: DataFrame, output: Folder, partition_by: Sequence[str] = ()
+    ) -> StreamingQuery:
         """Append the stream to a folder with Spark's exactly-once Parquet sink."""
-        return self._start(rows, rows.writeStream.format("parquet").option("path", output.path))
+        writer = rows.writeStream.format("parquet").option("path", output.path)
+        return self._start(rows, writer.partitionBy(*partition_by))
+
+    def upstream(self, query: StreamingQuery) -> StreamingQuery:
+        """Let other queries follow ``query``. If they end by themselves, it has to end first."""
+        if self.trigger_seconds is None:
+            finish([query])
+        return query
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         if self.trigger_seconds is None:
@@ -64,8 +90,9 @@ class StreamRunner:
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
         writer = writer.option("checkpointLocation", (self.checkpoint / "query").path)
+        runner = self.with_settings(_LOCAL_DISK) if self.checkpoint.is_local() else self
         # A query copies the session's settings when it starts.
-        with overriding(rows.sparkSession, self.settings):
+        with overriding(rows.sparkSession, runner.settings):
             return writer.outputMode("append").start()
 
 
