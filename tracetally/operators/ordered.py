@@ -54,9 +54,8 @@ def earlier_max(rows: DataFrame, order: Sequence[str], values: Sequence[str]) ->
     number, value = slice_number(rows, order), F.struct(*values)
     maxima = dict(rows.groupBy(number.alias("slice")).agg(F.max(value)).collect())
     carried = accumulate(
-        (maxima.get(n) for n in range(max(maxima, default=0))),
+        (maxima.get(n) for n in range(-1, max(maxima, default=0))),
         lambda *pair: max(filter(None, pair), default=None),
-        initial=None,
     )
     before = Window.partitionBy(number).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     carried_in = F.get(_literal_rows(list(carried), rows.select(*values).schema), number)
