@@ -23,6 +23,7 @@ MANY_WORDS = 100
 ROUTE_SHARE = 0.05
 
 _SEPARATOR = r"[^\p{L}\p{M}\p{N}_-]+"
+_NUMBER = r"\A[0-9]+\z"
 # A long number, a hash or a UUID is an id even if it was seen only once.
 _PLAIN_ID = r"\A(?:[0-9]{5,}|\p{XDigit}{16,}|\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12})\z"
 
@@ -63,21 +64,29 @@ def _id_slots(words: DataFrame) -> DataFrame:
     """The slots that hold ids, each with the few frequent ``routes`` that stay as they are."""
     word = F.col("word")
     values = words.groupBy("slot", "word").agg(F.sum("span_count").alias("spans"))
-    enough = F.when(F.bool_or(_has_digit(word)), MANY_NUMBERS).otherwise(MANY_WORDS)
-    holds_ids = (F.count("*") >= enough) | F.bool_or(_has_digit(word) & word.rlike(_PLAIN_ID))
-    slots = values.groupBy("slot").agg(F.sum("spans").alias("total"), holds_ids.alias("holds_ids"))
+    slots = values.groupBy("slot").agg(F.sum("spans").alias("total"), _holds_ids().alias("ids"))
 
     by_frequency = Window.partitionBy("slot").orderBy(F.desc("spans"), "word")
     ranked = values.withColumn("place", F.row_number().over(by_frequency))
     is_route = ~_has_digit(word) & (F.col("spans") >= F.col("total") * ROUTE_SHARE)
     return (
         ranked.where(F.col("place") <= round(1 / ROUTE_SHARE))
-        .join(slots.where("holds_ids"), "slot")
+        .join(slots.where("ids"), "slot")
         .groupBy("slot")
         .agg(F.array_append(F.collect_list(F.when(is_route, word)), "").alias("routes"))
     )
 
 
+def _holds_ids() -> Column:
+    """Aggregate over a slot's values: many of them, an obvious id, or numbers that seldom recur."""
+    word, values = F.col("word"), F.count("*")
+    return (
+        (values >= F.when(F.bool_or(_has_digit(word)), MANY_NUMBERS).otherwise(MANY_WORDS))
+        | F.bool_or(_has_digit(word) & word.rlike(_PLAIN_ID))
+        | ((values > 1) & F.bool_and(word.rlike(_NUMBER)) & (F.avg("spans") < 2))
+    )
+
+
 def _template() -> Column:
     words = F.transform(
         F.split("operation", _SEPARATOR),

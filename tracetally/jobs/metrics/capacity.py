@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracetally.functions.clock import HOUR, from_epoch_ms, ns_to_ms
 from tracetally.functions.integers import floor_to
-from tracetally.operators.ordered import slice_number
+from tracetally.operators.ordered import Slices
 from tracetally.operators.spans import first_copies, started
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS
 from tracetally.sources.tables import read_table
@@ -28,7 +28,8 @@ def concurrency_peaks(spans: DataFrame, window_seconds: int = HOUR) -> DataFrame
     is_start = F.col("change") > 0
     height = F.struct("open", (-F.col("at_ns")).alias("earliness"))
     pieces = (
-        edges.withColumn("slice", slice_number(_edges(spans), order))
+        Slices(_edges(spans), order)
+        .numbered(edges)
         .withColumn("open", F.sum("change").over(so_far))
         .withColumn("window_ms", floor_to(ns_to_ms("at_ns"), window_seconds * 1000))
         .groupBy("slice", "service", "window_ms")

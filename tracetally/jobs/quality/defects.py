@@ -2,48 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracetally.functions.clock import epoch_us
 from tracetally.functions.integers import divide
-from tracetally.operators.spans import first_copies, has_ids, labelled
+from tracetally.operators.spans import has_ids, labelled
+from tracetally.operators.traces import split_traces
 from tracetally.plans.rollup_spec import ALLOWANCE_SECONDS
 from tracetally.sources.tables import read_table
 
 
 def count_defects(spans: DataFrame, clock_tolerance_seconds: int = ALLOWANCE_SECONDS) -> DataFrame:
-    """Per service, the rows with bad times, a clock ahead, no ids, an earlier copy or no parent.
-
-    Rows that name the same parent are counted before they look for it, so a span with millions
-    of children is looked up once per service.
-    """
-    rows = labelled(spans)
+    """Per service, the rows with bad times, a clock ahead, no ids, an earlier copy or no parent."""
     start, end = F.col("start_ns"), F.col("end_ns")
     latest_start_us = epoch_us(F.col("received_at")) + clock_tolerance_seconds * 1_000_000
-    own = rows.groupBy("service").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(start.isNull() | (start <= 0)).alias("no_start"),
-        F.count_if((start > 0) & (end.isNull() | (end < start))).alias("bad_end"),
-        F.count_if((start > 0) & (divide(start - 1, 1000) >= latest_start_us)).alias("clock_ahead"),
-        F.count_if(~has_ids()).alias("no_id"),
-        F.count_if(has_ids()).alias("repeated"),
+    own_defects = {
+        "row_count": F.lit(True),
+        "no_start": start.isNull() | (start <= 0),
+        "bad_end": (start > 0) & (end.isNull() | (end < start)),
+        "clock_ahead": (start > 0) & (divide(start - 1, 1000) >= latest_start_us),
+        "no_id": ~has_ids(),
+    }
+    tallies = [F.count_if(condition).alias(name) for name, condition in own_defects.items()]
+    counts = labelled(spans).groupBy("service").agg(*tallies)
+    for rows in split_traces(spans):
+        if rows is not None:
+            counts = counts.unionByName(_link_defects(rows), allowMissingColumns=True)
+    return counts.groupBy("service").agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns[1:])
     )
 
-    # Every row with ids was counted as repeated above; each span's first copy takes one back.
-    firsts = first_copies(rows, "service").withColumnRenamed("service", "first_service")
-    children = (
-        rows.where(F.col("trace_id").isNotNull() & F.col("parent_span_id").isNotNull())
-        .groupBy("trace_id", F.col("parent_span_id").alias("span_id"), "service")
-        .agg(F.count("*").alias("orphaned"))
-    )
-    taken_back = firsts.select(F.col("first_service").alias("service"), F.lit(-1).alias("repeated"))
-    orphans = children.join(firsts, ["trace_id", "span_id"], "left_anti")
-    parts = own.unionByName(taken_back, allowMissingColumns=True).unionByName(
-        orphans.select("service", "orphaned"), allowMissingColumns=True
-    )
-    return parts.groupBy("service").agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts.columns[1:])
+
+def _link_defects(rows: DataFrame) -> DataFrame:
+    """``repeated`` and ``orphaned`` rows, per service and span id.
+
+    Each row mentions its own id and its parent's. Mentions are counted before they are compared,
+    so an id has one row per service, however many copies or children it has.
+    """
+    both = F.stack(F.lit(2), "span_id", "row_id", "parent_span_id", F.lit(None).cast("long"))
+    first_row = F.min("own_row").over(Window.partitionBy("id", "trace_id"))
+    return (
+        rows.select("trace_id", "service", both.alias("id", "own_row"))
+        .where(F.col("id").isNotNull())
+        .groupBy("id", "trace_id", "service")
+        .agg(
+            F.min("own_row").alias("own_row"),
+            F.count("own_row").alias("copies"),
+            F.count_if(F.col("own_row").isNull()).alias("children"),
+        )
+        .withColumn("first_row", first_row)
+        .select(
+            "service",
+            F.expr("copies - int(own_row = first_row)").alias("repeated"),
+            F.when(F.col("first_row").isNull(), F.col("children")).alias("orphaned"),
+        )
     )
 
 

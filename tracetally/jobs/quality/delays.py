@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tracetally.functions.clock import epoch_ms, epoch_us, ns_to_ms, window_end_ms
 from tracetally.functions.integers import divide
-from tracetally.operators.ordered import earlier_max
+from tracetally.operators.ordered import with_earlier_max
 from tracetally.operators.spans import labelled
 from tracetally.plans.rollup_spec import ALLOWANCE_SECONDS, RATE_WINDOW_SECONDS
 from tracetally.sources.messages import PROTOBUF, decode
@@ -40,11 +40,12 @@ def audit_late_spans(
     spans = unnest_started(accepted(decode(arrivals, encoding)), ["arrival", "message_id"])
     spans = materialize(spans.drop("span", "start_ns"), run_folder(spans.sparkSession, "arrivals"))
     # Taken in order of event time, a message's own spans cannot close each other's windows.
-    highest = earlier_max(spans, ["arrival", "message_id", "event_ms"], ["event_ms"])["event_ms"]
-    overdue = F.col("overdue_ms")
+    order = ["arrival", "message_id", "event_ms"]
+    watermark, overdue = F.col("earlier.event_ms") - allowance_seconds * 1000, F.col("overdue_ms")
     return (
-        spans.withColumn("window_end", window_end_ms("event_ms", window_seconds))
-        .withColumn("overdue_ms", highest - allowance_seconds * 1000 - F.col("window_end"))
+        with_earlier_max(spans, order, ["event_ms"])
+        .withColumn("window_end", window_end_ms("event_ms", window_seconds))
+        .withColumn("overdue_ms", watermark - F.col("window_end"))
         .groupBy("service", F.when(overdue >= 0, F.col("window_end")).alias("late_window"))
         .agg(F.count("*").alias("spans"), F.max(F.when(overdue >= 0, overdue)).alias("worst_ms"))
         .groupBy("service")
@@ -68,19 +69,20 @@ def losses_by_allowance(
     window_seconds: int = RATE_WINDOW_SECONDS,
 ) -> DataFrame:
     """For each allowance in seconds, how many records would arrive after their window closed."""
-    arrivals = records.where(F.col("event_ms") > 0).select(
-        epoch_us(F.col("received_at")).alias("arrival"),
-        window_end_ms("event_ms", window_seconds).alias("window_end"),
-        "event_ms",
+    arrivals = (
+        records.where(F.col("event_ms") > 0)
+        .groupBy(
+            epoch_us(F.col("received_at")).alias("arrival"),
+            window_end_ms("event_ms", window_seconds).alias("window_end"),
+        )
+        .agg(F.max("event_ms").alias("event_ms"), F.count("*").alias("records"))
     )
-    # Taken in order of windows, records that arrive together cannot make each other late.
-    order = ["arrival", "window_end"]
-    highest = earlier_max(arrivals, order, ["event_ms"])["event_ms"]
+    arrivals = materialize(arrivals, run_folder(records.sparkSession, "arrivals"))
     late = [_sum_if(F.col("behind_ms") >= allowance * 1000, "records") for allowance in allowances]
+    # Taken in order of windows, records that arrive together cannot make each other late.
     return (
-        arrivals.groupBy(*order)
-        .agg(F.max("event_ms").alias("event_ms"), F.count("*").alias("records"))
-        .withColumn("behind_ms", highest - F.col("window_end"))
+        with_earlier_max(arrivals, ["arrival", "window_end"], ["event_ms"])
+        .withColumn("behind_ms", F.col("earlier.event_ms") - F.col("window_end"))
         .agg(
             _sum_if(F.lit(True), "records").alias("record_count"),
             F.map_from_arrays(F.lit(list(allowances)), F.array(*late)).alias("late"),
@@ -103,10 +105,12 @@ def lag_percentiles(spans: DataFrame, percentiles: Sequence[int] = PERCENTILES)
     per block. The block totals tell in which block each rank lies, and only those are opened.
     """
     lag, rows = F.col("lag_ms"), F.col("rows")
+    # A key that cannot be null adds no filter to the join, so both its sides share one scan.
+    delay = F.coalesce(epoch_ms(F.col("received_at")) - ns_to_ms("end_ns"), F.lit(0))
     counts = (
         labelled(spans)
-        .where(F.col("end_ns") > 0)
-        .groupBy("service", (epoch_ms(F.col("received_at")) - ns_to_ms("end_ns")).alias("lag_ms"))
+        .where((F.col("end_ns") > 0) & F.col("received_at").isNotNull())
+        .groupBy("service", delay.alias("lag_ms"))
         .agg(F.count("*").alias("rows"))
         .withColumn("block", F.shiftright(lag, _BLOCK_BITS))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracetally.functions.clock import from_epoch_ms
+from tracetally.operators.skew import LargeGroups
 from tracetally.operators.spans import has_ids, started
 from tracetally.plans.rollup_spec import ALLOWANCE_SECONDS
 from tracetally.sinks.partitioned import PartitionedTable
@@ -24,8 +25,8 @@ class CallMatcher:
     """Pairs spans of different services whose starts are at most ``reach_seconds`` apart.
 
     A stream-to-stream join would keep all children of one parent in one state partition. Here
-    each micro-batch is joined as a batch, in which Spark splits a skewed key, together with a
-    small table of the earlier spans that can still be matched. All others are forgotten.
+    each micro-batch is joined as a batch, which can salt such a parent, together with a table of
+    the earlier spans that can still be matched. All others are forgotten.
     """
 
     def __init__(
@@ -72,8 +73,10 @@ class CallMatcher:
             F.col("span_id").alias("parent_span_id"),
             F.struct("service", "start_ns", "event_ms", "is_new").alias("parent"),
         )
+        children = spans.where(F.col("parent_span_id").isNotNull())
         return (
-            spans.join(parents, ["trace_id", "parent_span_id"])
+            LargeGroups(children, ["trace_id", "parent_span_id"])
+            .look_up(children, parents, F.struct("span_id", "start_ns"))
             .where(F.col("service") != F.col("parent.service"))
             .where(F.abs(F.col("event_ms") - F.col("parent.event_ms")) <= self.reach_ms)
             .groupBy(

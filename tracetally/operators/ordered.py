@@ -6,7 +6,7 @@ and what the earlier slices contribute is carried in as one value per slice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -20,47 +20,54 @@ MAX_SLICES = 2**15
 _PROBES_PER_SLICE = 20
 
 
-def slice_number(rows: DataFrame, order: Sequence[str]) -> Column:
-    """A number that never falls along ``order`` and cuts ``rows`` into slices of similar size.
+class Slices:
+    """Cuts through ``order`` that divide ``rows`` into slices of similar size.
 
     The cuts are picked from a random draw of bounded size, so they follow bursts and busy keys.
     They decide only how work is divided: any cuts give the same results. The order columns must
     be non-null integers or strings.
     """
-    keys = rows.select(*order)
-    count = keys.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    slices = min(max(count // ROWS_PER_SLICE, 4 * cores), MAX_SLICES)
-    share = min(slices * _PROBES_PER_SLICE / max(count, 1), 1.0)
-    probes = sorted(keys.sample(share, seed=0).collect())
-    cuts = probes[_PROBES_PER_SLICE::_PROBES_PER_SLICE]
-
-    # Binary search: the number of cuts at or before the row.
-    listed, key = _literal_rows(cuts, keys.schema), F.struct(*order)
-    strides = [2**power for power in reversed(range(len(cuts).bit_length() + 1))]
-    return F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda low, by: F.when(F.get(listed, low + by - 1) <= key, low + by).otherwise(low),
-    )
+
+    def __init__(self, rows: DataFrame, order: Sequence[str]):
+        keys = rows.select(*order)
+        count = keys.count()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        slices = min(max(count // ROWS_PER_SLICE, 4 * cores), MAX_SLICES)
+        share = min(slices * _PROBES_PER_SLICE / max(count, 1), 1.0)
+        probes = sorted(keys.sample(share, seed=0).collect())
+        self._cuts = probes[_PROBES_PER_SLICE::_PROBES_PER_SLICE]
+        self._schema = keys.schema
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add ``slice``: the number of cuts at or before the row.
+
+        The binary search is unrolled, so that it runs as generated code.
+        """
+        cuts, number = _constant_rows(self._cuts, self._schema), F.col("slice")
+        rows = rows.withColumns({"_key": F.struct(*self._schema.names), "slice": F.lit(0)})
+        for power in reversed(range(len(self._cuts).bit_length())):
+            is_beyond = F.get(cuts, number + (2**power - 1)) <= F.col("_key")
+            rows = rows.withColumn("slice", F.when(is_beyond, number + 2**power).otherwise(number))
+        return rows.drop("_key")
 
 
-def earlier_max(rows: DataFrame, order: Sequence[str], values: Sequence[str]) -> Column:
-    """The greatest ``struct(values)`` of all rows before this one in ``order``; null if none.
+def with_earlier_max(rows: DataFrame, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Add ``earlier``: the greatest ``struct(values)`` of the rows before this one; null if none.
 
-    ``rows`` is scanned for the slices and their maxima, so it should be cheap to read. The column
-    may then be used on ``rows``, or on ``rows`` aggregated to one maximum per place in the order.
+    ``rows`` is scanned several times, so it should be cheap to read. Rows that are equal in
+    ``order`` share a slice and come in any order, so there should be few of them.
     """
-    number, value = slice_number(rows, order), F.struct(*values)
-    maxima = dict(rows.groupBy(number.alias("slice")).agg(F.max(value)).collect())
+    sliced, value = Slices(rows, order).numbered(rows), F.struct(*values)
+    maxima = dict(sliced.groupBy("slice").agg(F.max(value)).collect())
     carried = accumulate(
-        (maxima.get(n) for n in range(-1, max(maxima, default=0))),
+        (maxima.get(number) for number in range(-1, max(maxima, default=0))),
         lambda *pair: max(filter(None, pair), default=None),
     )
-    before = Window.partitionBy(number).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = F.get(_literal_rows(list(carried), rows.select(*values).schema), number)
-    return F.greatest(F.max(value).over(before), carried_in)
+    before = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    carried_in = F.get(_constant_rows(carried, rows.select(*values).schema), "slice")
+    earlier = F.greatest(F.max(value).over(before), carried_in)
+    return sliced.withColumn("earlier", earlier).drop("slice")
 
 
-def _literal_rows(rows: Sequence[Row | None], schema: T.StructType) -> Column:
+def _constant_rows(rows: Iterable[Row | None], schema: T.StructType) -> Column:
     return constant([row and row.asDict() for row in rows], T.ArrayType(schema))

@@ -9,24 +9,30 @@ from pyspark.sql import functions as F
 
 from tracetally.storage import materialize_counted, run_folder
 
-# A group with more rows than this is spread over several tasks.
-MAX_GROUP_ROWS = 100_000
+# A group with more rows than this is spread over several tasks. A session may set another limit.
+GROUP_LIMIT_SETTING = "spark.tracetally.maxGroupRows"
+MAX_GROUP_ROWS = 250_000
 # The list of large groups, 12 bytes for each, is broadcast up to this length and shuffled beyond.
 MAX_BROADCAST_GROUPS = 1_000_000
+# A group at the limit shows this often in the draw, which gives its size to about 7%.
+_PROBES_AT_LIMIT = 200
 
 
 class LargeGroups:
-    """The groups of ``keys`` that have more than ``limit`` rows. False if there are none.
+    """The groups of ``keys`` that are too large for one task. False if there are none.
 
-    Groups are counted by a hash of their keys, which keeps the counting shuffle narrow. If two
-    hashes collide, a small group is merely treated as a large one, with the same result.
+    Sizes are estimated from the key hashes of a random draw, so next to nothing is shuffled. They
+    decide only how work is divided: a group gives the same result whichever way it is treated.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int = MAX_GROUP_ROWS):
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(MAX_GROUP_ROWS)))
+        probes = min(limit, _PROBES_AT_LIMIT)
         self._keys = list(keys)
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("_group")).count()
-        large = sizes.where(F.col("count") > limit).select(
-            "_group", F.ceil(F.col("count") / limit).cast("int").alias("_pieces")
+        drawn = rows.select(*keys).sample(probes / limit, seed=0)
+        sizes = drawn.groupBy(F.xxhash64(*keys).alias("_group")).count()
+        large = sizes.where(F.col("count") > probes).select(
+            "_group", F.ceil(F.col("count") / probes).cast("int").alias("_pieces")
         )
         large, self._count = materialize_counted(large, run_folder(rows.sparkSession, "groups"))
         self._groups = F.broadcast(large) if self._count <= MAX_BROADCAST_GROUPS else large

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracetally.functions.attributes import UNKNOWN
@@ -52,6 +52,6 @@ def first_copies(spans: DataFrame, *columns: str) -> DataFrame:
     Rows without both ids are left out. Each task keeps one copy per span before the shuffle, so
     a span that was sent millions of times costs no more than any other.
     """
-    first = F.min_by(F.struct(*columns), "row_id").alias("first")
-    copies = spans.where(has_ids()).groupBy("trace_id", "span_id")
-    return copies.agg(first).select("trace_id", "span_id", "first.*")
+    copies = Window.partitionBy("span_id", "trace_id").orderBy("row_id")
+    numbered = spans.where(has_ids()).withColumn("_copy", F.row_number().over(copies))
+    return numbered.where(F.col("_copy") == 1).select("trace_id", "span_id", *columns)

@@ -21,18 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracetally.operators import trace_batches
-from tracetally.operators.ordered import earlier_max
-from tracetally.operators.skew import MAX_GROUP_ROWS, LargeGroups
+from tracetally.operators.ordered import with_earlier_max
+from tracetally.operators.skew import LargeGroups
 from tracetally.operators.spans import first_copies, has_ids, labelled
 from tracetally.storage import materialize, materialize_counted, run_folder
 
 cloudpickle.register_pickle_by_value(trace_batches)
 
-# Session setting: the number of rows above which a trace is not given to a single task.
-LARGE_TRACE_SETTING = "spark.tracetally.largeTraceRows"
-
 _SPAN = ["trace_id", "span_id"]
-_SIBLINGS = ["trace_id", "parent_span_id"]
+_SIBLINGS = ["parent_span_id", "trace_id"]
 
 
 class Links(Protocol):
@@ -52,6 +49,13 @@ class Links(Protocol):
         """Add ``sibling_end_ns``: the latest end among the siblings that started before."""
 
 
+def split_traces(spans: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The labelled rows of ordinary traces, partitioned by trace, and of large ones, if any."""
+    rows = labelled(spans).where(F.col("trace_id").isNotNull())
+    large = LargeGroups(rows, ["trace_id"])
+    return large.outside(rows).repartition("trace_id"), large.inside(rows) if large else None
+
+
 def per_trace(
     spans: DataFrame, columns: Sequence[str], logic: Callable[[DataFrame, Links], DataFrame]
 ) -> DataFrame:
@@ -60,17 +64,12 @@ def per_trace(
     ``logic`` gets whole traces, with ids, ``parent_span_id`` and ``columns``. It may be called
     twice, so it must not combine rows of different traces.
     """
-    spark = spans.sparkSession
-    limit = int(spark.conf.get(LARGE_TRACE_SETTING, str(MAX_GROUP_ROWS)))
-    large = LargeGroups(spans.where(F.col("trace_id").isNotNull()), ["trace_id"], limit)
-    rows = labelled(spans).where(has_ids())
+    ordinary, large = split_traces(spans)
     kept = ["parent_span_id", *columns]
-
-    together = first_copies(large.outside(rows).repartition("trace_id"), *kept)
-    result = logic(together, _LinksInTask())
-    if large:
-        spread = materialize(first_copies(large.inside(rows), *kept), run_folder(spark, "traces"))
-        result = result.unionByName(logic(spread, _LinksAcrossTasks(limit)))
+    result = logic(first_copies(ordinary, *kept), _LinksInTask())
+    if large is not None:
+        spread = materialize(first_copies(large, *kept), run_folder(spans.sparkSession, "traces"))
+        result = result.unionByName(logic(spread, _LinksAcrossTasks()))
     return result
 
 
@@ -80,17 +79,18 @@ class _LinksInTask:
     def with_parent(self, spans: DataFrame, *columns: str) -> DataFrame:
         # A join would shuffle again on two keys. Instead each span is listed twice, under its own
         # id and under its parent's, and a window hands the parent to the children.
+        is_offer = F.col("_offer")
         listed = spans.withColumn("_offer", F.explode(F.lit([True, False]))).select(
             "trace_id",
-            F.when(F.col("_offer"), F.col("span_id")).otherwise(F.col("parent_span_id")).alias("_id"),
-            F.when(F.col("_offer"), F.struct(*columns)).alias("parent"),
-            F.when(~F.col("_offer"), F.struct(*spans.drop("trace_id").columns)).alias("_child"),
+            F.when(is_offer, F.col("span_id")).otherwise(F.col("parent_span_id")).alias("_id"),
+            F.when(is_offer, F.struct(*columns)).alias("parent"),
+            F.when(~is_offer, F.struct(*spans.drop(*_SIBLINGS).columns)).alias("_child"),
         )
-        family = Window.partitionBy("trace_id", "_id")
+        family = Window.partitionBy("_id", "trace_id")
         return (
             listed.withColumn("parent", F.first("parent", ignorenulls=True).over(family))
             .where(F.col("_child").isNotNull())
-            .select("trace_id", "_child.*", "parent")
+            .select("trace_id", F.col("_id").alias("parent_span_id"), "_child.*", "parent")
         )
 
     def with_top(self, spans: DataFrame, *columns: str) -> DataFrame:
@@ -110,10 +110,7 @@ class _LinksInTask:
 
 
 class _LinksAcrossTasks:
-    """:class:`Links` for traces of any size. No task sees all of a trace or of a span's children."""
-
-    def __init__(self, limit: int):
-        self._limit = limit
+    """:class:`Links` for traces of any size. No task sees a whole trace or all of a family."""
 
     def with_parent(self, spans: DataFrame, *columns: str) -> DataFrame:
         parents = spans.select(*_SPAN, F.struct(*columns).alias("parent"))
@@ -144,12 +141,11 @@ class _LinksAcrossTasks:
             spans.withColumn("_family", family), run_folder(spans.sparkSession, "siblings")
         )
         keys = ["trace_id", "_family"]
-        latest = earlier_max(rows, [*keys, "start_ns", "span_id"], [*keys, "end_ns"])
-        same_family = F.struct("_latest.trace_id", "_latest._family") == F.struct(*keys)
+        same_family = F.struct("earlier.trace_id", "earlier._family") == F.struct(*keys)
         return (
-            rows.withColumn("_latest", latest)
-            .withColumn("sibling_end_ns", F.when(same_family, F.col("_latest.end_ns")))
-            .drop("_latest", "_family")
+            with_earlier_max(rows, [*keys, "start_ns", "span_id"], [*keys, "end_ns"])
+            .withColumn("sibling_end_ns", F.when(same_family, F.col("earlier.end_ns")))
+            .drop("earlier", "_family")
         )
 
     def _walk(self, spans: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -186,5 +182,5 @@ class _LinksAcrossTasks:
 
     def _look_up(self, rows: DataFrame, pointer: str, spans: DataFrame) -> DataFrame:
         """Add the columns of the span of the same trace that ``pointer`` names."""
-        popular = LargeGroups(rows, ["trace_id", pointer], self._limit)
+        popular = LargeGroups(rows, ["trace_id", pointer])
         return popular.look_up(rows, spans.withColumnRenamed("span_id", pointer), "span_id")

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracetally.session import overriding
+from tracetally.session import SMALL_ARROW_BATCHES, overriding
 from tracetally.sources.rejection import REJECTED, fail_on_rejected, is_rejected, rejected
 from tracetally.storage import Folder
 from tracetally.streaming.runner import StreamRunner
 
 # A task meets only a few partitions. With a file open for each, it need not sort its rows.
 _WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+_WRITE_SETTINGS = _WITHOUT_SORT | SMALL_ARROW_BATCHES
 
 
 class Intake:
@@ -41,13 +42,13 @@ class Intake:
 
     def write(self) -> DataFrame:
         """Write a batch to the folder, which must be new, and return the accepted rows."""
-        with overriding(self._rows.sparkSession, _WITHOUT_SORT):
+        with overriding(self._rows.sparkSession, _WRITE_SETTINGS):
             self._rows.write.partitionBy(*self._partition_by).parquet(self.folder.path)
         return self.accepted()
 
     def start(self, runner: StreamRunner) -> StreamingQuery:
         """Append a stream to the folder, each row exactly once across restarts."""
-        runner = runner.with_settings(_WITHOUT_SORT)
+        runner = runner.with_settings(_WRITE_SETTINGS)
         return runner.start_files(self._rows, self.folder, self._partition_by)
 
     def accepted(self, streaming: bool = False) -> DataFrame:

@@ -23,6 +23,9 @@ from pyspark.sql import types as T
 
 from tracetally.storage import Folder, OwnFolder, no_rows
 
+# Tasks that may share a partition even if it is too small for Spark to split.
+_LEAST_WRITERS = 16
+
 
 class ConcurrentWriteError(RuntimeError):
     """A partition changed while it was being rewritten. It was left as the other writer made it."""
@@ -143,7 +146,9 @@ class PartitionedTable:
         rows, folders = rows.select(*self.schema.names), self.partition_by
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             # Merges small partitions into few files and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *folders)
+            piece = F.pmod(F.hash(*rows.columns), F.lit(_LEAST_WRITERS))
+            rows = rows.withColumn("_piece", piece).hint("rebalance", *folders, "_piece")
+            rows = rows.drop("_piece")
         if self.shards > 1:
             # Drawn after the last shuffle, so a task that is run again cannot lose or double rows.
             rows = rows.withColumn("shard", (F.rand() * self.shards).cast("int"))

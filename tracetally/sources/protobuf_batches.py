@@ -6,9 +6,8 @@ executors need only ``protobuf`` and ``pyarrow``.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, chain
 from operator import attrgetter
 
 import pyarrow as pa
@@ -41,8 +40,8 @@ OTLP_MESSAGES = {
         "double_value": (4, "double"),
     },
 }
-# Messages are converted in small groups, which bounds the memory that parsed objects take.
-MESSAGES_PER_CHUNK = 256
+# Messages are converted in groups, which bounds the memory that Python values take.
+MESSAGES_PER_CHUNK = 512
 REMEMBERED_RESOURCES = 50_000
 
 
@@ -61,28 +60,80 @@ def decode_batches(
     classes = _message_classes()
 
     @lru_cache(REMEMBERED_RESOURCES)
-    def resource(*parts: bytes) -> dict:
-        return {"attributes": _attributes(classes["Resource"].FromString(b"".join(parts)), keys)}
+    def resource(*parts: bytes) -> tuple:
+        return (_attributes(classes["Resource"].FromString(b"".join(parts)).attributes, keys),)
 
-    def parse(payload: bytes | None) -> list[tuple] | None:
+    def read(payload: bytes | None, columns: _Columns | None) -> bytes | None:
+        """Add the message's content to ``columns``; return its payload only if it is invalid."""
         try:
             entries = classes["TracesData"].FromString(payload or b"").resource_spans[:]
-            return [(resource(*entry.resource[:]), entry) for entry in entries]
+            resources, failed = [resource(*entry.resource[:]) for entry in entries], None
         except DecodeError:
-            return None
+            entries, resources, failed = [], [], payload
+        if columns:
+            columns.add(resources, entries)
+        return failed
 
     for batch in batches:
         position = batch.schema.get_field_index("payload")
         for start in range(0, batch.num_rows, MESSAGES_PER_CHUNK):
             chunk = batch.slice(start, MESSAGES_PER_CHUNK)
-            payloads = chunk[position].to_pylist()
-            parsed = [parse(payload) for payload in payloads]
-            failed = [raw if found is None else None for raw, found in zip(payloads, parsed)]
+            columns = None if shape is None else _Columns(shape, keys)
+            failed = [read(payload, columns) for payload in chunk[position].to_pylist()]
             chunk = chunk.set_column(position, "payload", pa.array(failed, chunk[position].type))
-            if shape is not None:
-                content = _resource_spans([found or [] for found in parsed], shape, keys)
-                chunk = chunk.append_column("resource_spans", content)
-            yield chunk
+            yield chunk.append_column("resource_spans", columns.nested()) if columns else chunk
+
+
+class _Columns:
+    """Gathers the content of messages in flat lists, and nests those as one Arrow column.
+
+    Values are copied out at once, because protobuf objects get slow when many are alive.
+    """
+
+    def __init__(self, shape: pa.ListType, keys: Collection[str]):
+        self._keys = keys
+        self._entries_shape = shape
+        self._scopes_shape = shape.value_type["scope_spans"].type
+        self._spans_shape = self._scopes_shape.value_type["spans"].type
+        self._wants_scope = "scope" in self._scopes_shape.value_type.names
+        self._resources, self._scopes = [], []
+        self._entry_ends, self._scope_ends, self._span_ends = [0], [0], [0]
+        self._span_fields = {
+            name: (attrgetter("status.code" if name == "status" else name), [])
+            for name in self._spans_shape.value_type.names
+        }
+
+    def add(self, resources: Sequence[tuple], entries: Sequence) -> None:
+        """Add one message's ``ResourceSpans`` entries, with the resource of each."""
+        spans, spans_before = [], self._span_ends[-1]
+        for entry in entries:
+            for scope in entry.scope_spans[:]:
+                spans += scope.spans[:]
+                self._span_ends.append(spans_before + len(spans))
+                if self._wants_scope:
+                    self._scopes.append((scope.scope.name,))
+            self._scope_ends.append(len(self._span_ends) - 1)
+        self._resources += resources
+        self._entry_ends.append(len(self._resources))
+        for getter, values in self._span_fields.values():
+            values += map(getter, spans)
+
+    def nested(self) -> pa.Array:
+        """The ``resource_spans`` of all messages added."""
+        fields = {name: self._converted(name) for name in self._span_fields}
+        spans = _lists(self._spans_shape, self._span_ends, **fields)
+        scopes = _lists(self._scopes_shape, self._scope_ends, scope=self._scopes, spans=spans)
+        return _lists(
+            self._entries_shape, self._entry_ends, resource=self._resources, scope_spans=scopes
+        )
+
+    def _converted(self, name: str) -> list:
+        _, values = self._span_fields[name]
+        if name == "attributes":
+            return [_attributes(entries, self._keys) for entries in values]
+        if name == "status":
+            return [(code,) for code in values]
+        return list(map(bytes.hex, values)) if name.endswith("_id") else values
 
 
 def _message_classes() -> dict[str, type]:
@@ -107,47 +158,16 @@ def _message_classes() -> dict[str, type]:
     return message_factory.GetMessages([proto], descriptor_pool.DescriptorPool())
 
 
-def _resource_spans(messages: list[list], shape: pa.ListType, keys: Collection[str]) -> pa.Array:
-    """Flatten the messages down to their spans, and nest the converted columns up again."""
-    entries = list(chain.from_iterable(messages))
-    scope_lists = [entry.scope_spans[:] for _, entry in entries]
-    scopes = list(chain.from_iterable(scope_lists))
-    span_lists = [scope.spans[:] for scope in scopes]
-    spans = list(chain.from_iterable(span_lists))
-
-    scopes_shape = shape.value_type["scope_spans"].type
-    spans_shape = scopes_shape.value_type["spans"].type
-    span_fields = {name: _span_field(spans, name, keys) for name in spans_shape.value_type.names}
-    scope_fields = {"spans": _lists(span_lists, span_fields, spans_shape)}
-    if "scope" in scopes_shape.value_type.names:
-        scope_fields["scope"] = [{"name": scope.scope.name} for scope in scopes]
-    entry_fields = {
-        "resource": [resource for resource, _ in entries],
-        "scope_spans": _lists(scope_lists, scope_fields, scopes_shape),
-    }
-    return _lists(messages, entry_fields, shape)
-
-
-def _lists(groups: list[list], fields: dict, shape: pa.ListType) -> pa.Array:
-    """Lists of structs that are as long as ``groups``, from each field's values in all of them."""
+def _lists(shape: pa.ListType, offsets: list[int], **fields: list | pa.Array) -> pa.Array:
+    """Lists of structs, from the values that each field has in all of them."""
     columns = [pa.array(fields[field.name], field.type) for field in shape.value_type]
     items = pa.StructArray.from_arrays(columns, fields=list(shape.value_type))
-    offsets = pa.array(accumulate(map(len, groups), initial=0), pa.int32())
     return pa.ListArray.from_arrays(offsets, items, shape)
 
 
-def _span_field(spans: list, name: str, keys: Collection[str]) -> list:
-    if name == "attributes":
-        return [_attributes(span, keys) for span in spans]
-    if name == "status":
-        return [(span.status.code,) for span in spans]
-    values = map(attrgetter(name), spans)
-    return list(map(bytes.hex, values) if name.endswith("_id") else values)
-
-
-def _attributes(owner, keys: Collection[str]) -> list[tuple]:
+def _attributes(entries: Sequence, keys: Collection[str]) -> list[tuple]:
     return [
         (entry.key, {field.name: value for field, value in entry.value.ListFields()})
-        for entry in owner.attributes[:]
+        for entry in entries[:]
         if entry.key in keys
     ]
