@@ -23,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "2g",
         "spark.log.level": "OFF",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     yield session
     session.stop()
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import cache
 
-from tests.support.tables import floor_time, read_rows, time_of
+from tests.support.tables import floor_time, ns, read_rows, time_of
 from tests.support.wire import from_json, from_protobuf
 
 Rows = Iterable[tuple]
@@ -263,6 +263,24 @@ def late_span_audit(data_dir: str) -> Rows:
         yield service, len(pairs), len(late), len(windows), max(late, default=None)
 
 
+@by_hand
+def fast_clock_audit(data_dir: str) -> Rows:
+    def arrival(span: Span) -> tuple:
+        return ns(span.message["appended_at"]), span.message["message_id"]
+
+    blamed, newest = defaultdict(list), (0, 0, "")
+    for (arrival_ns, _), spans in sorted(grouped(_started(data_dir), arrival).items()):
+        highest_ms, its_arrival_ns, service = newest
+        lead = max(highest_ms - its_arrival_ns // 1_000_000, 0)
+        for span in spans:
+            if span.window_end <= highest_ms - 10_000:
+                blamed[service].append((span.window_end > highest_ms - lead - 10_000, lead))
+        newest = max(newest, *((span.ms, arrival_ns, span.service) for span in spans))
+    for service, pairs in blamed.items():
+        needless, leads = zip(*pairs)
+        yield service, len(pairs), sum(needless), max(leads)
+
+
 def _by_window(rates: Rows) -> dict:
     return grouped(rates, lambda row: (floor_time(row[0], 5), row[1]))
 

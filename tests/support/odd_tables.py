@@ -5,7 +5,6 @@ Everything here is made up for the tests, including the deliberately corrupted p
 
 from __future__ import annotations
 
-import json
 from datetime import datetime, timedelta
 from random import Random
 

@@ -40,7 +40,7 @@ def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
 
 
 def frame(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
 def write_tables(directory: Path, **rows: Sequence[dict]) -> str:

@@ -27,6 +27,11 @@ def exact_sum(value: Column) -> Column:
     decimal sum, keeps the aggregation on primitive longs.
     """
     upper, lower = F.try_sum(divide(value, _WORD)), F.try_sum(value % _WORD)
-    joined = (upper.cast("decimal(19,0)") * F.lit(_WORD).cast("decimal(10,0)") + lower)
+    joined = upper.cast("decimal(19,0)") * F.lit(_WORD).cast("decimal(10,0)") + lower
     total = F.when(upper == 0, lower).otherwise(joined.try_cast("long"))
     return F.coalesce(total, F.raise_error("the sum of a window does not fit in 64 bits"))
+
+
+def sum_if(condition: Column, column: str) -> Column:
+    """Aggregate: the sum of ``column`` over the rows that meet ``condition``, 0 without any."""
+    return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))

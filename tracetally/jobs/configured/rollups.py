@@ -66,6 +66,7 @@ class ConfiguredRollups:
         parsed = reader.parquet(self._parsed_folder.path).where(F.col("event_ms") > 0)
         for config_id, table in self.tables.items():
             branch = runner.branch(f"config_id={config_id}")
+            branch.check_unchanged(self.specs[config_id].state_layout)
             queries.append(branch.start(self._windows(parsed, config_id), table.insert))
         return queries
 

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracetally.functions.clock import epoch_ms, epoch_us, ns_to_ms, window_end_ms
-from tracetally.functions.integers import divide
+from tracetally.functions.clock import epoch_us, window_end_ms
+from tracetally.functions.integers import divide, sum_if
 from tracetally.operators.ordered import with_earlier_max
-from tracetally.operators.spans import labelled
 from tracetally.plans.rollup_spec import ALLOWANCE_SECONDS, RATE_WINDOW_SECONDS
 from tracetally.sources.messages import PROTOBUF, decode
 from tracetally.sources.otlp import unnest_started
@@ -19,39 +18,43 @@ from tracetally.sources.tables import read_table
 from tracetally.storage import materialize, run_folder
 
 CANDIDATE_ALLOWANCES = (0, 5, 10, 30, 60, 300, 1800)
-PERCENTILES = (50, 95, 99)
-# Lags are ranked in blocks of 2**16 milliseconds, which bounds what one task has to sort.
-_BLOCK_BITS = 16
 
 
-def audit_late_spans(
+def in_arrival_order(
     messages: DataFrame,
     encoding: str = PROTOBUF,
     window_seconds: int = RATE_WINDOW_SECONDS,
     allowance_seconds: int = ALLOWANCE_SECONDS,
 ) -> DataFrame:
-    """Per service, the spans whose window had closed when their message arrived.
+    """Each span with the ``earlier`` span that set its watermark, and its ``overdue_ms``.
 
-    The watermark moves with every message here, which gives the most that a stream can lose.
+    That is how far the watermark was past the span's window, so from 0 on the span is late. The
+    watermark moves with every message here, which gives the most that a stream can lose.
     """
-    arrivals = messages.select(
-        epoch_us(F.col("appended_at")).alias("arrival"), "message_id", "payload"
-    )
-    spans = unnest_started(accepted(decode(arrivals, encoding)), ["arrival", "message_id"])
-    spans = materialize(spans.drop("span", "start_ns"), run_folder(spans.sparkSession, "arrivals"))
+    place = [epoch_us(F.col("appended_at")).alias("arrival_us"), "message_id"]
+    batches = accepted(decode(messages.select(*place, "payload"), encoding))
+    spans = unnest_started(batches, ["arrival_us", "message_id"]).drop("span", "start_ns")
+    spans = materialize(spans, run_folder(spans.sparkSession, "arrivals"))
     # Taken in order of event time, a message's own spans cannot close each other's windows.
-    order = ["arrival", "message_id", "event_ms"]
-    watermark, overdue = F.col("earlier.event_ms") - allowance_seconds * 1000, F.col("overdue_ms")
+    order = ["arrival_us", "message_id", "event_ms"]
+    watermark = F.col("earlier.event_ms") - allowance_seconds * 1000
     return (
-        with_earlier_max(spans, order, ["event_ms"])
+        with_earlier_max(spans, order, ["event_ms", "arrival_us", "service"])
         .withColumn("window_end", window_end_ms("event_ms", window_seconds))
         .withColumn("overdue_ms", watermark - F.col("window_end"))
-        .groupBy("service", F.when(overdue >= 0, F.col("window_end")).alias("late_window"))
+    )
+
+
+def count_late_spans(spans: DataFrame) -> DataFrame:
+    """Per service, the spans of :func:`in_arrival_order` whose window had already closed."""
+    overdue = F.col("overdue_ms")
+    return (
+        spans.groupBy("service", F.when(overdue >= 0, F.col("window_end")).alias("late_window"))
         .agg(F.count("*").alias("spans"), F.max(F.when(overdue >= 0, overdue)).alias("worst_ms"))
         .groupBy("service")
         .agg(
             F.sum("spans").alias("span_count"),
-            _sum_if(F.col("late_window").isNotNull(), "spans").alias("late_spans"),
+            sum_if(F.col("late_window").isNotNull(), "spans").alias("late_spans"),
             F.count("late_window").alias("late_windows"),
             F.max("worst_ms").alias("worst_ms"),
         )
@@ -60,7 +63,30 @@ def audit_late_spans(
 
 def late_span_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per service the spans that the 10-second allowance silently loses."""
-    return audit_late_spans(read_table(spark, data_dir, "otlp_messages"))
+    return count_late_spans(in_arrival_order(read_table(spark, data_dir, "otlp_messages")))
+
+
+def blame_watermarks(spans: DataFrame) -> DataFrame:
+    """Count the late spans of :func:`in_arrival_order` by the service that closed their window.
+
+    ``by_fast_clock`` counts those that the closing span would not have made late if it had not
+    claimed to start after its own arrival. ``worst_lead_ms`` is the most that one did so.
+    """
+    lead = F.greatest(F.col("earlier.event_ms") - divide("earlier.arrival_us", 1000), F.lit(0))
+    return (
+        spans.where(F.col("overdue_ms") >= 0)
+        .groupBy("earlier.service")
+        .agg(
+            F.count("*").alias("spans_made_late"),
+            F.count_if(F.col("overdue_ms") < lead).alias("by_fast_clock"),
+            F.max(lead).alias("worst_lead_ms"),
+        )
+    )
+
+
+def fast_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the services whose clocks run ahead and so close everyone's windows too early."""
+    return blame_watermarks(in_arrival_order(read_table(spark, data_dir, "otlp_messages")))
 
 
 def losses_by_allowance(
@@ -78,13 +104,13 @@ def losses_by_allowance(
         .agg(F.max("event_ms").alias("event_ms"), F.count("*").alias("records"))
     )
     arrivals = materialize(arrivals, run_folder(records.sparkSession, "arrivals"))
-    late = [_sum_if(F.col("behind_ms") >= allowance * 1000, "records") for allowance in allowances]
+    late = [sum_if(F.col("behind_ms") >= allowance * 1000, "records") for allowance in allowances]
     # Taken in order of windows, records that arrive together cannot make each other late.
     return (
         with_earlier_max(arrivals, ["arrival", "window_end"], ["event_ms"])
         .withColumn("behind_ms", F.col("earlier.event_ms") - F.col("window_end"))
         .agg(
-            _sum_if(F.lit(True), "records").alias("record_count"),
+            sum_if(F.lit(True), "records").alias("record_count"),
             F.map_from_arrays(F.lit(list(allowances)), F.array(*late)).alias("late"),
         )
         .select("record_count", F.explode("late").alias("allowance_seconds", "late_records"))
@@ -96,59 +122,3 @@ def losses_by_allowance(
 def lateness_allowance_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many records each candidate out-of-order allowance would lose."""
     return losses_by_allowance(read_table(spark, data_dir, "span_records"))
-
-
-def lag_percentiles(spans: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Exact nearest-rank percentiles of the time from a span's end to its arrival, per service.
-
-    No service's rows are ever sorted. They are counted per millisecond of lag, and those counts
-    per block. The block totals tell in which block each rank lies, and only those are opened.
-    """
-    lag, rows = F.col("lag_ms"), F.col("rows")
-    # A key that cannot be null adds no filter to the join, so both its sides share one scan.
-    delay = F.coalesce(epoch_ms(F.col("received_at")) - ns_to_ms("end_ns"), F.lit(0))
-    counts = (
-        labelled(spans)
-        .where((F.col("end_ns") > 0) & F.col("received_at").isNotNull())
-        .groupBy("service", delay.alias("lag_ms"))
-        .agg(F.count("*").alias("rows"))
-        .withColumn("block", F.shiftright(lag, _BLOCK_BITS))
-    )
-    service = Window.partitionBy("service")
-    ranks = {p: divide(F.col("row_count") * p + 99, 100) for p in percentiles}
-    wanted_blocks = (
-        counts.groupBy("service", "block")
-        .agg(
-            F.sum(rows).alias("rows"),
-            F.max(lag).alias("max_ms"),
-            _sum_if(lag > 10_000, "rows").alias("over_10s"),
-        )
-        .withColumns(
-            {
-                "row_count": F.sum(rows).over(service),
-                "max_ms": F.max("max_ms").over(service),
-                "over_10s": F.sum("over_10s").over(service),
-                "before": F.sum(rows).over(service.orderBy("block")) - rows,
-            }
-        )
-        .where(F.exists(F.array(*ranks.values()), lambda n: (n - F.col("before")).between(1, rows)))
-        .drop("rows")
-    )
-    in_block = Window.partitionBy("service", "block").orderBy(lag)
-    at_rank = {f"p{p}_ms": F.min(F.when(F.col("upto") >= rank, lag)) for p, rank in ranks.items()}
-    return (
-        counts.join(wanted_blocks, ["service", "block"])
-        .withColumn("upto", F.col("before") + F.sum(rows).over(in_block))
-        .groupBy("service", "row_count", "max_ms", "over_10s")
-        .agg(*(value.alias(name) for name, value in at_rank.items()))
-        .select("service", "row_count", *at_rank, "max_ms", "over_10s")
-    )
-
-
-def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles of each service's export lag, to find slow exporters."""
-    return lag_percentiles(read_table(spark, data_dir, "spans"))
-
-
-def _sum_if(condition: Column, column: str) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))

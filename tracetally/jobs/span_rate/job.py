@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracetally.functions.clock import ns_to_ms
+from tracetally.functions.clock import epoch_ms, ns_to_ms
 from tracetally.operators.rollup import rollup
 from tracetally.plans.job_config import JobConfig
 from tracetally.plans.rollup_spec import RollupSpec
@@ -16,14 +18,15 @@ from tracetally.sinks.target import TargetTable
 from tracetally.sources.messages import PROTOBUF, decode
 from tracetally.sources.otlp import unnest
 from tracetally.sources.records import span_record_columns
-from tracetally.sources.rejection import REJECTED, accepted, fail_on_rejected
+from tracetally.sources.rejection import REJECTED
 from tracetally.storage import Folder
 from tracetally.streaming.runner import StreamRunner
 
 
-def span_starts(messages: DataFrame, encoding: str) -> DataFrame:
+def span_starts(messages: DataFrame, encoding: str, keep: Sequence[str] = ()) -> DataFrame:
     """All that a rate needs of a topic: ``service`` and ``start_ns`` per span, and ``rejected``."""
-    return unnest(decode(messages, encoding), [REJECTED]).select("service", "start_ns", REJECTED)
+    spans = unnest(decode(messages, encoding), [*keep, REJECTED])
+    return spans.select(*keep, "service", "start_ns", REJECTED)
 
 
 def span_rollup(spans: DataFrame, spec: RollupSpec) -> DataFrame:
@@ -47,6 +50,7 @@ class SpanRateJob:
         self.spec = config.rollup
         self.encoding = encoding
         self.strict = strict
+        self._max_ahead_seconds = config.max_ahead_seconds
         self._intakes = warehouse / f"{config.table.name}_intake"
         if config.connection.host:
             self.table = DatabaseTable(config.table, config.connection)
@@ -57,23 +61,19 @@ class SpanRateJob:
     def start(self, messages: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
         """Insert each window once, when it closes. Spans without a positive start are dropped.
 
-        The topic is read and decoded once. A strict job is a single query. Otherwise one query
-        lands the span starts and the bad messages, and a second rolls the span starts up.
+        One query decodes the topic and lands span starts and bad messages; a second rolls the
+        starts up. A strict job that a bad message has stopped can be resumed as a lenient one.
         """
-        if self.strict:
-            queries, name = [], "strict_rollup"
-            spans = accepted(fail_on_rejected(span_starts(messages, self.encoding)))
-        else:
-            intake = self.intake(messages, runner)
-            queries, name = [runner.upstream(intake.start(runner.branch("intake")))], "rollup"
-            spans = intake.accepted(streaming=True)
-        windows = span_rollup(spans.where(F.col("start_ns") > 0), self.spec)
-        return [*queries, runner.branch(name).start(windows, self.table.insert)]
+        runner.check_unchanged(self.spec.state_layout)
+        intake = self.intake(messages, runner)
+        landing = runner.upstream(intake.start(runner.branch("intake"), self.table.spec.ttl_days))
+        windows = span_rollup(intake.accepted(streaming=True).where(self._is_credible()), self.spec)
+        return [landing, runner.branch("rollup").start(windows, self.table.insert)]
 
     def intake(self, messages: DataFrame, runner: StreamRunner) -> Intake:
         """The intake, and so the quarantine, of the stream that ``runner`` runs."""
         folder = self._intakes / f"stream-{runner.stream_id()}"
-        return Intake(span_starts(messages, self.encoding), folder)
+        return Intake(span_starts(messages, self.encoding, ["appended_at"]), folder, self.strict)
 
     def backfill(self, messages: DataFrame) -> Intake:
         """Compute every window of an archive, and replace the days that they fall on."""
@@ -83,3 +83,11 @@ class SpanRateJob:
         intake = Intake(span_starts(messages, self.encoding), folder, self.strict)
         self.table.replace_partitions(self.table.conform(span_rollup(intake.write(), self.spec)))
         return intake
+
+    def _is_credible(self) -> Column:
+        """A single span from the far future would close all windows up to its time, for good."""
+        is_started = F.col("start_ns") > 0
+        if self._max_ahead_seconds is None:
+            return is_started
+        ahead_ms = ns_to_ms("start_ns") - epoch_ms(F.col("appended_at"))
+        return is_started & (ahead_ms <= self._max_ahead_seconds * 1000)

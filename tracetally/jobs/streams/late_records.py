@@ -31,6 +31,8 @@ DELIVERY_CUTS = (
     datetime(2025, 3, 12, 16, 0),
     datetime(2025, 3, 12, 16, 30),
 )
+# A reader of a live table has this many micro-batches to finish before its files are deleted.
+VERSIONS_KEPT_FOR_READERS = 60
 WEIGHT_PER_SERVICE = RollupSpec(
     RATE_WINDOW_SECONDS, Measure("total", "$.count", "sum"), (GroupField("service", "$.service"),)
 )
@@ -108,9 +110,12 @@ class LiveRollup:
             )
 
         with cached(changes):
-            self.table.rewrite(self.table.partitions_of(changes), merged, load_id)
+            hours = self.table.partitions_of(changes)
+            self.table.rewrite(hours, merged, load_id)
+        self.table.reclaim(hours, spared=VERSIONS_KEPT_FOR_READERS)
 
     def rows(self) -> DataFrame:
+        """The windows of everything that has been delivered so far."""
         return self.table.read().drop("day", "hour")
 
 

@@ -32,7 +32,7 @@ class Slices:
         keys = rows.select(*order)
         count = keys.count()
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        slices = min(max(count // ROWS_PER_SLICE, 4 * cores), MAX_SLICES)
+        slices = min(max(count // ROWS_PER_SLICE, 16 * cores), MAX_SLICES)
         share = min(slices * _PROBES_PER_SLICE / max(count, 1), 1.0)
         probes = sorted(keys.sample(share, seed=0).collect())
         self._cuts = probes[_PROBES_PER_SLICE::_PROBES_PER_SLICE]

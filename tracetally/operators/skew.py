@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetally.storage import materialize_counted, run_folder
@@ -16,6 +16,13 @@ MAX_GROUP_ROWS = 250_000
 MAX_BROADCAST_GROUPS = 1_000_000
 # A group at the limit shows this often in the draw, which gives its size to about 7%.
 _PROBES_AT_LIMIT = 200
+# A large group is cut into a piece per probe, up to this many. Many small pieces spread evenly.
+_MAX_PIECES = 2**17
+
+
+def group_limit(spark: SparkSession) -> int:
+    """The number of rows above which a group is not given to a single task."""
+    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(MAX_GROUP_ROWS)))
 
 
 class LargeGroups:
@@ -26,13 +33,13 @@ class LargeGroups:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(MAX_GROUP_ROWS)))
+        limit = group_limit(rows.sparkSession)
         probes = min(limit, _PROBES_AT_LIMIT)
         self._keys = list(keys)
         drawn = rows.select(*keys).sample(probes / limit, seed=0)
         sizes = drawn.groupBy(F.xxhash64(*keys).alias("_group")).count()
         large = sizes.where(F.col("count") > probes).select(
-            "_group", F.ceil(F.col("count") / probes).cast("int").alias("_pieces")
+            "_group", F.least("count", F.lit(_MAX_PIECES)).cast("int").alias("_pieces")
         )
         large, self._count = materialize_counted(large, run_folder(rows.sparkSession, "groups"))
         self._groups = F.broadcast(large) if self._count <= MAX_BROADCAST_GROUPS else large
@@ -51,8 +58,7 @@ class LargeGroups:
     def look_up(self, rows: DataFrame, lookup: DataFrame, spread_by: Column | str) -> DataFrame:
         """Left-join ``lookup`` to ``rows`` on the keys, salting only the large groups.
 
-        A large group is cut by ``spread_by`` into pieces of about the limit, and its lookup rows
-        are repeated for each piece.
+        ``spread_by`` cuts a large group into pieces, and its lookup rows are repeated for each.
         """
         if not self:
             return rows.join(lookup, self._keys, "left")

@@ -14,14 +14,17 @@ STATUS_ERROR = 2
 
 
 def is_error() -> Column:
+    """Whether the span failed; a null status is no error."""
     return F.col("status_code").eqNullSafe(STATUS_ERROR)
 
 
 def has_ids() -> Column:
+    """Whether the row says which span of which trace it is."""
     return F.col("trace_id").isNotNull() & F.col("span_id").isNotNull()
 
 
 def has_duration() -> Column:
+    """Whether the span has a positive start and does not end before it."""
     return (F.col("start_ns") > 0) & (F.col("start_ns") <= F.col("end_ns"))
 
 

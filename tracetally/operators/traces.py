@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 
 from tracetally.operators import trace_batches
 from tracetally.operators.ordered import with_earlier_max
-from tracetally.operators.skew import LargeGroups
-from tracetally.operators.spans import first_copies, has_ids, labelled
+from tracetally.operators.skew import LargeGroups, group_limit
+from tracetally.operators.spans import first_copies, labelled
 from tracetally.storage import materialize, materialize_counted, run_folder
 
 cloudpickle.register_pickle_by_value(trace_batches)
@@ -118,13 +118,16 @@ class _LinksAcrossTasks:
 
     def with_top(self, spans: DataFrame, *columns: str) -> DataFrame:
         """Only spans with children are walked; the leaves then take their parent's answer."""
+        spark, is_inner = spans.sparkSession, ~F.col("is_leaf")
         named = spans.select("trace_id", F.col("parent_span_id").alias("span_id")).distinct()
         flagged = spans.join(named.withColumn("is_leaf", F.lit(False)), _SPAN, "left")
-        flagged = materialize(
-            flagged.fillna({"is_leaf": True}), run_folder(spans.sparkSession, "spans")
-        )
-        inner = flagged.where(~F.col("is_leaf"))
-        answers = inner.select(*_SPAN).join(self._walk(inner, columns), _SPAN, "left")
+        flagged = flagged.fillna({"is_leaf": True})
+        flagged, inner_count = materialize_counted(flagged, run_folder(spark, "spans"), is_inner)
+        inner = flagged.where(is_inner).drop("is_leaf")
+        if inner_count <= group_limit(spark):
+            answers = _LinksInTask().with_top(inner.repartition("trace_id"), *columns)
+        else:
+            answers = inner.select(*_SPAN).join(self._walk(inner, columns), _SPAN, "left")
         above = answers.select(*_SPAN, F.struct("depth", "top").alias("_above"))
 
         is_top = F.col("_above").isNull()
@@ -163,12 +166,13 @@ class _LinksAcrossTasks:
             (~is_top).cast("long").alias("depth"),
             F.when(is_top, F.struct(*columns)).alias("top"),
         )
-        latest, size = materialize_counted(start, folder / "start")
-        finished = []
+        latest = materialize(start, folder / "start")
+        finished, unfinished_before = [], None
         for number in count():
             walking = latest.where(F.col("top").isNull())
             finished.append(latest.where(F.col("top").isNotNull()))
-            if walking.count() in (0, size):
+            unfinished = walking.count()
+            if unfinished in (0, unfinished_before):
                 return reduce(DataFrame.union, finished).drop("reached")
             known = reduce(DataFrame.union, finished, walking)
             ahead = known.select(*_SPAN, F.struct("reached", "depth", "top").alias("_ahead"))
@@ -178,7 +182,7 @@ class _LinksAcrossTasks:
                 (F.col("depth") + F.col("_ahead.depth")).alias("depth"),
                 "_ahead.top",
             )
-            latest, size = materialize_counted(jumped, folder / f"pass-{number}")
+            latest, unfinished_before = materialize(jumped, folder / f"pass-{number}"), unfinished
 
     def _look_up(self, rows: DataFrame, pointer: str, spans: DataFrame) -> DataFrame:
         """Add the columns of the span of the same trace that ``pointer`` names."""

@@ -15,6 +15,7 @@ from tracetally.plans.rollup_spec import (
     Measure,
     RollupSpec,
     check_window,
+    is_integer,
 )
 from tracetally.plans.table_spec import SortKey, TableColumn, TableSpec
 
@@ -36,11 +37,21 @@ class Connection:
 
 @dataclass(frozen=True)
 class JobConfig:
-    """A rollup and the table that its rows go to."""
+    """A rollup and the table that its rows go to.
+
+    With ``max_ahead_seconds``, a stream of trace messages ignores the spans that start more than
+    that after their message arrived.
+    """
 
     rollup: RollupSpec
     table: TableSpec
     connection: Connection = Connection()
+    max_ahead_seconds: int | None = None
+
+    def __post_init__(self) -> None:
+        ahead = self.max_ahead_seconds
+        if ahead is not None and (not is_integer(ahead) or ahead < 0):
+            raise ConfigError("clock", f"{ahead!r} is no number of seconds that a clock may lead")
 
     @classmethod
     def from_json(cls, text: str | None) -> JobConfig:
@@ -51,7 +62,8 @@ class JobConfig:
         if not isinstance(db, dict):
             raise ConfigError("table", "db is not a JSON object")
         settings = {name: db[name] for name in Connection.__annotations__ if db.get(name)}
-        return cls(rollup, _table(document, db), Connection(**settings))
+        table = _table(document, db)
+        return cls(rollup, table, Connection(**settings), document.get("maxAheadSeconds"))
 
 
 def parse_rollup(text: str | None) -> RollupSpec:

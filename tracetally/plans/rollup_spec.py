@@ -77,6 +77,13 @@ class RollupSpec:
     def group_names(self) -> list[str]:
         return [group.name for group in self.groups]
 
+    @property
+    def state_layout(self) -> str:
+        """What the open windows of a stream depend on. The allowance and the clock may change."""
+        groups = [str(JsonPath.parse(group.path)) for group in self.groups]
+        measure = JsonPath.parse(self.measure.path) if self.measure.path else 1
+        return f"{self.measure.method} of {measure} by {groups} every {self.window_seconds} s"
+
     @property
     def row_columns(self) -> list[str]:
         """The columns of a result row, in the order in which they bind to a table."""

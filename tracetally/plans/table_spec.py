@@ -98,6 +98,7 @@ class TableSpec:
         return self.columns[0].name
 
     def to_json(self) -> str:
+        """The declaration as it is stored with the table."""
         return json.dumps(asdict(self), indent=2)
 
     @classmethod

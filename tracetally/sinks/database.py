@@ -13,6 +13,7 @@ from tracetally.plans.table_spec import SortKey, TableSpec, check_identifier
 from tracetally.sinks.target import bind
 
 # The statements that create the table that stores the rows, and the one that spans its shards.
+# A hash of the whole row spreads a busy group evenly, and sends a repeated row to the same shard.
 _STORAGE_TABLE = """\
 CREATE TABLE IF NOT EXISTS {table}{on_cluster} ({columns})
 ENGINE = {engine}
@@ -21,7 +22,7 @@ ORDER BY ({order}){ttl}
 SETTINGS index_granularity = 1024, {deduplication} = 1000"""
 _SPANNING_TABLE = """\
 CREATE TABLE IF NOT EXISTS {database}.{name} ON CLUSTER {cluster} AS {database}.{storage}
-ENGINE = Distributed({cluster}, {database}, {storage}, rand())"""
+ENGINE = Distributed({cluster}, {database}, {storage}, cityHash64({columns}))"""
 
 ROWS_PER_INSERT = 100_000
 
@@ -59,8 +60,14 @@ class DatabaseTable:
         )
         if not cluster:
             return [storage]
-        names = {"database": database, "name": spec.name, "storage": self.storage_name}
-        return [storage, _SPANNING_TABLE.format(cluster=cluster, **names)]
+        spanning = _SPANNING_TABLE.format(
+            cluster=cluster,
+            database=database,
+            name=spec.name,
+            storage=self.storage_name,
+            columns=", ".join(spec.column_names),
+        )
+        return [storage, spanning]
 
     def create(self, spark: SparkSession) -> None:
         """Create the table if absent. Each statement opens the session of a one-row JDBC read."""
@@ -79,7 +86,7 @@ class DatabaseTable:
     def insert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Append rows given by position. Repeats are told by content, not by ``load_id``."""
         options = self.jdbc_options(
-            dbtable=self.storage_name, batchsize=str(ROWS_PER_INSERT), isolationLevel="NONE"
+            dbtable=self.spec.name, batchsize=str(ROWS_PER_INSERT), isolationLevel="NONE"
         )
         self.blocks(rows).write.format("jdbc").options(**options).mode("append").save()
 

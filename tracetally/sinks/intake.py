@@ -35,10 +35,12 @@ class Intake:
         strict: bool = False,
         partition_by: Sequence[str] = (),
     ):
-        outcome = F.when(is_rejected(), "quarantined").otherwise("accepted")
         self.folder = folder
-        self._rows = (fail_on_rejected(rows) if strict else rows).withColumn("outcome", outcome)
         self._partition_by = ["outcome", *partition_by]
+        outcome = F.when(is_rejected(), "quarantined").otherwise("accepted").alias("outcome")
+        stored = [name for name in rows.columns if name not in partition_by]
+        checked = fail_on_rejected(rows) if strict else rows
+        self._rows = checked.select(*stored, outcome, *partition_by)
 
     def write(self) -> DataFrame:
         """Write a batch to the folder, which must be new, and return the accepted rows."""
@@ -46,10 +48,10 @@ class Intake:
             self._rows.write.partitionBy(*self._partition_by).parquet(self.folder.path)
         return self.accepted()
 
-    def start(self, runner: StreamRunner) -> StreamingQuery:
+    def start(self, runner: StreamRunner, keep_days: int | None = None) -> StreamingQuery:
         """Append a stream to the folder, each row exactly once across restarts."""
         runner = runner.with_settings(_WRITE_SETTINGS)
-        return runner.start_files(self._rows, self.folder, self._partition_by)
+        return runner.start_files(self._rows, self.folder, self._partition_by, keep_days)
 
     def accepted(self, streaming: bool = False) -> DataFrame:
         """The usable rows written so far, or a stream that follows them."""

@@ -51,7 +51,7 @@ class PartitionedTable:
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
         self.shards = shards
-        self._own_loads: dict[tuple[str, int], list[OwnFolder]] = {}
+        self._own_paths: set[str] = set()
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
@@ -79,13 +79,16 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows. Repeating a call with the same ``load_id`` adds only what is still missing."""
-        load_id = load_id or uuid.uuid4().hex
         with self._staged(rows) as staged:
             for name, files in staged.items():
-                if not self._has_load(name, load_id):
-                    number = max(self._newest(name), 0)
-                    target = self._generation(name, number) / f"load_id={load_id}"
-                    self._own_loads.setdefault((name, number), []).append(files.move_to(target))
+                generation = self._generation(name, max(self._newest(name), 0))
+                load = generation / f"load_id={load_id or uuid.uuid4().hex}"
+                # A named load is the proof that it took place, so it is never reclaimed.
+                if not load_id:
+                    self._claim(self.folder / name, generation, load)
+                elif self._has_load(name, load_id):
+                    continue
+                files.move_to(load)
 
     def replace_partitions(self, rows: DataFrame) -> list[str]:
         """Make ``rows`` the content of the partitions they belong to, and return those."""
@@ -124,12 +127,20 @@ class PartitionedTable:
         for name in partitions:
             self._add_generation(name, None, "")
 
-    def reclaim(self) -> None:
-        """Delete the superseded files that this object wrote. Reads begun before may fail."""
-        for name, number in list(self._own_loads):
-            if number < self._newest(name):
-                for files in self._own_loads.pop((name, number)):
-                    files.discard()
+    def reclaim(self, partitions: Iterable[str] | None = None, spared: int = 0) -> None:
+        """Delete the superseded files that this object wrote. Reads begun before may fail.
+
+        The ``spared`` latest of each partition's superseded generations are left for such reads.
+        """
+        for name in self._partitions_in(self.folder) if partitions is None else partitions:
+            for number in self._generations(name)[: -1 - spared]:
+                generation = self._generation(name, number)
+                for load_id in generation.values("load_id"):
+                    self._discard_if_own(generation / f"load_id={load_id}")
+                if not generation.holds("*"):
+                    self._discard_if_own(generation)
+            if not (self.folder / name).holds("*/*"):
+                self._discard_if_own(self.folder / name)
 
     def superseded(self) -> list[str]:
         """The folders with files that no longer belong to the table, for storage clean-up."""
@@ -162,14 +173,23 @@ class PartitionedTable:
             staging.discard()
 
     def _add_generation(self, partition: str, files: OwnFolder | None, load_id: str) -> None:
-        number = self._newest(partition) + 1
-        target = self._generation(partition, number)
+        generation = self._generation(partition, self._newest(partition) + 1)
+        self._claim(self.folder / partition, generation, generation / f"load_id={load_id}")
         if files is None:
-            target.create()
+            generation.create()
             return
         draft = self.folder.new_child("_staging")
         files.move_to(draft / f"load_id={load_id}")
-        self._own_loads[partition, number] = [draft.move_to(target) / f"load_id={load_id}"]
+        draft.move_to(generation)
+
+    def _claim(self, *folders: Folder) -> None:
+        """Note which of the folders that are about to be written to will be made by this object."""
+        self._own_paths.update(folder.path for folder in folders if not folder.exists())
+
+    def _discard_if_own(self, folder: Folder) -> None:
+        if folder.path in self._own_paths:
+            OwnFolder(folder.spark, folder.path).discard()
+            self._own_paths.remove(folder.path)
 
     def _partitions_in(self, root: Folder) -> list[str]:
         names = [""]
@@ -192,10 +212,7 @@ class PartitionedTable:
 
     def _has_load(self, partition: str, load_id: str) -> bool:
         """Older generations count too: a load may have been compacted before it is repeated."""
-        return any(
-            (self._generation(partition, number) / f"load_id={load_id}").exists()
-            for number in reversed(self._generations(partition))
-        )
+        return (self.folder / partition).holds(f"generation=*/load_id={load_id}")
 
 
 def with_day_and_hour(rows: DataFrame, time_column: str) -> DataFrame:

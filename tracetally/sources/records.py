@@ -8,6 +8,7 @@ straight to typed columns.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +63,8 @@ class RecordReader:
 
     def __init__(self, specs: Iterable[RollupSpec], column: str = "body"):
         specs = list(specs)
-        self._groups = _numbered("text", (group.path for spec in specs for group in spec.groups))
-        self._measures = _numbered("number", (spec.measure.path for spec in specs))
+        self._groups = _named("text", (group.path for spec in specs for group in spec.groups))
+        self._measures = _named("number", (spec.measure.path for spec in specs))
         self._reader = PathReader(column, [*self._groups, *self._measures])
 
     def extract(self, records: DataFrame) -> DataFrame:
@@ -107,6 +108,7 @@ def read_records(records: DataFrame, spec: RollupSpec, column: str = "body") ->
     return values.drop(column)
 
 
-def _numbered(prefix: str, paths: Iterable[str]) -> dict[JsonPath, str]:
-    distinct = dict.fromkeys(JsonPath.parse(path) for path in paths if path)
-    return {path: f"{prefix}_{number}" for number, path in enumerate(distinct)}
+def _named(prefix: str, paths: Iterable[str]) -> dict[JsonPath, str]:
+    """A column is named after its path alone, so stored columns outlast a change of configs."""
+    parsed = (JsonPath.parse(path) for path in paths if path)
+    return {path: f"{prefix}_{sha256(str(path).encode()).hexdigest()[:16]}" for path in parsed}

@@ -10,7 +10,7 @@ from functools import cache, cached_property
 from itertools import islice
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,12 +44,15 @@ class Folder:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def is_local(self) -> bool:
+        """Whether the folder is reached as a plain path of the operating system."""
         return self._files.getScheme() == "file"
 
     def exists(self) -> bool:
+        """Whether there is a folder or file at this path."""
         return self._files.exists(self._location)
 
     def create(self) -> None:
+        """Make the folder and its parents if they are absent."""
         self._files.mkdirs(self._location)
 
     def values(self, column: str) -> list[str]:
@@ -60,11 +63,16 @@ class Folder:
         prefix = f"{column}="
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
+    def holds(self, pattern: str) -> bool:
+        """Whether anything inside this folder matches a pattern such as ``*/name``."""
+        return bool(self._files.globStatus((self / pattern)._location))
+
     def new_child(self, label: str) -> OwnFolder:
         """Name a folder inside this one that nobody has used before."""
         return OwnFolder(self.spark, f"{self.path}/{label}-{uuid.uuid4().hex}")
 
     def read_text(self, name: str) -> str:
+        """The content of a small file in this folder."""
         stream = self._files.open((self / name)._location)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -98,6 +106,7 @@ class OwnFolder(Folder):
         return OwnFolder(self.spark, target.path)
 
     def discard(self) -> None:
+        """Delete the folder with all that it holds."""
         self._files.delete(self._location, True)
 
 
@@ -157,8 +166,10 @@ def materialize(rows: DataFrame, folder: Folder) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def materialize_counted(rows: DataFrame, folder: Folder) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count the rows in the same pass."""
+def materialize_counted(
+    rows: DataFrame, folder: Folder, counted: Column | None = None
+) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and count in the same pass all rows or the ``counted`` ones."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")), folder)
-    return stored, written.get["rows"]
+    count = F.count("*") if counted is None else F.count_if(counted)
+    return materialize(rows.observe(written, count.alias("rows")), folder), written.get["rows"]

@@ -35,6 +35,7 @@ class EventBalance:
 
     @property
     def dropped(self) -> int:
+        """The events that came after their window had closed."""
         return self.entered - self.emitted - self.waiting
 
     def add_run(self, query: StreamingQuery) -> None:

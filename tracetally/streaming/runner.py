@@ -9,6 +9,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tracetally.plans.errors import ConfigError
 from tracetally.session import overriding
 from tracetally.storage import Folder
 
@@ -54,6 +55,16 @@ class StreamRunner:
         """A name that the stream gets at its first start and keeps across restarts."""
         return self.checkpoint.remember("stream_id", uuid.uuid4().hex[:12])
 
+    def check_unchanged(self, layout: str) -> None:
+        """Refuse to resume from state that was saved for another computation.
+
+        Spark notices only a change of types. With another window length or measure it would
+        silently mix the old open windows with the new.
+        """
+        saved = self.checkpoint.remember("layout", layout)
+        if saved != layout:
+            raise ConfigError("checkpoint", f"{self.checkpoint.path} holds the {saved}")
+
     def with_settings(self, settings: Mapping[str, str]) -> StreamRunner:
         """This runner with further settings; those that it already has take precedence."""
         return replace(self, settings={**settings, **self.settings})
@@ -72,10 +83,19 @@ class StreamRunner:
         return self._start(rows, rows.writeStream.foreachBatch(write))
 
     def start_files(
-        self, rows: DataFrame, output: Folder, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        output: Folder,
+        partition_by: Sequence[str] = (),
+        keep_days: int | None = None,
     ) -> StreamingQuery:
-        """Append the stream to a folder with Spark's exactly-once Parquet sink."""
+        """Append the stream to a folder with Spark's exactly-once Parquet sink.
+
+        Files older than ``keep_days`` are struck from the sink's log, so that it stops growing.
+        """
         writer = rows.writeStream.format("parquet").option("path", output.path)
+        if keep_days:
+            writer = writer.option("retention", f"{keep_days}d")
         return self._start(rows, writer.partitionBy(*partition_by))
 
     def upstream(self, query: StreamingQuery) -> StreamingQuery:
