@@ -35,11 +35,12 @@ def rates(service: str, since: datetime, days: int, peak_hour: int = 12) -> list
     return [{"ts": time, "service": service, "cnt": round(rate)} for time, rate in noisy.items()]
 
 
-def test_a_forecast_knows_weekends_late_starts_and_retirements_but_not_the_future(spark):
+def test_a_forecast_learns_weekends_starts_and_retirements_but_no_surge_or_future(spark):
     stored = [
         *rates("steady", START, 28),
         *rates("late", START + timedelta(days=14), 14),
         *rates("retired", START, 20),
+        {"ts": START + timedelta(days=2, hours=12), "service": "steady", "cnt": 10**6},
         {"ts": SATURDAY, "service": "steady", "cnt": 10**9},
     ]
     model = fit_rhythms(frame(spark, "stored_rollups", stored), START, SATURDAY)

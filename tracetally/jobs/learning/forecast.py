@@ -1,14 +1,14 @@
 """Forecasting each service's hourly traffic from its daily and weekly rhythm.
 
-A forecast is the expected total of its weekday times the share of its hour. Both come from sums,
-so all services are fitted at once by two aggregations.
+A forecast is the expected total of its weekday times the share of its hour. Both come from sums
+of hourly totals, so all services are fitted at once.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracetally.functions.clock import HOUR, moment, seconds
@@ -17,6 +17,11 @@ from tracetally.sources.tables import read_table
 from tracetally.storage import materialize, run_folder
 
 TRAINING_DAYS = (datetime(2025, 3, 1), datetime(2025, 3, 14))
+# An hour counts with at most this multiple of the upper quartile of that hour of the day, so
+# that a surge is not learned as part of the rhythm.
+SURGE_FACTOR = 1.5
+# The part of an hour's share that is taken from each of its two neighbours.
+NEIGHBOUR_WEIGHT = 0.1
 # A broader mean counts as this many days of evidence when a narrower one is drawn toward it.
 PRIOR_DAYS = 3
 # A silence at either end of the training days is taken as a late start or a retirement if the
@@ -29,7 +34,7 @@ def fit_rhythms(stored: DataFrame, since: datetime, until: datetime) -> DataFram
     """One row per service seen in these whole days: 24 ``hour_shares`` and 7 ``day_totals``."""
     day = F.col("bucket_start").cast("date")
     seen = (
-        totals_per(between(stored, since, until), HOUR)
+        _without_surges(totals_per(between(stored, since, until), HOUR))
         .groupBy("service")
         .agg(
             F.sum("total").alias("total"),
@@ -49,13 +54,25 @@ def fit_rhythms(stored: DataFrame, since: datetime, until: datetime) -> DataFram
 
     began = F.when(is_telling(F.datediff("first_day", start)), F.col("first_day")).otherwise(start)
     is_running = ~is_telling(F.datediff(end, "last_day"))
-    shares = F.transform("by_hour", lambda total: F.nvl(F.try_divide(total, "total"), F.lit(0.0)))
+    shares = F.transform("by_hour", _hour_share)
     day_totals = F.array(*(_day_total(weekday) * is_running.cast("int") for weekday in range(7)))
     return seen.withColumn("weekdays", F.transform(F.sequence(began, end), F.weekday)).select(
         "service", shares.alias("hour_shares"), day_totals.alias("day_totals")
     )
 
 
+def _without_surges(hourly: DataFrame) -> DataFrame:
+    same_hour = Window.partitionBy("service", F.hour("bucket_start"))
+    usual = F.percentile("total", 0.75).over(same_hour)
+    return hourly.withColumn("total", F.least("total", usual * SURGE_FACTOR))
+
+
+def _hour_share(total: Column, hour: Column) -> Column:
+    before, after = (F.get("by_hour", (hour + step) % 24) for step in (23, 1))
+    smoothed = total + (before + after - 2 * total) * NEIGHBOUR_WEIGHT
+    return F.zeroifnull(F.try_divide(smoothed, "total"))
+
+
 def _day_total(weekday: int) -> Column:
     """The mean of all days, refined by that of workdays or weekends, then by the weekday's own."""
     mean = F.col("total") / F.size("weekdays")
