@@ -26,6 +26,13 @@ def test_a_job_writes_its_result(spark, sample_dir, tmp_path):
     assert_right(all_jobs()["window_no_key"], spark.read.parquet(output), sample_dir)
 
 
+def test_a_job_takes_its_own_options(spark, sample_dir, tmp_path):
+    output = str(tmp_path / "result")
+    options = ["--data", sample_dir, "--output", output, "--period", "2025-03-02", "2025-03-03"]
+    assert main(["run", "rate_series_filled", *options]) == 0
+    assert spark.read.parquet(output).select("bucket_start").distinct().count() == 96
+
+
 @pytest.mark.parametrize(
     ("text", "status", "shown"),
     [

@@ -11,7 +11,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
-from tracetally.jobs.catalog import all_jobs
+from tracetally.jobs.catalog import Job, all_jobs
 from tracetally.jobs.maintenance.ageing import compact, expire
 from tracetally.jobs.span_rate.job import SpanRateJob
 from tracetally.jobs.span_rate.live import TRIGGER_SECONDS, start_live
@@ -26,6 +26,13 @@ from tracetally.storage import Folder
 from tracetally.streaming.runner import finish
 
 PASSWORD_VARIABLE = "TRACETALLY_DB_PASSWORD"
+# How an option is read, by the type of its default. Jobs use tuples only for lists of times.
+_OPTION_KINDS = {
+    bool: {"action": "store_true"},
+    int: {"type": int},
+    datetime: {"type": datetime.fromisoformat},
+    tuple: {"type": datetime.fromisoformat, "nargs": "+"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -47,7 +54,8 @@ def _list(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of input tables."""
-    result = all_jobs()[options.job](build_session(), options.data)
+    arguments = {name: getattr(options, name) for name in _defaults(options.job)}
+    result = options.job(build_session(), options.data, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -112,6 +120,21 @@ def _target_table(config: JobConfig, options: argparse.Namespace) -> TargetTable
     return TargetTable.open(Folder(build_session(), options.warehouse) / config.table.name)
 
 
+def _defaults(job: Job) -> dict[str, object]:
+    """The optional arguments of a job that can be given as text, with their default values."""
+    parameters = inspect.signature(job).parameters.values()
+    return {p.name: p.default for p in parameters if isinstance(p.default, int | datetime | tuple)}
+
+
+def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
+    command.set_defaults(job=job)
+    command.add_argument("--data", required=True, help="the folder of input tables")
+    command.add_argument("--output", help="a new folder for the result (default: show some rows)")
+    for name, default in _defaults(job).items():
+        option = f"--{name.replace('_', '-')}"
+        command.add_argument(option, default=default, **_OPTION_KINDS[type(default)])
+
+
 def _parser() -> argparse.ArgumentParser:
     config = argparse.ArgumentParser(add_help=False)
     config.add_argument("--config", type=Path, help="a JSON config (default: the span rate)")
@@ -130,10 +153,9 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("list", _list)
-    command = add("run", _run)
-    command.add_argument("job", choices=sorted(all_jobs()), metavar="job")
-    command.add_argument("--data", required=True, help="the folder of input tables")
-    command.add_argument("--output", help="a new folder for the result (default: show some rows)")
+    jobs = add("run", _run).add_subparsers(required=True, metavar="job")
+    for name, job in all_jobs().items():
+        _add_job_options(jobs.add_parser(name, description=job.__doc__), job)
     add("check", _check, config)
     command = add("live", _live, messages)
     command.add_argument("--brokers", required=True, help="host:port of the Kafka brokers")

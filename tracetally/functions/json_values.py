@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,53 +42,61 @@ def parse_object(text: Column, shape: T.StructType, content: Callable[[Column],
     return F.explode(F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT_SYNTAX)), checked))
 
 
-class PathReader:
-    """Reads any number of paths from a JSON text column with a single parse.
+def parse_values(
+    text: Column, groups: Mapping[JsonPath, str], measures: Mapping[JsonPath, str]
+) -> Column:
+    """Read any number of paths with a single parse, into a struct with the given field names.
 
-    Call :meth:`parse` on the rows, then select :meth:`group_value` and :meth:`measure` columns
-    from the result. Only the top-level members that the paths start at are built in memory.
+    Like :func:`parse_object`, it is a generator of one row, and null unless ``text`` is an object.
+    Only the top-level members that the paths start at are built in memory.
     """
+    starts = dict.fromkeys(path.steps[0] for path in (*groups, *measures))
+    # JSON names are case-sensitive and Spark's field names are not, hence the numbering.
+    fields = {name: f"m{number}" for number, name in enumerate(starts) if isinstance(name, str)}
+    shape = T.StructType([T.StructField(name, T.VariantType()) for name in fields])
+    numbered = "".join(f"{field} variant, " for field in fields.values())
+
+    def values(members: Column) -> Column:
+        def at(path: JsonPath) -> _Value:
+            first, *below = path.steps
+            member = members[fields[first]] if first in fields else F.lit(None).cast("variant")
+            return _Value(member, JsonPath(tuple(below)))
+
+        return F.struct(
+            F.lit(True).alias("is_object"),
+            *(at(path).as_group(text, path).alias(name) for path, name in groups.items()),
+            *(at(path).as_measure().alias(name) for path, name in measures.items()),
+        )
+
+    def content(document: Column) -> Column:
+        # Bound to a lambda's argument, the cast is evaluated once and not once per path.
+        return F.transform(F.array(document.cast(f"struct<{numbered}mark boolean>")), values)[0]
+
+    return parse_object(text, shape, content)
+
+
+class _Value:
+    """The JSON value at a path ``below`` a parsed ``member``."""
+
+    def __init__(self, member: Column, below: JsonPath):
+        variant = F.try_variant_get(member, str(below), "variant") if below.steps else member
+        self._kind = F.schema_of_variant(variant)
+        self._string = F.try_variant_get(member, str(below), "string")
+        # For numbers and booleans, printing is several times cheaper than Spark's cast.
+        self._printed = F.to_json(variant)
 
-    def __init__(self, column: str, paths: Iterable[JsonPath]):
-        self._text = F.col(column)
-        self._numbers = {path: number for number, path in enumerate(dict.fromkeys(paths))}
-        starts = dict.fromkeys(path.steps[0] for path in self._numbers)
-        # JSON names are case-sensitive and Spark's field names are not, hence the numbering.
-        self._members = {name: f"m{n}" for n, name in enumerate(starts) if isinstance(name, str)}
-
-    def parse(self, rows: DataFrame) -> DataFrame:
-        """Add ``is_object``, and the type name and the text of the value at each path."""
-        shape = T.StructType([T.StructField(name, T.VariantType()) for name in self._members])
-        fields = "".join(f"{field} variant, " for field in self._members.values())
-        renamed = f"struct<{fields}mark boolean>"
-        document = parse_object(self._text, shape, lambda members: members.cast(renamed))
-        found = {"is_object": F.col("_document").isNotNull()}
-        for path, number in self._numbers.items():
-            found[f"_kind_{number}"], found[f"_text_{number}"] = self._kind_and_text(path)
-        return rows.withColumn("_document", document).withColumns(found).drop("_document")
-
-    def group_value(self, path: JsonPath) -> Column:
-        """The string, integer or boolean at ``path`` as text; null for anything else."""
-        kind, text = self._found(path)
+    def as_group(self, text: Column, path: JsonPath) -> Column:
+        """A string, integer or boolean as text; null for anything else."""
         # Fractions and integers beyond 64 bits parse alike; only their spelling tells them apart.
-        spelling = F.get_json_object(self._text, str(path))
-        return F.when(kind.isin("STRING", "BIGINT", "BOOLEAN"), text).when(
-            kind.startswith("DECIMAL") | (kind == "DOUBLE"),
-            F.regexp_substr(spelling, F.lit(_SIGNED_DIGITS)),
+        spelled_integer = F.regexp_substr(F.get_json_object(text, str(path)), F.lit(_SIGNED_DIGITS))
+        return (
+            F.when(self._kind == "STRING", self._string)
+            .when(self._kind.isin("BIGINT", "BOOLEAN"), self._printed)
+            .when(self._kind.rlike("^(DECIMAL|DOUBLE)"), spelled_integer)
         )
 
-    def measure(self, path: JsonPath) -> Column:
-        """The 64-bit integer at ``path``, bare or as quoted digits; null for anything else."""
-        kind, text = self._found(path)
-        is_integer = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(_SIGNED_DIGITS))
-        return F.when(is_integer, text.try_cast("long"))
-
-    def _found(self, path: JsonPath) -> tuple[Column, Column]:
-        return F.col(f"_kind_{self._numbers[path]}"), F.col(f"_text_{self._numbers[path]}")
-
-    def _kind_and_text(self, path: JsonPath) -> tuple[Column, Column]:
-        field = self._members.get(path.steps[0])
-        value = F.col("_document")[field] if field else F.lit(None).cast("variant")
-        below = str(JsonPath(path.steps[1:]))
-        leaf = F.try_variant_get(value, below, "variant") if path.steps[1:] else value
-        return F.schema_of_variant(leaf), F.try_variant_get(value, below, "string")
+    def as_measure(self) -> Column:
+        """A 64-bit integer, bare or as quoted digits; null for anything else."""
+        quoted = F.regexp_extract(self._string, _SIGNED_DIGITS, 0)
+        digits = F.when(self._kind == "BIGINT", self._printed).when(self._kind == "STRING", quoted)
+        return digits.try_cast("long")

@@ -28,9 +28,10 @@ from tracetally.sinks.target import TargetTable
 from tracetally.sources.tables import read_table
 from tracetally.storage import run_folder
 
+# The default present, on the table's clock.
 NOW = datetime(2025, 3, 15, 6)
-# Bucket sizes and the times from which they apply, newest first. Older rows get daily buckets.
-TIERS = ((MINUTE, datetime(2025, 3, 14)), (HOUR, datetime(2025, 3, 8)))
+# Bucket sizes, and for how many whole days before today each applies. Older rows get daily buckets.
+TIERS = ((MINUTE, 1), (HOUR, 7))
 
 
 def expire(table: TargetTable, now: datetime) -> None:
@@ -94,10 +95,13 @@ def target_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("day", "ts", "service", "cnt", "merged_rows")
 
 
-def downsample(stored: DataFrame, tiers: Sequence[tuple[int, datetime]] = TIERS) -> DataFrame:
+def downsample(
+    stored: DataFrame, now: datetime, tiers: Sequence[tuple[int, int]] = TIERS
+) -> DataFrame:
     """Roll stored rates up to buckets that grow with age, keeping totals and peaks."""
     start, size = F.col("bucket_start"), F.col("bucket_seconds")
-    tier = F.coalesce(*(F.when(start >= moment(since), n) for n, since in tiers), F.lit(DAY))
+    age_days = F.datediff(F.lit(now.date()), start.cast("date"))
+    tier = F.coalesce(*(F.when(age_days <= days, seconds) for seconds, days in tiers), F.lit(DAY))
     return (
         totals_per(stored, RATE_WINDOW_SECONDS)
         .withColumn("bucket_seconds", tier)
@@ -114,10 +118,10 @@ def downsample(stored: DataFrame, tiers: Sequence[tuple[int, datetime]] = TIERS)
     )
 
 
-def target_table_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_table_downsample(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Keep history beyond the time to live, in one table per bucket size."""
     return store(
-        downsample(read_table(spark, data_dir, "stored_rollups")),
+        downsample(read_table(spark, data_dir, "stored_rollups"), now),
         run_folder(spark, "history"),
         partition_by=["bucket_seconds"],
         sort_by=["service", F.desc("bucket_start")],

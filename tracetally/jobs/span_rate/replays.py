@@ -14,6 +14,7 @@ from tracetally.sources.topics import FolderTopic
 from tracetally.storage import run_folder
 from tracetally.streaming.runner import StreamRunner, finish
 
+# The default arrival times, in UTC, at which a replay starts or restarts the job.
 FIRST_START = datetime(2025, 3, 12, 15, 30)
 RESTART = datetime(2025, 3, 12, 16, 0)
 

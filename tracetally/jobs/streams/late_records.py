@@ -26,6 +26,7 @@ from tracetally.streaming.runner import StreamRunner, emitted, finish
 
 log = logging.getLogger(__name__)
 
+# The default arrival times, in UTC, at which a replay begins a new delivery.
 DELIVERY_CUTS = (
     datetime(2025, 3, 12, 15, 30),
     datetime(2025, 3, 12, 16, 0),

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 # Small batches of payloads stay in the processor's cache, and Python decodes while Spark reads.
 SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+# A task that meets only a few partitions keeps a file open for each, and need not sort its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 DEFAULT_SETTINGS = {
     **SMALL_ARROW_BATCHES,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,6 +32,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block and put the old ones back afterwards."""

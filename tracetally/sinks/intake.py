@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracetally.session import SMALL_ARROW_BATCHES, overriding
+from tracetally.session import SMALL_ARROW_BATCHES, UNSORTED_WRITES, overriding
 from tracetally.sources.rejection import REJECTED, fail_on_rejected, is_rejected, rejected
 from tracetally.storage import Folder
 from tracetally.streaming.runner import StreamRunner
 
-# A task meets only a few partitions. With a file open for each, it need not sort its rows.
-_WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-_WRITE_SETTINGS = _WITHOUT_SORT | SMALL_ARROW_BATCHES
+_WRITE_SETTINGS = UNSORTED_WRITES | SMALL_ARROW_BATCHES
 
 
 class Intake:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracetally.functions.integers import divide
-from tracetally.functions.json_values import PathReader
+from tracetally.functions.json_values import parse_values
 from tracetally.plans.errors import ConfigError
 from tracetally.plans.paths import JsonPath
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS, RollupSpec
@@ -65,17 +65,13 @@ class RecordReader:
         specs = list(specs)
         self._groups = _named("text", (group.path for spec in specs for group in spec.groups))
         self._measures = _named("number", (spec.measure.path for spec in specs))
-        self._reader = PathReader(column, [*self._groups, *self._measures])
+        self._column = column
 
     def extract(self, records: DataFrame) -> DataFrame:
         """Add ``is_object`` and the value columns to ``records``."""
-        values = F.struct(
-            "is_object",
-            *(self._reader.group_value(path).alias(name) for path, name in self._groups.items()),
-            *(self._reader.measure(path).alias(name) for path, name in self._measures.items()),
-        )
-        # The generator keeps later filters from evaluating the values a second time.
-        return self._reader.parse(records).select(*records.columns, F.inline(F.array(values)))
+        values = parse_values(F.col(self._column), self._groups, self._measures)
+        parsed = records.withColumn("_values", values).select(*records.columns, "_values.*")
+        return parsed.fillna({"is_object": False})
 
     def columns(self, spec: RollupSpec) -> list[Column]:
         """The rollup's group and measure columns, under the names it gives them."""

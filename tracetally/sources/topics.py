@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracetally.functions.clock import moment, to_utc_clock
+from tracetally.session import UNSORTED_WRITES, overriding
 from tracetally.storage import Folder
 
 # The topic to which the OpenTelemetry collector exports spans unless told otherwise.
@@ -77,7 +78,8 @@ class FolderTopic:
         """
         piece = sum(((F.col(arrival) >= moment(cut)).cast("int") for cut in cuts), F.lit(0))
         staged = self.folder.new_child("_staging")
-        archive.withColumn("piece", piece).write.partitionBy("piece").parquet(staged.path)
+        with overriding(archive.sparkSession, UNSORTED_WRITES):
+            archive.withColumn("piece", piece).write.partitionBy("piece").parquet(staged.path)
         for number in range(len(cuts) + 1):
             waiting = staged / f"piece={number}"
             if waiting.exists():

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracetally.session import is_single_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -89,7 +91,11 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self / name)
+        try:
+            draft.move_to(self / name)
+        except FileExistsError:
+            draft.discard()
+            return self.read_text(name)
         return text
 
 
@@ -135,7 +141,7 @@ def run_folder(spark: SparkSession, label: str) -> OwnFolder:
     """
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
         root = _local_root()
     return Folder(spark, root).new_child(label)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tracetally.plans.errors import ConfigError
-from tracetally.session import overriding
+from tracetally.session import is_single_machine, overriding
 from tracetally.storage import Folder
 
 # Takes a micro-batch and a load id, which is the same whenever that micro-batch is repeated.
@@ -110,11 +110,20 @@ class StreamRunner:
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
         writer = writer.option("checkpointLocation", (self.checkpoint / "query").path)
-        runner = self.with_settings(_LOCAL_DISK) if self.checkpoint.is_local() else self
         # A query copies the session's settings when it starts.
-        with overriding(rows.sparkSession, runner.settings):
+        with overriding(rows.sparkSession, {**self._defaults(), **self.settings}):
             return writer.outputMode("append").start()
 
+    def _defaults(self) -> dict[str, str]:
+        """Unless told otherwise, one machine keeps a state store per core and not Spark's 200."""
+        spark, partitions = self.checkpoint.spark, "spark.sql.shuffle.partitions"
+        if not is_single_machine(spark):
+            return {}
+        defaults = dict(_LOCAL_DISK) if self.checkpoint.is_local() else {}
+        if spark.conf.get(partitions, None) is None:
+            defaults[partitions] = str(spark.sparkContext.defaultParallelism)
+        return defaults
+
 
 def finish(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
