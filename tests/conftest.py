@@ -12,6 +12,9 @@ from tests.support.odd_tables import odd_rows
 from tests.support.tables import write_tables
 from tracetally import Folder, build_session
 
+# Thousands of tiny queries never repay the optimising compiler or a concurrent collector.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn300m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": QUICK_START,
         "spark.log.level": "OFF",
     }
     session = build_session("local[4,2]", settings)
@@ -46,9 +50,3 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each of the three sets of input tables in turn."""
-    return request.getfixturevalue(f"{request.param}_dir")
