@@ -120,6 +120,14 @@ def test_a_second_backfill_leaves_the_same_table(spark, folder):
         SpanRateJob(span_rate_config(), folder, strict=True).backfill(archive)
 
 
+def test_a_backfill_keeps_the_stored_windows_that_its_archive_does_not_cover(spark, folder):
+    job = SpanRateJob(SPAN_COUNTS, folder)
+    for messages in ([payload("api", 1, 600), payload("web", 2)], [payload("api", 0, 1)]):
+        job.backfill(frame(spark, "otlp_messages", topic_rows(messages)))
+    expected = [(stamp(0), "api", 2), (stamp(2), "web", 1), (stamp(600), "api", 1)]
+    assert sorted(tuples(job.table.rows())) == expected
+
+
 def test_the_live_job_keeps_running_and_fills_all_shards(deployment):
     records = deployment.feed.stream().select(
         F.col("topic_partition").alias("partition"),

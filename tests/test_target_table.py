@@ -15,12 +15,11 @@ from pyspark import TaskContext
 from tests.support.tables import frame, tuples
 from tracetally import ConfigError, TableColumn, TargetTable, span_rate_config
 from tracetally.jobs.maintenance.ageing import compact, expire
-from tracetally.jobs.maintenance.repair import upsert
 from tracetally.session import overriding
 from tracetally.sinks.partitioned import ConcurrentWriteError
 from tracetally.storage import OwnFolder
 
-SPEC = span_rate_config().table
+SPEC, RATE = span_rate_config().table, span_rate_config().rollup
 
 
 def march(day: int, hour: int = 0, second: int = 0) -> datetime:
@@ -164,6 +163,13 @@ def test_an_upsert_replaces_whole_windows_and_touches_no_other_day(spark, table)
     untouched = files(table, "2025-03-01")
     fresh = [(march(2, second=2), "a", 9), (march(3), "a", 9)]
     for _ in range(2):
-        upsert(table, rates(spark, *fresh), ["service"], 5)
+        table.upsert(rates(spark, *fresh), RATE)
         assert content(table) == sorted(others + fresh)
     assert files(table, "2025-03-01") == untouched
+
+
+def test_an_upsert_finds_the_stored_row_of_a_window_that_lies_across_midnight(spark, table):
+    before, after = (march(1, 7), "a", 1), (march(2, 8), "a", 1)
+    table.insert(rates(spark, before, (march(2, 7), "a", 1), after))
+    table.upsert(rates(spark, (march(1, 8), "a", 9)), replace(RATE, window_seconds=86_400))
+    assert content(table) == [before, (march(1, 8), "a", 9), after]

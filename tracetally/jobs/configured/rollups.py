@@ -42,14 +42,13 @@ class ConfiguredRollups:
         self._parsed_folder = warehouse / "parsed"
 
     def backfill(self, records: DataFrame) -> None:
-        """Compute every window of every config, and replace the days that they fall on."""
+        """Compute every window of every config. Each replaces its stored rows; the others stay."""
         self._parsed_folder = self.warehouse.new_child("parsed")
         parsed = materialize(self._parse(records), self._parsed_folder)
 
         @inheritable_thread_target(records.sparkSession)
         def write(config_id: int) -> None:
-            table = self.tables[config_id]
-            table.replace_partitions(table.conform(self._windows(parsed, config_id)))
+            self.tables[config_id].upsert(self._windows(parsed, config_id), self.specs[config_id])
 
         with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
             list(pool.map(write, self.tables))

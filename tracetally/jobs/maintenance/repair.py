@@ -14,11 +14,10 @@ from tracetally.operators.stored_rates import between
 from tracetally.plans.job_config import span_rate_config
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS
 from tracetally.plans.table_spec import TableColumn
-from tracetally.sinks.target import TargetTable
 from tracetally.sources.messages import PROTOBUF
 from tracetally.sources.rejection import accepted
 from tracetally.sources.tables import read_table
-from tracetally.storage import materialize, run_folder
+from tracetally.storage import run_folder
 
 # The period that the archived topic covers, on the table's clock.
 ARCHIVED_PERIOD = (datetime(2025, 3, 12, 23), datetime(2025, 3, 13, 1))
@@ -30,30 +29,12 @@ def recompute_rates(messages: DataFrame, encoding: str = PROTOBUF) -> DataFrame:
     return span_rollup(spans, span_rate_config().rollup).toDF("ts", "service", "cnt")
 
 
-def upsert(table: TargetTable, rows: DataFrame, keys: list[str], window_seconds: int) -> None:
-    """Let each of ``rows`` replace all stored rows with its keys and window, or insert it.
-
-    Only the days that ``rows`` fall on are read and rewritten. A window must not span midnight.
-    """
-    scratch = run_folder(rows.sparkSession, "upsert")
-    fresh = materialize(table.conform(rows), scratch)
-    window = bucket_start(table.spec.time_column, window_seconds).alias("_window")
-
-    def merge(stored: DataFrame) -> DataFrame:
-        replaced = fresh.select(*keys, window)
-        kept = stored.select("*", window).join(replaced, [*keys, "_window"], "left_anti")
-        return kept.drop("_window").unionByName(fresh)
-
-    table.rewrite(table.partitions_of(fresh), merge)
-    scratch.discard()
-
-
 def target_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the stored rates from the archived topic; ``origin`` tells the rows apart."""
     stored = read_table(spark, data_dir, "stored_rollups").withColumn("origin", F.lit("stored"))
     table = rate_table(stored, TableColumn("origin", "LowCardinality(String)"))
     fresh = recompute_rates(read_table(spark, data_dir, "otlp_messages"))
-    upsert(table, fresh.withColumn("origin", F.lit("recomputed")), ["service"], RATE_WINDOW_SECONDS)
+    table.upsert(fresh.withColumn("origin", F.lit("recomputed")), span_rate_config().rollup)
     table.reclaim()
     return table.rows()
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracetally.functions.clock import epoch_ms, ns_to_ms
 from tracetally.operators.rollup import rollup
+from tracetally.plans.errors import ConfigError
 from tracetally.plans.job_config import JobConfig
 from tracetally.plans.rollup_spec import RollupSpec
 from tracetally.sinks.database import DatabaseTable
@@ -76,12 +77,12 @@ class SpanRateJob:
         return Intake(span_starts(messages, self.encoding, ["appended_at"]), folder, self.strict)
 
     def backfill(self, messages: DataFrame) -> Intake:
-        """Compute every window of an archive, and replace the days that they fall on."""
+        """Compute every window of an archive. Each replaces its stored rows; the others stay."""
         if not isinstance(self.table, TargetTable):
-            raise TypeError("a backfill replaces whole days, which needs a table kept in files")
+            raise ConfigError("table", "a backfill replaces rows, which needs a table in files")
         folder = self._intakes.new_child("backfill")
         intake = Intake(span_starts(messages, self.encoding), folder, self.strict)
-        self.table.replace_partitions(self.table.conform(span_rollup(intake.write(), self.spec)))
+        self.table.upsert(span_rollup(intake.write(), self.spec), self.spec)
         return intake
 
     def _is_credible(self) -> Column:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracetally.functions.clock import epoch_ms, wall_clock
+from tracetally.functions.clock import HOUR, epoch_ms, from_epoch_ms, wall_clock
+from tracetally.functions.integers import floor_to
 from tracetally.plans.errors import ConfigError
+from tracetally.plans.rollup_spec import RollupSpec
 from tracetally.plans.table_spec import TableColumn, TableSpec
 from tracetally.sinks.partitioned import PartitionedTable
-from tracetally.storage import Folder
+from tracetally.storage import Folder, materialize
 
 DECLARATION_FILE = "_table.json"
 
@@ -69,6 +73,36 @@ class TargetTable(PartitionedTable):
         """Append rows given by position. Repeating a ``load_id`` adds nothing."""
         self.append(self.conform(rows), load_id)
 
+    def upsert(self, rows: DataFrame, rollup: RollupSpec) -> None:
+        """Let each row of ``rollup`` replace the stored rows of its group and window, or insert it.
+
+        All other rows stay. Only the days that the given windows reach into are rewritten.
+        """
+        if not self.partitions():
+            self.insert(rows)
+            return
+        groups = self.spec.column_names[1 : 1 + len(rollup.groups)]
+        scratch = self.folder.new_child("_upsert")
+        try:
+            self._replace_windows(materialize(self.conform(rows), scratch / "rows"), groups, rollup)
+        finally:
+            scratch.discard()
+
     def rows(self) -> DataFrame:
         """The declared columns of all rows."""
         return self.read().drop("day")
+
+    def _replace_windows(self, fresh: DataFrame, groups: Sequence[str], rollup: RollupSpec) -> None:
+        """Windows are aligned in UTC, so on the table's clock one may lie across midnight."""
+        offset_ms, length_ms = rollup.utc_offset_hours * HOUR * 1000, rollup.window_seconds * 1000
+        utc_ms = epoch_ms(F.col(self.spec.time_column)) - offset_ms
+        start_ms = floor_to(utc_ms, length_ms) + offset_ms
+        first_day, last_day = (from_epoch_ms(start_ms + n).cast("date") for n in (0, length_ms - 1))
+        days = fresh.select(F.explode(F.sequence(first_day, last_day)).alias("day"))
+        replaced = fresh.select(*groups, start_ms.alias("_window"))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            kept = stored.withColumn("_window", start_ms).join(replaced, replaced.columns, "anti")
+            return kept.drop("_window").unionByName(fresh)
+
+        self.rewrite(self.partitions_of(days), merge)
