@@ -94,6 +94,18 @@ def test_calls_are_matched_in_either_order_once_and_old_spans_are_forgotten(spar
     assert tuples(CallMatcher(folder).waiting.read().select("span_id")) == [("newest",)]
 
 
+def test_a_span_id_reused_all_day_pairs_only_within_reach_also_across_periods(spark, folder):
+    parents, children = range(0, 7200, 45), range(7, 7200, 170)
+    spans = [
+        *(span(second, span_id="p", service="web") for second in parents),
+        *(span(second, span_id=str(second), parent_span_id="p") for second in children),
+    ]
+    matcher = CallMatcher(folder)
+    matcher.match(frame(spark, "spans", spans), "0")
+    near = [(str(c), (c - p) * SECOND_NS) for c in children for p in parents if abs(c - p) <= 60]
+    assert sorted(tuples(matcher.pairs.read().select("span_id", "offset_ns"))) == sorted(near)
+
+
 def test_late_records_are_counted_one_by_one(spark, folder):
     second = [{**record(n), "received_at": later(1)} for n in (1, 1, 1, 6, 30)]
     archive = frame(spark, "span_records", [record(0), record(16), *second])

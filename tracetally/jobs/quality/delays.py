@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracetally.functions.clock import epoch_us, window_end_ms
+from tracetally.functions.clock import epoch_us, ns_to_ms, window_end_ms
 from tracetally.functions.integers import divide, sum_if
 from tracetally.operators.ordered import with_earlier_max
 from tracetally.plans.rollup_spec import ALLOWANCE_SECONDS, RATE_WINDOW_SECONDS
 from tracetally.sources.messages import PROTOBUF, decode
-from tracetally.sources.otlp import unnest_started
-from tracetally.sources.rejection import accepted
+from tracetally.sources.otlp import service_of, spans_of, start_of
 from tracetally.sources.tables import read_table
 from tracetally.storage import materialize, run_folder
 
@@ -31,20 +30,40 @@ def in_arrival_order(
     That is how far the watermark was past the span's window, so from 0 on the span is late. The
     watermark moves with every message here, which gives the most that a stream can lose.
     """
-    place = [epoch_us(F.col("appended_at")).alias("arrival_us"), "message_id"]
-    batches = accepted(decode(messages.select(*place, "payload"), encoding))
-    spans = unnest_started(batches, ["arrival_us", "message_id"]).drop("span", "start_ns")
-    spans = materialize(spans, run_folder(spans.sparkSession, "arrivals"))
-    # Taken in order of event time, a message's own spans cannot close each other's windows.
-    order = ["arrival_us", "message_id", "event_ms"]
+    folder = run_folder(messages.sparkSession, "arrivals")
+    arrivals = materialize(_event_times_per_message(messages, encoding), folder)
+    newest = ["event_ms", "arrival_us", "service"]
     watermark = F.col("earlier.event_ms") - allowance_seconds * 1000
     return (
-        with_earlier_max(spans, order, ["event_ms", "arrival_us", "service"])
+        with_earlier_max(arrivals, ["arrival_us", "message_id"], newest)
+        .select("earlier", F.inline("resources"))
+        .select("earlier", "service", F.explode("times").alias("event_ms"))
         .withColumn("window_end", window_end_ms("event_ms", window_seconds))
         .withColumn("overdue_ms", watermark - F.col("window_end"))
     )
 
 
+def _event_times_per_message(messages: DataFrame, encoding: str) -> DataFrame:
+    """Messages are put in order whole: their ``resources``, and their newest span beside them."""
+
+    def event_times(entry: Column) -> Column:
+        starts = F.filter(F.transform(spans_of(entry), start_of), lambda start: start > 0)
+        times = F.transform(starts, ns_to_ms)
+        return F.struct(service_of(entry).alias("service"), times.alias("times"))
+
+    def newest(resource: Column) -> Column:
+        event_ms = F.array_max(resource["times"])
+        return F.struct(event_ms.alias("event_ms"), resource["service"].alias("service"))
+
+    arrival = epoch_us(F.col("appended_at")).alias("arrival_us")
+    return (
+        decode(messages.select(arrival, "message_id", "payload"), encoding)
+        .withColumn("resources", F.transform("resource_spans", event_times))
+        .withColumn("newest", F.array_max(F.transform("resources", newest)))
+        .select("arrival_us", "message_id", "resources", "newest.*")
+    )
+
+
 def count_late_spans(spans: DataFrame) -> DataFrame:
     """Per service, the spans of :func:`in_arrival_order` whose window had already closed."""
     overdue = F.col("overdue_ms")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracetally.functions.clock import from_epoch_ms
+from tracetally.functions.integers import divide
 from tracetally.operators.skew import LargeGroups
 from tracetally.operators.spans import has_ids, started
 from tracetally.plans.rollup_spec import ALLOWANCE_SECONDS
@@ -19,6 +20,8 @@ _WAITING = """trace_id string, span_id string, parent_span_id string, service st
     start_ns bigint, event_ms bigint"""
 _PAIRS = """trace_id string, span_id string, parent_span_id string, caller string, callee string,
     offset_ns bigint, day date"""
+# Spans are joined within periods of this many reaches, so about one parent in ten is in two.
+_REACHES_PER_PERIOD = 20
 
 
 class CallMatcher:
@@ -68,14 +71,19 @@ class CallMatcher:
         return newest - self.allowance_ms
 
     def _new_pairs(self, spans: DataFrame) -> DataFrame:
+        """With the period in the join key, an id that is reused all day meets only near rows."""
+        period_ms, time = max(self.reach_ms, 1) * _REACHES_PER_PERIOD, F.col("event_ms")
+        reach = (divide(time + shift, period_ms) for shift in (-self.reach_ms, self.reach_ms))
         parents = spans.select(
             "trace_id",
             F.col("span_id").alias("parent_span_id"),
+            F.explode(F.sequence(*reach)).alias("period"),
             F.struct("service", "start_ns", "event_ms", "is_new").alias("parent"),
         )
         children = spans.where(F.col("parent_span_id").isNotNull())
+        children = children.withColumn("period", divide(time, period_ms))
         return (
-            LargeGroups(children, ["trace_id", "parent_span_id"])
+            LargeGroups(children, ["trace_id", "parent_span_id", "period"])
             .look_up(children, parents, F.struct("span_id", "start_ns"))
             .where(F.col("service") != F.col("parent.service"))
             .where(F.abs(F.col("event_ms") - F.col("parent.event_ms")) <= self.reach_ms)

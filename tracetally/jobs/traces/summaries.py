@@ -58,13 +58,13 @@ def self_times(spans: DataFrame) -> DataFrame:
 
     def contributions(rows: DataFrame, links: Links) -> DataFrame:
         used = timed(rows).withColumn("parent_span_id", F.nullif("parent_span_id", "span_id"))
-        linked = links.with_parent(used.drop("event_ms"), *columns)
+        linked = links.with_parent(links.with_sibling_end(used.drop("event_ms")), *columns)
         newly_from = F.greatest("start_ns", "parent.start_ns", "sibling_end_ns")
         covered = F.greatest(F.least("end_ns", "parent.end_ns") - newly_from, zero)
         own = ("service", "operation", zero + 1, "duration_ns", "duration_ns")
         to_parent = ("parent.service", "parent.operation", zero, zero, -covered)
         both = F.stack(F.lit(2), *own, *to_parent)
-        return links.with_sibling_end(linked).select(both.alias("service", "operation", *sums))
+        return linked.select(both.alias("service", "operation", *sums))
 
     return (
         per_trace(spans, columns, contributions)

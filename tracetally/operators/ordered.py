@@ -54,10 +54,12 @@ class Slices:
 def with_earlier_max(rows: DataFrame, order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add ``earlier``: the greatest ``struct(values)`` of the rows before this one; null if none.
 
-    ``rows`` is scanned several times, so it should be cheap to read. Rows that are equal in
-    ``order`` share a slice and come in any order, so there should be few of them.
+    A row whose first value is null adds nothing. ``rows`` is scanned several times, so it should
+    be cheap to read. Rows that are equal in ``order`` share a slice and come in any order, so
+    there should be few of them.
     """
-    sliced, value = Slices(rows, order).numbered(rows), F.struct(*values)
+    sliced = Slices(rows, order).numbered(rows)
+    value = F.when(F.col(values[0]).isNotNull(), F.struct(*values))
     maxima = dict(sliced.groupBy("slice").agg(F.max(value)).collect())
     carried = accumulate(
         (maxima.get(number) for number in range(-1, max(maxima, default=0))),

@@ -12,8 +12,8 @@ from tracetally.storage import materialize_counted, run_folder
 # A group with more rows than this is spread over several tasks. A session may set another limit.
 GROUP_LIMIT_SETTING = "spark.tracetally.maxGroupRows"
 MAX_GROUP_ROWS = 250_000
-# The list of large groups, 12 bytes for each, is broadcast up to this length and shuffled beyond.
-MAX_BROADCAST_GROUPS = 1_000_000
+# A list of key hashes, about 12 bytes for each, is broadcast only up to this length.
+MAX_BROADCAST_KEYS = 500_000
 # A group at the limit shows this often in the draw, which gives its size to about 7%.
 _PROBES_AT_LIMIT = 200
 # A large group is cut into a piece per probe, up to this many. Many small pieces spread evenly.
@@ -42,7 +42,7 @@ class LargeGroups:
             "_group", F.least("count", F.lit(_MAX_PIECES)).cast("int").alias("_pieces")
         )
         large, self._count = materialize_counted(large, run_folder(rows.sparkSession, "groups"))
-        self._groups = F.broadcast(large) if self._count <= MAX_BROADCAST_GROUPS else large
+        self._groups = F.broadcast(large) if self._count <= MAX_BROADCAST_KEYS else large
 
     def __bool__(self) -> bool:
         return self._count > 0

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
-from itertools import count
 from typing import Protocol
 
 from pyspark import cloudpickle
@@ -22,7 +21,7 @@ from pyspark.sql import types as T
 
 from tracetally.operators import trace_batches
 from tracetally.operators.ordered import with_earlier_max
-from tracetally.operators.skew import LargeGroups, group_limit
+from tracetally.operators.skew import MAX_BROADCAST_KEYS, LargeGroups, group_limit
 from tracetally.operators.spans import first_copies, labelled
 from tracetally.storage import materialize, materialize_counted, run_folder
 
@@ -127,7 +126,7 @@ class _LinksAcrossTasks:
         if inner_count <= group_limit(spark):
             answers = _LinksInTask().with_top(inner.repartition("trace_id"), *columns)
         else:
-            answers = inner.select(*_SPAN).join(self._walk(inner, columns), _SPAN, "left")
+            answers = self._walk(inner, columns)
         above = answers.select(*_SPAN, F.struct("depth", "top").alias("_above"))
 
         is_top = F.col("_above").isNull()
@@ -138,11 +137,14 @@ class _LinksAcrossTasks:
         )
 
     def with_sibling_end(self, spans: DataFrame) -> DataFrame:
+        """Even in a large trace most families fit in a task; only the others are cut in slices."""
+        wide = LargeGroups(spans, _SIBLINGS)
+        narrow = _LinksInTask().with_sibling_end(wide.outside(spans))
+        return narrow.unionByName(self._scan_families(wide.inside(spans))) if wide else narrow
+
+    def _scan_families(self, spans: DataFrame) -> DataFrame:
         """Families follow each other in one order, so a running maximum of (family, end) works."""
-        family = F.coalesce("parent_span_id", F.lit(""))
-        rows = materialize(
-            spans.withColumn("_family", family), run_folder(spans.sparkSession, "siblings")
-        )
+        rows = spans.withColumn("_family", F.coalesce("parent_span_id", F.lit("")))
         keys = ["trace_id", "_family"]
         same_family = F.struct("earlier.trace_id", "earlier._family") == F.struct(*keys)
         return (
@@ -152,37 +154,42 @@ class _LinksAcrossTasks:
         )
 
     def _walk(self, spans: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """``depth`` and ``top`` of the spans whose walk ends, by pointer doubling.
+        """Each span's ``depth`` and ``top``, by pointer doubling.
 
-        Every pass moves each unfinished span to the ancestor that its ancestor has reached, so a
-        depth of d takes about log2(d) passes. Any walk that ends has an unfinished span that is
-        one jump from its top, so after a pass that finishes none, only cycles are left.
+        A span knows the highest ancestor found so far and that one's parent, ``next``. Every pass
+        appends what ``next`` knows, so a depth of d takes about log2(d) passes. A pass finishes
+        the highest unfinished span of any walk that ends, so if it finishes none, cycles are left.
         """
         folder = run_folder(spans.sparkSession, "walk")
-        is_top = F.col("parent").isNull()
-        start = self.with_parent(spans, "span_id").select(
+        goes_on = F.col("next").isNotNull()
+        latest = spans.select(
+            *_SPAN,
+            F.lit(0).cast("long").alias("depth"),
+            F.struct(*columns).alias("top"),
+            F.col("parent_span_id").alias("next"),
+        )
+        finished, unfinished, before = [], latest.where(goes_on).count(), None
+        while unfinished not in (0, before):
+            jumped = self._jump(latest.where(goes_on), unfinished, [latest, *finished])
+            finished.append(latest.where(~goes_on))
+            before = unfinished
+            latest, unfinished = materialize_counted(jumped, folder.new_child("pass"), goes_on)
+        without_cycles = {name: F.when(~goes_on, F.col(name)) for name in ("depth", "top")}
+        return reduce(DataFrame.union, finished, latest.withColumns(without_cycles))
+
+    def _jump(self, walking: DataFrame, at_most: int, known: Sequence[DataFrame]) -> DataFrame:
+        """One pass over ``at_most`` unfinished spans. A span whose ``next`` is missing is done."""
+        ahead = reduce(DataFrame.union, known)
+        if at_most <= MAX_BROADCAST_KEYS:
+            wanted = walking.select(F.xxhash64("trace_id", "next").alias("_key"))
+            ahead = ahead.join(F.broadcast(wanted), F.xxhash64(*_SPAN) == F.col("_key"), "semi")
+        ahead = ahead.select(*_SPAN, F.struct("depth", "top", "next").alias("_ahead"))
+        return self._look_up(walking, "next", ahead).select(
             *_SPAN,
-            F.col("parent.span_id").alias("reached"),
-            (~is_top).cast("long").alias("depth"),
-            F.when(is_top, F.struct(*columns)).alias("top"),
+            (F.col("depth") + F.zeroifnull(F.col("_ahead.depth") + 1)).alias("depth"),
+            F.coalesce("_ahead.top", "top").alias("top"),
+            "_ahead.next",
         )
-        latest = materialize(start, folder / "start")
-        finished, unfinished_before = [], None
-        for number in count():
-            walking = latest.where(F.col("top").isNull())
-            finished.append(latest.where(F.col("top").isNotNull()))
-            unfinished = walking.count()
-            if unfinished in (0, unfinished_before):
-                return reduce(DataFrame.union, finished).drop("reached")
-            known = reduce(DataFrame.union, finished, walking)
-            ahead = known.select(*_SPAN, F.struct("reached", "depth", "top").alias("_ahead"))
-            jumped = self._look_up(walking, "reached", ahead).select(
-                *_SPAN,
-                "_ahead.reached",
-                (F.col("depth") + F.col("_ahead.depth")).alias("depth"),
-                "_ahead.top",
-            )
-            latest, unfinished_before = materialize(jumped, folder / f"pass-{number}"), unfinished
 
     def _look_up(self, rows: DataFrame, pointer: str, spans: DataFrame) -> DataFrame:
         """Add the columns of the span of the same trace that ``pointer`` names."""
