@@ -31,6 +31,7 @@ class Span:
     index: int
     service: str
     fields: dict
+    resource: dict | None
 
     @property
     def start(self) -> int:
@@ -71,6 +72,17 @@ def _attributes(owner: dict | None) -> dict[str, dict]:
     return {pair.get("key"): pair.get("value") or {} for pair in _items(owner, "attributes")}
 
 
+def _label(resource: dict | None, key: str) -> str:
+    value = _attributes(resource).get(key)
+    return "_unknown" if value is None else value.get("string_value") or ""
+
+
+def _as_text(value: dict) -> str:
+    if "bool_value" in value:
+        return "true" if value["bool_value"] else "false"
+    return str(value.get("string_value", value.get("int_value", "_unknown")))
+
+
 @cache
 def _messages(data_dir: str, table: str) -> list[dict]:
     """The rows of a table with their decoded ``content``, which is None for a bad payload."""
@@ -89,11 +101,10 @@ def _messages(data_dir: str, table: str) -> list[dict]:
 def _spans_in(message: dict) -> list[Span]:
     spans = []
     for entry in _items(message["content"], "resource_spans"):
-        named = _attributes(entry.get("resource")).get("service.name")
-        service = "_unknown" if named is None else named.get("string_value") or ""
+        service = _label(entry.get("resource"), "service.name")
         for part in _items(entry, "scope_spans"):
             for fields in _items(part, "spans"):
-                spans.append(Span(message, len(spans), service, fields))
+                spans.append(Span(message, len(spans), service, fields, entry.get("resource")))
     return spans
 
 
@@ -237,6 +248,22 @@ def span_attribute_rollup(data_dir: str) -> Rows:
     return [(*group, len(numbers), sum(numbers)) for group, numbers in sizes.items()]
 
 
+@by_hand
+def route_traffic_stream(data_dir: str) -> Rows:
+    windows, newest = defaultdict(list), 0
+    for span in _started(data_dir):
+        values = defaultdict(dict, _attributes(span.fields))
+        route, size = _as_text(values["http.route"]), _as_text(values["http.response_size"])
+        is_credible = span.ms <= ns(span.message["appended_at"]) // 1_000_000 + 60_000
+        if is_credible and re.fullmatch("[+-]?[0-9]+", size):
+            environment = _label(span.resource, "deployment.environment")
+            end, newest = (span.ms // 60_000 + 1) * 60_000, max(newest, span.ms)
+            windows[end, span.service, environment, route].append((span.ms, int(size)))
+    for (end, *group), sent in windows.items():
+        if end <= newest - 10_000:
+            yield table_time(min(sent)[0]), *group, sum(size for _, size in sent)
+
+
 @by_hand
 def mixed_encoding_rollup(data_dir: str) -> Rows:
     tables = ("otlp_messages", "otlp_json_messages", "trace_batches")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.answers import assert_right
 from tests.support.builders import config_text, payload, stamp, topic_rows
-from tests.support.tables import tuples, write_tables
+from tests.support.tables import arrow_table, tuples, write_tables
 from tracetally import TargetTable
 from tracetally.cli import main
 from tracetally.jobs.catalog import all_jobs
@@ -33,6 +34,17 @@ def test_a_job_takes_its_own_options(spark, sample_dir, tmp_path):
     assert spark.read.parquet(output).select("bucket_start").distinct().count() == 96
 
 
+def test_a_stream_with_a_work_folder_goes_on_where_it_stopped(folder, tmp_path):
+    (tmp_path / "job.json").write_text(config_text(measure=""))
+    (topic := tmp_path / "otlp_messages.parquet").mkdir()
+    places = ["--data", str(tmp_path), "--work-dir", str(tmp_path / "work")]
+    for number, message in enumerate([payload("api", 0, 20), payload("api", 1, 21, 60)]):
+        pq.write_table(arrow_table("otlp_messages", topic_rows([message])), topic / f"{number}")
+        assert main(["run", "span_rate_stream", *places, "--config", f"{tmp_path}/job.json"]) == 0
+    stored = tuples(TargetTable.open(folder / "work/made_up").rows())
+    assert sorted(stored) == [(stamp(0), "api", 1), (stamp(20), "api", 2)]
+
+
 @pytest.mark.parametrize(
     ("text", "status", "shown"),
     [

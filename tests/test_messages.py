@@ -10,8 +10,7 @@ from tests.support.builders import at_ns, payload, topic_rows, trace_message
 from tests.support.tables import frame, tuples
 from tests.support.wire import delimited, to_json, to_protobuf
 from tracetally.jobs.ingest.decoding import span_table_intake
-from tracetally.jobs.span_rate.job import span_starts
-from tracetally.sources.messages import JSON, PROTOBUF, decode
+from tracetally.sources.messages import JSON, PROTOBUF, decode, span_starts
 from tracetally.sources.otlp import SPAN_FIELDS, Projection
 from tracetally.sources.protobuf_batches import MESSAGES_PER_CHUNK
 

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from tests.support.builders import topic_rows
 from tests.support.tables import arrow_table
 from tracetally.jobs.catalog import all_jobs
-from tracetally.jobs.span_rate.job import span_starts
 from tracetally.jobs.streams.late_records import WEIGHT_PER_SERVICE, usable_records
-from tracetally.sources.messages import JSON
+from tracetally.sources.messages import JSON, span_starts
 from tracetally.sources.rejection import accepted
 from tracetally.sources.tables import read_table
 

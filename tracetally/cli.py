@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
@@ -26,10 +27,12 @@ from tracetally.storage import Folder
 from tracetally.streaming.runner import finish
 
 PASSWORD_VARIABLE = "TRACETALLY_DB_PASSWORD"
+_CONFIG_HELP = "a JSON config (default: the span rate)"
 # How an option is read, by the type of its default. Jobs use tuples only for lists of times.
 _OPTION_KINDS = {
     bool: {"action": "store_true"},
     int: {"type": int},
+    str: {},
     datetime: {"type": datetime.fromisoformat},
     tuple: {"type": datetime.fromisoformat, "nargs": "+"},
 }
@@ -38,6 +41,8 @@ _OPTION_KINDS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.command(options)
     except ConfigError as error:
@@ -55,6 +60,8 @@ def _list(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of input tables."""
     arguments = {name: getattr(options, name) for name in _defaults(options.job)}
+    if getattr(options, "config", None):
+        arguments["config"] = _config(options)
     result = options.job(build_session(), options.data, **arguments)
     if options.output:
         result.write.parquet(options.output)
@@ -123,13 +130,15 @@ def _target_table(config: JobConfig, options: argparse.Namespace) -> TargetTable
 def _defaults(job: Job) -> dict[str, object]:
     """The optional arguments of a job that can be given as text, with their default values."""
     parameters = inspect.signature(job).parameters.values()
-    return {p.name: p.default for p in parameters if isinstance(p.default, int | datetime | tuple)}
+    return {p.name: p.default for p in parameters if type(p.default) in _OPTION_KINDS}
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     command.add_argument("--data", required=True, help="the folder of input tables")
     command.add_argument("--output", help="a new folder for the result (default: show some rows)")
+    if "config" in inspect.signature(job).parameters:
+        command.add_argument("--config", type=Path, help=_CONFIG_HELP)
     for name, default in _defaults(job).items():
         option = f"--{name.replace('_', '-')}"
         command.add_argument(option, default=default, **_OPTION_KINDS[type(default)])
@@ -137,7 +146,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     config = argparse.ArgumentParser(add_help=False)
-    config.add_argument("--config", type=Path, help="a JSON config (default: the span rate)")
+    config.add_argument("--config", type=Path, help=_CONFIG_HELP)
     table = argparse.ArgumentParser(add_help=False, parents=[config])
     table.add_argument("--warehouse", required=True, help="the shared folder for tables")
     messages = argparse.ArgumentParser(add_help=False, parents=[table])

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 _WORD = 2**32
 
 
+def parse_integer(text: Column) -> Column:
+    """Text of only digits with an optional sign as a long; null if it is other text or too big."""
+    return F.when(text.rlike(SIGNED_DIGITS), text.try_cast("long"))
+
+
 def divide(value: Column | str, divisor: Column | int) -> Column:
     """Integer division, cut toward zero: -13 divided by 7 is -1."""
     return F.call_function("div", value, F.lit(divisor))

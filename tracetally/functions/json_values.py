@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tracetally.functions.integers import SIGNED_DIGITS, parse_integer
 from tracetally.plans.paths import JsonPath
 
 _STRICT_SYNTAX = {
@@ -18,7 +19,6 @@ _STRICT_SYNTAX = {
 }
 # A member name that no input can know, and therefore cannot forge.
 _MARK = f"m{secrets.token_hex(6)}"
-_SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 
 
 def parse_object(text: Column, shape: T.StructType, content: Callable[[Column], Column]) -> Column:
@@ -88,7 +88,7 @@ class _Value:
     def as_group(self, text: Column, path: JsonPath) -> Column:
         """A string, integer or boolean as text; null for anything else."""
         # Fractions and integers beyond 64 bits parse alike; only their spelling tells them apart.
-        spelled_integer = F.regexp_substr(F.get_json_object(text, str(path)), F.lit(_SIGNED_DIGITS))
+        spelled_integer = F.regexp_substr(F.get_json_object(text, str(path)), F.lit(SIGNED_DIGITS))
         return (
             F.when(self._kind == "STRING", self._string)
             .when(self._kind.isin("BIGINT", "BOOLEAN"), self._printed)
@@ -97,6 +97,5 @@ class _Value:
 
     def as_measure(self) -> Column:
         """A 64-bit integer, bare or as quoted digits; null for anything else."""
-        quoted = F.regexp_extract(self._string, _SIGNED_DIGITS, 0)
-        digits = F.when(self._kind == "BIGINT", self._printed).when(self._kind == "STRING", quoted)
-        return digits.try_cast("long")
+        bare, quoted = self._printed.try_cast("long"), parse_integer(self._string)
+        return F.when(self._kind == "BIGINT", bare).when(self._kind == "STRING", quoted)

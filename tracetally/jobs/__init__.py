@@ -1,6 +1,8 @@
 """The jobs, grouped by subject.
 
 Every job has an entry point ``(spark, data_dir) -> DataFrame`` that reads the input tables from
-``data_dir`` and writes whatever it keeps to a fresh folder under ``spark.checkpoint.dir``. The
-functions and classes next to it do the work on DataFrames and tables that the caller chooses.
+``data_dir`` and writes whatever it keeps to a fresh folder under ``spark.checkpoint.dir``. Jobs
+whose files outlive the run take a ``work_dir`` instead; given the same one again, a stream goes on
+where it stopped. The functions and classes next to an entry point do the work on DataFrames and
+tables that the caller chooses.
 """

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -21,7 +22,7 @@ from tracetally.plans.job_config import JobConfig
 from tracetally.sinks.target import TargetTable
 from tracetally.sources.records import RecordReader
 from tracetally.sources.tables import read_table, stream_table
-from tracetally.storage import Folder, materialize, no_rows, run_folder
+from tracetally.storage import Folder, job_folder, materialize, no_rows
 from tracetally.streaming.runner import StreamRunner, finish
 
 CONCURRENT_WRITES = 8
@@ -107,24 +108,26 @@ class ConfiguredRollups:
         return rollup(events, spec).select(*spec.row_columns)
 
 
-def configured_rollups_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def configured_rollups_backfill(
+    spark: SparkSession, data_dir: str, work_dir: str = ""
+) -> DataFrame:
     """Run every valid config over all span records, each into its own table."""
-    rollups = _valid_rollups(spark, data_dir)
+    rollups = _valid_rollups(spark, data_dir, work_dir)
     rollups.backfill(read_table(spark, data_dir, "span_records"))
     return rollups.rows()
 
 
-def configured_rollups_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def configured_rollups_stream(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Run every valid config over the stream of span records, each into its own table."""
-    rollups = _valid_rollups(spark, data_dir)
+    rollups = _valid_rollups(spark, data_dir, work_dir)
     runner = StreamRunner(rollups.warehouse / "checkpoint")
     finish(rollups.start(stream_table(spark, data_dir, "span_records"), runner))
     return rollups.rows()
 
 
-def _valid_rollups(spark: SparkSession, data_dir: str) -> ConfiguredRollups:
+def _valid_rollups(spark: SparkSession, data_dir: str, work_dir: str) -> ConfiguredRollups:
     valid, faulty = load_configs(read_table(spark, data_dir, "rollup_configs"), JobConfig.from_json)
-    warehouse = run_folder(spark, "configured")
+    warehouse = job_folder(spark, "configured", work_dir)
     report = "".join(f"{config_id}\t{error}\n" for config_id, error in faulty.items())
-    warehouse.remember("skipped_configs.tsv", report)
+    warehouse.remember(f"skipped_configs/{datetime.now(UTC):%Y%m%dT%H%M%S}.tsv", report)
     return ConfiguredRollups(valid, warehouse)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracetally.operators.spans import labelled
 from tracetally.sources.tables import read_table
-from tracetally.storage import run_folder
+from tracetally.storage import job_folder
 
 
 def is_sampled(one_in: int) -> Column:
@@ -35,8 +35,10 @@ def sampling_accuracy(spans: DataFrame, one_in: int) -> DataFrame:
     )
 
 
-def sampled_span_counts(spark: SparkSession, data_dir: str, one_in: int = 10) -> DataFrame:
+def sampled_span_counts(
+    spark: SparkSession, data_dir: str, one_in: int = 10, work_dir: str = ""
+) -> DataFrame:
     """Store a weighted sample of whole traces, and show how well it estimates span counts."""
     spans = read_table(spark, data_dir, "spans")
-    sample_traces(spans, one_in).write.parquet(run_folder(spark, "sampled_spans").path)
+    sample_traces(spans, one_in).write.parquet(job_folder(spark, "sampled_spans", work_dir).path)
     return sampling_accuracy(spans, one_in)

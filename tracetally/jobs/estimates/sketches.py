@@ -13,7 +13,7 @@ from tracetally.operators.rollup import tumble
 from tracetally.operators.spans import started, timed
 from tracetally.sinks.partitioned import store_by_day
 from tracetally.sources.tables import read_table
-from tracetally.storage import run_folder
+from tracetally.storage import job_folder
 
 # KLL sketches of this size are off by less than 0.2% in rank, 99 times in 100.
 QUANTILE_SKETCH_SIZE = 1600
@@ -61,10 +61,11 @@ def estimate_traces(hourly: DataFrame) -> DataFrame:
     return both.withColumn("traces", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
-def approx_distinct_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_traces(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Store hourly sketches of each service's traces; estimate hourly and daily figures."""
     sketches = hourly_trace_sketches(read_table(spark, data_dir, "spans"))
-    return estimate_traces(store_by_day(sketches, run_folder(spark, "sketches"), "window_start"))
+    folder = job_folder(spark, "sketches", work_dir)
+    return estimate_traces(store_by_day(sketches, folder, "window_start"))
 
 
 def heavy_tenants(spans: DataFrame, share: float = 0.01) -> DataFrame:

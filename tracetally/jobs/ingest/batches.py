@@ -15,9 +15,9 @@ from tracetally.sources.otlp import (
     start_of,
     unnest_numbered,
 )
-from tracetally.sources.records import span_record
+from tracetally.sources.span_records import SPAN_WEIGHT
 from tracetally.sources.tables import read_trace_batches
-from tracetally.storage import run_folder
+from tracetally.storage import job_folder
 
 
 def locate_spans(batches: DataFrame) -> DataFrame:
@@ -82,17 +82,17 @@ def resource_service_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def to_records(batches: DataFrame) -> DataFrame:
-    """One row per span, with its record as JSON text and its event time in milliseconds."""
-    record = F.struct(*(value.alias(name) for name, value in span_record().items()))
+    """One row per span, with its service and weight as JSON text, and its ``event_ms``."""
+    record = F.struct("service", F.lit(SPAN_WEIGHT).alias("count"))
     return unnest_numbered(batches, ["batch_id"]).select(
         "batch_id", "span_index", "service", F.to_json(record).alias("record"), "event_ms"
     )
 
 
-def span_record_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def span_record_export(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Export the record of every span as JSON lines, and return the export as read back."""
     records = to_records(read_trace_batches(spark, data_dir, START_TIMES))
-    export = run_folder(spark, "span_records").path
+    export = job_folder(spark, "span_records", work_dir).path
     records.write.json(export)
     return spark.read.schema(records.schema).json(export)
 

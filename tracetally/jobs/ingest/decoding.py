@@ -14,7 +14,7 @@ from tracetally.sources.messages import JSON, PROTOBUF, decode
 from tracetally.sources.otlp import SPAN_TABLE, span_table, spans_of, start_of
 from tracetally.sources.rejection import REJECTED, is_rejected, rejected
 from tracetally.sources.tables import read_table
-from tracetally.storage import Folder, run_folder
+from tracetally.storage import Folder, job_folder
 
 
 def span_table_intake(
@@ -26,15 +26,21 @@ def span_table_intake(
     return Intake(spans.withColumn("day", day), folder, strict, partition_by=["day"])
 
 
-def otlp_protobuf_decode(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def otlp_protobuf_decode(
+    spark: SparkSession, data_dir: str, strict: bool = False, work_dir: str = ""
+) -> DataFrame:
     """Decode the archived protobuf topic into a flat span table."""
-    messages, folder = read_table(spark, data_dir, "otlp_messages"), run_folder(spark, "spans")
+    messages = read_table(spark, data_dir, "otlp_messages")
+    folder = job_folder(spark, "spans", work_dir)
     return span_table_intake(messages, PROTOBUF, folder, strict).write().drop("day")
 
 
-def otlp_json_decode(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def otlp_json_decode(
+    spark: SparkSession, data_dir: str, strict: bool = False, work_dir: str = ""
+) -> DataFrame:
     """Decode the archived OTLP/JSON topic into a flat span table."""
-    messages, folder = read_table(spark, data_dir, "otlp_json_messages"), run_folder(spark, "spans")
+    messages = read_table(spark, data_dir, "otlp_json_messages")
+    folder = job_folder(spark, "spans", work_dir)
     return span_table_intake(messages, JSON, folder, strict).write().drop("day")
 
 
@@ -49,14 +55,14 @@ def dead_letters(topics: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_quarantine(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Keep the messages of both topics that would stop a strict job, and list them."""
     topics = {
         PROTOBUF: read_table(spark, data_dir, "otlp_messages"),
         JSON: read_table(spark, data_dir, "otlp_json_messages"),
     }
-    stored = store(dead_letters(topics), run_folder(spark, "dead_letters"), ["encoding"])
-    return stored.select(
+    folder = job_folder(spark, "dead_letters", work_dir)
+    return store(dead_letters(topics), folder, ["encoding"]).select(
         "encoding",
         "message_id",
         "topic_partition",

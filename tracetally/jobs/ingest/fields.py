@@ -9,7 +9,7 @@ from tracetally.sinks.intake import Intake
 from tracetally.sources.records import RecordReader
 from tracetally.sources.rejection import rejection
 from tracetally.sources.tables import read_table
-from tracetally.storage import run_folder
+from tracetally.storage import job_folder
 
 _SERVICE = GroupField("service", "$.service")
 _BYTES = Measure("bytes", "$.http.bytes")
@@ -40,10 +40,12 @@ def extract_fields(records: DataFrame, shown: RollupSpec, required: RollupSpec)
     )
 
 
-def record_field_extract(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def record_field_extract(
+    spark: SparkSession, data_dir: str, strict: bool = False, work_dir: str = ""
+) -> DataFrame:
     """Read group values and a strict integer measure from each record; set aside the unusable."""
     records = read_table(spark, data_dir, "span_records")
     fields = extract_fields(records, SHOWN_FIELDS, REQUIRED_FIELDS)
-    intake = Intake(fields, run_folder(spark, "record_fields"), strict)
+    intake = Intake(fields, job_folder(spark, "record_fields", work_dir), strict)
     intake.write()
     return intake.everything()

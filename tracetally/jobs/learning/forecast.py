@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tracetally.functions.clock import HOUR, moment, seconds
 from tracetally.operators.stored_rates import between, totals_by, totals_per
 from tracetally.sources.tables import read_table
-from tracetally.storage import materialize, run_folder
+from tracetally.storage import job_folder, materialize
 
 TRAINING_DAYS = (datetime(2025, 3, 1), datetime(2025, 3, 14))
 # An hour counts with at most this multiple of the upper quartile of that hour of the day, so
@@ -97,11 +97,15 @@ def forecast_day(model: DataFrame, day: datetime) -> DataFrame:
 
 
 def rate_forecast(
-    spark: SparkSession, data_dir: str, training: tuple[datetime, datetime] = TRAINING_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    training: tuple[datetime, datetime] = TRAINING_DAYS,
+    work_dir: str = "",
 ) -> DataFrame:
     """Fit and save each service's rhythm; forecast the next day beside what really happened."""
     stored, day = read_table(spark, data_dir, "stored_rollups"), training[1]
-    model = materialize(fit_rhythms(stored, *training), run_folder(spark, "forecast_model"))
+    folder = job_folder(spark, "forecast_model", work_dir)
+    model = materialize(fit_rhythms(stored, *training), folder)
     actual = totals_per(between(stored, day, day + timedelta(days=1)), HOUR, start="hour_start")
     return (
         forecast_day(model, day)

@@ -9,7 +9,7 @@ from tracetally.plans.job_config import span_rate_config
 from tracetally.plans.table_spec import SortKey, TableColumn, TableSpec
 from tracetally.sinks.target import TargetTable
 from tracetally.sources.tables import read_table
-from tracetally.storage import run_folder
+from tracetally.storage import job_folder, run_folder
 
 
 def rate_table(rows: DataFrame, *further: TableColumn, shards: int = 1) -> TargetTable:
@@ -31,9 +31,9 @@ def rate_table(rows: DataFrame, *further: TableColumn, shards: int = 1) -> Targe
     return table
 
 
-def target_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_table_load(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Load the stored rates into a new target table, and report on it per day and service."""
-    table = TargetTable.create(run_folder(spark, "warehouse"), span_rate_config().table)
+    table = TargetTable.create(job_folder(spark, "warehouse", work_dir), span_rate_config().table)
     table.insert(read_table(spark, data_dir, "stored_rollups"))
     return (
         table.read()

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tracetally.functions.clock import bucket_start
 from tracetally.jobs.maintenance.layout import rate_table
-from tracetally.jobs.span_rate.job import span_rollup, span_starts
+from tracetally.jobs.span_rate.job import span_rollup
 from tracetally.operators.stored_rates import between
 from tracetally.plans.job_config import span_rate_config
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS
 from tracetally.plans.table_spec import TableColumn
 from tracetally.sources.messages import PROTOBUF
 from tracetally.sources.rejection import accepted
+from tracetally.sources.span_records import SpanRecords
 from tracetally.sources.tables import read_table
 from tracetally.storage import run_folder
 
@@ -25,8 +26,9 @@ ARCHIVED_PERIOD = (datetime(2025, 3, 12, 23), datetime(2025, 3, 13, 1))
 
 def recompute_rates(messages: DataFrame, encoding: str = PROTOBUF) -> DataFrame:
     """The rows ``ts``, ``service``, ``cnt`` that the rate job would store if nothing were late."""
-    spans = accepted(span_starts(messages.select("payload"), encoding)).where("start_ns > 0")
-    return span_rollup(spans, span_rate_config().rollup).toDF("ts", "service", "cnt")
+    spec = span_rate_config().rollup
+    records = accepted(SpanRecords(spec).of_messages(messages.select("payload"), encoding))
+    return span_rollup(records.where("start_ns > 0"), spec).toDF("ts", "service", "cnt")
 
 
 def target_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

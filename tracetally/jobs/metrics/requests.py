@@ -14,7 +14,7 @@ from tracetally.operators.rollup import tumble
 from tracetally.operators.spans import KIND_SERVER, first_copies, is_error, started, timed
 from tracetally.sinks.partitioned import store_by_day
 from tracetally.sources.tables import read_table
-from tracetally.storage import run_folder
+from tracetally.storage import job_folder
 
 LATENCY_BOUNDS_MS = (5, 10, 25, 50, 100, 250, 500, 1000, 2500, 5000, 10000)
 ERROR_BUDGET = Fraction(1, 100)
@@ -37,11 +37,11 @@ def red_metrics(spans: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
     return windows.withColumn("mean_ms", F.col("total_ns") / F.col("calls") / NS_PER_MS)
 
 
-def span_red_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def span_red_metrics(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Store calls, errors and durations per service, operation and minute, partitioned by day."""
     return store_by_day(
         red_metrics(read_table(spark, data_dir, "spans")),
-        run_folder(spark, "red_metrics"),
+        job_folder(spark, "red_metrics", work_dir),
         "window_start",
         sort_by=["service", "operation", F.desc("window_start")],
     )

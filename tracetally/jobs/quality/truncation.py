@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracetally.operators.rollup import tumble
 from tracetally.operators.spans import started
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS
-from tracetally.sources.records import SPAN_WEIGHT, span_rate
+from tracetally.sources.span_records import SPAN_WEIGHT, span_rate
 from tracetally.sources.tables import read_table
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,24 +14,17 @@ from tracetally.plans.rollup_spec import RollupSpec
 from tracetally.sinks.database import DatabaseTable
 from tracetally.sinks.intake import Intake
 from tracetally.sinks.target import TargetTable
-from tracetally.sources.messages import PROTOBUF, decode
-from tracetally.sources.otlp import unnest
-from tracetally.sources.records import span_record_columns
-from tracetally.sources.rejection import REJECTED
+from tracetally.sources.messages import PROTOBUF
+from tracetally.sources.span_records import SpanRecords
 from tracetally.storage import Folder
 from tracetally.streaming.runner import StreamRunner
 
 
-def span_starts(messages: DataFrame, encoding: str, keep: Sequence[str] = ()) -> DataFrame:
-    """All that a rate needs of a topic: ``service`` and ``start_ns`` per span, and ``rejected``."""
-    spans = unnest(decode(messages, encoding), [*keep, REJECTED])
-    return spans.select(*keep, "service", "start_ns", REJECTED)
-
-
-def span_rollup(spans: DataFrame, spec: RollupSpec) -> DataFrame:
-    """Roll rows of ``service`` and ``start_ns`` up to rows of time, groups and measure."""
-    records = spans.select(ns_to_ms("start_ns").alias("event_ms"), *span_record_columns(spec))
-    return rollup(records, spec).select(*spec.row_columns)
+def span_rollup(records: DataFrame, spec: RollupSpec) -> DataFrame:
+    """Roll the span records that have a measure up to rows of time, groups and measure."""
+    measured = records.where(F.col(spec.measure.name).isNotNull())
+    events = measured.withColumn("event_ms", ns_to_ms("start_ns"))
+    return rollup(events, spec).select(*spec.row_columns)
 
 
 class SpanRateJob:
@@ -47,7 +38,7 @@ class SpanRateJob:
     def __init__(
         self, config: JobConfig, warehouse: Folder, encoding: str = PROTOBUF, strict: bool = False
     ):
-        span_record_columns(config.rollup)
+        self._records = SpanRecords(config.rollup)
         self.spec = config.rollup
         self.encoding = encoding
         self.strict = strict
@@ -62,8 +53,8 @@ class SpanRateJob:
     def start(self, messages: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
         """Insert each window once, when it closes. Spans without a positive start are dropped.
 
-        One query decodes the topic and lands span starts and bad messages; a second rolls the
-        starts up. A strict job that a bad message has stopped can be resumed as a lenient one.
+        One query decodes the topic and lands span records and bad messages; a second rolls the
+        records up. A strict job that a bad message has stopped can be resumed as a lenient one.
         """
         runner.check_unchanged(self.spec.state_layout)
         intake = self.intake(messages, runner)
@@ -74,14 +65,15 @@ class SpanRateJob:
     def intake(self, messages: DataFrame, runner: StreamRunner) -> Intake:
         """The intake, and so the quarantine, of the stream that ``runner`` runs."""
         folder = self._intakes / f"stream-{runner.stream_id()}"
-        return Intake(span_starts(messages, self.encoding, ["appended_at"]), folder, self.strict)
+        records = self._records.of_messages(messages, self.encoding, ["appended_at"])
+        return Intake(records, folder, self.strict)
 
     def backfill(self, messages: DataFrame) -> Intake:
         """Compute every window of an archive. Each replaces its stored rows; the others stay."""
         if not isinstance(self.table, TargetTable):
             raise ConfigError("table", "a backfill replaces rows, which needs a table in files")
         folder = self._intakes.new_child("backfill")
-        intake = Intake(span_starts(messages, self.encoding), folder, self.strict)
+        intake = Intake(self._records.of_messages(messages, self.encoding), folder, self.strict)
         self.table.upsert(span_rollup(intake.write(), self.spec), self.spec)
         return intake
 

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tracetally.jobs.span_rate.job import SpanRateJob
-from tracetally.plans.job_config import JobConfig, span_rate_config
+from tracetally.plans.job_config import JobConfig, shipped_config, span_rate_config
 from tracetally.sources.messages import JSON, PROTOBUF
 from tracetally.sources.tables import read_table, stream_table
 from tracetally.sources.topics import FolderTopic
-from tracetally.storage import run_folder
+from tracetally.storage import job_folder, run_folder
 from tracetally.streaming.runner import StreamRunner, finish
 
 # The default arrival times, in UTC, at which a replay starts or restarts the job.
@@ -20,17 +20,32 @@ RESTART = datetime(2025, 3, 12, 16, 0)
 
 
 def span_rate_stream(
-    spark: SparkSession, data_dir: str, config: JobConfig | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    config: JobConfig | None = None,
+    strict: bool = False,
+    work_dir: str = "",
 ) -> DataFrame:
     """Stream the protobuf topic and return the target table with its closed windows."""
-    return _work_off(stream_table(spark, data_dir, "otlp_messages"), PROTOBUF, config, strict)
+    messages = stream_table(spark, data_dir, "otlp_messages")
+    return _work_off(messages, PROTOBUF, config, strict, work_dir)
 
 
 def span_rate_stream_json(
-    spark: SparkSession, data_dir: str, config: JobConfig | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    config: JobConfig | None = None,
+    strict: bool = False,
+    work_dir: str = "",
 ) -> DataFrame:
     """Stream the OTLP/JSON topic and return the target table with its closed windows."""
-    return _work_off(stream_table(spark, data_dir, "otlp_json_messages"), JSON, config, strict)
+    messages = stream_table(spark, data_dir, "otlp_json_messages")
+    return _work_off(messages, JSON, config, strict, work_dir)
+
+
+def route_traffic_stream(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The same job with another config: response bytes per minute, environment and route."""
+    return span_rate_stream(spark, data_dir, shipped_config("route_traffic"), work_dir=work_dir)
 
 
 def span_rate_stream_restart(
@@ -61,18 +76,23 @@ def span_rate_stream_from_latest(
 
 
 def span_rate_backfill(
-    spark: SparkSession, data_dir: str, config: JobConfig | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    config: JobConfig | None = None,
+    strict: bool = False,
+    work_dir: str = "",
 ) -> DataFrame:
     """Build the target table from the whole archived topic, late spans and open windows too."""
-    job = SpanRateJob(config or span_rate_config(), run_folder(spark, "span_rate"), strict=strict)
+    warehouse = job_folder(spark, "span_rate", work_dir)
+    job = SpanRateJob(config or span_rate_config(), warehouse, strict=strict)
     job.backfill(read_table(spark, data_dir, "otlp_messages"))
     return job.table.read()
 
 
 def _work_off(
-    messages: DataFrame, encoding: str, config: JobConfig | None, strict: bool
+    messages: DataFrame, encoding: str, config: JobConfig | None, strict: bool, work_dir: str
 ) -> DataFrame:
-    folder = run_folder(messages.sparkSession, "span_rate")
+    folder = job_folder(messages.sparkSession, "span_rate", work_dir)
     job = SpanRateJob(config or span_rate_config(), folder, encoding, strict)
     finish(job.start(messages, StreamRunner(folder / "checkpoint")))
     return job.table.rows()

@@ -13,7 +13,7 @@ from tracetally.operators.spans import has_ids, started
 from tracetally.plans.rollup_spec import ALLOWANCE_SECONDS
 from tracetally.sinks.partitioned import PartitionedTable
 from tracetally.sources.tables import stream_table
-from tracetally.storage import Folder, materialize, run_folder
+from tracetally.storage import Folder, job_folder, materialize
 from tracetally.streaming.runner import StreamRunner, finish
 
 _WAITING = """trace_id string, span_id string, parent_span_id string, service string,
@@ -103,9 +103,9 @@ class CallMatcher:
         )
 
 
-def stream_call_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_call_pairs(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Match child spans to their parents within the stream, to feed a live service map."""
-    folder = run_folder(spark, "call_pairs")
+    folder = job_folder(spark, "call_pairs", work_dir)
     matcher = CallMatcher(folder)
     spans = stream_table(spark, data_dir, "spans")
     finish([StreamRunner(folder / "checkpoint").start(spans, matcher.match)])

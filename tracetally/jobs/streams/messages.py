@@ -10,10 +10,10 @@ from tracetally.operators.rollup import first_seen, watermarked
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS
 from tracetally.sources.messages import PROTOBUF, decode
 from tracetally.sources.otlp import START_TIMES, Projection, unnest_started
-from tracetally.sources.records import span_rate
 from tracetally.sources.rejection import accepted
+from tracetally.sources.span_records import span_rate
 from tracetally.sources.tables import stream_table, trace_batch_schema
-from tracetally.storage import run_folder
+from tracetally.storage import job_folder
 from tracetally.streaming.runner import LARGE_STATE, drain
 
 SPAN_IDENTITY = Projection(("trace_id", "span_id", "start_time_unix_nano"))
@@ -43,11 +43,11 @@ def deduplicated_rates(batches: DataFrame) -> DataFrame:
     )
 
 
-def stream_deduplicated_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicated_rate(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Stream the per-service rate without counting the spans of resent messages twice."""
     messages = stream_table(spark, data_dir, "otlp_messages").select("payload")
     rates = deduplicated_rates(accepted(decode(messages, PROTOBUF, SPAN_IDENTITY)))
-    return drain(rates, run_folder(spark, "deduplicated_rate"), LARGE_STATE)
+    return drain(rates, job_folder(spark, "deduplicated_rate", work_dir), LARGE_STATE)
 
 
 def peak_rates(batches: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
@@ -69,7 +69,7 @@ def peak_rates(batches: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
     )
 
 
-def stream_peak_rate_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_peak_rate_cascade(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Stream each minute's greatest and least 5-second rate per service."""
     batches = stream_table(spark, data_dir, "trace_batches", trace_batch_schema(START_TIMES))
-    return drain(peak_rates(batches), run_folder(spark, "peak_rates"))
+    return drain(peak_rates(batches), job_folder(spark, "peak_rates", work_dir))

@@ -9,7 +9,7 @@ from tracetally.functions.clock import from_epoch_ms, to_utc_clock
 from tracetally.operators.rollup import watermarked
 from tracetally.operators.spans import is_error, started
 from tracetally.sources.tables import stream_table
-from tracetally.storage import run_folder
+from tracetally.storage import job_folder
 from tracetally.streaming.runner import LARGE_STATE, drain
 
 # Without this, all spans of a trace go through the shuffle to one task before any is merged.
@@ -39,10 +39,10 @@ def sliding_error_shares(spans: DataFrame, minutes: int = 5) -> DataFrame:
     )
 
 
-def stream_sliding_error_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_error_share(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Stream each service's error share over the last five minutes, refreshed every minute."""
     shares = sliding_error_shares(stream_table(spark, data_dir, "spans"))
-    return drain(shares, run_folder(spark, "error_shares"))
+    return drain(shares, job_folder(spark, "error_shares", work_dir))
 
 
 def spike_alerts(
@@ -70,10 +70,10 @@ def spike_alerts(
     )
 
 
-def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_spike_alerts(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Raise an alert when a service's span count jumps above its own recent level."""
     alerts = spike_alerts(stream_table(spark, data_dir, "spans"))
-    return drain(alerts, run_folder(spark, "spike_alerts"))
+    return drain(alerts, job_folder(spark, "spike_alerts", work_dir))
 
 
 def trace_sessions(spans: DataFrame, gap_seconds: int = 30) -> DataFrame:
@@ -92,7 +92,8 @@ def trace_sessions(spans: DataFrame, gap_seconds: int = 30) -> DataFrame:
     )
 
 
-def stream_trace_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trace_sessions(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Assemble traces from the stream; emit each once no span has started for 30 seconds."""
     sessions = trace_sessions(stream_table(spark, data_dir, "spans"))
-    return drain(sessions, run_folder(spark, "trace_sessions"), LARGE_STATE | MERGE_SESSIONS_EARLY)
+    folder = job_folder(spark, "trace_sessions", work_dir)
+    return drain(sessions, folder, LARGE_STATE | MERGE_SESSIONS_EARLY)

@@ -9,17 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetally.functions.attributes import SERVICE_KEY, last_entry
-from tracetally.functions.clock import MINUTE
+from tracetally.functions.clock import MINUTE, ns_to_ms
 from tracetally.functions.integers import exact_sum
-from tracetally.jobs.span_rate.job import span_starts
 from tracetally.operators.rollup import first_seen, rollup, tumble
 from tracetally.operators.spans import STATUS_ERROR, started
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS, GroupField, Measure, RollupSpec
 from tracetally.sinks.intake import Intake
-from tracetally.sources.messages import JSON, PROTOBUF, decode
+from tracetally.sources.messages import JSON, PROTOBUF, decode, span_starts
 from tracetally.sources.otlp import START_TIMES, Projection, unnest, unnest_started
-from tracetally.sources.records import span_rate, span_record_columns
 from tracetally.sources.rejection import accepted
+from tracetally.sources.span_records import SpanRecords, span_rate
 from tracetally.sources.tables import read_table, read_trace_batches
 from tracetally.storage import run_folder
 
@@ -31,8 +30,9 @@ HTTP_FIELDS = Projection(("start_time_unix_nano", "attributes"), (SERVICE_KEY, R
 def window_span_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans per service and minute, with the default measure of one per span."""
     spec = RollupSpec(MINUTE, Measure("span_count"), (GroupField("service", "$.service"),))
-    spans = unnest(read_trace_batches(spark, data_dir, START_TIMES))
-    return rollup(spans.select("event_ms", *span_record_columns(spec)), spec)
+    records = SpanRecords(spec)
+    spans = records.of_batches(read_trace_batches(spark, data_dir, records.projection))
+    return rollup(spans.withColumn("event_ms", ns_to_ms("start_ns")), spec)
 
 
 def count_by_resource(

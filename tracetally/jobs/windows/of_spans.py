@@ -13,9 +13,9 @@ from tracetally.operators.rollup import first_seen, rollup, tumble
 from tracetally.operators.spans import started, timed
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS, GroupField, Measure, RollupSpec
 from tracetally.sinks.partitioned import store
-from tracetally.sources.records import span_rate
+from tracetally.sources.span_records import span_rate
 from tracetally.sources.tables import read_table
-from tracetally.storage import run_folder
+from tracetally.storage import job_folder
 
 ZOOM_LEVELS = (RATE_WINDOW_SECONDS, MINUTE, HOUR, DAY)
 
@@ -70,7 +70,7 @@ def zoom_levels(spans: DataFrame, sizes: Sequence[int] = ZOOM_LEVELS) -> DataFra
     )
 
 
-def window_multi_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_multi_resolution(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Store the per-service rollup at four window sizes, for dashboards at every zoom.
 
     One write fills four tables, ``window_seconds=<size>``, each partitioned by day.
@@ -78,7 +78,7 @@ def window_multi_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = zoom_levels(read_table(spark, data_dir, "spans"))
     stored = store(
         levels.withColumn("day", F.col("timestamp").cast("date")),
-        run_folder(spark, "zoom_levels"),
+        job_folder(spark, "zoom_levels", work_dir),
         partition_by=["window_seconds", "day"],
         sort_by=["service", F.desc("timestamp")],
     )

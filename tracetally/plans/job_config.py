@@ -71,9 +71,14 @@ def parse_rollup(text: str | None) -> RollupSpec:
     return _rollup(_document(text))
 
 
+def shipped_config(name: str) -> JobConfig:
+    """One of the configs ``<name>.json`` that come with the library."""
+    return JobConfig.from_json(resources.files(__package__).joinpath(f"{name}.json").read_text())
+
+
 def span_rate_config() -> JobConfig:
-    """The config that ships with the library: a per-second rate per service every 5 seconds."""
-    return JobConfig.from_json(resources.files(__package__).joinpath("span_rate.json").read_text())
+    """The default config: a per-second rate per service every 5 seconds."""
+    return shipped_config("span_rate")
 
 
 def _document(text: str | None) -> dict:

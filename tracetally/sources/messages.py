@@ -13,8 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tracetally.functions.json_values import parse_object
 from tracetally.sources import protobuf_batches
-from tracetally.sources.otlp import START_TIMES, Projection
-from tracetally.sources.rejection import rejection
+from tracetally.sources.otlp import START_TIMES, Projection, unnest
+from tracetally.sources.rejection import REJECTED, rejection
 
 cloudpickle.register_pickle_by_value(protobuf_batches)
 
@@ -53,6 +53,11 @@ def decode(
     return decoded.select("*", rejection(messages.columns, reason)).drop("payload", "_was_null")
 
 
+def span_starts(messages: DataFrame, encoding: str) -> DataFrame:
+    """All that a rate needs of a topic: ``service`` and ``start_ns`` per span, and ``rejected``."""
+    return unnest(decode(messages, encoding), [REJECTED]).select("service", "start_ns", REJECTED)
+
+
 def _decode_protobuf(messages: DataFrame, projection: Projection | None) -> DataFrame:
     schema, shape, keys = T.StructType(list(messages.schema.fields)), None, frozenset()
     if projection:

@@ -1,9 +1,4 @@
-"""Records, the unit that rollup configs address: one JSON object per span.
-
-Records that arrive as JSON text are read with :class:`RecordReader`. For spans decoded from trace
-messages the record is never serialised: :func:`span_record_columns` resolves a config's paths
-straight to typed columns.
-"""
+"""Records that arrive as JSON text, one object per span, read by the paths of rollups."""
 
 from __future__ import annotations
 
@@ -13,46 +8,11 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracetally.functions.integers import divide
 from tracetally.functions.json_values import parse_values
-from tracetally.plans.errors import ConfigError
 from tracetally.plans.paths import JsonPath
-from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS, RollupSpec
+from tracetally.plans.rollup_spec import RollupSpec
 from tracetally.sources.rejection import rejection
 
-# The "count" member of every span's record.
-SPAN_WEIGHT = 2
-
-
-def span_rate(span_count: Column, window_seconds: Column | int = RATE_WINDOW_SECONDS) -> Column:
-    """The rate of a window with this many spans: their weight per second, cut to an integer."""
-    return divide(span_count * SPAN_WEIGHT, window_seconds)
-
-
-def span_record() -> dict[str, Column]:
-    """The members of the record of a span that has a ``service`` column."""
-    return {"service": F.col("service"), "count": F.lit(SPAN_WEIGHT).cast("long")}
-
-
-def span_record_columns(spec: RollupSpec) -> list[Column]:
-    """The group and measure columns of ``spec`` for rows of spans."""
-    members = {JsonPath((name,)): column for name, column in span_record().items()}
-
-    def member(path: str) -> Column:
-        if JsonPath.parse(path) not in members:
-            raise ConfigError("path", f"a span's record has nothing at {path}")
-        return members[JsonPath.parse(path)]
-
-    measure = F.lit(1)
-    if spec.measure.path:
-        measure = member(spec.measure.path)
-        if JsonPath.parse(spec.measure.path).steps != ("count",):
-            raise ConfigError("path", f"a span's record has no integer at {spec.measure.path}")
-    return [
-        *(member(group.path).cast("string").alias(group.name) for group in spec.groups),
-        measure.cast("long").alias(spec.measure.name),
-    ]
-
 
 class RecordReader:
     """Reads what any number of rollups need from JSON records, parsing each record once.

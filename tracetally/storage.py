@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from tracetally.session import is_single_machine
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -147,6 +150,13 @@ def run_folder(spark: SparkSession, label: str) -> OwnFolder:
     return Folder(spark, root).new_child(label)
 
 
+def job_folder(spark: SparkSession, label: str, work_dir: str) -> Folder:
+    """Where a job keeps its tables and its progress: ``work_dir``, or else a fresh run folder."""
+    folder = Folder(spark, work_dir) if work_dir else run_folder(spark, label)
+    log.info("the job's files are in %s", folder.path)
+    return folder
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several writes. Blocks lost with an executor are computed again."""
