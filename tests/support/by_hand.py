@@ -264,6 +264,18 @@ def route_traffic_stream(data_dir: str) -> Rows:
             yield table_time(min(sent)[0]), *group, sum(size for _, size in sent)
 
 
+@by_hand
+def resent_span_inflation(data_dir: str) -> Rows:
+    for service, spans in grouped(_started(data_dir), lambda span: span.service).items():
+        counts = [
+            (len(window), len({(s.text("trace_id"), s.text("span_id"), s.start) for s in window}))
+            for window in grouped(spans, lambda span: span.window_end).values()
+        ]
+        excess = [2 * sent // 5 - 2 * different // 5 for sent, different in counts]
+        repeated = sum(sent - different for sent, different in counts)
+        yield service, len(spans), repeated, len(counts), sum(map(bool, excess)), max(excess)
+
+
 @by_hand
 def mixed_encoding_rollup(data_dir: str) -> Rows:
     tables = ("otlp_messages", "otlp_json_messages", "trace_batches")

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tracetally.sinks.partitioned import store
 from tracetally.storage import SHARED_FOLDER_SETTING, materialize, run_folder
 
 
@@ -25,3 +26,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_folder_remembers_only_the_first_text(folder):
     assert [folder.remember("note", text) for text in ("först", "second")] == ["först"] * 2
+
+
+def test_a_stored_result_is_never_written_over(spark, folder):
+    stored = store(spark.range(3).selectExpr("id", "1 AS part"), folder, ["part"])
+    with pytest.raises(FileExistsError):
+        store(stored.limit(1), folder, ["part"])
+    assert stored.count() == 3

@@ -28,8 +28,9 @@ from tracetally.jobs.streams.late_records import (
     LiveRollup,
     replay_dropping_late,
 )
-from tracetally.jobs.streams.messages import SPAN_IDENTITY, deduplicated_rates
+from tracetally.jobs.streams.messages import deduplicated_rates
 from tracetally.sources.messages import PROTOBUF, decode
+from tracetally.sources.otlp import SPAN_IDENTITY
 
 
 def later(seconds: float):

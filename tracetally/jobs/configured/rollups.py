@@ -81,23 +81,19 @@ class ConfiguredRollups:
 
     def quarantined(self, config_id: int) -> DataFrame:
         """The records that one config rejected, with their unchanged body and the ``reason``."""
-        parsed = self.warehouse.spark.read.parquet(self._parsed_folder.path)
-        reason = F.try_element_at("rejections", F.lit(config_id).cast("long"))
-        return parsed.select("record.*", reason.alias("reason")).where(F.col("reason").isNotNull())
+        reader = self.warehouse.spark.read.option("mergeSchema", "true")
+        reason = F.col(f"reason_{config_id}")
+        parsed = reader.parquet(self._parsed_folder.path).where(reason.isNotNull())
+        return parsed.select("record.*", reason.alias("reason"))
 
     def _parse(self, records: DataFrame) -> DataFrame:
         """The typed values. A rejected record is kept whole, once, with each config's reason."""
-        reasons = F.create_map(
-            *(
-                part
-                for config_id, spec in self.specs.items()
-                for part in (F.lit(config_id), self._reader.reason(spec))
-            )
-        ).cast("map<bigint, string>")
+        reasons = {f"reason_{key}": self._reader.reason(spec) for key, spec in self.specs.items()}
+        is_rejected = F.coalesce(*reasons, F.lit(None)).isNotNull()
         return (
             self._reader.extract(records)
-            .withColumn("rejections", F.map_filter(reasons, lambda _, reason: reason.isNotNull()))
-            .withColumn("record", F.when(F.size("rejections") > 0, F.struct(*records.columns)))
+            .withColumns(reasons)
+            .withColumn("record", F.when(is_rejected, F.struct(*records.columns)))
             .drop(*(name for name in records.columns if name != "event_ms"))
         )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,18 +10,23 @@ from tracetally.functions.clock import from_epoch_ms
 from tracetally.functions.integers import divide
 from tracetally.operators.skew import LargeGroups
 from tracetally.operators.spans import has_ids, started
+from tracetally.operators.traces import split_traces
 from tracetally.plans.rollup_spec import ALLOWANCE_SECONDS
+from tracetally.session import overriding
 from tracetally.sinks.partitioned import PartitionedTable
 from tracetally.sources.tables import stream_table
 from tracetally.storage import Folder, job_folder, materialize
 from tracetally.streaming.runner import StreamRunner, finish
 
+LINK_COLUMNS = ("trace_id", "span_id", "parent_span_id", "service", "start_ns")
 _WAITING = """trace_id string, span_id string, parent_span_id string, service string,
     start_ns bigint, event_ms bigint"""
 _PAIRS = """trace_id string, span_id string, parent_span_id string, caller string, callee string,
     offset_ns bigint, day date"""
 # Spans are joined within periods of this many reaches, so about one parent in ten is in two.
 _REACHES_PER_PERIOD = 20
+# Lets rows that are partitioned by trace be joined on further keys without another shuffle.
+_JOIN_WITHIN_TRACES = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 class CallMatcher:
@@ -52,40 +57,44 @@ class CallMatcher:
         earlier = self.waiting.read()
         arrived = started(spans).where(has_ids()).select(*earlier.columns)
         in_time = arrived.where(F.col("event_ms") >= self._watermark(earlier))
-        distinct = (
-            earlier.withColumn("is_new", F.lit(False))
-            .union(in_time.withColumn("is_new", F.lit(True)))
-            .groupBy(*earlier.columns)
-            .agg(F.bool_and("is_new").alias("is_new"))
-        )
         scratch = self.folder.new_child("batch")
-        known = materialize(distinct, scratch)
-        self.pairs.append(self._new_pairs(known), load_id)
+        new = materialize(in_time, scratch / "new").withColumn("is_new", F.lit(True))
+        known = new.union(earlier.withColumn("is_new", F.lit(False)))
+        ordinary, large = split_traces(known)
+        pairs = self._new_pairs(_distinct(ordinary), salted=False)
+        if large is not None:
+            spread = materialize(_distinct(large), scratch / "large")
+            pairs = pairs.union(self._new_pairs(spread, salted=True))
+        with overriding(pairs.sparkSession, _JOIN_WITHIN_TRACES):
+            self.pairs.append(pairs, load_id)
         matchable = known.where(F.col("event_ms") >= self._watermark(known) - self.reach_ms)
-        self.waiting.replace_all(matchable)
+        self.waiting.replace_all(_distinct(matchable))
         self.waiting.reclaim()
         scratch.discard()
 
-    def _watermark(self, spans: DataFrame) -> Column:
-        newest = spans.agg(F.coalesce(F.max("event_ms"), F.lit(0))).scalar()
-        return newest - self.allowance_ms
+    def _watermark(self, spans: DataFrame) -> int:
+        return (spans.agg(F.max("event_ms")).first()[0] or 0) - self.allowance_ms
 
-    def _new_pairs(self, spans: DataFrame) -> DataFrame:
+    def _new_pairs(self, spans: DataFrame, salted: bool) -> DataFrame:
         """With the period in the join key, an id that is reused all day meets only near rows."""
         period_ms, time = max(self.reach_ms, 1) * _REACHES_PER_PERIOD, F.col("event_ms")
         reach = (divide(time + shift, period_ms) for shift in (-self.reach_ms, self.reach_ms))
+        keys = ["parent_span_id", "trace_id", "period"]
         parents = spans.select(
+            "span_id",
             "trace_id",
-            F.col("span_id").alias("parent_span_id"),
-            F.explode(F.sequence(*reach)).alias("period"),
-            F.struct("service", "start_ns", "event_ms", "is_new").alias("parent"),
-        )
+            F.explode(F.sequence(*reach)),
+            F.struct("service", "start_ns", "event_ms", "is_new"),
+        ).toDF(*keys, "parent")
         children = spans.where(F.col("parent_span_id").isNotNull())
         children = children.withColumn("period", divide(time, period_ms))
+        if salted:
+            child = F.struct("span_id", "start_ns")
+            joined = LargeGroups(children, keys).look_up(children, parents, spread_by=child)
+        else:
+            joined = children.join(parents, keys)
         return (
-            LargeGroups(children, ["trace_id", "parent_span_id", "period"])
-            .look_up(children, parents, F.struct("span_id", "start_ns"))
-            .where(F.col("service") != F.col("parent.service"))
+            joined.where(F.col("service") != F.col("parent.service"))
             .where(F.abs(F.col("event_ms") - F.col("parent.event_ms")) <= self.reach_ms)
             .groupBy(
                 "trace_id",
@@ -103,10 +112,16 @@ class CallMatcher:
         )
 
 
+def _distinct(spans: DataFrame) -> DataFrame:
+    """One row for equal spans. It is new only if no earlier micro-batch had it."""
+    return spans.groupBy(*spans.drop("is_new").columns).agg(F.bool_and("is_new").alias("is_new"))
+
+
 def stream_call_pairs(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Match child spans to their parents within the stream, to feed a live service map."""
     folder = job_folder(spark, "call_pairs", work_dir)
     matcher = CallMatcher(folder)
-    spans = stream_table(spark, data_dir, "spans")
+    # Spark prunes no columns through a micro-batch, so they are chosen before it.
+    spans = stream_table(spark, data_dir, "spans").select(*LINK_COLUMNS)
     finish([StreamRunner(folder / "checkpoint").start(spans, matcher.match)])
     return matcher.pairs.read().drop("day")

@@ -9,14 +9,13 @@ from tracetally.functions.clock import MINUTE, ns_to_ms, to_utc_clock
 from tracetally.operators.rollup import first_seen, watermarked
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS
 from tracetally.sources.messages import PROTOBUF, decode
-from tracetally.sources.otlp import START_TIMES, Projection, unnest_started
+from tracetally.sources.otlp import SPAN_IDENTITY, START_TIMES, span_identity, unnest_started
 from tracetally.sources.rejection import accepted
 from tracetally.sources.span_records import span_rate
 from tracetally.sources.tables import stream_table, trace_batch_schema
 from tracetally.storage import job_folder
 from tracetally.streaming.runner import LARGE_STATE, drain
 
-SPAN_IDENTITY = Projection(("trace_id", "span_id", "start_time_unix_nano"))
 _RATE_WINDOW = f"{RATE_WINDOW_SECONDS} seconds"
 
 
@@ -27,14 +26,9 @@ def deduplicated_rates(batches: DataFrame) -> DataFrame:
     each task first: a span sent over and over does not pile up in one state partition. The
     window is part of its key, so a span is forgotten when its window closes.
     """
-    identity = (
-        F.coalesce("span.trace_id", F.lit("")).alias("trace_id"),
-        F.coalesce("span.span_id", F.lit("")).alias("span_id"),
-        "start_ns",
-    )
     return (
         watermarked(unnest_started(batches))
-        .groupBy(F.window("event_time", _RATE_WINDOW), "service", *identity)
+        .groupBy(F.window("event_time", _RATE_WINDOW), *span_identity())
         .count()
         .select("window", "service", ns_to_ms("start_ns").alias("event_ms"))
         .groupBy("window", "service")

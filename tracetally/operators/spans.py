@@ -55,6 +55,7 @@ def first_copies(spans: DataFrame, *columns: str) -> DataFrame:
     Rows without both ids are left out. Each task keeps one copy per span before the shuffle, so
     a span that was sent millions of times costs no more than any other.
     """
-    copies = Window.partitionBy("trace_id", "span_id").orderBy("row_id")
+    # Spark sorts fastest when the first column seldom ties, so the span id leads.
+    copies = Window.partitionBy("span_id", "trace_id").orderBy("row_id")
     numbered = spans.where(has_ids()).withColumn("_copy", F.row_number().over(copies))
     return numbered.where(F.col("_copy") == 1).select("trace_id", "span_id", *columns)

@@ -27,8 +27,9 @@ from tracetally.storage import materialize, materialize_counted, run_folder
 
 cloudpickle.register_pickle_by_value(trace_batches)
 
-_SPAN = ["trace_id", "span_id"]
-_SIBLINGS = ["trace_id", "parent_span_id"]
+# The trace id comes last in keys, because in a large trace it would tie in every comparison.
+_SPAN = ["span_id", "trace_id"]
+_SIBLINGS = ["parent_span_id", "trace_id"]
 
 
 class Links(Protocol):
@@ -85,7 +86,7 @@ class _LinksInTask:
             F.when(is_offer, F.struct(*columns)).alias("parent"),
             F.when(~is_offer, F.struct(*spans.drop(*_SIBLINGS).columns)).alias("_child"),
         )
-        family = Window.partitionBy("trace_id", "_id")
+        family = Window.partitionBy("_id", "trace_id")
         return (
             listed.withColumn("parent", F.first("parent", ignorenulls=True).over(family))
             .where(F.col("_child").isNotNull())
@@ -118,7 +119,7 @@ class _LinksAcrossTasks:
     def with_top(self, spans: DataFrame, *columns: str) -> DataFrame:
         """Only spans with children are walked; the leaves then take their parent's answer."""
         spark, is_inner = spans.sparkSession, ~F.col("is_leaf")
-        named = spans.select("trace_id", F.col("parent_span_id").alias("span_id")).distinct()
+        named = spans.select(*_SIBLINGS).toDF(*_SPAN).distinct()
         flagged = spans.join(named.withColumn("is_leaf", F.lit(False)), _SPAN, "left")
         flagged = flagged.fillna({"is_leaf": True})
         flagged, inner_count = materialize_counted(flagged, run_folder(spark, "spans"), is_inner)
@@ -181,7 +182,7 @@ class _LinksAcrossTasks:
         """One pass over ``at_most`` unfinished spans. A span whose ``next`` is missing is done."""
         ahead = reduce(DataFrame.union, known)
         if at_most <= MAX_BROADCAST_KEYS:
-            wanted = walking.select(F.xxhash64("trace_id", "next").alias("_key"))
+            wanted = walking.select(F.xxhash64("next", "trace_id").alias("_key"))
             ahead = ahead.join(F.broadcast(wanted), F.xxhash64(*_SPAN) == F.col("_key"), "semi")
         ahead = ahead.select(*_SPAN, F.struct("depth", "top", "next").alias("_ahead"))
         return self._look_up(walking, "next", ahead).select(
@@ -193,5 +194,5 @@ class _LinksAcrossTasks:
 
     def _look_up(self, rows: DataFrame, pointer: str, spans: DataFrame) -> DataFrame:
         """Add the columns of the span of the same trace that ``pointer`` names."""
-        popular = LargeGroups(rows, ["trace_id", pointer])
+        popular = LargeGroups(rows, [pointer, "trace_id"])
         return popular.look_up(rows, spans.withColumnRenamed("span_id", pointer), "span_id")

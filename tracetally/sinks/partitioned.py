@@ -90,17 +90,11 @@ class PartitionedTable:
                     continue
                 files.move_to(load)
 
-    def replace_partitions(self, rows: DataFrame) -> list[str]:
-        """Make ``rows`` the content of the partitions they belong to, and return those."""
-        with self._staged(rows) as staged:
-            for name, files in staged.items():
-                self._add_generation(name, files, uuid.uuid4().hex)
-        return list(staged)
-
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the whole table."""
-        before = self.partitions()
-        self.retire(set(before) - set(self.replace_partitions(rows)))
+        with self._staged(rows) as staged:
+            for name in {*self.partitions(), *staged}:
+                self._add_generation(name, staged.get(name), uuid.uuid4().hex)
 
     def rewrite(
         self,
@@ -226,9 +220,11 @@ def store(
     partition_by: Sequence[str] = ("day",),
     sort_by: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Write ``rows`` over the partitions they belong to, and return the table as read back."""
+    """Write ``rows`` as a new table, and return it as read back."""
     table = PartitionedTable(folder, rows.schema, partition_by, sort_by)
-    table.replace_partitions(rows)
+    if table.partitions():
+        raise FileExistsError(f"{folder.path} already holds a table")
+    table.append(rows, load_id="all")
     return table.read()
 
 

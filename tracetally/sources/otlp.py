@@ -73,6 +73,7 @@ class Projection:
 
 
 START_TIMES = Projection(("start_time_unix_nano",))
+SPAN_IDENTITY = Projection(("trace_id", "span_id", "start_time_unix_nano"))
 SPAN_TABLE = Projection(tuple(name for name in SPAN_FIELDS if name != "attributes"))
 EVERYTHING = Projection(tuple(SPAN_FIELDS), scope_name=True)
 
@@ -117,6 +118,12 @@ def unnest_started(batches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return unnest(batches, keep).where(F.col("start_ns") > 0)
 
 
+def span_identity() -> list[Column]:
+    """What the copies of an unnested span share: service, ids and start. Unset ids are ''."""
+    ids = (F.coalesce(f"span.{name}", F.lit("")).alias(name) for name in ("trace_id", "span_id"))
+    return [F.col("service"), *ids, F.col("start_ns")]
+
+
 def unnest_numbered(batches: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Like :func:`unnest`, with ``span_index`` counting each message's spans from 0."""
     resources = F.transform(
