@@ -39,7 +39,7 @@ def resource(key: str, *values: dict) -> bytes:
 
 @pytest.mark.parametrize("encoding", ENCODERS)
 def test_every_field_survives_a_round_trip(spark, encoding):
-    kinds = {"string_value": "é\"", "int_value": -(2**63), "bool_value": False, "double_value": 0.1}
+    kinds = {"string_value": 'é"', "int_value": -(2**63), "bool_value": False, "double_value": 0.1}
     unset = dict.fromkeys(kinds)
     attributes = [{"key": kind, "value": unset | {kind: value}} for kind, value in kinds.items()]
     values = ["0a1b", "ff", "00", "GET /", 3, 2**63 - 1, -1, attributes, {"code": 2}]

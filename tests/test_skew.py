@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.answers import assert_right
-from tests.support.tables import assert_same_rows, tuples
+from tests.support.builders import span
+from tests.support.tables import assert_same_rows, frame, tuples
 from tracetally.jobs.catalog import all_jobs
+from tracetally.jobs.traces.paths import locate_in_trace
 from tracetally.operators.ordered import Slices, with_earlier_max
 from tracetally.operators.reachability import least_hops
 from tracetally.operators.skew import GROUP_LIMIT_SETTING, LargeGroups
@@ -38,6 +40,23 @@ def test_deep_wide_cyclic_and_resent_traces_beyond_the_limit(spark, odd_dir, nam
         assert_right(job, job(spark, odd_dir), odd_dir)
 
 
+@pytest.mark.parametrize("limit", [8, 200])
+def test_a_long_chain_and_a_long_cycle_in_one_trace(spark, limit):
+    chain = [span(0, span_id=f"c{n}", parent_span_id=f"c{n - 1}") for n in range(50)]
+    cycle = [span(0, span_id=f"r{n}", parent_span_id=f"r{(n + 1) % 30}") for n in range(30)]
+    short = [
+        span(0, span_id=f"s{n}", parent_span_id=f"s{n - 1}" if n % 3 else None) for n in range(600)
+    ]
+    with overriding(spark, {GROUP_LIMIT_SETTING: str(limit)}):
+        found = locate_in_trace(frame(spark, "spans", chain + cycle + short))
+    expected = [
+        *((f"c{n}", "orphaned", n, "c0") for n in range(50)),
+        *((f"r{n}", "cyclic", None, None) for n in range(30)),
+        *((f"s{n}", "rooted", n % 3, f"s{n - n % 3}") for n in range(600)),
+    ]
+    assert_same_rows(found.select("span_id", "state", "depth", "top_span_id"), expected)
+
+
 def test_a_lookup_spreads_a_key_with_a_third_of_the_rows(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(30_000).select("id", key)

@@ -81,10 +81,11 @@ class ConfiguredRollups:
 
     def quarantined(self, config_id: int) -> DataFrame:
         """The records that one config rejected, with their unchanged body and the ``reason``."""
-        reader = self.warehouse.spark.read.option("mergeSchema", "true")
-        reason = F.col(f"reason_{config_id}")
-        parsed = reader.parquet(self._parsed_folder.path).where(reason.isNotNull())
-        return parsed.select("record.*", reason.alias("reason"))
+        spark, path, reason = self.warehouse.spark, self._parsed_folder.path, f"reason_{config_id}"
+        # Files from before the config was added lack its column, so it is not inferred.
+        schema = spark.read.parquet(path).select("record").schema.add(reason, "string")
+        rejected = spark.read.schema(schema).parquet(path).where(F.col(reason).isNotNull())
+        return rejected.select("record.*", F.col(reason).alias("reason"))
 
     def _parse(self, records: DataFrame) -> DataFrame:
         """The typed values. A rejected record is kept whole, once, with each config's reason."""

@@ -32,9 +32,9 @@ def rate_table(rows: DataFrame, *further: TableColumn, shards: int = 1) -> Targe
 
 
 def target_table_load(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Load the stored rates into a new target table, and report on it per day and service."""
+    """Load the stored rates into the target table, once, and report per day and service."""
     table = TargetTable.create(job_folder(spark, "warehouse", work_dir), span_rate_config().table)
-    table.insert(read_table(spark, data_dir, "stored_rollups"))
+    table.insert(read_table(spark, data_dir, "stored_rollups"), load_id="initial")
     return (
         table.read()
         .groupBy("day", "service")

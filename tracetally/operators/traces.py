@@ -27,9 +27,8 @@ from tracetally.storage import materialize, materialize_counted, run_folder
 
 cloudpickle.register_pickle_by_value(trace_batches)
 
-# The trace id comes last in keys, because in a large trace it would tie in every comparison.
-_SPAN = ["span_id", "trace_id"]
-_SIBLINGS = ["parent_span_id", "trace_id"]
+_SPAN = ["trace_id", "span_id"]
+_SIBLINGS = ["trace_id", "parent_span_id"]
 
 
 class Links(Protocol):
@@ -86,7 +85,7 @@ class _LinksInTask:
             F.when(is_offer, F.struct(*columns)).alias("parent"),
             F.when(~is_offer, F.struct(*spans.drop(*_SIBLINGS).columns)).alias("_child"),
         )
-        family = Window.partitionBy("_id", "trace_id")
+        family = Window.partitionBy("trace_id", "_id")
         return (
             listed.withColumn("parent", F.first("parent", ignorenulls=True).over(family))
             .where(F.col("_child").isNotNull())
@@ -171,6 +170,9 @@ class _LinksAcrossTasks:
         )
         finished, unfinished, before = [], latest.where(goes_on).count(), None
         while unfinished not in (0, before):
+            if unfinished <= group_limit(spans.sparkSession):
+                finished.append(latest.where(~goes_on))
+                latest = materialize(self._skip_ahead(latest.where(goes_on)), folder / "skipped")
             jumped = self._jump(latest.where(goes_on), unfinished, [latest, *finished])
             finished.append(latest.where(~goes_on))
             before = unfinished
@@ -178,11 +180,22 @@ class _LinksAcrossTasks:
         without_cycles = {name: F.when(~goes_on, F.col(name)) for name in ("depth", "top")}
         return reduce(DataFrame.union, finished, latest.withColumns(without_cycles))
 
+    def _skip_ahead(self, walking: DataFrame) -> DataFrame:
+        """Let unfinished spans that fit in a task follow each other there, leaving one last pass.
+
+        They have all made the same passes, so each link between them is ``steps`` + 1 long.
+        """
+        linked = walking.toDF(*_SPAN, "steps", "found", "parent_span_id").repartition("trace_id")
+        climbed = _LinksInTask().with_top(linked, "found", "parent_span_id")
+        depth = F.col("depth") * (F.col("steps") + 1) + F.col("steps")
+        skipped = climbed.select(*_SPAN, depth, "top.found", "top.parent_span_id")
+        return skipped.toDF(*walking.columns)
+
     def _jump(self, walking: DataFrame, at_most: int, known: Sequence[DataFrame]) -> DataFrame:
         """One pass over ``at_most`` unfinished spans. A span whose ``next`` is missing is done."""
         ahead = reduce(DataFrame.union, known)
         if at_most <= MAX_BROADCAST_KEYS:
-            wanted = walking.select(F.xxhash64("next", "trace_id").alias("_key"))
+            wanted = walking.select(F.xxhash64("trace_id", "next").alias("_key"))
             ahead = ahead.join(F.broadcast(wanted), F.xxhash64(*_SPAN) == F.col("_key"), "semi")
         ahead = ahead.select(*_SPAN, F.struct("depth", "top", "next").alias("_ahead"))
         return self._look_up(walking, "next", ahead).select(
@@ -194,5 +207,5 @@ class _LinksAcrossTasks:
 
     def _look_up(self, rows: DataFrame, pointer: str, spans: DataFrame) -> DataFrame:
         """Add the columns of the span of the same trace that ``pointer`` names."""
-        popular = LargeGroups(rows, [pointer, "trace_id"])
+        popular = LargeGroups(rows, ["trace_id", pointer])
         return popular.look_up(rows, spans.withColumnRenamed("span_id", pointer), "span_id")
