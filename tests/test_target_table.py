@@ -13,7 +13,7 @@ import pytest
 from pyspark import TaskContext
 
 from tests.support.tables import frame, tuples
-from tracetally import ConfigError, TableColumn, TargetTable, span_rate_config
+from tracetally import ConfigError, Measure, TableColumn, TargetTable, span_rate_config
 from tracetally.jobs.maintenance.ageing import compact, expire
 from tracetally.session import overriding
 from tracetally.sinks.partitioned import ConcurrentWriteError
@@ -88,7 +88,7 @@ def test_an_interrupted_load_is_completed_and_never_doubled(spark, table):
         table.insert(rates(spark, *rows), "load")
     table.insert(rates(spark, *rows), "load")
     assert content(table) == rows
-    compact(table, 5)
+    compact(table, RATE)
     table.reclaim()
     table.insert(rates(spark, *rows), "load")
     assert content(table) == rows
@@ -111,18 +111,33 @@ def test_a_task_that_fails_halfway_and_is_retried_writes_each_row_once(spark, fo
 def test_a_compaction_that_stops_halfway_keeps_every_total(spark, table):
     table.insert(rates(spark, *((march(d, second=s), "a", 2) for d in (1, 2) for s in (3, 1))))
     with crashing_at("2025-03-02"):
-        compact(table, 5)
+        compact(table, RATE)
     assert [count for *_, count in content(table)] == [4, 2, 2]
-    compact(table, 5)
+    compact(table, RATE)
     assert content(table) == [(march(1, second=1), "a", 4), (march(2, second=1), "a", 4)]
 
 
 def test_compaction_follows_the_method_and_can_be_limited_to_days(spark, table):
     table.insert(rates(spark, *((march(day), "a", n) for day in (1, 2) for n in (3, 7))))
-    compact(table, 5, "max", [date(2025, 3, 1)])
+    compact(table, replace(RATE, measure=Measure("peak", method="max")), [date(2025, 3, 1)])
     assert [count for *_, count in content(table)] == [7, 3, 7]
 
 
+def test_compaction_aligns_windows_in_utc_and_not_on_the_clock_of_the_table(spark, table):
+    table.insert(rates(spark, *((march(1, hour), "a", 1) for hour in (7, 8, 9))))
+    compact(table, replace(RATE, window_seconds=86_400))
+    assert content(table) == [(march(1, 7), "a", 1), (march(1, 8), "a", 2)]
+
+
+def test_compaction_keeps_groups_apart_that_are_declared_as_integers(spark, folder):
+    time, _, count = SPEC.columns
+    spec = replace(SPEC, columns=(time, TableColumn("status", "Int64"), count), order_by=())
+    table = TargetTable.create(folder, spec)
+    table.insert(rates(spark, *((march(1), status, 1) for status in ("200", "200", "500"))))
+    compact(table, RATE)
+    assert content(table) == [(march(1), 200, 2), (march(1), 500, 1)]
+
+
 def test_a_rewrite_gives_way_to_rows_that_came_meanwhile(spark, table):
     def insert_meanwhile(rows):
         TargetTable.open(table.folder).insert(rates(spark, (march(1), "b", 1)))

@@ -105,7 +105,7 @@ def _compact(options: argparse.Namespace) -> None:
     """Merge the rows of each window, and list the folders that can now be deleted."""
     config = _config(options)
     table = _target_table(config, options)
-    compact(table, config.rollup.window_seconds, config.rollup.measure.method, options.day)
+    compact(table, config.rollup, options.day)
     print(*table.superseded(), sep="\n")
 
 

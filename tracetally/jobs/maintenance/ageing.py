@@ -8,20 +8,13 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracetally.functions.clock import (
-    DAY,
-    HOUR,
-    MINUTE,
-    bucket_start,
-    epoch_ms,
-    from_epoch_ms,
-    moment,
-)
+from tracetally.functions.clock import DAY, HOUR, MINUTE, epoch_ms, from_epoch_ms, moment
 from tracetally.functions.integers import floor_to
 from tracetally.jobs.maintenance.layout import rate_table
 from tracetally.operators.rollup import combine
 from tracetally.operators.stored_rates import totals_per
-from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS
+from tracetally.plans.job_config import span_rate_config
+from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS, RollupSpec
 from tracetally.plans.table_spec import TableColumn
 from tracetally.sinks.partitioned import store
 from tracetally.sinks.target import TargetTable
@@ -65,23 +58,20 @@ def target_table_retention(spark: SparkSession, data_dir: str, now: datetime = N
     return table.read().select("day", "ts", "service", "cnt")
 
 
-def compact(
-    table: TargetTable, window_seconds: int, method: str = "sum", days: Iterable[date] | None = None
-) -> None:
+def compact(table: TargetTable, rollup: RollupSpec, days: Iterable[date] | None = None) -> None:
     """Merge the rows that separate inserts left for one group and window, in some days or all.
 
-    Text columns make the group, integer columns are combined by the rollup's ``method``, and the
-    earliest time is kept. Each day changes over in one step, so a run that stops halfway loses
-    and doubles nothing.
+    The earliest time is kept, and the columns after the groups are combined by the rollup's
+    method. Each day changes over in one step and no row moves to another, so a run that stops
+    halfway loses and doubles nothing.
     """
-    time, *others = table.spec.columns
-    groups = [column.name for column in others if column.spark_type != "bigint"]
-    sums = [combine(F.col(c.name), method).alias(c.name) for c in others if c.name not in groups]
+    groups, time = table.group_columns(rollup), table.spec.time_column
+    measures = table.spec.column_names[1 + len(groups) :]
+    combined = [combine(F.col(name), rollup.measure.method).alias(name) for name in measures]
 
     def merge(rows: DataFrame) -> DataFrame:
-        windows = rows.withColumn("_window", bucket_start(time.name, window_seconds))
-        earliest = F.min(time.name).alias(time.name)
-        return windows.groupBy("day", "_window", *groups).agg(earliest, *sums)
+        windows = rows.groupBy("day", table.window_start_ms(rollup).alias("_window"), *groups)
+        return windows.agg(F.min(time).alias(time), *combined)
 
     table.rewrite(table.partitions() if days is None else [f"day={day}" for day in days], merge)
 
@@ -90,7 +80,7 @@ def target_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rates by day and compact them to one row per service and window."""
     rows = read_table(spark, data_dir, "stored_rollups").withColumn("merged_rows", F.lit(1))
     table = rate_table(rows, TableColumn("merged_rows", "Int64"))
-    compact(table, RATE_WINDOW_SECONDS)
+    compact(table, span_rate_config().rollup)
     table.reclaim()
     return table.read().select("day", "ts", "service", "cnt", "merged_rows")
 

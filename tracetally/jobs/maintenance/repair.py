@@ -18,7 +18,6 @@ from tracetally.sources.messages import PROTOBUF
 from tracetally.sources.rejection import accepted
 from tracetally.sources.span_records import SpanRecords
 from tracetally.sources.tables import read_table
-from tracetally.storage import run_folder
 
 # The period that the archived topic covers, on the table's clock.
 ARCHIVED_PERIOD = (datetime(2025, 3, 12, 23), datetime(2025, 3, 13, 1))

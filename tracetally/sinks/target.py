@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,10 +79,9 @@ class TargetTable(PartitionedTable):
         if not self.partitions():
             self.insert(rows)
             return
-        groups = self.spec.column_names[1 : 1 + len(rollup.groups)]
         scratch = self.folder.new_child("_upsert")
         try:
-            self._replace_windows(materialize(self.conform(rows), scratch / "rows"), groups, rollup)
+            self._replace_windows(materialize(self.conform(rows), scratch / "rows"), rollup)
         finally:
             scratch.discard()
 
@@ -92,14 +89,22 @@ class TargetTable(PartitionedTable):
         """The declared columns of all rows."""
         return self.read().drop("day")
 
-    def _replace_windows(self, fresh: DataFrame, groups: Sequence[str], rollup: RollupSpec) -> None:
-        """Windows are aligned in UTC, so on the table's clock one may lie across midnight."""
-        offset_ms, length_ms = rollup.utc_offset_hours * HOUR * 1000, rollup.window_seconds * 1000
+    def group_columns(self, rollup: RollupSpec) -> list[str]:
+        """The columns that hold the groups of ``rollup``, whatever their declared type."""
+        return self.spec.column_names[1 : 1 + len(rollup.groups)]
+
+    def window_start_ms(self, rollup: RollupSpec) -> Column:
+        """The start of a row's window. It is aligned in UTC, but given on the table's clock."""
+        offset_ms = rollup.utc_offset_hours * HOUR * 1000
         utc_ms = epoch_ms(F.col(self.spec.time_column)) - offset_ms
-        start_ms = floor_to(utc_ms, length_ms) + offset_ms
+        return floor_to(utc_ms, rollup.window_seconds * 1000) + offset_ms
+
+    def _replace_windows(self, fresh: DataFrame, rollup: RollupSpec) -> None:
+        """A window may lie across midnight, so its stored row may be in another day."""
+        start_ms, length_ms = self.window_start_ms(rollup), rollup.window_seconds * 1000
         first_day, last_day = (from_epoch_ms(start_ms + n).cast("date") for n in (0, length_ms - 1))
         days = fresh.select(F.explode(F.sequence(first_day, last_day)).alias("day"))
-        replaced = fresh.select(*groups, start_ms.alias("_window"))
+        replaced = fresh.select(*self.group_columns(rollup), start_ms.alias("_window"))
 
         def merge(stored: DataFrame) -> DataFrame:
             kept = stored.withColumn("_window", start_ms).join(replaced, replaced.columns, "anti")
