@@ -95,6 +95,13 @@ def test_a_clock_far_ahead_does_not_make_everything_after_it_late(deployment):
     assert deployment.run(guarded) == [(stamp(0), "api", 1)]
 
 
+def test_a_small_micro_batch_is_one_file_however_its_state_is_partitioned(deployment, tmp_path):
+    deployment.runner = deployment.runner.with_settings({"spark.sql.shuffle.partitions": "6"})
+    deployment.send(payload("api", *range(0, 500, 5)))
+    assert len(deployment.run()) == 97
+    assert len(list(tmp_path.glob("made_up/day=*/**/*.parquet"))) == 1
+
+
 def test_two_instances_can_share_a_table(deployment):
     deployment.send(payload("api", 0, 60))
     deployment.run()

@@ -60,14 +60,16 @@ class ConfiguredRollups:
         One query parses; behind it each config has a query, and so a watermark, of its own.
         Records without a positive event time open no window.
         """
+        branches = {key: runner.branch(f"config_id={key}") for key in self.tables}
+        for config_id, branch in branches.items():
+            branch.check_unchanged(self.specs[config_id].state_layout)
         typed = self._parse(records)
         queries = [runner.upstream(runner.branch("parse").start_files(typed, self._parsed_folder))]
         reader = records.sparkSession.readStream.schema(typed.schema)
         parsed = reader.parquet(self._parsed_folder.path).where(F.col("event_ms") > 0)
-        for config_id, table in self.tables.items():
-            branch = runner.branch(f"config_id={config_id}")
-            branch.check_unchanged(self.specs[config_id].state_layout)
-            queries.append(branch.start(self._windows(parsed, config_id), table.insert))
+        for config_id, branch in branches.items():
+            windows = self._windows(parsed, config_id)
+            queries.append(branch.start(windows, self.tables[config_id].insert))
         return queries
 
     def rows(self) -> DataFrame:

@@ -32,6 +32,9 @@ _LOCAL_DISK = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+# Spark turns adaptive execution off for a stream with state. A micro-batch is already planned when
+# it is written, and without it every state partition would leave a tiny file of its own.
+_ADAPTIVE_WRITES = {"spark.sql.adaptive.enabled": "true"}
 _POLL_SECONDS = 1
 
 
@@ -78,7 +81,8 @@ class StreamRunner:
         stream_id = self.stream_id()
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            insert(batch, f"{stream_id}-{batch_id}")
+            with overriding(batch.sparkSession, _ADAPTIVE_WRITES):
+                insert(batch, f"{stream_id}-{batch_id}")
 
         return self._start(rows, rows.writeStream.foreachBatch(write))
 
