@@ -84,16 +84,20 @@ class Folder:
         finally:
             stream.close()
 
+    def write_file(self, content: bytes) -> None:
+        """Make a small file at this path, which must not exist yet."""
+        stream = self._files.create(self._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def remember(self, name: str, text: str) -> str:
         """Store ``text`` in the file ``name`` unless it exists, and return what the file holds."""
         if (self / name).exists():
             return self.read_text(name)
         draft = self.new_child("_draft")
-        stream = self._files.create(draft._location, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        draft.write_file(text.encode())
         try:
             draft.move_to(self / name)
         except FileExistsError:
@@ -150,6 +154,16 @@ def run_folder(spark: SparkSession, label: str) -> OwnFolder:
     return Folder(spark, root).new_child(label)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[OwnFolder]:
+    """A run folder for tables that nothing reads after the block; it is deleted on leaving."""
+    folder = run_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        folder.discard()
+
+
 def job_folder(spark: SparkSession, label: str, work_dir: str) -> Folder:
     """Where a job keeps its tables and its progress: ``work_dir``, or else a fresh run folder."""
     folder = Folder(spark, work_dir) if work_dir else run_folder(spark, label)
