@@ -48,6 +48,10 @@ class Folder:
     def _files(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, with the scheme that a plain path has on this cluster."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def is_local(self) -> bool:
         """Whether the folder is reached as a plain path of the operating system."""
         return self._files.getScheme() == "file"
