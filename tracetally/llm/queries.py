@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetally.llm.dedup.lines import dedup_lines
+from tracetally.llm.dedup.near import near_duplicate_classes
+from tracetally.llm.lm.scoring import score_documents, train_language_model
 from tracetally.llm.quality.additive import AdditiveModel
 from tracetally.llm.quality.classifier import score_quality, train_quality_model
+from tracetally.llm.search.decontamination import find_leaks
+from tracetally.llm.search.neighbours import build_index, nearest_neighbours
 from tracetally.llm.tables import read_corpus_table, read_documents
 from tracetally.llm.tokens.bpe import encode_documents, tokenizer_file
 from tracetally.llm.tokens.files import read_token_files, write_token_files
@@ -26,6 +30,11 @@ URL_RULES = (
 )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of exact and near copies."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
+
+
 def token_file_index(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Write ``documents`` as token files, and list what they hold: place, length and checksum."""
     folder = job_folder(spark, "token-files", work_dir)
@@ -65,6 +74,13 @@ def quality_model(docs: DataFrame, data_dir: str) -> AdditiveModel:
     return train_quality_model(docs, labels.where(~_in_fold(0, of=5)))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has learnt from all but the ``held_out`` seventh."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, of=7)
+    scored = score_documents(docs, train_language_model(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
 def warc_index(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Archive ``pages`` as WARC files, and list the records that the files hold."""
     folder = job_folder(spark, "warc", work_dir)
@@ -74,11 +90,26 @@ def warc_index(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFr
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """Index all ``embeddings``, and find the 20 nearest others for every twentieth id."""
+    index = job_folder(spark, "vector-index", work_dir)
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    build_index(vectors, index)
+    queries = vectors.where(F.col("vec_id") % 20 == 0)
+    return nearest_neighbours(index, queries, count=20, skip_own_id=True)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of three lines that occurred before."""
     return dedup_lines(read_corpus_table(spark, data_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold an item of ``benchmark``, with the item and the evidence."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return find_leaks(read_documents(spark, data_dir), benchmark)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is in one of several folds that are fixed by ``doc_id``."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
