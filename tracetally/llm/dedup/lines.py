@@ -36,14 +36,13 @@ def without_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 
     All columns are kept, and ``n_chars``, if there is one, follows a changed text.
     """
-    changed = F.col("n_removed") > 0
+    changed = F.size("removed") > 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, n_chars).otherwise(F.col("row.n_chars")))
-    survivor = F.when(~changed | F.col("text").rlike(r"\S"), F.array(row))
-    # A filter would be pushed below the projection, and would rebuild every text a second time.
-    return _cut(docs, window_lines).select(F.inline(survivor))
+    survivors = _cut(docs, window_lines).where(~changed | F.col("text").rlike(r"\S"))
+    return survivors.select(row.alias("row")).select("row.*")
 
 
 def _cut(docs: DataFrame, window_lines: int) -> DataFrame:
@@ -52,29 +51,32 @@ def _cut(docs: DataFrame, window_lines: int) -> DataFrame:
         raise ValueError("a window has at least one line")
     spans = _removed_spans(docs, window_lines)
     no_spans = F.array().cast(spans.schema["removed"].dataType)
-    split = keyed(docs).join(spans, "key", "left")
-    split = split.select(
-        "row",
-        F.split("row.text", "\n").alias("lines"),
-        F.coalesce("removed", no_spans).alias("removed"),
-    )
-    lines, removed = F.col("lines"), F.col("removed")
-    kept = F.zip_with(
-        F.array_prepend(removed["last"], -1),
-        F.array_append(removed["first"], F.array_size(lines)),
-        lambda after, before: F.slice(lines, after + 2, before - after - 1),
-    )
-    text = F.when(F.size(removed) > 0, F.array_join(F.flatten(kept), "\n"))
+    rows = keyed(docs).join(spans, "key", "left")
+    rows = rows.select("row", F.coalesce("removed", no_spans).alias("removed"))
+    text, removed = F.col("row.text"), F.col("removed")
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     count = F.aggregate(removed, F.lit(0), lambda n, span: n + span["last"] - span["first"] + 1)
-    return split.select(
+    return rows.select(
         "row",
-        text.otherwise(F.col("row.text")).alias("text"),
-        F.coalesce(F.array_size(lines), F.lit(0)).alias("n_lines"),
+        F.when(F.size(removed) > 0, _between_spans(text, removed)).otherwise(text).alias("text"),
+        F.coalesce(breaks + 1, F.lit(0)).alias("n_lines"),
         count.alias("n_removed"),
         removed,
     )
 
 
+def _between_spans(text: Column, removed: Column) -> Column:
+    def gaps(lines: Column) -> Column:
+        return F.zip_with(
+            F.array_prepend(removed["last"], -1),
+            F.array_append(removed["first"], F.array_size(lines)),
+            lambda after, before: F.slice(lines, after + 2, before - after - 1),
+        )
+
+    # Bound to a lambda's argument, the text is split once and not once per gap.
+    return F.array_join(F.flatten(F.transform(F.array(F.split(text, "\n")), gaps)[0]), "\n")
+
+
 def _removed_spans(docs: DataFrame, window_lines: int) -> DataFrame:
     """The ``removed`` spans of each document ``key`` that has any. Only hashes are shuffled."""
     spark = docs.sparkSession
