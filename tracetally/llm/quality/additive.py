@@ -23,7 +23,7 @@ class Boosting:
     bins: int = 64
     pair_bins: int = 16
     pairs: int = 8
-    cycles: int = 50
+    cycles: int = 120
     learning_rate: float = 0.06
 
 
