@@ -9,7 +9,7 @@ import pytest
 from tests.support.builders import at_ns, payload, topic_rows, trace_message
 from tests.support.tables import frame, tuples
 from tests.support.wire import delimited, to_json, to_protobuf
-from tracetally.jobs.ingest.decoding import span_table_intake
+from tracetally.jobs.ingest.decoding import dead_letters, span_table_intake
 from tracetally.sources.messages import JSON, PROTOBUF, decode, span_starts
 from tracetally.sources.otlp import SPAN_FIELDS, Projection
 from tracetally.sources.protobuf_batches import MESSAGES_PER_CHUNK
@@ -99,3 +99,25 @@ def test_json_is_also_read_from_the_bytes_that_a_broker_gives(spark):
 def test_an_unknown_encoding_is_refused(spark):
     with pytest.raises(ValueError, match="encoding"):
         decode(topic(spark, PROTOBUF, []), "avro")
+
+
+def test_json_members_of_the_wrong_kind_are_quarantined_whatever_a_job_reads(spark):
+    def message(value: str = '"stringValue":"api"', span: str = '"startTimeUnixNano":"7"') -> str:
+        attribute = '{"key":"service.name","value":{%s}}' % value
+        members = '"resource":{"attributes":[%s]},"scopeSpans":[{"spans":[{%s}]}]'
+        return '{"resourceSpans":[{%s}]}' % (members % (attribute, span))
+
+    values = ['"stringValue":123', '"stringValue":{"x":1}', '"intValue":2.0', '"boolValue":"true"']
+    times = ["1741791600000000000.6", '"1,741,791,600"', f'"{2**64 - 1}"', "1e3", '" 7"', "true"]
+    members = ['"traceId":[1,2]', '"name":5', *(f'"startTimeUnixNano":{time}' for time in times)]
+    wrong = [*map(message, [*values, '"doubleValue":true']), *(message(span=m) for m in members)]
+    right = [
+        message(),
+        message('"stringValue":null,"doubleValue":1', f'"startTimeUnixNano":{2**63 - 1}'),
+        message('"doubleValue":"NaN"', '"startTimeUnixNano":null,"later":{"name":5}'),
+    ]
+    messages = topic(spark, JSON, [*right, *wrong])
+    found = tuples(span_starts(messages, JSON).select("service", "start_ns", "rejected.reason"))
+    assert found[:3] == [("api", 7, None), ("", 2**63 - 1, None), ("", 0, None)]
+    assert [reason for *_, reason in found[3:]] == ["undecodable"] * len(wrong)
+    assert [row.payload.decode() for row in dead_letters({JSON: messages}).collect()] == wrong

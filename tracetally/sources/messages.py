@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from tracetally.functions.integers import parse_integer
 from tracetally.functions.json_values import parse_object
 from tracetally.sources import protobuf_batches
 from tracetally.sources.otlp import START_TIMES, Projection, unnest
@@ -22,18 +24,19 @@ PROTOBUF = "protobuf"
 JSON = "json"
 ENCODINGS = (PROTOBUF, JSON)
 
-# The members of OTLP/JSON. 64-bit integers are read as decimals, because that is the one exact
-# type that Spark accepts both quoted and bare.
-_JSON_ATTRIBUTES = """array<struct<key string, value struct<
-    stringValue string, intValue decimal(20,0), boolValue boolean, doubleValue string>>>"""
+# The members of OTLP/JSON. Spark would read any value as text, and round a fraction to a decimal.
+# So texts and wide numbers are read as variants, whose kinds can be checked.
+_JSON_ATTRIBUTES = """array<struct<key variant, value struct<
+    stringValue variant, intValue variant, boolValue boolean, doubleValue variant>>>"""
 _JSON_MESSAGE = f"""resourceSpans array<struct<
     resource struct<attributes {_JSON_ATTRIBUTES}>,
     scopeSpans array<struct<
-        scope struct<name string>,
+        scope struct<name variant>,
         spans array<struct<
-            traceId string, spanId string, parentSpanId string, name string, kind int,
-            startTimeUnixNano decimal(20,0), endTimeUnixNano decimal(20,0),
+            traceId variant, spanId variant, parentSpanId variant, name variant, kind int,
+            startTimeUnixNano variant, endTimeUnixNano variant,
             attributes {_JSON_ATTRIBUTES}, status struct<code int>>>>>>>"""
+_JSON_INTEGERS = ("intValue", "startTimeUnixNano", "endTimeUnixNano")
 
 
 def decode(
@@ -71,10 +74,12 @@ def _decode_json(messages: DataFrame, projection: Projection | None) -> DataFram
     """The whole shape is always parsed, so that all jobs agree on what is undecodable."""
 
     def content(message: Column) -> Column:
-        if not projection:
-            return F.lit(True)
-        wanted, keys = projection.data_type, projection.attribute_keys
-        return F.struct(_projected(message["resourceSpans"], wanted, keys).alias("resource_spans"))
+        kept = F.lit(True)
+        if projection:
+            wanted, keys = projection.data_type, projection.attribute_keys
+            entries = _projected(message["resourceSpans"], wanted, keys)
+            kept = F.struct(entries.alias("resource_spans"))
+        return F.when(_is_well_typed(message, shape), kept)
 
     text, shape = F.col("payload").cast("string"), T.StructType.fromDDL(_JSON_MESSAGE)
     return (
@@ -84,11 +89,28 @@ def _decode_json(messages: DataFrame, projection: Projection | None) -> DataFram
     )
 
 
+def _is_well_typed(value: Column, shape: T.DataType, name: str = "") -> Column:
+    """Whether every variant in a parsed value is unset or of the kind that its member has."""
+    if isinstance(shape, T.ArrayType):
+        return value.isNull() | F.forall(value, lambda x: _is_well_typed(x, shape.elementType))
+    if isinstance(shape, T.StructType):
+        members = (field for field in shape if "variant" in field.dataType.simpleString())
+        return reduce(and_, (_is_well_typed(value[m.name], m.dataType, m.name) for m in members))
+    kind = F.schema_of_variant(value)
+    if name in _JSON_INTEGERS:
+        is_right = kind.isin("STRING", "BIGINT") & parse_integer(value.cast("string")).isNotNull()
+    elif name == "doubleValue":
+        is_right = (kind != "BOOLEAN") & value.try_cast("double").isNotNull()
+    else:
+        is_right = kind == "STRING"
+    return value.isNull() | is_right | F.is_variant_null(value)
+
+
 def _projected(value: Column, wanted: T.DataType, keys: Collection[str]) -> Column:
     """The parts of a parsed JSON value that ``wanted`` has, under their column names."""
     if isinstance(wanted, T.ArrayType):
         if "key" in wanted.elementType.names:
-            value = F.filter(value, lambda entry: entry["key"].isin(*keys))
+            value = F.filter(value, lambda entry: entry["key"].cast("string").isin(*keys))
         return F.transform(value, lambda item: _projected(item, wanted.elementType, keys))
     if isinstance(wanted, T.StructType):
         members = (
