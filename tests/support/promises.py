@@ -133,16 +133,17 @@ def service_load_clusters(result: pa.Table, data_dir: str) -> None:
     own, nearest = distances(result["cluster"].to_numpy())
     assert set(result["cluster"].to_pylist()) <= {0, 1, 2, 3}
     assert own.sum() <= distances(result["peak_hour"].to_numpy() // 6)[0].sum() + 1e-12
-    assert np.mean(own <= nearest + 1e-12) >= 0.95
+    assert np.all(own <= nearest + 1e-9)
 
 
 @promise
 def rate_anomaly_detection(result: pa.Table, data_dir: str) -> None:
-    """Flags name distinct stored windows, are a minority, and point the right way."""
+    """Flags name distinct stored windows, are rare in a full table, and point the right way."""
     sql = """SELECT service, time_bucket(INTERVAL 5 SECOND, ts), sum(cnt)::BIGINT
         FROM stored_rollups GROUP BY ALL"""
     windows, flagged = set(tuples(run_sql(data_dir, sql))), set(tuples(result.select(range(3))))
     assert flagged <= windows and len(flagged) == len(result) <= len(windows) / 4
+    assert len(windows) < 1000 or 0 < len(flagged) <= len(windows) / 50
     for _, _, rate, expected, _, direction in tuples(result):
         assert direction == ("high" if rate > expected else "low")
 

@@ -7,7 +7,13 @@ from types import SimpleNamespace
 import pytest
 
 from tracetally.sinks.partitioned import store
-from tracetally.storage import SHARED_FOLDER_SETTING, materialize, run_folder
+from tracetally.storage import (
+    SHARED_FOLDER_SETTING,
+    interim_folder,
+    materialize,
+    releasing_interim_tables,
+    run_folder,
+)
 
 
 def test_every_run_gets_a_new_folder_in_the_shared_one(spark):
@@ -33,3 +39,12 @@ def test_a_stored_result_is_never_written_over(spark, folder):
     with pytest.raises(FileExistsError):
         store(stored.limit(1), folder, ["part"])
     assert stored.count() == 3
+
+
+def test_a_block_releases_the_interim_tables_made_inside_it_and_no_others(spark):
+    before = interim_folder(spark, "before")
+    with releasing_interim_tables():
+        inside, kept = interim_folder(spark, "inside"), run_folder(spark, "kept")
+        for made in (before, inside, kept):
+            made.create()
+    assert [made.exists() for made in (before, inside, kept)] == [True, False, True]

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from tracetally.functions.constants import constant
 from tracetally.operators.stored_rates import dated, totals_by
 from tracetally.sources.tables import read_table
-from tracetally.storage import materialize, run_folder
+from tracetally.storage import interim_folder, materialize
 
 HOURS = 24
-# The search ends when no more than this share of the services would still change cluster.
-UNSETTLED_SHARE = 0.01
 
 Centre = Sequence[float]
 
@@ -43,7 +41,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
     The search starts from grouping by the part of the day in which a service peaks. No pass
     raises the cost, so the result is never worse than that grouping. Spark ML's k-means cannot
-    promise this, because it takes no starting point.
+    promise this, because it takes no starting point. The search ends when no service moves.
     """
     current = F.floor(F.col("peak_hour") * clusters / HOURS).cast("int")
     centres, _ = _means(profiles, current, current)
@@ -52,30 +50,25 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
         centres.append(profiles.agg(farthest["profile"]).first()[0])
     while centres:
         nearest = _nearest(centres)
-        centres, moving_share = _means(profiles, nearest, current)
-        if moving_share <= UNSETTLED_SHARE:
+        centres, moved = _means(profiles, nearest, current)
+        if not moved:
             break
         current = nearest
     return profiles.withColumn("cluster", current)
 
 
-def _means(profiles: DataFrame, cluster: Column, before: Column) -> tuple[list[Centre], float]:
-    """The mean profile of each ``cluster``, and the share of services that were not in it."""
+def _means(profiles: DataFrame, cluster: Column, before: Column) -> tuple[list[Centre], int]:
+    """The mean profile of each ``cluster``, and the number of services that were not in it."""
     mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS)))
     groups = sorted(
         profiles.select("profile", cluster.alias("cluster"), before.alias("before"))
         .groupBy("cluster")
-        .agg(
-            mean.alias("centre"),
-            F.count("*").alias("services"),
-            F.count_if(F.col("cluster") != F.col("before")).alias("moved"),
-        )
+        .agg(mean.alias("centre"), F.count_if(F.col("cluster") != F.col("before")).alias("moved"))
         .collect()
     )
-    services, moved = sum(row.services for row in groups), sum(row.moved for row in groups)
     # Rounded, so that the order of a floating-point sum cannot keep the search going.
     centres = [[round(share, 12) for share in row.centre] for row in groups]
-    return centres, moved / max(services, 1)
+    return centres, sum(row.moved for row in groups)
 
 
 def _distances(centres: Sequence[Centre]) -> Column:
@@ -94,4 +87,4 @@ def _nearest(centres: Sequence[Centre]) -> Column:
 def service_load_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort services into four groups by their daily load, to plan capacity and alerts by group."""
     profiles = load_profiles(read_table(spark, data_dir, "stored_rollups"))
-    return cluster_profiles(materialize(profiles, run_folder(spark, "profiles"))).drop("profile")
+    return cluster_profiles(materialize(profiles, interim_folder(spark, "profiles"))).drop("profile")

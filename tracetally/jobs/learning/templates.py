@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tracetally.operators.skew import LargeGroups
 from tracetally.operators.spans import labelled
 from tracetally.sources.tables import read_table
-from tracetally.storage import materialize, run_folder
+from tracetally.storage import interim_folder, materialize
 
 PLACEHOLDER = "{id}"
 # The number of different values from which a slot holds ids, for words with and without digits.
@@ -30,7 +30,7 @@ _PLAIN_ID = r"\A(?:[0-9]{5,}|\p{XDigit}{16,}|\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-
 
 def learn_templates(spans: DataFrame) -> DataFrame:
     """One row per ``service`` and ``operation``, with its ``template`` and ``span_count``."""
-    folder = run_folder(spans.sparkSession, "templates")
+    folder = interim_folder(spans.sparkSession, "templates")
     names = labelled(spans).groupBy("service", "operation").agg(F.count("*").alias("span_count"))
     words = _words_in_slots(materialize(names, folder / "names"))
     marked = LargeGroups(words, ["slot"]).look_up(words, _id_slots(words), "operation")

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracetally.functions.clock import DAY, HOUR, MINUTE, moment, seconds
+from tracetally.functions.clock import DAY, HOUR, MINUTE, bucket_start, moment, seconds
 from tracetally.operators.stored_rates import between, newest_time, totals_per
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS
 from tracetally.sources.tables import read_table
@@ -16,14 +16,18 @@ RETAINED_WEEK = (datetime(2025, 3, 8), datetime(2025, 3, 15))
 
 
 def newest_rates(stored: DataFrame, windows: int = 12) -> DataFrame:
-    """Each service's latest windows. Spark keeps only that many per task before it ranks."""
-    first_seen = F.min("ts").alias("first_seen")
+    """Each service's latest windows.
+
+    Rows are ranked before they are added up, so each task passes on only its own latest windows
+    of a service. Stored rows are about one per window, and adding first would shuffle them all.
+    """
     newest_first = Window.partitionBy("service").orderBy(F.desc("window_start"))
     return (
-        totals_per(stored, RATE_WINDOW_SECONDS, first_seen, start="window_start")
-        .withColumn("recency", F.row_number().over(newest_first))
+        stored.withColumn("window_start", bucket_start("ts", RATE_WINDOW_SECONDS))
+        .withColumn("recency", F.dense_rank().over(newest_first))
         .where(F.col("recency") <= windows)
-        .select("service", "recency", "window_start", "first_seen", F.col("total").alias("rate"))
+        .groupBy("service", "recency", "window_start")
+        .agg(F.min("ts").alias("first_seen"), F.sum("cnt").alias("rate"))
     )
 
 

@@ -41,14 +41,17 @@ class Slices:
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add ``slice``: the number of cuts at or before the row.
 
-        The binary search is unrolled, so that it runs as generated code.
+        The binary search is one loop, so the plan holds the cuts once however many they are.
         """
-        cuts, number = _constant_rows(self._cuts, self._schema), F.col("slice")
-        rows = rows.withColumns({"_key": F.struct(*self._schema.names), "slice": F.lit(0)})
-        for power in reversed(range(len(self._cuts).bit_length())):
-            is_beyond = F.get(cuts, number + (2**power - 1)) <= F.col("_key")
-            rows = rows.withColumn("slice", F.when(is_beyond, number + 2**power).otherwise(number))
-        return rows.drop("_key")
+        cuts, key = _constant_rows(self._cuts, self._schema), F.struct(*self._schema.names)
+        strides = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
+
+        def advance(number: Column, stride: Column) -> Column:
+            is_beyond = F.get(cuts, number + stride - 1) <= key
+            return F.when(is_beyond, number + stride).otherwise(number)
+
+        search = F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)
+        return rows.withColumn("slice", search)
 
 
 def with_earlier_max(rows: DataFrame, order: Sequence[str], values: Sequence[str]) -> DataFrame:

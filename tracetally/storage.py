@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, cached_property
 from itertools import islice
 
@@ -21,6 +22,8 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_interim_folders: ContextVar[list[OwnFolder]] = ContextVar("interim_folders")
+
 
 @cache
 def _java_class(spark: SparkSession, name: str):
@@ -127,16 +130,26 @@ class OwnFolder(Folder):
         self._files.delete(self._location, True)
 
 
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The visible files of a table, at any depth of partition folders, as they are found."""
+    table = Folder(spark, path)
+    entries = table._files.listStatusIterator(table._location)
+    while entries.hasNext():
+        entry = entries.next()
+        found = entry.getPath().toString()
+        if not found.rpartition("/")[2].startswith(("_", ".")):
+            yield from [found] if entry.isFile() else data_files(spark, found)
+
+
 def row_group_bytes(spark: SparkSession, path: str, enough: int) -> list[int]:
     """The uncompressed sizes of a Parquet table's row groups; it stops looking at ``enough``."""
-    table, settings, sizes = Folder(spark, path), spark._jsc.hadoopConfiguration(), []
+    settings, sizes = spark._jsc.hadoopConfiguration(), []
     footers = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
-    entries = table._files.listStatusIterator(table._location)
-    while len(sizes) < enough and entries.hasNext():
-        entry = entries.next()
-        if entry.isFile() and not entry.getPath().getName().startswith(("_", ".")):
-            blocks = footers.readFooter(settings, entry.getPath()).getBlocks()
-            sizes += [block.getTotalByteSize() for block in islice(blocks, enough)]
+    for file in data_files(spark, path):
+        blocks = footers.readFooter(settings, Folder(spark, file)._location).getBlocks()
+        sizes += [block.getTotalByteSize() for block in islice(blocks, enough)]
+        if len(sizes) >= enough:
+            break
     return sizes
 
 
@@ -168,6 +181,26 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[OwnFolder]:
         folder.discard()
 
 
+def interim_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A run folder for a table that a lazy result goes on reading after its job has returned."""
+    folder = run_folder(spark, label)
+    _interim_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def releasing_interim_tables() -> Iterator[None]:
+    """Delete the interim folders made inside the block. Write or collect results before it ends."""
+    folders = []
+    before = _interim_folders.set(folders)
+    try:
+        yield
+    finally:
+        _interim_folders.reset(before)
+        for folder in folders:
+            folder.discard()
+
+
 def job_folder(spark: SparkSession, label: str, work_dir: str) -> Folder:
     """Where a job keeps its tables and its progress: ``work_dir``, or else a fresh run folder."""
     folder = Folder(spark, work_dir) if work_dir else run_folder(spark, label)
