@@ -17,6 +17,10 @@ def at_ns(seconds: float) -> int:
     return ns(NOON) + round(seconds * SECOND_NS)
 
 
+def later(seconds: float) -> datetime:
+    return NOON + timedelta(seconds=seconds)
+
+
 def stamp(seconds: int) -> datetime:
     """The ``timestamp`` of a result row whose earliest event is at this second."""
     return NOON + timedelta(hours=8, seconds=seconds)
@@ -42,6 +46,12 @@ def config_text(
     return json.dumps({"windowSeconds": window, "fields": fields, "dbFields": columns, "db": table})
 
 
+def declaring(*columns: tuple[str, str], text: str | None = None) -> str:
+    """A config whose table has these names and types."""
+    declared = [{"field": name, "type": kind} for name, kind in columns]
+    return json.dumps({**json.loads(text or config_text(orderBy=[])), "dbFields": declared})
+
+
 def trace_message(service: str, *seconds: float) -> dict:
     """A message with one span starting at each of the ``seconds``."""
     resource = {"attributes": [{"key": "service.name", "value": {"string_value": service}}]}
@@ -67,4 +77,5 @@ def record(seconds: float, **members: object) -> dict:
 
 
 def span(seconds: float, **columns: object) -> dict:
-    return {"trace_id": "t", "service": "api", "start_ns": at_ns(seconds), **columns}
+    times = {"start_ns": at_ns(seconds), "received_at": later(seconds)}
+    return {"trace_id": "t", "service": "api", **times, **columns}

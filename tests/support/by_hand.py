@@ -8,6 +8,8 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from decimal import Decimal
+from fractions import Fraction
 from functools import cache
 
 from tests.support.tables import floor_time, ns, read_rows, time_of
@@ -16,7 +18,11 @@ from tests.support.wire import from_json, from_protobuf
 Rows = Iterable[tuple]
 BY_HAND: dict[str, Callable[[str], Rows]] = {}
 
-_DECODERS = {"otlp_messages": from_protobuf, "otlp_json_messages": from_json}
+_DECODERS = {
+    "otlp_messages": from_protobuf,
+    "collector_messages": from_protobuf,
+    "otlp_json_messages": from_json,
+}
 _TABLE_CLOCK = timedelta(hours=8)
 
 
@@ -441,3 +447,82 @@ def configured_rollups_backfill(data_dir: str) -> Rows:
 @by_hand
 def configured_rollups_stream(data_dir: str) -> Rows:
     return _configured(data_dir, streamed=True)
+
+
+@by_hand
+def span_rate_stream_guarded(data_dir: str) -> Rows:
+    cuts = [datetime(2025, 3, 12, *time) for time in ((15, 30), (16, 0), (16, 30))]
+    credible = (
+        span
+        for span in _started(data_dir, "collector_messages")
+        if span.ms <= ns(span.message["appended_at"]) // 1_000_000 + 60_000
+    )
+    deliveries = grouped(credible, lambda s: sum(s.message["appended_at"] >= cut for cut in cuts))
+    return _streamed_rates(*(deliveries[number] for number in range(4)))
+
+
+@by_hand
+def span_rate_backfill_partial(data_dir: str) -> Rows:
+    def is_inside(row: tuple) -> bool:
+        return datetime(2025, 3, 12, 23) <= row[0] < datetime(2025, 3, 13, 1)
+
+    stored = [(floor_time(time, 1), *rest) for time, *rest in _stored(data_dir)]
+    rows = [*filter(is_inside, _rates(_spans(data_dir))), *grouped(stored, is_inside)[False]]
+    return [(*row, row[0].date()) for row in rows]
+
+
+@by_hand
+def span_link_rollup(data_dir: str) -> Rows:
+    def ids(fields: dict) -> tuple:
+        return fields.get("trace_id", ""), fields.get("span_id", "")
+
+    kept, waits = {}, defaultdict(list)
+    spans = _started(data_dir, "collector_messages")
+    for span in sorted(spans, key=lambda span: span.message["message_id"]):
+        if all(ids(span.fields)):
+            kept.setdefault(ids(span.fields), span)
+    for span in kept.values():
+        for target in map(kept.get, set(map(ids, _items(span.fields, "links")))):
+            end = target.fields.get("end_time_unix_nano", 0) if target else 0
+            group = floor_time(time_of(span.ms), 300), target.service if target else "_unresolved"
+            waits[*group, span.service].append(span.start - end if end > 0 else None)
+    return [(*key, len(own), max(set(own) - {None}, default=None)) for key, own in waits.items()]
+
+
+@by_hand
+def declared_column_types(data_dir: str) -> Rows:
+    fields = [{"type": "grouping", "path": path} for path in ("$.service", "$.http.status")]
+    config = {"fields": [*fields, {"type": "aggregating", "path": "$.http.bytes"}]}
+    events = [row for row in _usable(config, read_rows(data_dir, "span_records")) if row[0] > 0]
+    for (_, (service, status)), own in grouped(events, lambda e: (e[0] // 60_000, e[1])).items():
+        if re.fullmatch("[0-9]+", status) and int(status) <= 65535:
+            total = sum(number for *_, number in own)
+            step = 2 ** max(0, abs(total).bit_length() - 24)
+            stored = {f"UInt{bits}": total for bits in (32, 64) if 0 <= total < 2**bits}
+            stored["Float32"] = round(Fraction(total, step)) * step
+            row = time_of(min(own)[0]) + _TABLE_CLOCK, service, int(status)
+            yield from ((kind, *row, Decimal(value)) for kind, value in stored.items())
+
+
+@by_hand
+def record_path_profile(data_dir: str) -> Rows:
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    found = defaultdict(list)
+
+    def is_long(value: object) -> bool:
+        return bool(re.fullmatch("[+-]?[0-9]+", str(value))) and -(2**63) <= int(value) < 2**63
+
+    def visit(path: str, value: object) -> None:
+        found[path, kinds.get(type(value), "integer" if is_long(value) else "number")].append(value)
+        for name, member in value.items() if isinstance(value, dict) else ():
+            is_plain = re.fullmatch(r"[a-z]\w*", name, re.ASCII | re.IGNORECASE)
+            visit(f"{path}.{name}" if is_plain else f"{path}['{name}']", member)
+        for index, item in enumerate(value) if isinstance(value, list) else ():
+            visit(f"{path}[{index}]", item)
+
+    for row in read_rows(data_dir, "span_records"):
+        visit("$", _json_object(row["body"]))
+    for (path, kind), values in found.items():
+        distinct = len(set(values)) if kind in ("string", "integer", "boolean") else None
+        if path != "$":
+            yield path, kind, len(values), distinct, sum(map(is_long, values))

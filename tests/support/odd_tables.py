@@ -37,6 +37,7 @@ def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
         "rollup_configs": [{"config_id": n, "body": body} for n, body in enumerate(_configs())],
         "stored_rollups": _stored_rates(random),
         "events": [_event(random) for _ in range(200)],
+        "collector_messages": _topic(random, [_linked_payload(random) for _ in range(120)]),
     }
 
 
@@ -107,6 +108,20 @@ def _protobuf_payload(random: Random) -> bytes | None:
     return payload if random.random() < 0.8 else random.choice(damaged)
 
 
+def _linked_payload(random: Random) -> bytes | None:
+    def ids() -> dict:
+        span_id = random.choice([None, "", *(f"{number:02x}" for number in range(30))])
+        return {"trace_id": random.choice([None, "ab01", "cd02", "ef03"]), "span_id": span_id}
+
+    message = _message(random)
+    for entry in filter(None, message["resource_spans"] or []):
+        for part in filter(None, entry["scope_spans"] or []):
+            for span in filter(None, part["spans"] or []):
+                span.update(ids(), links=_some(random, ids, 6))
+    payload = to_protobuf(message)
+    return random.choice([None, payload[:-1], *[payload] * 10])
+
+
 def _json_payloads(random: Random) -> list[str | None]:
     texts = [
         to_json(_message(random, unknown=True), random.random() < 0.5, random.choice([None, 1]))

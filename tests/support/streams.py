@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from tests.support.tables import frame, tuples
+from tests.support.tables import arrow_table, frame, tuples
 from tracetally import Folder
 from tracetally.sources.topics import FolderTopic
 from tracetally.streaming.runner import drain
@@ -28,17 +31,26 @@ def after_each_delivery(
     folder: Folder,
     table: str,
     logic: Callable[[DataFrame], DataFrame],
-    *deliveries: Sequence[dict],
+    *sent: Sequence[dict],
     settings: Mapping[str, str] | None = None,
 ) -> list[list[tuple]]:
     """All that a stream has emitted after each delivery. It is restarted for every one."""
     feed, emitted = Feed(folder, table), []
-    for rows in deliveries:
+    for rows in sent:
         feed.send(rows)
         emitted.append(sorted(tuples(drain(logic(feed.stream()), folder, settings))))
     return emitted
 
 
+def deliveries(directory: Path, spans: Sequence[dict], cuts: Sequence[datetime]) -> Iterator[str]:
+    """Add ``spans`` to a data folder by their arrival, and pause at each cut and at the end."""
+    (table := directory / "spans.parquet").mkdir()
+    for number, (since, until) in enumerate(pairwise([datetime.min, *cuts, datetime.max])):
+        arrived = [span for span in spans if since <= span["received_at"] < until]
+        pq.write_table(arrow_table("spans", arrived), table / f"{number}.parquet")
+        yield str(directory)
+
+
 def forget_last_commits(checkpoint: Folder) -> None:
     """Leave the queries as if they had crashed after their last write, before recording it."""
     for commits in Path(checkpoint.path).rglob("commits"):

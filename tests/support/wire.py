@@ -23,8 +23,10 @@ FIELDS = {
         7: ("start_time_unix_nano", "fixed", False),
         8: ("end_time_unix_nano", "fixed", False),
         9: ("attributes", "pair", True),
+        13: ("links", "link", True),
         15: ("status", "status", False),
     },
+    "link": {1: ("trace_id", "hex", False), 2: ("span_id", "hex", False)},
     "status": {3: ("code", "int", False)},
     "pair": {1: ("key", "text", False), 2: ("value", "value", False)},
     "value": {

@@ -67,4 +67,6 @@ def test_a_table_is_backfilled_compacted_and_expired(folder, tmp_path, capsys):
     assert main(["compact", *table, "--day", "2025-03-13"]) == 0
     assert main(["expire", *table, "--now", "2025-03-20T00:00"]) == 0
     assert "day=2025-03-12" in capsys.readouterr().out
+    assert main(["files", *table]) == 0
+    assert capsys.readouterr().out == f"{folder.path}/span_rates/day=2025-03-13/generation=1\n"
     assert tuples(TargetTable.open(folder / "span_rates").rows()) == [(stamp(86_400), "api", 0)]

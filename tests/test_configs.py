@@ -6,26 +6,29 @@ import json
 
 import pytest
 
-from tests.support.builders import config_text
+from tests.support.builders import config_text, declaring
 from tracetally import ConfigError, JobConfig, SortKey, TableSpec, span_rate_config
+from tracetally.plans.job_config import read_config
 from tracetally.plans.paths import JsonPath
 
+UNKNOWN_SORT_KEYS = [
+    *("missing", "sleep(amount)", "toStartOfHour(group0)", "amount + group0", "amount ** 2"),
+    *("amount) --", "amount.amount", "toHour(timestamp, 1)", "'text'", "", "-", 7),
+]
+
 
 def changed(**members: object) -> str:
     return json.dumps({**json.loads(config_text()), **members})
 
 
-def columns(*declared: tuple[str, str]) -> list[dict]:
-    return [{"field": name, "type": kind} for name, kind in declared]
-
-
 def test_the_shipped_config_is_a_five_second_rate_per_service():
     config = span_rate_config()
     spec = config.rollup
     assert (spec.window_seconds, spec.allowance_seconds, spec.utc_offset_hours) == (5, 10, 8)
     assert (spec.measure.path, spec.measure.method) == ("$.count", "avg")
     assert config.table.column_names == ["timestamp", "service", "count"]
-    assert config.table.order_by == (SortKey("service"), SortKey("timestamp", descending=True))
+    newest_first = SortKey("toUnixTimestamp(timestamp)", descending=True)
+    assert config.table.order_by == (SortKey("service"), newest_first)
     assert config.table.ttl_days == 7
 
 
@@ -41,11 +44,12 @@ def test_the_shipped_config_is_a_five_second_rate_per_service():
         *((config_text([path]), "path") for path in ("", "x", "$..x", "$.x[*]", "$.*", "$[-1]")),
         (config_text(measure="$.a b"), "path"),
         (changed(dbFields=[]), "columns"),
-        (changed(dbFields=columns(("t", "DateTime"), ("s", "String"), ("n", "Float64"))), "table"),
-        (changed(dbFields=columns(("t", "DateTime"), ("n", "String"), ("N", "Int64"))), "table"),
-        (changed(dbFields=columns(("s", "String"), ("t", "DateTime"), ("n", "Int64"))), "table"),
-        (config_text(table="../elsewhere"), "table"),
-        (config_text(orderBy=["missing"]), "table"),
+        (declaring(("t", "DateTime"), ("s", "String"), ("n", "Int128")), "table"),
+        (declaring(("t", "DateTime64(10)"), ("s", "String"), ("n", "Int64")), "table"),
+        (declaring(("t", "DateTime"), ("n", "String"), ("N", "Int64")), "table"),
+        (declaring(("s", "String"), ("t", "DateTime"), ("n", "Int64")), "table"),
+        (config_text(table=""), "table"),
+        *((config_text(orderBy=[key]), "table") for key in UNKNOWN_SORT_KEYS),
         (config_text(ttl=-1), "table"),
         (changed(allowanceSeconds=-1), "clock"),
         (changed(utcOffsetHours=19), "clock"),
@@ -85,3 +89,23 @@ def test_both_spellings_of_a_path_are_the_same_path():
 def test_a_table_declaration_survives_being_stored():
     table = span_rate_config().table
     assert TableSpec.from_json(table.to_json()) == table
+
+
+def test_a_flaw_is_replaced_by_its_default_and_the_rest_is_kept():
+    flawed = changed(utcOffsetHours=99, db={"ttl": -1, "orderBy": ["nothing", "-n"]})
+    config, flaws = read_config(declaring(("t", "Day"), ("T", "UInt8"), ("n", "?"), text=flawed))
+    stored = [(column.name, column.type) for column in config.table.columns]
+    assert stored == [("t", "DateTime"), ("column_1", "UInt8"), ("n", "Int64")]
+    assert (config.rollup.utc_offset_hours, config.table.ttl_days, len(flaws)) == (8, None, 6)
+    assert config.table.order_by == (SortKey("n", descending=True),)
+
+
+def test_a_minus_means_descending_only_if_it_applies_to_the_whole_key():
+    keys = JobConfig.from_json(config_text(orderBy=["-(amount + 1)", "-amount + 1"])).table.order_by
+    assert keys == (SortKey("(amount + 1)", descending=True), SortKey("-amount + 1"))
+
+
+@pytest.mark.parametrize("name", ["../elsewhere", "_hidden", "a=b", "é" * 200])
+def test_any_table_name_becomes_one_visible_folder(name):
+    folder = JobConfig.from_json(config_text(table=name)).table.folder_name
+    assert not set(folder) & set("/=") and folder[0] not in "._" and len(folder) <= 120

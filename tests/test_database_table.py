@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support.builders import NOON, config_text
 from tests.support.tables import frame, tuples
 from tracetally import ConfigError, JobConfig
-from tracetally.sinks.database import DatabaseTable
+from tracetally.sinks import database
+from tracetally.sinks.database import TOKEN_PROPERTY, DatabaseTable
 
 
 def table(**db: object) -> DatabaseTable:
@@ -47,10 +47,20 @@ def test_unsafe_or_impossible_declarations_are_refused(db):
         table(**db).create_statements()
 
 
-def test_the_same_rows_give_the_same_insert_blocks(spark):
-    def blocks(rows: list[dict], tasks: int) -> list[tuple]:
-        arranged = table().blocks(frame(spark, "stored_rollups", rows).coalesce(tasks))
-        return tuples(arranged.withColumn("block", F.spark_partition_id()))
+def test_unusual_names_are_quoted_and_sort_expressions_are_passed_on():
+    [statement] = table(table="a-`b", orderBy=["-toStartOfHour(timestamp)"]).create_statements()
+    assert "default.`a-\\`b` (" in statement
+    assert "ORDER BY (-toUnixTimestamp(toStartOfHour(timestamp)))" in statement
 
+
+def test_a_repeated_load_has_the_same_tokens_and_an_equal_other_load_has_not(spark, monkeypatch):
+    def blocks(rows: list[dict], tasks: int, load_id: str) -> dict[str, list]:
+        cut = table().blocks(frame(spark, "stored_rollups", rows).repartition(tasks), load_id)
+        return {token: tuples(block) for token, block in cut.items()}
+
+    monkeypatch.setattr(database, "ROWS_PER_INSERT", 20)
     rows = [{"ts": NOON, "service": f"s{n % 7}", "cnt": n} for n in range(50)]
-    assert blocks(rows, 1) == blocks(rows[::-1], 4)
+    first = blocks(rows, 1, "a")
+    assert first == blocks(rows[::-1], 4, "a") and sum(map(len, first.values())) == 50
+    assert len(first) == 3 and not first.keys() & blocks(rows, 1, "b").keys()
+    assert table().insert_options("a-0")[TOKEN_PROPERTY] == "a-0"

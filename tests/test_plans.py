@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
 
 from tests.support.builders import topic_rows
+from tests.support.plans import plan, steps
 from tests.support.tables import arrow_table
 from tracetally.jobs.catalog import all_jobs
 from tracetally.jobs.streams.late_records import WEIGHT_PER_SERVICE, usable_records
@@ -19,16 +17,6 @@ from tracetally.sources.rejection import accepted
 from tracetally.sources.tables import read_table
 
 
-def plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
-def steps(rows: DataFrame, name: str) -> int:
-    return len(re.findall(rf"^\(\d+\) {name}", plan(rows), re.MULTILINE))
-
-
 @pytest.fixture
 def job(spark, sample_dir):
     return lambda name: all_jobs()[name](spark, sample_dir)
@@ -49,6 +37,8 @@ def job(spark, sample_dir):
         ("span_depth_and_origin", 1),
         ("service_call_rollup", 2),
         ("span_self_time", 2),
+        ("latest_rates_per_service", 1),
+        ("peak_concurrency", 3),
     ],
 )
 def test_one_scan_and_few_shuffles(job, name, shuffles):
@@ -70,6 +60,10 @@ def test_copies_and_rankings_are_cut_down_before_they_are_shuffled(job):
     assert len(re.findall(r"row_number\(\), \d, Partial", plan(job("slowest_span_exemplars")))) == 2
 
 
+def test_only_the_latest_windows_of_each_task_are_shuffled(job):
+    assert re.search(r"dense_rank\(.*\), 12, Partial", plan(job("latest_rates_per_service")))
+
+
 def test_json_is_parsed_once_however_many_paths_and_filters_there_are(spark, sample_dir, job):
     records = read_table(spark, sample_dir, "span_records")
     messages = read_table(spark, sample_dir, "otlp_json_messages")

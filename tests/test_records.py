@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support.builders import record
+from tests.support.builders import at_ns, record
 from tests.support.odd_tables import BROKEN_TEXTS
 from tests.support.tables import frame, tuples
 from tracetally import GroupField, Intake, Measure, RollupSpec
@@ -53,6 +53,7 @@ def test_rejected_records_are_quarantined_unchanged_with_a_reason(spark, folder)
     bad = {
         "not_json": {**record(0), "body": "{"},
         "no_time": {**record(0), "event_ms": None},
+        "bad_time": {**record(0), "event_ms": at_ns(0)},
         "bad_group": record(0, service=None),
         "bad_measure": record(0, count=2.5),
     }

@@ -15,13 +15,15 @@ from tests.support.builders import span
 from tests.support.tables import assert_same_rows, frame, tuples
 from tracetally.jobs.catalog import all_jobs
 from tracetally.jobs.traces.paths import locate_in_trace
+from tracetally.operators import skew
 from tracetally.operators.ordered import Slices, with_earlier_max
 from tracetally.operators.reachability import least_hops
-from tracetally.operators.skew import GROUP_LIMIT_SETTING, LargeGroups
+from tracetally.operators.skew import GROUP_LIMIT_SETTING, LargeGroups, join_many_to_many
 from tracetally.session import overriding
 
-JOBS_THAT_FOLLOW_LINKS = [
+JOBS_WITH_LARGE_GROUPS = [
     "error_origin_rollup",
+    "peak_concurrency",
     "service_call_rollup",
     "span_depth_and_origin",
     "span_quality_report",
@@ -30,9 +32,16 @@ JOBS_THAT_FOLLOW_LINKS = [
     "trace_critical_chain",
     "trace_summary",
 ]
+BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
+MANY_FIXED_TASKS = {
+    GROUP_LIMIT_SETTING: "1000",
+    "spark.sql.shuffle.partitions": "20",
+    "spark.sql.adaptive.enabled": "false",
+    BROADCAST_BYTES: "-1",
+}
 
 
-@pytest.mark.parametrize("name", JOBS_THAT_FOLLOW_LINKS)
+@pytest.mark.parametrize("name", JOBS_WITH_LARGE_GROUPS)
 def test_deep_wide_cyclic_and_resent_traces_beyond_the_limit(spark, odd_dir, name):
     job = all_jobs()[name]
     small = {GROUP_LIMIT_SETTING: "20", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
@@ -40,14 +49,15 @@ def test_deep_wide_cyclic_and_resent_traces_beyond_the_limit(spark, odd_dir, nam
         assert_right(job, job(spark, odd_dir), odd_dir)
 
 
-@pytest.mark.parametrize("limit", [8, 200])
-def test_a_long_chain_and_a_long_cycle_in_one_trace(spark, limit):
+@pytest.mark.parametrize(("limit", "most_keys"), [(8, skew.MAX_BROADCAST_KEYS), (200, 0)])
+def test_a_long_chain_and_a_long_cycle_in_one_trace(spark, monkeypatch, limit, most_keys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", most_keys)
     chain = [span(0, span_id=f"c{n}", parent_span_id=f"c{n - 1}") for n in range(50)]
     cycle = [span(0, span_id=f"r{n}", parent_span_id=f"r{(n + 1) % 30}") for n in range(30)]
     short = [
         span(0, span_id=f"s{n}", parent_span_id=f"s{n - 1}" if n % 3 else None) for n in range(600)
     ]
-    with overriding(spark, {GROUP_LIMIT_SETTING: str(limit)}):
+    with overriding(spark, {GROUP_LIMIT_SETTING: str(limit), BROADCAST_BYTES: "-1"}):
         found = locate_in_trace(frame(spark, "spans", chain + cycle + short))
     expected = [
         *((f"c{n}", "orphaned", n, "c0") for n in range(50)),
@@ -61,13 +71,7 @@ def test_a_lookup_spreads_a_key_with_a_third_of_the_rows(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(30_000).select("id", key)
     lookup = spark.range(20_000).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
-    settings = {
-        GROUP_LIMIT_SETTING: "1000",
-        "spark.sql.shuffle.partitions": "20",
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with overriding(spark, settings):
+    with overriding(spark, MANY_FIXED_TASKS):
         joined = LargeGroups(rows, ["key"]).look_up(rows, lookup, "id")
         found = tuples(joined.select("id", "found", F.spark_partition_id()))
     expected = [(n, 0 if n % 3 == 0 else -n if n < 20_000 else None) for n in range(30_000)]
@@ -75,6 +79,17 @@ def test_a_lookup_spreads_a_key_with_a_third_of_the_rows(spark):
     assert max(Counter(task for *_, task in found).values()) < 3000
 
 
+def test_a_join_spreads_a_key_that_is_common_on_both_sides(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    left, right = (spark.range(900).select(key, F.col("id").alias(name)) for name in "ab")
+    with overriding(spark, MANY_FIXED_TASKS):
+        joined = join_many_to_many(left, right, ["key"])
+        found = tuples(joined.select("a", "b", F.spark_partition_id()))
+    expected = [(a, b) for a in range(900) for b in ([a] if a % 3 else range(0, 900, 3))]
+    assert sorted(row[:2] for row in found) == expected
+    assert max(Counter(task for *_, task in found).values()) < len(expected) / 5
+
+
 def test_slices_stay_even_when_a_third_of_the_rows_come_at_one_instant(spark):
     rows = spark.range(30_000).withColumn("at", F.expr("if(id % 3 = 0, 77, id)"))
     sizes = tuples(Slices(rows, ["at", "id"]).numbered(rows).groupBy("slice").count())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import os
 from dataclasses import replace
 
 import pytest
@@ -54,6 +56,8 @@ def test_a_window_closes_ten_seconds_after_its_end_and_then_takes_no_more(deploy
     assert deployment.run() == [(stamp(1), "api", 3)]
     deployment.send(payload("api", 0), payload("new", 3), payload("web", 9, 20))
     assert deployment.run() == [(stamp(1), "api", 3), (stamp(9), "web", 1)]
+    balance = SpanRateJob(SPAN_COUNTS, deployment.folder).balance(deployment.runner)
+    assert (balance.entered, balance.emitted, balance.waiting, balance.dropped) == (9, 4, 3, 2)
 
 
 def test_writes_repeated_after_a_crash_and_idle_restarts_add_nothing(deployment):
@@ -93,6 +97,25 @@ def test_a_clock_far_ahead_does_not_make_everything_after_it_late(deployment):
     deployment.run(guarded)
     deployment.send(payload("api", 0, 60))
     assert deployment.run(guarded) == [(stamp(0), "api", 1)]
+    assert SpanRateJob(guarded, deployment.folder).balance(deployment.runner).ahead == 1
+
+
+def test_landed_rows_grow_with_windows_and_groups_and_not_with_spans(deployment):
+    deployment.send(*(payload(service, *[1, 2, 7] * 200) for service in ["api", "web"] * 5))
+    deployment.run()
+    job = SpanRateJob(SPAN_COUNTS, deployment.folder)
+    assert job.intake(deployment.feed.stream(), deployment.runner).accepted().count() == 4
+
+
+def test_dead_letters_outlive_the_time_to_live_of_the_table(deployment, tmp_path):
+    deployment.send(b"\xff")
+    deployment.run()
+    for path in tmp_path.glob("made_up_intake/**/*.parquet"):
+        os.utime(path, (0, 0))
+    deployment.feed.send(topic_rows([None]) * 2)
+    deployment.run()
+    assert deployment.quarantined() == [("null", None), ("null", None), ("undecodable", b"\xff")]
+    assert not list(tmp_path.rglob("_spark_metadata"))
 
 
 def test_a_small_micro_batch_is_one_file_however_its_state_is_partitioned(deployment, tmp_path):
@@ -135,7 +158,22 @@ def test_a_backfill_keeps_the_stored_windows_that_its_archive_does_not_cover(spa
     assert sorted(tuples(job.table.rows())) == expected
 
 
-def test_the_live_job_keeps_running_and_fills_all_shards(deployment):
+def test_a_backfill_of_a_period_replaces_all_of_it_and_nothing_else(spark, folder):
+    def archive(*messages: bytes):
+        return frame(spark, "otlp_messages", topic_rows(messages))
+
+    job, period = SpanRateJob(SPAN_COUNTS, folder), (stamp(10), stamp(20))
+    job.backfill(archive(payload("old", 9.9, 10, 19.9, 20)))
+    for _ in range(2):
+        intake = job.backfill(archive(payload("new", 9, 15, 20, 21)), period)
+        expected = [(stamp(9), "old", 1), (stamp(15), "new", 1), (stamp(20), "old", 1)]
+        assert sorted(tuples(job.table.rows())) == expected
+    assert json.loads(intake.folder.read_text("counts.json"))["outside"] == 3
+    with pytest.raises(ValueError, match="whole windows"):
+        job.backfill(archive(), (stamp(11), stamp(20)))
+
+
+def test_the_live_job_keeps_running_fills_all_shards_and_frees_its_intake(deployment, tmp_path):
     records = deployment.feed.stream().select(
         F.col("topic_partition").alias("partition"),
         F.col("topic_offset").alias("offset"),
@@ -145,7 +183,7 @@ def test_the_live_job_keeps_running_and_fills_all_shards(deployment):
     job = SpanRateJob(JobConfig.from_json(config_text(cluster="ring")), deployment.folder)
     queries = start_live(job, records, deployment.runner.checkpoint, trigger_seconds=0.1)
     try:
-        for seconds, closed in ((range(0, 1000, 5), 197), ([2000], 200)):
+        for seconds, closed in ((range(0, 1000, 5), 197), ([2000], 200), ([2001], 200)):
             deployment.send(payload("api", *seconds))
             for query in queries:
                 query.processAllAvailable()
@@ -155,6 +193,7 @@ def test_the_live_job_keeps_running_and_fills_all_shards(deployment):
         for query in queries:
             query.stop()
     assert {row.shard for row in job.table.read(with_shard=True).collect()} == {0, 1, 2, 3}
+    assert not list(tmp_path.glob("made_up_intake/*/outcome=accepted/*-0"))
 
 
 def test_a_broker_topic_is_read_from_its_latest_offsets():

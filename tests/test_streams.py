@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.builders import (
-    NOON,
     at_ns,
     config_text,
+    later,
     payload,
     record,
     span,
     stamp,
     topic_rows,
 )
-from tests.support.streams import Feed, after_each_delivery, forget_last_commits
-from tests.support.tables import SECOND_NS, frame, tuples
+from tests.support.streams import Feed, after_each_delivery, deliveries, forget_last_commits
+from tests.support.tables import (
+    SECOND_NS,
+    arrow_table,
+    assert_same_rows,
+    frame,
+    ns,
+    read_rows,
+    run_sql,
+    tuples,
+    write_tables,
+)
 from tracetally import JobConfig, Measure, RollupSpec, StreamRunner, finish
+from tracetally.jobs.catalog import equivalent_sql
 from tracetally.jobs.configured.rollups import ConfiguredRollups
 from tracetally.jobs.streams import monitors
 from tracetally.jobs.streams.archive import span_archive
-from tracetally.jobs.streams.call_pairs import CallMatcher
+from tracetally.jobs.streams.call_pairs import CallMatcher, stream_call_pairs
 from tracetally.jobs.streams.late_records import (
     WEIGHT_PER_SERVICE,
     LiveRollup,
@@ -31,10 +43,8 @@ from tracetally.jobs.streams.late_records import (
 from tracetally.jobs.streams.messages import deduplicated_rates
 from tracetally.sources.messages import PROTOBUF, decode
 from tracetally.sources.otlp import SPAN_IDENTITY
-
-
-def later(seconds: float):
-    return NOON + timedelta(seconds=seconds)
+from tracetally.sources.tables import read_table, stream_table
+from tracetally.streaming.runner import drain
 
 
 def test_a_message_sent_again_after_a_restart_is_not_counted_again(spark, folder):
@@ -91,8 +101,64 @@ def test_calls_are_matched_in_either_order_once_and_old_spans_are_forgotten(spar
     assert match("0", early) == []
     assert match("1", parent) == match("1", parent) == pairs[:1]
     assert match("2", early, parent, edge, too_far) == pairs
-    assert match("3", span(500, span_id="newest")) == pairs
+    assert match("3", span(8 * 3600, span_id="newest")) == pairs
     assert tuples(CallMatcher(folder).waiting.read().select("span_id")) == [("newest",)]
+    assert CallMatcher(folder).ledger.totals()["expired"] >= 4
+
+
+def test_a_parent_that_comes_hours_after_its_child_pairs_despite_a_wrong_clock(spark, folder):
+    child = span(15, span_id="c", parent_span_id="p")
+    wrong_clock = span(10**8, span_id="w", received_at=later(20))
+    parent = span(0, span_id="p", service="web", received_at=later(2 * 3600))
+    overdue = span(-86_400, span_id="o", received_at=later(2 * 3600))
+    matcher = CallMatcher(folder)
+    for load_id, spans in enumerate([[child, wrong_clock], [], [parent, overdue]]):
+        matcher.match(frame(spark, "spans", spans), str(load_id))
+    assert tuples(matcher.pairs.read().select("span_id", "offset_ns")) == [("c", 15 * SECOND_NS)]
+    assert matcher.ledger.totals() == {"overdue": 1}
+
+
+@pytest.mark.parametrize("cuts", [[(12, 0)], [(11, 12), (12, 0), (12, 12)]])
+def test_the_sample_spans_give_all_pairs_in_several_deliveries(folder, sample_dir, tmp_path, cuts):
+    spans = read_rows(sample_dir, "spans")
+    for data_dir in deliveries(tmp_path, spans, [datetime(2025, 3, *cut) for cut in cuts]):
+        found = stream_call_pairs(folder.spark, data_dir, work_dir=f"{tmp_path}/work")
+        assert CallMatcher(folder / "work").waiting.read().count() < len(spans) / 4
+    assert_same_rows(found, tuples(run_sql(sample_dir, equivalent_sql(stream_call_pairs))))
+
+
+@pytest.mark.parametrize(
+    "monitor", [monitors.stream_sliding_error_share, monitors.stream_trace_sessions]
+)
+def test_a_guarded_monitor_is_not_silenced_by_future_spans(folder, sample_dir, tmp_path, monitor):
+    spans = read_rows(sample_dir, "spans")
+    for data_dir in deliveries(tmp_path, spans, [datetime(2025, 3, 12)]):
+        found = monitor(folder.spark, data_dir, max_ahead_seconds=60, work_dir=f"{tmp_path}/work")
+    credible = [s for s in spans if (s["start_ns"] or 0) <= ns(s["received_at"]) + 60 * SECOND_NS]
+    (backlog := tmp_path / "backlog").mkdir()
+    expected = set(tuples(run_sql(write_tables(backlog, spans=credible), equivalent_sql(monitor))))
+    counts = StreamRunner(folder / "work/checkpoint").ledger.totals()
+    assert counts["ahead"] == len(spans) - len(credible) > 0
+    assert len(expected - set(tuples(found))) <= 5 * counts["late_rows"] < 100
+
+
+@pytest.mark.parametrize("column", ["dt", "topic_partition"])
+def test_a_partitioned_folder_is_streamed_like_any_other(folder, tmp_path, column):
+    spark, rows = folder.spark, topic_rows([b"a", b"b"])
+    for number, row in enumerate(rows):
+        (part := tmp_path / f"otlp_messages.parquet/{column}={number}").mkdir(parents=True)
+        table = arrow_table("otlp_messages", [row])
+        pq.write_table(table.select(set(table.column_names) - {column}), part / "part.parquet")
+        streamed = drain(stream_table(spark, folder.path, "otlp_messages"), folder / "work")
+    assert streamed.dropna().count() == 2
+    assert_same_rows(streamed, tuples(read_table(spark, folder.path, "otlp_messages")))
+
+
+def test_the_ledger_keeps_any_number_of_batches_and_counts_a_repeated_one_once(folder):
+    ledger = StreamRunner(folder).ledger
+    for batch in [*range(120), 119]:
+        ledger.record(f"batch-{batch}", {"entered": 2, "emitted": batch % 2, "ahead": None})
+    assert ledger.totals() == {"entered": 240, "emitted": 60}
 
 
 def test_a_span_id_reused_all_day_pairs_only_within_reach_also_across_periods(spark, folder):

@@ -6,8 +6,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import pairwise
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
@@ -20,6 +22,7 @@ from tracetally.sinks.partitioned import ConcurrentWriteError
 from tracetally.storage import OwnFolder
 
 SPEC, RATE = span_rate_config().table, span_rate_config().rollup
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def march(day: int, hour: int = 0, second: int = 0) -> datetime:
@@ -188,3 +191,34 @@ def test_an_upsert_finds_the_stored_row_of_a_window_that_lies_across_midnight(sp
     table.insert(rates(spark, before, (march(2, 7), "a", 1), after))
     table.upsert(rates(spark, (march(1, 8), "a", 9)), replace(RATE, window_seconds=86_400))
     assert content(table) == [before, (march(1, 8), "a", 9), after]
+
+
+def test_a_plain_read_is_right_or_fails_but_never_shows_old_rows(spark, table):
+    def plain(*paths: str) -> list[tuple]:
+        reader = spark.read.option("basePath", table.folder.path)
+        return sorted(tuples(reader.parquet(*paths).select(*SPEC.column_names)))
+
+    rows = [(march(1), "a", 1), (march(9), "a", 1)]
+    for _ in range(2):
+        table.upsert(rates(spark, *rows), RATE)
+        table.reclaim()
+        assert plain(table.folder.path) == rows
+    later_run = TargetTable.open(table.folder)
+    for change in (lambda: expire(later_run, march(10)), lambda: compact(later_run, RATE)):
+        change()
+        later_run.reclaim()
+        assert plain(*later_run.current()) == content(table) == rows[1:]
+        with pytest.raises(Exception, match="old-rows-here"):
+            plain(table.folder.path)
+        with pytest.raises(duckdb.Error, match="old-rows-here"):
+            duckdb.read_parquet(f"{table.folder.path}/**/*.parquet").fetchall()
+
+
+def test_the_files_of_a_day_hold_separate_ranges_of_the_sort_key(spark, table):
+    rows = [(march(1, n % 24, n % 59), f"s{n % 3 and n % 97}", n) for n in range(3000)]
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false", SHUFFLE_PARTITIONS: "8"}):
+        table.insert(rates(spark, *rows))
+    stored = [tuples(pq.ParquetFile(path).read()) for path in sorted(files(table))]
+    keys = [(service, march(2) - time) for own in stored for time, service, _ in own]
+    assert len(stored) == 8 and max(map(len, stored)) < 600
+    assert all(a <= b for a, b in pairwise(keys))

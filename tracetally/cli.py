@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
+from types import NoneType
 
 from tracetally.jobs.catalog import Job, all_jobs
 from tracetally.jobs.maintenance.ageing import compact, expire
@@ -23,15 +24,17 @@ from tracetally.sinks.database import DatabaseTable
 from tracetally.sinks.target import TargetTable
 from tracetally.sources.messages import ENCODINGS, PROTOBUF
 from tracetally.sources.topics import DEFAULT_TOPIC, KafkaTopic
-from tracetally.storage import Folder
+from tracetally.storage import Folder, releasing_interim_tables
 from tracetally.streaming.runner import finish
 
 PASSWORD_VARIABLE = "TRACETALLY_DB_PASSWORD"
 _CONFIG_HELP = "a JSON config (default: the span rate)"
-# How an option is read, by the type of its default. Jobs use tuples only for lists of times.
+# How an option is read, by the type of its default. Jobs use tuples only for lists of times,
+# and None only for a config or for a limit that is off.
 _OPTION_KINDS = {
     bool: {"action": "store_true"},
     int: {"type": int},
+    NoneType: {"type": int},
     str: {},
     datetime: {"type": datetime.fromisoformat},
     tuple: {"type": datetime.fromisoformat, "nargs": "+"},
@@ -62,11 +65,12 @@ def _run(options: argparse.Namespace) -> None:
     arguments = {name: getattr(options, name) for name in _defaults(options.job)}
     if getattr(options, "config", None):
         arguments["config"] = _config(options)
-    result = options.job(build_session(), options.data, **arguments)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    with releasing_interim_tables():
+        result = options.job(build_session(), options.data, **arguments)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show()
 
 
 def _check(options: argparse.Namespace) -> None:
@@ -90,10 +94,15 @@ def _live(options: argparse.Namespace) -> None:
 def _backfill(options: argparse.Namespace) -> None:
     """Rebuild the days that an archived topic covers."""
     job = _span_rate_job(options)
-    intake = job.backfill(build_session().read.parquet(options.archive))
+    intake = job.backfill(build_session().read.parquet(options.archive), options.period)
     print(f"{intake.quarantined().count()} messages quarantined in {intake.folder.path}")
 
 
+def _files(options: argparse.Namespace) -> None:
+    """List the folders that hold a table's current rows, for any Parquet reader."""
+    print(*_target_table(_config(options), options).current(), sep="\n")
+
+
 def _expire(options: argparse.Namespace) -> None:
     """Apply a table's time to live, and list the folders that can now be deleted."""
     table = _target_table(_config(options), options)
@@ -124,13 +133,14 @@ def _span_rate_job(options: argparse.Namespace) -> SpanRateJob:
 
 
 def _target_table(config: JobConfig, options: argparse.Namespace) -> TargetTable:
-    return TargetTable.open(Folder(build_session(), options.warehouse) / config.table.name)
+    return TargetTable.open(Folder(build_session(), options.warehouse) / config.table.folder_name)
 
 
 def _defaults(job: Job) -> dict[str, object]:
     """The optional arguments of a job that can be given as text, with their default values."""
     parameters = inspect.signature(job).parameters.values()
-    return {p.name: p.default for p in parameters if type(p.default) in _OPTION_KINDS}
+    plain = (parameter for parameter in parameters if parameter.name != "config")
+    return {p.name: p.default for p in plain if type(p.default) in _OPTION_KINDS}
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
@@ -177,6 +187,14 @@ def _parser() -> argparse.ArgumentParser:
     )
     command = add("backfill", _backfill, messages)
     command.add_argument("--archive", required=True, help="a Parquet table with a payload column")
+    command.add_argument(
+        "--period",
+        type=datetime.fromisoformat,
+        nargs=2,
+        metavar=("SINCE", "UNTIL"),
+        help="replace all rows of this period on the table's clock, and no others",
+    )
+    add("files", _files, table)
     command = add("expire", _expire, table)
     command.add_argument(
         "--now", type=datetime.fromisoformat, required=True, help="the time on the table's clock"

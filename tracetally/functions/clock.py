@@ -13,6 +13,8 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 NS_PER_MS = 1_000_000
+# A timestamp holds 64 bits of microseconds. This leaves room for a window and a clock offset.
+MAX_EPOCH_MS = 9 * 10**15
 
 
 def moment(value: datetime) -> Column:
@@ -39,6 +41,11 @@ def from_epoch_ms(milliseconds: Column | str) -> Column:
     return F.timestamp_add("MILLISECOND", milliseconds, _epoch())
 
 
+def from_epoch_us(microseconds: Column | str) -> Column:
+    """Epoch microseconds as a zoneless timestamp in UTC."""
+    return F.timestamp_add("MICROSECOND", microseconds, _epoch())
+
+
 def to_utc_clock(instant: Column | str) -> Column:
     """A ``timestamp`` as a zoneless timestamp in UTC, to the millisecond."""
     return from_epoch_ms(F.unix_millis(instant))

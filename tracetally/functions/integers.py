@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
+WIDE = "decimal(38,0)"
 _WORD = 2**32
 
 
@@ -32,9 +33,26 @@ def exact_sum(value: Column) -> Column:
     and on row order. Adding the upper and lower words separately avoids both and, unlike a
     decimal sum, keeps the aggregation on primitive longs.
     """
-    upper, lower = F.try_sum(divide(value, _WORD)), F.try_sum(value % _WORD)
-    joined = upper.cast("decimal(19,0)") * F.lit(_WORD).cast("decimal(10,0)") + lower
-    total = F.when(upper == 0, lower).otherwise(joined.try_cast("long"))
+    upper, lower = _word_sums(value)
+    return F.coalesce(F.when(upper == 0, lower), narrowed(wide_sum(value)))
+
+
+def wide_sum(value: Column) -> Column:
+    """Aggregate: like :func:`exact_sum`, as a decimal that any sum fits in."""
+    upper, lower = _word_sums(value)
+    return (upper.cast("decimal(19,0)") * F.lit(_WORD).cast("decimal(10,0)") + lower).cast(WIDE)
+
+
+def narrowed(total: Column) -> Column:
+    """A wide sum as a long. It fails the job if the sum exceeds 64 bits."""
+    return _or_overflow(total.try_cast("long"))
+
+
+def _word_sums(value: Column) -> list[Column]:
+    return [_or_overflow(F.try_sum(word)) for word in (divide(value, _WORD), value % _WORD)]
+
+
+def _or_overflow(total: Column) -> Column:
     return F.coalesce(total, F.raise_error("the sum of a window does not fit in 64 bits"))
 
 

@@ -3,63 +3,76 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from typing import TypeVar
+from collections.abc import Iterable
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetally.plans.errors import ConfigError
-from tracetally.plans.job_config import parse_rollup
+from tracetally.plans.job_config import JobConfig, read_config
+from tracetally.plans.rollup_spec import RollupSpec
 from tracetally.sources.records import RecordReader
 from tracetally.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Every config becomes part of a query plan, so they are read into memory and must be few.
-MAX_CONFIGS = 1000
+# Configs that share a pass over the records become one query plan, which must stay small.
+CONFIGS_PER_PASS = 32
 
-Parsed = TypeVar("Parsed")
 
+@dataclass
+class ConfigSet:
+    """By ``config_id``: the configs that run, the faults of the others, and remarks on both."""
 
-def load_configs(
-    configs: DataFrame, parse: Callable[[str | None], Parsed]
-) -> tuple[dict[int, Parsed], dict[int, ConfigError]]:
-    """The valid configs and the faults of the others, by ``config_id``. Faults are logged."""
-    rows = configs.select("config_id", "body").take(MAX_CONFIGS + 1)
-    if len(rows) > MAX_CONFIGS:
-        raise ValueError(f"more than {MAX_CONFIGS} configs; divide them among several runs")
-    valid, faulty = {}, {}
-    for config_id, body in sorted(rows, key=lambda row: row.config_id):
+    valid: dict[int, JobConfig] = field(default_factory=dict)
+    faulty: dict[int, ConfigError] = field(default_factory=dict)
+    remarks: list[tuple[int, str]] = field(default_factory=list)
+
+
+def load_configs(configs: DataFrame) -> ConfigSet:
+    """Validate any number of configs. Checks and runs share this, so an 'ok' config always runs."""
+    found = ConfigSet()
+    for config_id, body in configs.select("config_id", "body").toLocalIterator():
         try:
-            valid[config_id] = parse(body)
+            config, flaws = read_config(body)
         except ConfigError as error:
-            log.warning("config %d is skipped: %s", config_id, error)
-            faulty[config_id] = error
-    return valid, faulty
+            found.faulty[config_id] = error
+            found.remarks.append((config_id, f"is skipped: {error}"))
+            continue
+        found.valid[config_id] = config
+        found.remarks += [(config_id, f"runs with a default instead: {flaw}") for flaw in flaws]
+        if config.connection.host:
+            found.remarks.append((config_id, "is written to files, not to its db.host"))
+    for remark in found.remarks:
+        log.warning("config %d %s", *remark)
+    return found
 
 
-def check_configs(configs: DataFrame, records: DataFrame) -> DataFrame:
-    """Each config's status and, if it is 'ok', how many records it could use and would reject.
-
-    All configs are counted in one pass over the records.
-    """
-    specs, faulty = load_configs(configs, parse_rollup)
-    reader = RecordReader(specs.values())
+def passes(config_ids: Iterable[int]) -> list[list[int]]:
+    """The ids in groups that each share one pass over the records."""
+    ordered = sorted(config_ids)
+    starts = range(0, len(ordered), CONFIGS_PER_PASS)
+    return [ordered[start : start + CONFIGS_PER_PASS] for start in starts]
 
-    def line(config_id: int, status: str, usable: Column) -> Column:
-        return F.struct(
-            F.lit(config_id).cast("long").alias("config_id"),
-            F.lit(status).alias("status"),
-            usable.cast("long").alias("usable"),
-            (F.count("*") - usable).alias("rejected"),
-        )
 
-    lines = F.array(
-        *(line(key, "ok", F.count_if(reader.reason(spec).isNull())) for key, spec in specs.items()),
-        *(line(key, error.status, F.lit(None)) for key, error in faulty.items()),
-    ).cast("array<struct<config_id bigint, status string, usable bigint, rejected bigint>>")
-    return reader.extract(records).agg(lines.alias("lines")).select(F.inline("lines"))
+def check_configs(configs: DataFrame, records: DataFrame) -> DataFrame:
+    """Each config's status and, if it is 'ok', how many records it could use and would reject."""
+    found = load_configs(configs)
+    uncounted = pa.nulls(len(found.faulty), pa.int64())
+    faults = {
+        "config_id": pa.array(found.faulty, pa.int64()),
+        "status": pa.array([error.status for error in found.faulty.values()], pa.string()),
+        "usable": uncounted,
+        "rejected": uncounted,
+    }
+    counted = (
+        _count_usable({key: found.valid[key].rollup for key in group}, records)
+        for group in passes(found.valid)
+    )
+    return reduce(DataFrame.union, counted, configs.sparkSession.createDataFrame(pa.table(faults)))
 
 
 def rollup_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +80,12 @@ def rollup_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_configs(
         read_table(spark, data_dir, "rollup_configs"), read_table(spark, data_dir, "span_records")
     )
+
+
+def _count_usable(specs: dict[int, RollupSpec], records: DataFrame) -> DataFrame:
+    reader, lines = RecordReader(specs.values()), []
+    for config_id, spec in specs.items():
+        usable = F.count_if(reader.reason(spec).isNull())
+        counts = usable.alias("usable"), (F.count("*") - usable).alias("rejected")
+        lines.append(F.struct(F.lit(config_id).cast("long"), F.lit("ok"), *counts))
+    return reader.extract(records).agg(F.array(*lines).alias("lines")).select(F.inline("lines"))

@@ -1,28 +1,38 @@
 """Running many rollup configs over the same JSON records.
 
-Parsing is by far the most expensive step, so it is shared: each record is parsed once into typed
-columns for all configs, and each config then runs the ordinary rollup over its own few columns.
+Parsing is by far the most expensive step, so it is shared: a record is parsed once into typed
+columns for a whole group of configs, and each config then rolls up its own few columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tracetally.jobs.configured.configs import load_configs
-from tracetally.operators.rollup import rollup
+from tracetally.functions.clock import epoch_ms, wall_clock
+from tracetally.functions.integers import sum_if
+from tracetally.jobs.configured.configs import load_configs, passes
+from tracetally.operators.rollup import EVENTS, partial_rollup, rollup
 from tracetally.plans.job_config import JobConfig
+from tracetally.plans.names import quoted
+from tracetally.plans.rollup_spec import RollupSpec
+from tracetally.session import UNSORTED_WRITES, overriding
+from tracetally.sinks.loads import Loads
 from tracetally.sinks.target import TargetTable
 from tracetally.sources.records import RecordReader
-from tracetally.sources.tables import read_table, stream_table
-from tracetally.storage import Folder, job_folder, materialize, no_rows
+from tracetally.sources.tables import SCHEMAS, read_table, stream_table
+from tracetally.storage import Folder, job_folder, no_rows
+from tracetally.streaming.closing import WindowCloser
+from tracetally.streaming.guard import is_ahead
 from tracetally.streaming.runner import StreamRunner, finish
 
 CONCURRENT_WRITES = 8
@@ -30,81 +40,116 @@ _ALL_ROWS = "config_id bigint, timestamp timestamp_ntz, group_values array<strin
 
 
 class ConfiguredRollups:
-    """A set of configs and their tables, ``<warehouse>/config_id=<id>/<table>``."""
+    """Any number of configs and their tables, ``<warehouse>/config_id=<id>/<table>``.
 
-    def __init__(self, configs: Mapping[int, JobConfig], warehouse: Folder):
+    Records that a config rejects are quarantined, or fail a ``strict`` run.
+    """
+
+    def __init__(self, configs: Mapping[int, JobConfig], warehouse: Folder, strict: bool = False):
         self.warehouse = warehouse
-        self.specs = {key: config.rollup for key, config in configs.items()}
+        self.configs = dict(configs)
+        self.strict = strict
         self.tables = {
-            key: TargetTable.create(warehouse / f"config_id={key}", config.table)
+            key: TargetTable.create(warehouse / f"config_id={key}", config.table, strict)
             for key, config in configs.items()
         }
-        self._reader = RecordReader(self.specs.values())
-        self._parsed_folder = warehouse / "parsed"
+        self._intake = Loads(warehouse / "intake", "outcome")
+        self._partials = Loads(warehouse / "partials", "config")
 
     def backfill(self, records: DataFrame) -> None:
         """Compute every window of every config. Each replaces its stored rows; the others stay."""
-        self._parsed_folder = self.warehouse.new_child("parsed")
-        parsed = materialize(self._parse(records), self._parsed_folder)
+        self._intake = Loads(self.warehouse.new_child("intake"), "outcome")
 
         @inheritable_thread_target(records.sparkSession)
-        def write(config_id: int) -> None:
-            self.tables[config_id].upsert(self._windows(parsed, config_id), self.specs[config_id])
+        def write(config_id: int, events: DataFrame) -> None:
+            spec = self.configs[config_id].rollup
+            self.tables[config_id].upsert(rollup(events, spec).select(*spec.row_columns), spec)
 
         with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            list(pool.map(write, self.tables))
+            for group in passes(self.configs):
+                with self._parsed(records, group, "archive") as events:
+                    list(pool.map(write, events, events.values()))
 
     def start(self, records: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
         """Insert each config's windows once, when they close.
 
-        One query parses; behind it each config has a query, and so a watermark, of its own.
-        Records without a positive event time open no window.
+        One query parses and lands partial windows; behind it each config has a query, and so a
+        watermark, of its own. Records without a positive event time open no window.
         """
-        branches = {key: runner.branch(f"config_id={key}") for key in self.tables}
-        for config_id, branch in branches.items():
-            branch.check_unchanged(self.specs[config_id].state_layout)
-        typed = self._parse(records)
-        queries = [runner.upstream(runner.branch("parse").start_files(typed, self._parsed_folder))]
-        reader = records.sparkSession.readStream.schema(typed.schema)
-        parsed = reader.parquet(self._parsed_folder.path).where(F.col("event_ms") > 0)
-        for config_id, branch in branches.items():
-            windows = self._windows(parsed, config_id)
-            queries.append(branch.start(windows, self.tables[config_id].insert))
+        closers = {
+            key: WindowCloser(c.rollup, self._partials, str(key), runner.branch(f"config_id={key}"))
+            for key, c in self.configs.items()
+        }
+
+        def land(batch: DataFrame, load_id: str) -> None:
+            for group in passes(self.configs):
+                with self._parsed(batch, group, load_id) as events:
+                    counts = self._land(events, load_id)
+                for key in group:
+                    closers[key].landed(load_id, counts[f"{key}"], counts[f"{key}_ahead"])
+
+        queries = [runner.upstream(runner.branch("parse").start(records, land))]
+        for group in passes(self.configs):
+            started = [closers[key].start(self.tables[key].insert) for key in group]
+            if runner.trigger_seconds is None:
+                finish(started)
+            queries += started
         return queries
 
     def rows(self) -> DataFrame:
         """All tables as one: ``config_id``, ``timestamp``, ``group_values`` and ``measure``."""
-        parts = []
-        for config_id, table in self.tables.items():
-            time, *groups, measure = table.spec.column_names
-            values = F.array(*(F.col(name).cast("string") for name in groups))
-            parts.append(table.read().select(F.lit(config_id), time, values, measure))
-        return reduce(DataFrame.union, parts, no_rows(self.warehouse.spark, _ALL_ROWS))
-
-    def quarantined(self, config_id: int) -> DataFrame:
+        parts = [no_rows(self.warehouse.spark, _ALL_ROWS)]
+        for key, table in self.tables.items():
+            _, *groups, measure = (F.col(quoted(name)) for name in table.spec.column_names)
+            second = wall_clock(epoch_ms(table.time), utc_offset_hours=0)
+            values = F.array(*(group.cast("string") for group in groups))
+            parts.append(table.read().select(F.lit(key), second, values, measure.cast("long")))
+        return _united(parts)
+
+    def quarantined(self, config_id: int, schema: str = SCHEMAS["span_records"]) -> DataFrame:
         """The records that one config rejected, with their unchanged body and the ``reason``."""
-        spark, path, reason = self.warehouse.spark, self._parsed_folder.path, f"reason_{config_id}"
-        # Files from before the config was added lack its column, so it is not inferred.
-        schema = spark.read.parquet(path).select("record").schema.add(reason, "string")
-        rejected = spark.read.schema(schema).parquet(path).where(F.col(reason).isNotNull())
-        return rejected.select("record.*", F.col(reason).alias("reason"))
-
-    def _parse(self, records: DataFrame) -> DataFrame:
-        """The typed values. A rejected record is kept whole, once, with each config's reason."""
-        reasons = {f"reason_{key}": self._reader.reason(spec) for key, spec in self.specs.items()}
-        is_rejected = F.coalesce(*reasons, F.lit(None)).isNotNull()
-        return (
-            self._reader.extract(records)
-            .withColumns(reasons)
-            .withColumn("record", F.when(is_rejected, F.struct(*records.columns)))
-            .drop(*(name for name in records.columns if name != "event_ms"))
-        )
-
-    def _windows(self, parsed: DataFrame, config_id: int) -> DataFrame:
-        spec = self.specs[config_id]
-        usable = parsed.where(self._reader.reason(spec).isNull())
-        events = usable.select("event_ms", *self._reader.columns(spec))
-        return rollup(events, spec).select(*spec.row_columns)
+        stored = T.StructType.fromDDL(f"record struct<{schema}>, reasons map<bigint, string>")
+        reason = F.try_element_at("reasons", F.lit(config_id).cast("long")).alias("reason")
+        rejected = self._intake.read("quarantined", stored).select("record.*", reason)
+        return rejected.where(F.col("reason").isNotNull())
+
+    @contextmanager
+    def _parsed(
+        self, records: DataFrame, group: Sequence[int], load_id: str
+    ) -> Iterator[dict[int, DataFrame]]:
+        """The events of each config of a group.
+
+        One write keeps the typed values until the block ends, and the rejected records for good.
+        """
+        spark, specs = records.sparkSession, {key: self.configs[key].rollup for key in group}
+        reader = RecordReader(specs.values())
+        both = _values_and_rejects(records, reader, specs, self.strict)
+        schema = both.drop("record", "reasons", "outcome").schema
+        times = [name for name in ("event_ms", "received_at") if name in schema.names]
+        with overriding(spark, UNSORTED_WRITES), self._intake.staged(both) as parts:
+            if "quarantined" in parts:
+                self._intake.publish("quarantined", parts["quarantined"], f"{load_id}-{group[0]}")
+            paths = [parts["parsed"].path] if parts else []
+            parsed = spark.read.schema(schema).parquet(*paths)
+            yield {
+                key: parsed.where(reader.reason(spec).isNull()).select(*times, *reader.columns(spec))
+                for key, spec in specs.items()
+            }
+
+    def _land(self, events: Mapping[int, DataFrame], load_id: str) -> dict[str, int]:
+        """Land each config's partial windows in one write, and count the events of each table."""
+        parts, names, counts = [], [], Observation()
+        for key, own in events.items():
+            config = self.configs[key]
+            ahead = is_ahead(F.col("event_ms"), "received_at", config.max_ahead_seconds)
+            table = F.when(ahead, f"{key}_ahead").otherwise(f"{key}")
+            started = own.where(F.col("event_ms") > 0).withColumn("config", table)
+            parts.append(partial_rollup(started, config.rollup, "config"))
+            names += [f"{key}", f"{key}_ahead"]
+        partials = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        sums = (sum_if(F.col("config") == name, EVENTS).alias(name) for name in names)
+        self._partials.add(partials.observe(counts, *sums), load_id)
+        return counts.get
 
 
 def configured_rollups_backfill(
@@ -125,8 +170,35 @@ def configured_rollups_stream(spark: SparkSession, data_dir: str, work_dir: str
 
 
 def _valid_rollups(spark: SparkSession, data_dir: str, work_dir: str) -> ConfiguredRollups:
-    valid, faulty = load_configs(read_table(spark, data_dir, "rollup_configs"), JobConfig.from_json)
+    configs = load_configs(read_table(spark, data_dir, "rollup_configs"))
     warehouse = job_folder(spark, "configured", work_dir)
-    report = "".join(f"{config_id}\t{error}\n" for config_id, error in faulty.items())
-    warehouse.remember(f"skipped_configs/{datetime.now(UTC):%Y%m%dT%H%M%S}.tsv", report)
-    return ConfiguredRollups(valid, warehouse)
+    report = "".join(f"{config_id}\t{remark}\n" for config_id, remark in configs.remarks)
+    warehouse.remember(f"config_remarks/{datetime.now(UTC):%Y%m%dT%H%M%S}.tsv", report)
+    return ConfiguredRollups(configs.valid, warehouse)
+
+
+def _values_and_rejects(
+    records: DataFrame, reader: RecordReader, specs: Mapping[int, RollupSpec], strict: bool
+) -> DataFrame:
+    """A row of typed values for each record, and a second row with the ``record`` if rejected."""
+    extracted = reader.extract(records)
+    verdicts = F.map_from_arrays(
+        F.lit(list(specs)).cast("array<bigint>"), F.array(*map(reader.reason, specs.values()))
+    )
+    judged = extracted.withColumn("reasons", F.map_filter(verdicts, lambda _, why: why.isNotNull()))
+    refusal = F.concat(F.lit("strict mode refuses its input: "), F.map_values("reasons")[0])
+    if_rejected = F.raise_error(refusal) if strict else F.lit(["parsed", "quarantined"])
+    outcomes = F.when(F.size("reasons") > 0, if_rejected).otherwise(F.lit(["parsed"]))
+    is_parsed = F.col("outcome") == "parsed"
+    return judged.withColumn("outcome", F.explode(outcomes)).select(
+        *(F.when(is_parsed, F.col(name)).alias(name) for name in extracted.drop("body").columns),
+        F.when(~is_parsed, F.struct(*records.columns)).alias("record"),
+        F.when(~is_parsed, F.col("reasons")).alias("reasons"),
+        "outcome",
+    )
+
+
+def _united(parts: Sequence[DataFrame]) -> DataFrame:
+    """A union built by halves, so that planning does not grow with the square of the parts."""
+    half = len(parts) // 2
+    return _united(parts[:half]).union(_united(parts[half:])) if half else parts[0]

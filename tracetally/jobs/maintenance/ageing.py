@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetally.functions.clock import DAY, HOUR, MINUTE, epoch_ms, from_epoch_ms, moment
@@ -14,6 +14,7 @@ from tracetally.jobs.maintenance.layout import rate_table
 from tracetally.operators.rollup import combine
 from tracetally.operators.stored_rates import totals_per
 from tracetally.plans.job_config import span_rate_config
+from tracetally.plans.names import quoted, unused_name
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS, RollupSpec
 from tracetally.plans.table_spec import TableColumn
 from tracetally.sinks.partitioned import store
@@ -38,15 +39,15 @@ def expire(table: TargetTable, now: datetime) -> None:
     limit = now - timedelta(days=table.spec.ttl_days)
     table.retire(name for name in table.partitions() if _is_before(name, limit.date()))
 
-    boundary = [f"day={limit.date()}"]
-    is_expired = F.col(table.spec.time_column) <= moment(limit)
+    boundary = [table.partition(limit.date())]
+    is_expired = table.time <= moment(limit)
     if not table.read(boundary).where(is_expired).isEmpty():
         table.rewrite(boundary, lambda rows: rows.where(~is_expired))
 
 
 def _is_before(partition: str, day: date) -> bool:
     """ISO dates sort as text, except that years after 9999 begin with a plus."""
-    value = partition.removeprefix("day=")
+    value = partition.partition("=")[2]
     return not value.startswith("+") and value < day.isoformat()
 
 
@@ -65,15 +66,21 @@ def compact(table: TargetTable, rollup: RollupSpec, days: Iterable[date] | None
     method. Each day changes over in one step and no row moves to another, so a run that stops
     halfway loses and doubles nothing.
     """
-    groups, time = table.group_columns(rollup), table.spec.time_column
-    measures = table.spec.column_names[1 + len(groups) :]
-    combined = [combine(F.col(name), rollup.measure.method).alias(name) for name in measures]
+    groups, day, method = table.group_columns(rollup), table.spec.day_column, rollup.measure.method
+
+    def combined(column: TableColumn) -> Column:
+        value = F.col(quoted(column.name))
+        is_other_sum = method in ("sum", "avg") and column.type != "Int64"
+        return (F.sum(value) if is_other_sum else combine(value, method)).alias(column.name)
 
     def merge(rows: DataFrame) -> DataFrame:
-        windows = rows.groupBy("day", table.window_start_ms(rollup).alias("_window"), *groups)
-        return windows.agg(F.min(time).alias(time), *combined)
+        window = unused_name("window", rows.columns)
+        windows = rows.groupBy(day, table.window_start_ms(rollup).alias(window), *groups)
+        measures = map(combined, table.spec.columns[1 + len(groups) :])
+        merged = windows.agg(F.min(table.time).alias(table.spec.time_column), *measures)
+        return table.conform(merged.select(*map(quoted, table.spec.column_names)))
 
-    table.rewrite(table.partitions() if days is None else [f"day={day}" for day in days], merge)
+    table.rewrite(table.partitions() if days is None else map(table.partition, days), merge)
 
 
 def target_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracetally.plans.job_config import span_rate_config
-from tracetally.plans.table_spec import SortKey, TableColumn, TableSpec
+from tracetally.plans.job_config import JobConfig, shipped_config, span_rate_config
+from tracetally.plans.names import quoted
+from tracetally.plans.sort_keys import SortKey
+from tracetally.plans.table_spec import TableColumn, TableSpec
 from tracetally.sinks.target import TargetTable
 from tracetally.sources.tables import read_table
 from tracetally.storage import job_folder, run_folder
@@ -51,3 +53,28 @@ def target_table_shards(spark: SparkSession, data_dir: str, shards: int = 8) ->
     """Spread the stored rates evenly over shards, whatever their key, and read them back."""
     table = rate_table(read_table(spark, data_dir, "stored_rollups"), shards=shards)
     return table.read(with_shard=True).select("shard", "ts", "service", "cnt")
+
+
+def stored_order(table: TargetTable) -> DataFrame:
+    """Every row after its day and its ``position`` there, from 1, as the files hold it.
+
+    The files of a load are named in the order of their key ranges, so in a day of one load the
+    positions follow the sort key. Only a count per file is summed; the rows are not sorted again.
+    """
+    day, row = table.spec.day_column, F.struct(*map(quoted, table.spec.column_names)).alias("row")
+    placed = table.read().select(day, "_metadata.file_path", "_metadata.row_index", row)
+    files = placed.groupBy(day, "file_path").count()
+    earlier = F.sum("count").over(Window.partitionBy(day).orderBy("file_path")) - F.col("count")
+    numbered = placed.join(files.select("file_path", earlier.alias("earlier")), "file_path")
+    position = F.col("earlier") + F.col("row_index") + 1
+    return numbered.select(day, position.alias("position"), "row.*")
+
+
+def target_table_sort_expressions(
+    spark: SparkSession, data_dir: str, config: JobConfig | None = None, work_dir: str = ""
+) -> DataFrame:
+    """Lay the stored rates out by a config's sort expressions, and list them as they are stored."""
+    declared = (config or shipped_config("span_rate_by_hour")).table
+    table = TargetTable.create(job_folder(spark, "warehouse", work_dir), declared)
+    table.insert(read_table(spark, data_dir, "stored_rollups"), load_id="initial")
+    return stored_order(table)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tracetally.functions.clock import bucket_start
 from tracetally.jobs.maintenance.layout import rate_table
 from tracetally.jobs.span_rate.job import span_rollup
+from tracetally.jobs.span_rate.replays import ARCHIVED_PERIOD
 from tracetally.operators.stored_rates import between
 from tracetally.plans.job_config import span_rate_config
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS
@@ -19,9 +20,6 @@ from tracetally.sources.rejection import accepted
 from tracetally.sources.span_records import SpanRecords
 from tracetally.sources.tables import read_table
 
-# The period that the archived topic covers, on the table's clock.
-ARCHIVED_PERIOD = (datetime(2025, 3, 12, 23), datetime(2025, 3, 13, 1))
-
 
 def recompute_rates(messages: DataFrame, encoding: str = PROTOBUF) -> DataFrame:
     """The rows ``ts``, ``service``, ``cnt`` that the rate job would store if nothing were late."""

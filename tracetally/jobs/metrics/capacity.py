@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracetally.functions.clock import HOUR, from_epoch_ms, ns_to_ms
+from tracetally.functions.clock import HOUR, MINUTE, NS_PER_MS, from_epoch_ms, ns_to_ms
 from tracetally.functions.integers import floor_to
-from tracetally.operators.ordered import Slices
+from tracetally.operators.skew import LargeGroups
 from tracetally.operators.spans import first_copies, started
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS
 from tracetally.sources.tables import read_table
@@ -16,49 +18,58 @@ from tracetally.sources.tables import read_table
 def concurrency_peaks(spans: DataFrame, window_seconds: int = HOUR) -> DataFrame:
     """The most spans that a service had open at once, per window in which a span starts.
 
-    Starts count +1 and ends -1, and the running sum is the number of open spans. The sweep is cut
-    into slices, so no task sees a whole service. Each slice finds its own peaks, and those are
-    then raised by the number of spans that the earlier slices left open.
+    Starts count +1 and ends -1, and the running sum is the number of open spans. Each minute of a
+    service is swept by itself and leaves one row: its net change and its own peak. Those peaks
+    are then raised by what the earlier minutes left open. Only a minute that is too busy for one
+    task is first summed per instant and swept per millisecond.
     """
-    # Ends sort before starts of the same instant; row_id lets even one instant be cut.
-    order = ["service", "at_ns", "change", "row_id"]
-    edges = _edges(first_copies(spans, "row_id", "service", "start_ns", "end_ns"))
-    in_slice = Window.partitionBy("slice", "service").orderBy(*order[1:])
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
-    is_start = F.col("change") > 0
-    height = F.struct("open", (-F.col("at_ns")).alias("earliness"))
-    pieces = (
-        Slices(_edges(spans), order)
-        .numbered(edges)
-        .withColumn("open", F.sum("change").over(so_far))
-        .withColumn("window_ms", floor_to(ns_to_ms("at_ns"), window_seconds * 1000))
-        .groupBy("slice", "service", "window_ms")
-        .agg(
-            F.count_if(is_start).alias("started"),
-            F.sum("change").alias("net"),
-            F.max(F.when(is_start, height)).alias("best"),
-        )
+    slice_ns = math.gcd(window_seconds, MINUTE) * 1000 * NS_PER_MS
+    edges = _edges(first_copies(spans, "service", "start_ns", "end_ns"), slice_ns)
+    busy = LargeGroups(_edges(spans, slice_ns), ["service", "slice"])
+    steps = _with_peak(busy.outside(edges).drop("slice"))
+    if busy:
+        instants = busy.inside(edges).groupBy("service", "at_ns").agg(*_totals())
+        steps = steps.unionByName(_swept(_with_peak(instants), NS_PER_MS))
+    windows = _swept(_swept(steps, slice_ns), window_seconds * 1000 * NS_PER_MS, carry_over=True)
+    return windows.where(F.col("started") > 0).select(
+        from_epoch_ms(ns_to_ms("at_ns")).alias("window_start"),
+        "service",
+        "started",
+        F.col("peak.open").alias("peak"),
+        (-F.col("peak.earliness")).alias("peak_at_ns"),
     )
 
-    slices = Window.partitionBy("service").orderBy("slice")
-    left_open = F.sum("net").over(slices.rangeBetween(Window.unboundedPreceding, -1))
-    best = F.max(F.struct("open", "best.earliness"))
-    return (
-        pieces.withColumn("open", F.col("best.open") + F.coalesce(left_open, F.lit(0)))
-        .where(F.col("started") > 0)
-        .groupBy(from_epoch_ms("window_ms").alias("window_start"), "service")
-        .agg(
-            F.sum("started").alias("started"),
-            best["open"].alias("peak"),
-            (-best["earliness"]).alias("peak_at_ns"),
-        )
-    )
 
-
-def _edges(spans: DataFrame) -> DataFrame:
+def _edges(spans: DataFrame, slice_ns: int) -> DataFrame:
     lasting = started(spans).where(F.col("start_ns") < F.col("end_ns"))
-    both = F.stack(F.lit(2), "start_ns", F.lit(1), "end_ns", F.lit(-1))
-    return lasting.select("service", "row_id", both.alias("at_ns", "change"))
+    both = F.expr("stack(2, start_ns, 1L, 1L, end_ns, 0L, -1L) AS (at_ns, started, net)")
+    return lasting.select("service", both).withColumn("slice", floor_to("at_ns", slice_ns))
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("started", "net")]
+
+
+def _with_peak(steps: DataFrame) -> DataFrame:
+    peak = F.struct(F.col("net").alias("open"), (-F.col("at_ns")).alias("earliness"))
+    return steps.withColumn("peak", F.when(F.col("started") > 0, peak))
+
+
+def _swept(steps: DataFrame, length_ns: int, carry_over: bool = False) -> DataFrame:
+    """Merge the steps of each stretch of time into one. Ends come before starts of their instant.
+
+    A step's peak counts from the step's beginning or, with ``carry_over``, from no open span.
+    """
+    scope = ["service"] if carry_over else ["service", "stretch"]
+    so_far = Window.partitionBy(*scope).orderBy("at_ns", "net")
+    before = F.sum("net").over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col("net")
+    return (
+        steps.withColumn("stretch", floor_to("at_ns", length_ns))
+        .withColumn("raised", F.col("peak.open") + before)
+        .groupBy("service", "stretch")
+        .agg(*_totals(), F.max(F.col("peak").withField("open", F.col("raised"))).alias("peak"))
+        .withColumnRenamed("stretch", "at_ns")
+    )
 
 
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tracetally.plans.rollup_spec import ALLOWANCE_SECONDS, RATE_WINDOW_SECONDS
 from tracetally.sources.messages import PROTOBUF, decode
 from tracetally.sources.otlp import service_of, spans_of, start_of
 from tracetally.sources.tables import read_table
-from tracetally.storage import materialize, run_folder
+from tracetally.storage import interim_folder, materialize
 
 CANDIDATE_ALLOWANCES = (0, 5, 10, 30, 60, 300, 1800)
 
@@ -30,7 +30,7 @@ def in_arrival_order(
     That is how far the watermark was past the span's window, so from 0 on the span is late. The
     watermark moves with every message here, which gives the most that a stream can lose.
     """
-    folder = run_folder(messages.sparkSession, "arrivals")
+    folder = interim_folder(messages.sparkSession, "arrivals")
     arrivals = materialize(_event_times_per_message(messages, encoding), folder)
     newest = ["event_ms", "arrival_us", "service"]
     watermark = F.col("earlier.event_ms") - allowance_seconds * 1000
@@ -122,7 +122,7 @@ def losses_by_allowance(
         )
         .agg(F.max("event_ms").alias("event_ms"), F.count("*").alias("records"))
     )
-    arrivals = materialize(arrivals, run_folder(records.sparkSession, "arrivals"))
+    arrivals = materialize(arrivals, interim_folder(records.sparkSession, "arrivals"))
     late = [sum_if(F.col("behind_ms") >= allowance * 1000, "records") for allowance in allowances]
     # Taken in order of windows, records that arrive together cannot make each other late.
     return (

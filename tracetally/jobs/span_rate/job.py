@@ -2,23 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+import logging
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tracetally.functions.clock import epoch_ms, ns_to_ms
-from tracetally.operators.rollup import rollup
+from tracetally.functions.clock import ns_to_ms
+from tracetally.functions.integers import sum_if
+from tracetally.operators.rollup import EVENTS, finished, partial_rollup, partial_schema, rollup
 from tracetally.plans.errors import ConfigError
 from tracetally.plans.job_config import JobConfig
 from tracetally.plans.rollup_spec import RollupSpec
+from tracetally.session import SMALL_ARROW_BATCHES, overriding
 from tracetally.sinks.database import DatabaseTable
-from tracetally.sinks.intake import Intake
+from tracetally.sinks.loads import Loads
 from tracetally.sinks.target import TargetTable
 from tracetally.sources.messages import PROTOBUF
+from tracetally.sources.rejection import REJECTED, fail_on_rejected, is_rejected
 from tracetally.sources.span_records import SpanRecords
 from tracetally.storage import Folder
+from tracetally.streaming.closing import WindowCloser
+from tracetally.streaming.guard import AHEAD, is_ahead
+from tracetally.streaming.lateness import EventBalance
 from tracetally.streaming.runner import StreamRunner
 
+log = logging.getLogger(__name__)
+
+ACCEPTED, QUARANTINED, OUTSIDE = "accepted", "quarantined", "outside"
+Period = tuple[datetime, datetime]
+
 
 def span_rollup(records: DataFrame, spec: RollupSpec) -> DataFrame:
     """Roll the span records that have a measure up to rows of time, groups and measure."""
@@ -27,6 +43,35 @@ def span_rollup(records: DataFrame, spec: RollupSpec) -> DataFrame:
     return rollup(events, spec).select(*spec.row_columns)
 
 
+class SpanIntake(Loads):
+    """Where decoded messages land: bad ones whole, and spans as one row per window and group."""
+
+    def __init__(self, folder: Folder, spec: RollupSpec, messages: T.StructType):
+        super().__init__(folder, "outcome")
+        self._spec = spec
+        self._dead_letter = T.StructType(list(messages.fields)).add("reason", T.StringType())
+
+    def land(self, records: DataFrame, outcome: Column, load_id: str) -> dict[str, int]:
+        """Store ``records`` by the ``outcome`` of their spans, and count each outcome."""
+        outcome = F.when(is_rejected(), QUARANTINED).otherwise(outcome)
+        judged, counts = records.withColumn("outcome", outcome), Observation()
+        partials = partial_rollup(judged, self._spec, "outcome", REJECTED)
+        outcomes = (ACCEPTED, QUARANTINED, AHEAD, OUTSIDE)
+        sums = (sum_if(F.col("outcome") == name, EVENTS).alias(name) for name in outcomes)
+        self.add(partials.observe(counts, *sums), load_id)
+        return counts.get
+
+    def accepted(self) -> DataFrame:
+        """The partial rows of the spans that count."""
+        return self.read(ACCEPTED, partial_schema(self._spec))
+
+    def quarantined(self) -> DataFrame:
+        """The messages that were set aside, unchanged, with their ``reason``. They never expire."""
+        schema = T.StructType().add(REJECTED, self._dead_letter).add(EVENTS, T.LongType())
+        copies = F.explode(F.sequence(F.lit(1), EVENTS))
+        return self.read(QUARANTINED, schema).select(REJECTED, copies).select(f"{REJECTED}.*")
+
+
 class SpanRateJob:
     """One rollup of a span topic, as a stream or as a backfill.
 
@@ -38,49 +83,84 @@ class SpanRateJob:
     def __init__(
         self, config: JobConfig, warehouse: Folder, encoding: str = PROTOBUF, strict: bool = False
     ):
-        self._records = SpanRecords(config.rollup)
+        self._reader = SpanRecords(config.rollup)
         self.spec = config.rollup
         self.encoding = encoding
         self.strict = strict
         self._max_ahead_seconds = config.max_ahead_seconds
-        self._intakes = warehouse / f"{config.table.name}_intake"
+        self._intakes = warehouse / f"{config.table.folder_name}_intake"
         if config.connection.host:
             self.table = DatabaseTable(config.table, config.connection)
             self.table.create(warehouse.spark)
         else:
-            self.table = TargetTable.create(warehouse, config.table)
+            self.table = TargetTable.create(warehouse, config.table, strict)
 
     def start(self, messages: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
         """Insert each window once, when it closes. Spans without a positive start are dropped.
 
-        One query decodes the topic and lands span records and bad messages; a second rolls the
-        records up. A strict job that a bad message has stopped can be resumed as a lenient one.
+        One query decodes the topic and lands partial windows and bad messages; a second closes
+        the windows. A strict job that a bad message has stopped can be resumed as a lenient one.
         """
-        runner.check_unchanged(self.spec.state_layout)
         intake = self.intake(messages, runner)
-        landing = runner.upstream(intake.start(runner.branch("intake"), self.table.spec.ttl_days))
-        windows = span_rollup(intake.accepted(streaming=True).where(self._is_credible()), self.spec)
-        return [landing, runner.branch("rollup").start(windows, self.table.insert)]
+        closer = WindowCloser(self.spec, intake, ACCEPTED, runner.branch("rollup"))
+        ahead = is_ahead(F.col("event_ms"), "appended_at", self._max_ahead_seconds)
 
-    def intake(self, messages: DataFrame, runner: StreamRunner) -> Intake:
+        def land(batch: DataFrame, load_id: str) -> None:
+            counts = intake.land(batch, F.when(ahead, AHEAD).otherwise(ACCEPTED), load_id)
+            closer.landed(load_id, counts[ACCEPTED], counts[AHEAD])
+
+        records = self._records(messages, "appended_at")
+        started = records.where(is_rejected() | (F.col("start_ns") > 0))
+        decoding = runner.branch("intake").with_settings(SMALL_ARROW_BATCHES).start(started, land)
+        return [runner.upstream(decoding), closer.start(self.table.insert)]
+
+    def intake(self, messages: DataFrame, runner: StreamRunner) -> SpanIntake:
         """The intake, and so the quarantine, of the stream that ``runner`` runs."""
         folder = self._intakes / f"stream-{runner.stream_id()}"
-        records = self._records.of_messages(messages, self.encoding, ["appended_at"])
-        return Intake(records, folder, self.strict)
+        return SpanIntake(folder, self.spec, messages.schema)
+
+    def balance(self, runner: StreamRunner) -> EventBalance:
+        """How many spans of a stream that has caught up were stored, late or too far ahead."""
+        return EventBalance.of(runner.branch("rollup"))
+
+    def backfill(self, messages: DataFrame, period: Period | None = None) -> SpanIntake:
+        """Compute every window of an archive. Each replaces its stored rows; the others stay.
 
-    def backfill(self, messages: DataFrame) -> Intake:
-        """Compute every window of an archive. Each replaces its stored rows; the others stay."""
+        With a ``period`` of whole windows on the table's clock, all stored rows in it are
+        replaced, and spans outside it change nothing. The intake's ``counts.json`` has the
+        number of those, and of the accepted spans and the quarantined messages.
+        """
         if not isinstance(self.table, TargetTable):
             raise ConfigError("table", "a backfill replaces rows, which needs a table in files")
-        folder = self._intakes.new_child("backfill")
-        intake = Intake(self._records.of_messages(messages, self.encoding), folder, self.strict)
-        self.table.upsert(span_rollup(intake.write(), self.spec), self.spec)
+        is_wanted = self._is_inside(period) if period else F.lit(True)
+        intake = SpanIntake(self._intakes.new_child("backfill"), self.spec, messages.schema)
+        with overriding(messages.sparkSession, SMALL_ARROW_BATCHES):
+            outcome = F.when(is_wanted, ACCEPTED).otherwise(OUTSIDE)
+            counts = intake.land(self._records(messages), outcome, "archive")
+        intake.folder.remember("counts.json", json.dumps(counts))
+        if counts[OUTSIDE]:
+            log.warning("%d spans start outside the period and change nothing", counts[OUTSIDE])
+
+        windows = finished(intake.accepted(), self.spec).select(*self.spec.row_columns)
+        if period:
+            self.table.replace_period(windows, *period)
+        else:
+            self.table.upsert(windows, self.spec)
+        intake.release(ACCEPTED, "archive")
         return intake
 
-    def _is_credible(self) -> Column:
-        """A single span from the far future would close all windows up to its time, for good."""
-        is_started = F.col("start_ns") > 0
-        if self._max_ahead_seconds is None:
-            return is_started
-        ahead_ms = ns_to_ms("start_ns") - epoch_ms(F.col("appended_at"))
-        return is_started & (ahead_ms <= self._max_ahead_seconds * 1000)
+    def _records(self, messages: DataFrame, *keep: str) -> DataFrame:
+        """The spans that have a measure, with their ``event_ms``, and the rejected messages."""
+        records = self._reader.of_messages(messages, self.encoding, keep)
+        checked = fail_on_rejected(records) if self.strict else records
+        measured = checked.where(is_rejected() | F.col(self.spec.measure.name).isNotNull())
+        return measured.withColumn("event_ms", ns_to_ms("start_ns"))
+
+    def _is_inside(self, period: Period) -> Column:
+        epoch = datetime(1970, 1, 1) + timedelta(hours=self.spec.utc_offset_hours)
+        window = timedelta(seconds=self.spec.window_seconds)
+        since, until = (edge - epoch for edge in period)
+        if since % window or until % window or until <= since:
+            raise ValueError("the period must consist of whole windows")
+        since_ms, until_ms = (edge // timedelta(milliseconds=1) for edge in (since, until))
+        return F.col("event_ms").between(since_ms, until_ms - 1)

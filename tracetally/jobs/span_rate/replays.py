@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracetally.jobs.span_rate.job import SpanRateJob
+from tracetally.jobs.span_rate.job import Period, SpanRateJob
 from tracetally.plans.job_config import JobConfig, shipped_config, span_rate_config
 from tracetally.sources.messages import JSON, PROTOBUF
 from tracetally.sources.tables import read_table, stream_table
@@ -17,6 +18,10 @@ from tracetally.streaming.runner import StreamRunner, finish
 # The default arrival times, in UTC, at which a replay starts or restarts the job.
 FIRST_START = datetime(2025, 3, 12, 15, 30)
 RESTART = datetime(2025, 3, 12, 16, 0)
+# The default arrival times, in UTC, at which a replay begins a new delivery.
+DELIVERY_CUTS = (FIRST_START, RESTART, datetime(2025, 3, 12, 16, 30))
+# The period that the archived topic covers, on the table's clock.
+ARCHIVED_PERIOD = (datetime(2025, 3, 12, 23), datetime(2025, 3, 13, 1))
 
 
 def span_rate_stream(
@@ -75,6 +80,27 @@ def span_rate_stream_from_latest(
     return job.table.rows()
 
 
+def span_rate_stream_guarded(
+    spark: SparkSession,
+    data_dir: str,
+    config: JobConfig | None = None,
+    cuts: Sequence[datetime] = DELIVERY_CUTS,
+) -> DataFrame:
+    """Stream a topic with wrong clocks in several deliveries, guarded by ``maxAheadSeconds``.
+
+    The spans that were too far ahead or late are logged, and counted in ``lateness.json``.
+    """
+    archive = read_table(spark, data_dir, "collector_messages")
+    folder = run_folder(spark, "span_rate")
+    topic = FolderTopic(folder / "topic", archive.schema)
+    job = SpanRateJob(config or shipped_config("span_rate_guarded"), folder)
+    runner = StreamRunner(folder / "checkpoint")
+    for _ in topic.replay(archive, "appended_at", cuts):
+        finish(job.start(topic.stream(), runner))
+    job.balance(runner).report(folder)
+    return job.table.rows()
+
+
 def span_rate_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -89,6 +115,16 @@ def span_rate_backfill(
     return job.table.read()
 
 
+def span_rate_backfill_partial(
+    spark: SparkSession, data_dir: str, period: Period = ARCHIVED_PERIOD, work_dir: str = ""
+) -> DataFrame:
+    """Replace one period of a table of stored rates from the archive, and keep all other rows."""
+    job = SpanRateJob(span_rate_config(), job_folder(spark, "span_rate", work_dir))
+    job.table.insert(read_table(spark, data_dir, "stored_rollups"), load_id="initial")
+    job.backfill(read_table(spark, data_dir, "otlp_messages"), period)
+    return job.table.read()
+
+
 def _work_off(
     messages: DataFrame, encoding: str, config: JobConfig | None, strict: bool, work_dir: str
 ) -> DataFrame:

@@ -2,78 +2,126 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+import math
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracetally.functions.clock import from_epoch_ms
+from tracetally.functions.clock import HOUR, epoch_ms, from_epoch_ms
 from tracetally.functions.integers import divide
-from tracetally.operators.skew import LargeGroups
+from tracetally.operators.skew import broadcast_if_few, join_many_to_many
 from tracetally.operators.spans import has_ids, started
-from tracetally.plans.rollup_spec import ALLOWANCE_SECONDS
 from tracetally.sinks.partitioned import PartitionedTable
 from tracetally.sources.tables import stream_table
-from tracetally.storage import Folder, job_folder, materialize
+from tracetally.storage import (
+    Folder,
+    interim_folder,
+    job_folder,
+    materialize,
+    releasing_interim_tables,
+)
+from tracetally.streaming.ledger import Ledger
 from tracetally.streaming.runner import StreamRunner, finish
 
-LINK_COLUMNS = ("trace_id", "span_id", "parent_span_id", "service", "start_ns")
+log = logging.getLogger(__name__)
+
+LINK_COLUMNS = ("trace_id", "span_id", "parent_span_id", "service", "start_ns", "received_at")
+# How long after its start a span may arrive: its own duration, and an exporter's retries.
+EXPORT_DELAY_SECONDS = 6 * HOUR
+
+_SPAN = ["trace_id", "span_id", "parent_span_id", "service", "start_ns", "event_ms"]
 _WAITING = """trace_id string, span_id string, parent_span_id string, service string,
-    start_ns bigint, event_ms bigint"""
+    start_ns bigint, event_ms bigint, arrival_hour bigint"""
 _PAIRS = """trace_id string, span_id string, parent_span_id string, caller string, callee string,
     offset_ns bigint, day date"""
-# Spans are joined within periods of this many reaches, so about one parent in ten is in two.
-_REACHES_PER_PERIOD = 20
 
 
 class CallMatcher:
     """Pairs spans of different services whose starts are at most ``reach_seconds`` apart.
 
-    A stream-to-stream join would keep all children of one parent in one state partition. Here
-    each micro-batch is joined as a batch, which can salt such a parent, together with a table of
-    the earlier spans that can still be matched. All others are forgotten.
+    A stream-to-stream join would keep all children of one parent in one state partition, and one
+    wrong clock would move its watermark. Here each micro-batch is joined as a batch, which can be
+    salted, together with the waiting spans of its traces. No arrival is ever dropped as late.
+
+    A span's partner starts within the reach and arrives within the export delay of that. So a
+    span waits that long, by arrival times alone, and is then forgotten with its hour of arrival.
+    The ``ledger`` counts the spans that ``expired`` so, and those that were ``overdue``: they
+    exceeded the export delay, and only they can have missed a partner.
     """
 
     def __init__(
-        self, folder: Folder, reach_seconds: int = 60, allowance_seconds: int = ALLOWANCE_SECONDS
+        self,
+        folder: Folder,
+        reach_seconds: int = 60,
+        export_delay_seconds: int = EXPORT_DELAY_SECONDS,
     ):
-        self.folder = folder
         self.reach_ms = reach_seconds * 1000
-        self.allowance_ms = allowance_seconds * 1000
+        self.export_delay_ms = export_delay_seconds * 1000
         self.pairs = PartitionedTable(folder / "pairs", T.StructType.fromDDL(_PAIRS))
         self.waiting = PartitionedTable(
-            folder / "waiting", T.StructType.fromDDL(_WAITING), [], sort_by=["event_ms"]
+            folder / "waiting", T.StructType.fromDDL(_WAITING), ["arrival_hour"], ["event_ms"]
         )
+        self.ledger = Ledger(folder / "counts")
+        self._hours_kept = math.ceil((export_delay_seconds + reach_seconds) / HOUR)
 
     def match(self, spans: DataFrame, load_id: str) -> None:
-        """Append the pairs that a micro-batch completes. Repeating a ``load_id`` adds nothing.
-
-        Spans that start more than the allowance before the newest span of an earlier micro-batch
-        are late and dropped.
-        """
-        earlier = self.waiting.read()
-        arrived = started(spans).where(has_ids()).select(*earlier.columns)
-        in_time = arrived.where(F.col("event_ms") >= self._watermark(earlier))
-        distinct = (
-            earlier.withColumn("is_new", F.lit(False))
-            .union(in_time.withColumn("is_new", F.lit(True)))
-            .groupBy(*earlier.columns)
-            .agg(F.bool_and("is_new").alias("is_new"))
+        """Append the pairs that a micro-batch completes. Repeating a ``load_id`` adds nothing."""
+        arrived = (
+            started(spans)
+            .where(has_ids())
+            .groupBy(*_SPAN)
+            .agg(epoch_ms(F.max("received_at")).alias("arrival_ms"))
+            .withColumn("arrival_hour", divide("arrival_ms", HOUR * 1000))
         )
-        scratch = self.folder.new_child("batch")
-        known = materialize(distinct, scratch)
-        self.pairs.append(self._new_pairs(known), load_id)
-        matchable = known.where(F.col("event_ms") >= self._watermark(known) - self.reach_ms)
-        self.waiting.replace_all(matchable)
-        self.waiting.reclaim()
-        scratch.discard()
-
-    def _watermark(self, spans: DataFrame) -> Column:
-        newest = spans.agg(F.coalesce(F.max("event_ms"), F.lit(0))).scalar()
-        return newest - self.allowance_ms
+        seen, delay_ms = Observation(), F.col("arrival_ms") - F.col("event_ms")
+        arrived = arrived.observe(
+            seen,
+            F.count("*").alias("spans"),
+            F.count_if(delay_ms > self.export_delay_ms).alias("overdue"),
+            F.min("event_ms").alias("earliest_ms"),
+            F.max("arrival_hour").alias("hour"),
+        )
+        with releasing_interim_tables():
+            arrived = materialize(arrived, interim_folder(spans.sparkSession, "arrived"))
+            facts = seen.get
+            if not facts["spans"]:
+                return
+            known = self._with_waiting(arrived, facts["spans"], facts["earliest_ms"])
+            self.pairs.append(self._new_pairs(known), load_id)
+            expired = self._keep_recent(arrived, facts["hour"] - self._hours_kept)
+        self.ledger.record(load_id, {"expired": expired, "overdue": facts["overdue"]})
+        if facts["overdue"]:
+            log.warning("%d spans exceeded the export delay", facts["overdue"])
+
+    def _with_waiting(self, arrived: DataFrame, count: int, earliest_ms: int) -> DataFrame:
+        """The arrivals and the waiting spans that they can meet. A resent span is not new."""
+        new = arrived.select(*_SPAN, F.lit(True).alias("is_new"))
+        if not self.waiting.partitions():
+            return new
+        traces = new.select(F.xxhash64("trace_id").alias("trace")).distinct()
+        in_reach = self.waiting.read().where(F.col("event_ms") >= earliest_ms - self.reach_ms)
+        is_same_trace = F.xxhash64("trace_id") == F.col("trace")
+        earlier = in_reach.join(broadcast_if_few(traces, count), is_same_trace, "semi")
+        both = new.union(earlier.select(*_SPAN, F.lit(False)))
+        distinct = both.groupBy(*_SPAN).agg(F.bool_and("is_new").alias("is_new"))
+        return materialize(distinct, interim_folder(arrived.sparkSession, "known"))
+
+    def _keep_recent(self, arrived: DataFrame, first_hour: int) -> int:
+        """Let the spans from ``first_hour`` on wait, and return how many others are forgotten."""
+        is_recent = F.col("arrival_hour") >= first_hour
+        self.waiting.append(arrived.where(is_recent))
+        old = [name for name in self.waiting.partitions() if int(name.split("=")[1]) < first_hour]
+        expired = self.waiting.read(old).unionByName(arrived.where(~is_recent).drop("arrival_ms"))
+        count = expired.count()
+        self.waiting.retire(old)
+        self.waiting.reclaim(old)
+        return count
 
     def _new_pairs(self, spans: DataFrame) -> DataFrame:
         """With the period in the join key, an id that is reused all day meets only near rows."""
-        period_ms, time = max(self.reach_ms, 1) * _REACHES_PER_PERIOD, F.col("event_ms")
+        period_ms, time = 2 * self.reach_ms + 1, F.col("event_ms")
         reach = (divide(time + shift, period_ms) for shift in (-self.reach_ms, self.reach_ms))
         parents = spans.select(
             "trace_id",
@@ -84,8 +132,7 @@ class CallMatcher:
         children = spans.where(F.col("parent_span_id").isNotNull())
         children = children.withColumn("period", divide(time, period_ms))
         return (
-            LargeGroups(children, ["trace_id", "parent_span_id", "period"])
-            .look_up(children, parents, F.struct("span_id", "start_ns"))
+            join_many_to_many(children, parents, ["trace_id", "parent_span_id", "period"])
             .where(F.col("service") != F.col("parent.service"))
             .where(F.abs(F.col("event_ms") - F.col("parent.event_ms")) <= self.reach_ms)
             .groupBy(
@@ -104,10 +151,15 @@ class CallMatcher:
         )
 
 
-def stream_call_pairs(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+def stream_call_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    export_delay_seconds: int = EXPORT_DELAY_SECONDS,
+    work_dir: str = "",
+) -> DataFrame:
     """Match child spans to their parents within the stream, to feed a live service map."""
     folder = job_folder(spark, "call_pairs", work_dir)
-    matcher = CallMatcher(folder)
+    matcher = CallMatcher(folder, export_delay_seconds=export_delay_seconds)
     # Spark prunes no columns through a micro-batch, so they are chosen before it.
     spans = stream_table(spark, data_dir, "spans").select(*LINK_COLUMNS)
     finish([StreamRunner(folder / "checkpoint").start(spans, matcher.match)])

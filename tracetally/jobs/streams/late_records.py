@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import json
-import logging
 from collections.abc import Sequence
-from dataclasses import asdict, replace
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracetally.functions.clock import MINUTE
+from tracetally.jobs.span_rate.replays import DELIVERY_CUTS
 from tracetally.operators.rollup import combined_measure, rollup
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS, GroupField, Measure, RollupSpec
 from tracetally.sinks.partitioned import PartitionedTable, with_day_and_hour
@@ -21,17 +20,10 @@ from tracetally.sources.rejection import accepted
 from tracetally.sources.tables import read_table
 from tracetally.sources.topics import FolderTopic
 from tracetally.storage import Folder, cached, run_folder
+from tracetally.streaming.guard import guarded
 from tracetally.streaming.lateness import EventBalance, counted_rollup
 from tracetally.streaming.runner import StreamRunner, emitted, finish
 
-log = logging.getLogger(__name__)
-
-# The default arrival times, in UTC, at which a replay begins a new delivery.
-DELIVERY_CUTS = (
-    datetime(2025, 3, 12, 15, 30),
-    datetime(2025, 3, 12, 16, 0),
-    datetime(2025, 3, 12, 16, 30),
-)
 # A reader of a live table has this many micro-batches to finish before its files are deleted.
 VERSIONS_KEPT_FOR_READERS = 60
 WEIGHT_PER_SERVICE = RollupSpec(
@@ -45,31 +37,36 @@ def usable_records(records: DataFrame, spec: RollupSpec) -> DataFrame:
 
 
 def replay_dropping_late(
-    archive: DataFrame, spec: RollupSpec, cuts: Sequence[datetime], folder: Folder
+    archive: DataFrame,
+    spec: RollupSpec,
+    cuts: Sequence[datetime],
+    folder: Folder,
+    max_ahead_seconds: int | None = None,
 ) -> tuple[DataFrame, EventBalance]:
     """Stream records delivery by delivery; return the closed windows and where the records went."""
     topic = FolderTopic(folder / "topic", archive.schema)
     runner = StreamRunner(folder / "checkpoint")
-    windows = counted_rollup(usable_records(topic.stream(), spec), spec).select(*spec.row_columns)
-    balance = EventBalance()
+    usable = usable_records(topic.stream(), spec)
+    credible = guarded(usable, F.col("event_ms"), "received_at", max_ahead_seconds)
+    windows = counted_rollup(credible, spec).select(*spec.row_columns)
     for _ in topic.replay(archive, "received_at", cuts):
-        query = runner.start_files(windows, folder / "windows")
-        finish([query])
-        balance.add_run(query)
-    balance.count_waiting(runner)
-    return emitted(windows, folder / "windows"), balance
+        runner.follow(runner.start_files(windows, folder / "windows"))
+    return emitted(windows, folder / "windows"), EventBalance.of(runner)
 
 
 def stream_late_drop(
-    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = DELIVERY_CUTS
+    spark: SparkSession,
+    data_dir: str,
+    cuts: Sequence[datetime] = DELIVERY_CUTS,
+    max_ahead_seconds: int | None = None,
 ) -> DataFrame:
     """Write each window once and never change it; report the records that came too late."""
     folder = run_folder(spark, "late_drop")
     archive = read_table(spark, data_dir, "span_records")
-    windows, balance = replay_dropping_late(archive, WEIGHT_PER_SERVICE, cuts, folder)
-    folder.remember("lateness.json", json.dumps({**asdict(balance), "dropped": balance.dropped}))
-    if balance.dropped:
-        log.warning("%d of %d records were dropped as late", balance.dropped, balance.entered)
+    windows, balance = replay_dropping_late(
+        archive, WEIGHT_PER_SERVICE, cuts, folder, max_ahead_seconds
+    )
+    balance.report(folder)
     return windows
 
 

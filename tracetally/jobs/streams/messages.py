@@ -1,4 +1,7 @@
-"""Streams over trace messages, beside the plain span rate."""
+"""Streams over trace messages, beside the plain span rate.
+
+``max_ahead_seconds`` leaves out the spans that start more than that after their message arrived.
+"""
 
 from __future__ import annotations
 
@@ -14,12 +17,18 @@ from tracetally.sources.rejection import accepted
 from tracetally.sources.span_records import span_rate
 from tracetally.sources.tables import stream_table, trace_batch_schema
 from tracetally.storage import job_folder
+from tracetally.streaming.guard import guarded
 from tracetally.streaming.runner import LARGE_STATE, drain
 
 _RATE_WINDOW = f"{RATE_WINDOW_SECONDS} seconds"
 
 
-def deduplicated_rates(batches: DataFrame) -> DataFrame:
+def _timed_spans(batches: DataFrame, arrival: str, max_ahead_seconds: int | None) -> DataFrame:
+    spans = unnest_started(batches, [arrival])
+    return watermarked(guarded(spans, F.col("event_ms"), arrival, max_ahead_seconds))
+
+
+def deduplicated_rates(batches: DataFrame, max_ahead_seconds: int | None = None) -> DataFrame:
     """The streaming span rate, counting spans equal in service, ids and start only once.
 
     Copies are merged by an aggregation and not by ``dropDuplicates``, because it merges inside
@@ -27,7 +36,7 @@ def deduplicated_rates(batches: DataFrame) -> DataFrame:
     window is part of its key, so a span is forgotten when its window closes.
     """
     return (
-        watermarked(unnest_started(batches))
+        _timed_spans(batches, "appended_at", max_ahead_seconds)
         .groupBy(F.window("event_time", _RATE_WINDOW), *span_identity())
         .count()
         .select("window", "service", ns_to_ms("start_ns").alias("event_ms"))
@@ -37,18 +46,23 @@ def deduplicated_rates(batches: DataFrame) -> DataFrame:
     )
 
 
-def stream_deduplicated_rate(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+def stream_deduplicated_rate(
+    spark: SparkSession, data_dir: str, max_ahead_seconds: int | None = None, work_dir: str = ""
+) -> DataFrame:
     """Stream the per-service rate without counting the spans of resent messages twice."""
-    messages = stream_table(spark, data_dir, "otlp_messages").select("payload")
-    rates = deduplicated_rates(accepted(decode(messages, PROTOBUF, SPAN_IDENTITY)))
+    messages = stream_table(spark, data_dir, "otlp_messages").select("appended_at", "payload")
+    batches = accepted(decode(messages, PROTOBUF, SPAN_IDENTITY))
+    rates = deduplicated_rates(batches, max_ahead_seconds)
     return drain(rates, job_folder(spark, "deduplicated_rate", work_dir), LARGE_STATE)
 
 
-def peak_rates(batches: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
+def peak_rates(
+    batches: DataFrame, window_seconds: int = MINUTE, max_ahead_seconds: int | None = None
+) -> DataFrame:
     """Feed the streaming 5-second rates into a longer window that keeps their extremes."""
     rate = span_rate(F.col("spans"))
     return (
-        watermarked(unnest_started(batches))
+        _timed_spans(batches, "received_at", max_ahead_seconds)
         .groupBy(F.window("event_time", _RATE_WINDOW), "service")
         .agg(F.count("*").alias("spans"))
         .groupBy(F.window("window", f"{window_seconds} seconds"), "service")
@@ -63,7 +77,10 @@ def peak_rates(batches: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
     )
 
 
-def stream_peak_rate_cascade(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+def stream_peak_rate_cascade(
+    spark: SparkSession, data_dir: str, max_ahead_seconds: int | None = None, work_dir: str = ""
+) -> DataFrame:
     """Stream each minute's greatest and least 5-second rate per service."""
     batches = stream_table(spark, data_dir, "trace_batches", trace_batch_schema(START_TIMES))
-    return drain(peak_rates(batches), job_folder(spark, "peak_rates", work_dir))
+    peaks = peak_rates(batches, max_ahead_seconds=max_ahead_seconds)
+    return drain(peaks, job_folder(spark, "peak_rates", work_dir))

@@ -1,21 +1,32 @@
-"""Monitors on the stream of flat spans. Each emits a result once, when it can no longer change."""
+"""Monitors on the stream of flat spans. Each emits a result once, when it can no longer change.
+
+A monitor that is resumed should be given ``max_ahead_seconds``: without it, one span from a clock
+in the far future makes all spans of later deliveries late.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracetally.functions.clock import from_epoch_ms, to_utc_clock
+from tracetally.functions.clock import from_epoch_ms, ns_to_ms, to_utc_clock
 from tracetally.operators.rollup import watermarked
 from tracetally.operators.spans import is_error, started
 from tracetally.sources.tables import stream_table
 from tracetally.storage import job_folder
+from tracetally.streaming.guard import guarded
 from tracetally.streaming.runner import LARGE_STATE, drain
 
 # Without this, all spans of a trace go through the shuffle to one task before any is merged.
 MERGE_SESSIONS_EARLY = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
 }
+_MONITORED = ("trace_id", "parent_span_id", "service", "status_code", "start_ns", "received_at")
+
+
+def _spans(spark: SparkSession, data_dir: str, max_ahead_seconds: int | None) -> DataFrame:
+    spans = stream_table(spark, data_dir, "spans").select(*_MONITORED)
+    return guarded(spans, ns_to_ms("start_ns"), "received_at", max_ahead_seconds)
 
 
 def _per_minute(spans: DataFrame) -> DataFrame:
@@ -39,9 +50,11 @@ def sliding_error_shares(spans: DataFrame, minutes: int = 5) -> DataFrame:
     )
 
 
-def stream_sliding_error_share(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+def stream_sliding_error_share(
+    spark: SparkSession, data_dir: str, max_ahead_seconds: int | None = None, work_dir: str = ""
+) -> DataFrame:
     """Stream each service's error share over the last five minutes, refreshed every minute."""
-    shares = sliding_error_shares(stream_table(spark, data_dir, "spans"))
+    shares = sliding_error_shares(_spans(spark, data_dir, max_ahead_seconds))
     return drain(shares, job_folder(spark, "error_shares", work_dir))
 
 
@@ -70,9 +83,11 @@ def spike_alerts(
     )
 
 
-def stream_spike_alerts(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+def stream_spike_alerts(
+    spark: SparkSession, data_dir: str, max_ahead_seconds: int | None = None, work_dir: str = ""
+) -> DataFrame:
     """Raise an alert when a service's span count jumps above its own recent level."""
-    alerts = spike_alerts(stream_table(spark, data_dir, "spans"))
+    alerts = spike_alerts(_spans(spark, data_dir, max_ahead_seconds))
     return drain(alerts, job_folder(spark, "spike_alerts", work_dir))
 
 
@@ -92,8 +107,10 @@ def trace_sessions(spans: DataFrame, gap_seconds: int = 30) -> DataFrame:
     )
 
 
-def stream_trace_sessions(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+def stream_trace_sessions(
+    spark: SparkSession, data_dir: str, max_ahead_seconds: int | None = None, work_dir: str = ""
+) -> DataFrame:
     """Assemble traces from the stream; emit each once no span has started for 30 seconds."""
-    sessions = trace_sessions(stream_table(spark, data_dir, "spans"))
+    sessions = trace_sessions(_spans(spark, data_dir, max_ahead_seconds))
     folder = job_folder(spark, "trace_sessions", work_dir)
     return drain(sessions, folder, LARGE_STATE | MERGE_SESSIONS_EARLY)

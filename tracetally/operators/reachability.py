@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracetally.storage import Folder, materialize, materialize_counted, run_folder
+from tracetally.storage import Folder, interim_folder, materialize, materialize_counted
 
 # A graph whose edge list is at most this large is sent to every executor.
 MAX_BROADCAST_BYTES = 16 * 2**20
@@ -22,7 +22,7 @@ def least_hops(edges: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES)
     The distinct edges are measured first. A small graph is broadcast and its nodes are shared
     out among the tasks to search from. A larger one is searched with one join per hop.
     """
-    folder = run_folder(edges.sparkSession, "reachability")
+    folder = interim_folder(edges.sparkSession, "reachability")
     edges = materialize(edges.where("source != target").distinct(), folder / "edges")
     edge_bytes = F.octet_length("source") + F.octet_length("target") + _BYTES_PER_EDGE
     if (edges.agg(F.sum(edge_bytes)).first()[0] or 0) <= max_broadcast_bytes:

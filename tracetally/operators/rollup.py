@@ -10,11 +10,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tracetally.functions.clock import from_epoch_ms, wall_clock
-from tracetally.functions.integers import divide, exact_sum, floor_to
+from tracetally.functions.clock import HOUR, from_epoch_ms, wall_clock
+from tracetally.functions.integers import WIDE, divide, exact_sum, floor_to, narrowed, wide_sum
 from tracetally.plans.rollup_spec import ALLOWANCE_SECONDS, UTC_OFFSET_HOURS, RollupSpec
 
+# The columns of a partial row that hold its number of events and their earliest time.
+EVENTS = "_events"
+_FIRST_MS = "_first_ms"
+_EXTREMES = {"max": F.max, "min": F.min}
+
 
 def watermarked(events: DataFrame, allowance_seconds: int = ALLOWANCE_SECONDS) -> DataFrame:
     """Add ``event_time``, with a watermark that trails its highest value by the allowance."""
@@ -54,15 +60,13 @@ def first_seen(utc_offset_hours: int = UTC_OFFSET_HOURS) -> Column:
 
 def combine(value: Column, method: str) -> Column:
     """Aggregate: measures, or the results of parts of one window, combined into one."""
-    return {"sum": exact_sum, "avg": exact_sum, "max": F.max, "min": F.min}[method](value)
+    return _EXTREMES.get(method, exact_sum)(value)
 
 
 def combined_measure(spec: RollupSpec) -> Column:
     """Aggregate: the measure column of ``spec`` combined by its method."""
-    result = combine(F.col(spec.measure.name), spec.measure.method)
-    if spec.measure.method == "avg":
-        result = divide(result, spec.window_seconds)
-    return result.alias(spec.measure.name)
+    total = _EXTREMES.get(spec.measure.method, wide_sum if spec.wide_sums else exact_sum)
+    return _measure_of(total(F.col(spec.measure.name)), spec)
 
 
 def rollup(events: DataFrame, spec: RollupSpec, *further: Column) -> DataFrame:
@@ -75,8 +79,70 @@ def rollup(events: DataFrame, spec: RollupSpec, *further: Column) -> DataFrame:
         events,
         spec.window_seconds,
         spec.group_names,
-        first_seen(spec.utc_offset_hours),
+        _stamp(F.min("event_ms"), spec),
         combined_measure(spec),
         *further,
         allowance_seconds=spec.allowance_seconds,
     )
+
+
+def partial_rollup(events: DataFrame, spec: RollupSpec, *keys: str) -> DataFrame:
+    """Reduce a batch to one row of :func:`partial_schema` per key, group and window.
+
+    Such rows can be merged without loss. Their ``event_ms`` is that of their latest event.
+    """
+    name, window = spec.measure.name, floor_to("event_ms", spec.window_seconds * 1000)
+    part = _EXTREMES.get(spec.measure.method, wide_sum)(F.col(name))
+    windows = events.groupBy(window.alias("_window"), *keys, *spec.group_names).agg(
+        F.min("event_ms").alias(_FIRST_MS),
+        F.max("event_ms").alias("event_ms"),
+        part.cast(WIDE).alias(name),
+        F.count("*").alias(EVENTS),
+    )
+    return windows.drop("_window")
+
+
+def partial_schema(spec: RollupSpec) -> T.StructType:
+    """The columns of a partial row."""
+    groups = "".join(f"`{name}` string, " for name in spec.group_names)
+    numbers = f"{_FIRST_MS} bigint, event_ms bigint, `{spec.measure.name}` {WIDE}, {EVENTS} bigint"
+    return T.StructType.fromDDL(groups + numbers)
+
+
+def merge_partials(partials: DataFrame, spec: RollupSpec) -> DataFrame:
+    """What :func:`rollup` gives for the events of ``partials``, with their number."""
+    name = spec.measure.name
+    merged = tumble(
+        partials,
+        spec.window_seconds,
+        spec.group_names,
+        F.min(_FIRST_MS).alias(_FIRST_MS),
+        _EXTREMES.get(spec.measure.method, F.sum)(name).alias(name),
+        F.sum(EVENTS).alias(EVENTS),
+        allowance_seconds=spec.allowance_seconds,
+    )
+    return finished(merged, spec)
+
+
+def finished(partials: DataFrame, spec: RollupSpec) -> DataFrame:
+    """Give partial rows that each cover a whole window their ``timestamp`` and final measure."""
+    total = F.col(spec.measure.name)
+    measure = _measure_of(total if spec.wide_sums else narrowed(total), spec)
+    final = {"timestamp": _stamp(F.col(_FIRST_MS), spec), spec.measure.name: measure}
+    return partials.withColumns(final).drop(_FIRST_MS)
+
+
+def _stamp(first_ms: Column, spec: RollupSpec) -> Column:
+    if spec.keeps_milliseconds:
+        return from_epoch_ms(first_ms + spec.utc_offset_hours * HOUR * 1000).alias("timestamp")
+    return wall_clock(first_ms, spec.utc_offset_hours).alias("timestamp")
+
+
+def _measure_of(total: Column, spec: RollupSpec) -> Column:
+    seconds = spec.window_seconds
+    if spec.measure.method == "avg" and spec.wide_sums:
+        total = total.cast(WIDE)
+        total = ((total - total % seconds) / seconds).cast(WIDE)
+    elif spec.measure.method == "avg":
+        total = divide(total, seconds)
+    return total.alias(spec.measure.name)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracetally.storage import materialize_counted, run_folder
+from tracetally.storage import interim_folder, materialize_counted
 
 # A group with more rows than this is spread over several tasks. A session may set another limit.
 GROUP_LIMIT_SETTING = "spark.tracetally.maxGroupRows"
@@ -18,6 +18,10 @@ MAX_BROADCAST_KEYS = 500_000
 _PROBES_AT_LIMIT = 200
 # A large group is cut into a piece per probe, up to this many. Many small pieces spread evenly.
 _MAX_PIECES = 2**17
+# Where both sides of a join repeat a key, the work is the product of their sizes. So groups count
+# as large much sooner, and their pieces are coarser, because each multiplies the other side.
+_MANY_TO_MANY_DIVISOR = 25
+_PROBES_PER_COARSE_PIECE = 100
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -25,6 +29,11 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(MAX_GROUP_ROWS)))
 
 
+def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
+    """Mark a table of key hashes for broadcast if ``at_most`` rows are few enough for that."""
+    return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
+
+
 class LargeGroups:
     """The groups of ``keys`` that are too large for one task. False if there are none.
 
@@ -32,17 +41,18 @@ class LargeGroups:
     decide only how work is divided: a group gives the same result whichever way it is treated.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        limit = group_limit(rows.sparkSession)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], both_sides: bool = False):
+        divisor = _MANY_TO_MANY_DIVISOR if both_sides else 1
+        limit = max(1, group_limit(rows.sparkSession) // divisor)
         probes = min(limit, _PROBES_AT_LIMIT)
         self._keys = list(keys)
         drawn = rows.select(*keys).sample(probes / limit, seed=0)
         sizes = drawn.groupBy(F.xxhash64(*keys).alias("_group")).count()
-        large = sizes.where(F.col("count") > probes).select(
-            "_group", F.least("count", F.lit(_MAX_PIECES)).cast("int").alias("_pieces")
-        )
-        large, self._count = materialize_counted(large, run_folder(rows.sparkSession, "groups"))
-        self._groups = F.broadcast(large) if self._count <= MAX_BROADCAST_KEYS else large
+        per_piece = min(probes, _PROBES_PER_COARSE_PIECE) if both_sides else 1
+        pieces = F.least(F.ceil(F.col("count") / per_piece), F.lit(_MAX_PIECES)).cast("int")
+        large = sizes.where(F.col("count") > probes).select("_group", pieces.alias("_pieces"))
+        large, self._count = materialize_counted(large, interim_folder(rows.sparkSession, "groups"))
+        self._groups = broadcast_if_few(large, self._count)
 
     def __bool__(self) -> bool:
         return self._count > 0
@@ -62,14 +72,36 @@ class LargeGroups:
         """
         if not self:
             return rows.join(lookup, self._keys, "left")
+        left, right = self.salted(rows, lookup, spread_by, "_salt")
+        return left.join(right, [*self._keys, "_salt"], "left").drop("_salt")
+
+    def salted(
+        self, rows: DataFrame, others: DataFrame, spread_by: Column | str, salt: str
+    ) -> list[DataFrame]:
+        """Add the column ``salt``: one piece of its group to a row, every piece to ``others``."""
         pieces = F.coalesce("_pieces", F.lit(1))
         one_piece = F.pmod(F.xxhash64(spread_by), pieces).cast("int")
         every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-        left, right = (
-            self._match(side, "left").withColumn("_salt", salt).drop("_group", "_pieces")
-            for side, salt in ((rows, one_piece), (lookup, every_piece))
-        )
-        return left.join(right, [*self._keys, "_salt"], "left").drop("_salt")
+        return [
+            self._match(side, "left").withColumn(salt, value).drop("_group", "_pieces")
+            for side, value in ((rows, one_piece), (others, every_piece))
+        ]
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self._groups, F.xxhash64(*self._keys) == F.col("_group"), how)
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be very common on either side, or on both.
+
+    A group that is large on both sides becomes a grid, each cell with one piece of either side.
+    """
+    in_left, in_right = (LargeGroups(side, keys, both_sides=True) for side in (left, right))
+    left_row, right_row, salts = F.struct(*left.columns), F.struct(*right.columns), []
+    if in_left:
+        salts.append("_left_salt")
+        left, right = in_left.salted(left, right, left_row, salts[-1])
+    if in_right:
+        salts.append("_right_salt")
+        right, left = in_right.salted(right, left, right_row, salts[-1])
+    return left.join(right, [*keys, *salts]).drop(*salts)

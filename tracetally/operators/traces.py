@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 
 from tracetally.operators import trace_batches
 from tracetally.operators.ordered import with_earlier_max
-from tracetally.operators.skew import MAX_BROADCAST_KEYS, LargeGroups, group_limit
+from tracetally.operators.skew import LargeGroups, broadcast_if_few, group_limit
 from tracetally.operators.spans import first_copies, labelled
-from tracetally.storage import materialize, materialize_counted, run_folder
+from tracetally.storage import interim_folder, materialize, materialize_counted
 
 cloudpickle.register_pickle_by_value(trace_batches)
 
@@ -67,7 +67,8 @@ def per_trace(
     kept = ["parent_span_id", *columns]
     result = logic(first_copies(ordinary, *kept), _LinksInTask())
     if large is not None:
-        spread = materialize(first_copies(large, *kept), run_folder(spans.sparkSession, "traces"))
+        folder = interim_folder(spans.sparkSession, "traces")
+        spread = materialize(first_copies(large, *kept), folder)
         result = result.unionByName(logic(spread, _LinksAcrossTasks()))
     return result
 
@@ -121,7 +122,8 @@ class _LinksAcrossTasks:
         named = spans.select(*_SIBLINGS).toDF(*_SPAN).distinct()
         flagged = spans.join(named.withColumn("is_leaf", F.lit(False)), _SPAN, "left")
         flagged = flagged.fillna({"is_leaf": True})
-        flagged, inner_count = materialize_counted(flagged, run_folder(spark, "spans"), is_inner)
+        folder = interim_folder(spark, "spans")
+        flagged, inner_count = materialize_counted(flagged, folder, is_inner)
         inner = flagged.where(is_inner).drop("is_leaf")
         if inner_count <= group_limit(spark):
             answers = _LinksInTask().with_top(inner.repartition("trace_id"), *columns)
@@ -160,7 +162,7 @@ class _LinksAcrossTasks:
         appends what ``next`` knows, so a depth of d takes about log2(d) passes. A pass finishes
         the highest unfinished span of any walk that ends, so if it finishes none, cycles are left.
         """
-        folder = run_folder(spans.sparkSession, "walk")
+        folder = interim_folder(spans.sparkSession, "walk")
         goes_on = F.col("next").isNotNull()
         latest = spans.select(
             *_SPAN,
@@ -194,9 +196,9 @@ class _LinksAcrossTasks:
     def _jump(self, walking: DataFrame, at_most: int, known: Sequence[DataFrame]) -> DataFrame:
         """One pass over ``at_most`` unfinished spans. A span whose ``next`` is missing is done."""
         ahead = reduce(DataFrame.union, known)
-        if at_most <= MAX_BROADCAST_KEYS:
-            wanted = walking.select(F.xxhash64("trace_id", "next").alias("_key"))
-            ahead = ahead.join(F.broadcast(wanted), F.xxhash64(*_SPAN) == F.col("_key"), "semi")
+        wanted = walking.select(F.xxhash64("trace_id", "next").alias("_key")).distinct()
+        is_wanted = F.xxhash64(*_SPAN) == F.col("_key")
+        ahead = ahead.join(broadcast_if_few(wanted, at_most), is_wanted, "semi")
         ahead = ahead.select(*_SPAN, F.struct("depth", "top", "next").alias("_ahead"))
         return self._look_up(walking, "next", ahead).select(
             *_SPAN,

@@ -4,20 +4,16 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from importlib import resources
 
 from tracetally.plans.errors import ConfigError
-from tracetally.plans.rollup_spec import (
-    ALLOWANCE_SECONDS,
-    UTC_OFFSET_HOURS,
-    GroupField,
-    Measure,
-    RollupSpec,
-    check_window,
-    is_integer,
-)
-from tracetally.plans.table_spec import SortKey, TableColumn, TableSpec
+from tracetally.plans.names import unused_name
+from tracetally.plans.rollup_spec import GroupField, Measure, RollupSpec, check_window, is_integer
+from tracetally.plans.sort_keys import SortKey
+from tracetally.plans.table_spec import TableColumn, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +35,8 @@ class Connection:
 class JobConfig:
     """A rollup and the table that its rows go to.
 
-    With ``max_ahead_seconds``, a stream of trace messages ignores the spans that start more than
-    that after their message arrived.
+    With ``max_ahead_seconds``, a stream ignores the events whose time is more than that after
+    their own arrival.
     """
 
     rollup: RollupSpec
@@ -55,25 +51,52 @@ class JobConfig:
 
     @classmethod
     def from_json(cls, text: str | None) -> JobConfig:
-        """Validate a config; raise :class:`ConfigError` for its first fault."""
-        document = _document(text)
-        rollup = _rollup(document)
-        db = document.get("db") or {}
-        if not isinstance(db, dict):
-            raise ConfigError("table", "db is not a JSON object")
-        settings = {name: db[name] for name in Connection.__annotations__ if db.get(name)}
-        table = _table(document, db)
-        return cls(rollup, table, Connection(**settings), document.get("maxAheadSeconds"))
+        """Validate a config; raise :class:`ConfigError` for its first fault or flaw."""
+        config, flaws = read_config(text)
+        if flaws:
+            raise flaws[0]
+        return config
 
 
-def parse_rollup(text: str | None) -> RollupSpec:
-    """Validate what a config computes, leaving aside how its table is stored."""
-    return _rollup(_document(text))
+def read_config(text: str | None) -> tuple[JobConfig, list[ConfigError]]:
+    """A config that can run, and its flaws.
+
+    A fault in what is computed raises :class:`ConfigError`. A flaw is a setting of the clock or
+    the table that cannot be followed, such as an unknown type; its default takes its place.
+    """
+    document, flaws = _document(text), []
+    rollup = _rollup(document)
+    with _noting(flaws):
+        allowance = document.get("allowanceSeconds", rollup.allowance_seconds)
+        rollup = replace(rollup, allowance_seconds=allowance)
+    with _noting(flaws):
+        offset = document.get("utcOffsetHours", rollup.utc_offset_hours)
+        rollup = replace(rollup, utc_offset_hours=offset)
+
+    db = document.get("db") or {}
+    if not isinstance(db, dict):
+        flaws.append(ConfigError("table", "db is not a JSON object"))
+        db = {}
+    table = _table(_objects(document, "dbFields"), db, flaws)
+    time, measure = table.columns[0], table.columns[-1]
+    rollup = replace(
+        rollup, keeps_milliseconds=time.stored_as.digits > 0, wide_sums=measure.type != "Int64"
+    )
+    settings = {name: str(db[name]) for name in Connection.__annotations__ if db.get(name)}
+    config = JobConfig(rollup, table, Connection(**settings))
+    with _noting(flaws):
+        config = replace(config, max_ahead_seconds=document.get("maxAheadSeconds"))
+    return config, flaws
+
+
+def shipped_document(name: str) -> dict:
+    """The members of one of the configs ``<name>.json`` that come with the library."""
+    return json.loads(resources.files(__package__).joinpath(f"{name}.json").read_text())
 
 
 def shipped_config(name: str) -> JobConfig:
-    """One of the configs ``<name>.json`` that come with the library."""
-    return JobConfig.from_json(resources.files(__package__).joinpath(f"{name}.json").read_text())
+    """One of the configs that come with the library."""
+    return JobConfig.from_json(json.dumps(shipped_document(name)))
 
 
 def span_rate_config() -> JobConfig:
@@ -81,10 +104,18 @@ def span_rate_config() -> JobConfig:
     return shipped_config("span_rate")
 
 
+@contextmanager
+def _noting(flaws: list[ConfigError]) -> Iterator[None]:
+    try:
+        yield
+    except ConfigError as flaw:
+        flaws.append(flaw)
+
+
 def _document(text: str | None) -> dict:
     try:
         document = json.loads(text or "", parse_constant=_refuse_constant)
-    except ValueError as error:
+    except (ValueError, RecursionError) as error:
         raise ConfigError("not_json", str(error)) from error
     if not isinstance(document, dict):
         raise ConfigError("not_json", "the config is not a JSON object")
@@ -119,8 +150,6 @@ def _rollup(document: dict) -> RollupSpec:
         window_seconds=document["windowSeconds"],
         measure=Measure("measure", last.get("path"), last.get("aggregateMethod")),
         groups=tuple(GroupField(f"group_{n}", item.get("path")) for n, item in enumerate(grouping)),
-        allowance_seconds=document.get("allowanceSeconds", ALLOWANCE_SECONDS),
-        utc_offset_hours=document.get("utcOffsetHours", UTC_OFFSET_HOURS),
     )
     declared, needed = len(_list(document, "dbFields")), len(spec.row_columns)
     if declared != needed:
@@ -128,12 +157,25 @@ def _rollup(document: dict) -> RollupSpec:
     return spec
 
 
-def _table(document: dict, db: dict) -> TableSpec:
-    columns = _objects(document, "dbFields")
-    return TableSpec(
-        name=db.get("table", "rollup"),
-        columns=tuple(TableColumn(column.get("field"), column.get("type")) for column in columns),
-        order_by=tuple(SortKey.parse(key) for key in _list(db, "orderBy")),
-        ttl_days=db.get("ttl"),
-        shards=db.get("shards", DEFAULT_CLUSTER_SHARDS) if db.get("cluster") else 1,
-    )
+def _table(declared: list[dict], db: dict, flaws: list[ConfigError]) -> TableSpec:
+    """Start from a table that can hold any rollup, and apply the declarations one by one."""
+    wanted = [str(column.get("field")) for column in declared]
+    types = ["DateTime", *["String"] * (len(declared) - 2), "Int64"]
+    defaults = (TableColumn(unused_name(f"column_{n}", wanted), t) for n, t in enumerate(types))
+    table = TableSpec("rollup", tuple(defaults))
+    for number, column in enumerate(declared):
+        for change in ({"name": column.get("field")}, {"type": column.get("type")}):
+            with _noting(flaws):
+                columns = list(table.columns)
+                columns[number] = replace(columns[number], **change)
+                table = replace(table, columns=tuple(columns))
+    for text in _list(db, "orderBy"):
+        with _noting(flaws):
+            key = SortKey.parse(text, table.column_kinds)
+            table = replace(table, order_by=(*table.order_by, key))
+    shards = db.get("shards", DEFAULT_CLUSTER_SHARDS) if db.get("cluster") else 1
+    settings = {"name": db.get("table", table.name), "ttl_days": db.get("ttl"), "shards": shards}
+    for name, value in settings.items():
+        with _noting(flaws):
+            table = replace(table, **{name: value})
+    return table

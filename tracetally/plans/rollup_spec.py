@@ -58,13 +58,19 @@ class Measure:
 
 @dataclass(frozen=True)
 class RollupSpec:
-    """One measure per group and epoch-aligned tumbling window of event time."""
+    """One measure per group and epoch-aligned tumbling window of event time.
+
+    Rows are stamped in whole seconds unless ``keeps_milliseconds``. A sum beyond 64 bits fails
+    the job, unless ``wide_sums`` makes the measure a decimal for the table's type to judge.
+    """
 
     window_seconds: int
     measure: Measure
     groups: tuple[GroupField, ...] = ()
     allowance_seconds: int = ALLOWANCE_SECONDS
     utc_offset_hours: int = UTC_OFFSET_HOURS
+    keeps_milliseconds: bool = False
+    wide_sums: bool = False
 
     def __post_init__(self) -> None:
         check_window(self.window_seconds)

@@ -3,30 +3,18 @@
 from __future__ import annotations
 
 import json
-import re
 from dataclasses import asdict, dataclass
 
+from tracetally.plans.column_types import TIME, ColumnType, column_type
 from tracetally.plans.errors import ConfigError
+from tracetally.plans.names import folder_name, unused_name
 from tracetally.plans.rollup_spec import is_integer
+from tracetally.plans.sort_keys import SortKey
 
-# The column types that a config may declare, and the Spark type each is stored as.
-COLUMN_TYPES = {
-    "DateTime": "timestamp_ntz",
-    "DateTime64(6)": "timestamp_ntz",
-    "LowCardinality(String)": "string",
-    "String": "string",
-    "Int64": "bigint",
-}
-RESERVED_NAMES = ("day", "shard", "generation", "load_id")
 
-_IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
-_SORT_KEY = re.compile(r"\s*(-?)\s*(?:toUnixTimestamp\((\w+)\)|(\w+))\s*")
-
-
-def check_identifier(name: object) -> None:
-    """Refuse a name that is not safe inside a path or a SQL statement."""
-    if not isinstance(name, str) or not _IDENTIFIER.fullmatch(name):
-        raise ConfigError("table", f"{name!r} is not a plain identifier")
+def _check_name(name: object) -> None:
+    if not isinstance(name, str) or not name or not name.isprintable():
+        raise ConfigError("table", f"{name!r} is not a name")
 
 
 @dataclass(frozen=True)
@@ -37,32 +25,12 @@ class TableColumn:
     type: str
 
     def __post_init__(self) -> None:
-        check_identifier(self.name)
-        if self.name.lower() in RESERVED_NAMES:
-            raise ConfigError("table", f"{self.name!r} is reserved for the table's layout")
-        if not isinstance(self.type, str) or self.type not in COLUMN_TYPES:
-            raise ConfigError("table", f"column {self.name} has the unknown type {self.type!r}")
+        _check_name(self.name)
+        column_type(self.type)
 
     @property
-    def spark_type(self) -> str:
-        return COLUMN_TYPES[self.type]
-
-
-@dataclass(frozen=True)
-class SortKey:
-    """One column of a table's sort order."""
-
-    column: str
-    descending: bool = False
-
-    @classmethod
-    def parse(cls, text: object) -> SortKey:
-        """Read ``name`` or ``toUnixTimestamp(name)``; a leading minus means descending."""
-        match = _SORT_KEY.fullmatch(text) if isinstance(text, str) else None
-        if not match:
-            raise ConfigError("table", f"{text!r} is not a supported sort key")
-        minus, converted, plain = match.groups()
-        return cls(converted or plain, descending=bool(minus))
+    def stored_as(self) -> ColumnType:
+        return column_type(self.type)
 
 
 @dataclass(frozen=True)
@@ -76,14 +44,14 @@ class TableSpec:
     shards: int = 1
 
     def __post_init__(self) -> None:
-        check_identifier(self.name)
-        if not self.columns or self.columns[0].spark_type != "timestamp_ntz":
-            raise ConfigError("table", "the first column must hold the time")
+        _check_name(self.name)
+        is_time = [column.stored_as.kind == TIME for column in self.columns]
+        if is_time[:1] != [True] or any(is_time[1:]):
+            raise ConfigError("table", "the first column, and no other, must hold the time")
         if len({name.lower() for name in self.column_names}) < len(self.columns):
             raise ConfigError("table", "two columns have the same name")
         for key in self.order_by:
-            if key.column not in self.column_names:
-                raise ConfigError("table", f"the sort key {key.column!r} is not a column")
+            key.in_spark_sql(self.column_kinds)
         if self.ttl_days is not None and (not is_integer(self.ttl_days) or self.ttl_days < 0):
             raise ConfigError("table", f"{self.ttl_days!r} is not a time to live in days")
         if not is_integer(self.shards) or self.shards < 1:
@@ -93,10 +61,23 @@ class TableSpec:
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]
 
+    @property
+    def column_kinds(self) -> dict[str, str]:
+        return {column.name: column.stored_as.kind for column in self.columns}
+
     @property
     def time_column(self) -> str:
         return self.columns[0].name
 
+    @property
+    def day_column(self) -> str:
+        """The name of the partition column: ``day``, unless a declared column has that name."""
+        return unused_name("day", self.column_names)
+
+    @property
+    def folder_name(self) -> str:
+        return folder_name(self.name)
+
     def to_json(self) -> str:
         """The declaration as it is stored with the table."""
         return json.dumps(asdict(self), indent=2)
@@ -106,5 +87,5 @@ class TableSpec:
         """Read what :meth:`to_json` wrote."""
         members = json.loads(text)
         members["columns"] = tuple(TableColumn(**column) for column in members["columns"])
-        members["order_by"] = tuple(SortKey(**key) for key in members["order_by"])
+        members["order_by"] = tuple(SortKey(*key.values()) for key in members["order_by"])
         return cls(**members)

@@ -5,12 +5,23 @@ ClickHouse's JDBC jar has to be on Spark's class path.
 
 from __future__ import annotations
 
+import math
+import re
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tracetally.plans.column_types import TEXT, TIME
 from tracetally.plans.errors import ConfigError
 from tracetally.plans.job_config import Connection
-from tracetally.plans.table_spec import SortKey, TableSpec, check_identifier
-from tracetally.sinks.target import bind
+from tracetally.plans.names import quoted
+from tracetally.plans.sort_keys import SortKey
+from tracetally.plans.table_spec import TableSpec
+from tracetally.sinks.binding import bind
+from tracetally.storage import cached
 
 # The statements that create the table that stores the rows, and the one that spans its shards.
 # A hash of the whole row spreads a busy group evenly, and sends a repeated row to the same shard.
@@ -25,6 +36,9 @@ CREATE TABLE IF NOT EXISTS {database}.{name} ON CLUSTER {cluster} AS {database}.
 ENGINE = Distributed({cluster}, {database}, {storage}, cityHash64({columns}))"""
 
 ROWS_PER_INSERT = 100_000
+# The connection property that names an insert. The server drops one whose name it has seen.
+TOKEN_PROPERTY = "clickhouse_setting_insert_deduplication_token"
+_PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
 class DatabaseTable:
@@ -34,7 +48,8 @@ class DatabaseTable:
         if not connection.host:
             raise ConfigError("table", "db.host is needed to write to a database")
         for name in filter(None, (connection.database, connection.cluster)):
-            check_identifier(name)
+            if not _PLAIN_NAME.fullmatch(name):
+                raise ConfigError("table", f"{name!r} is not a plain identifier")
         self.spec = spec
         self.connection = connection
         self.writers = writers
@@ -42,18 +57,19 @@ class DatabaseTable:
     @property
     def storage_name(self) -> str:
         """In a cluster the plain name belongs to the table that spans the shards."""
-        return f"{self.spec.name}_local" if self.connection.cluster else self.spec.name
+        return _identifier(self.spec.name + ("_local" if self.connection.cluster else ""))
 
     def create_statements(self) -> list[str]:
         """The statements that create the table if it is absent."""
         spec, cluster, database = self.spec, self.connection.cluster, self.connection.database
-        expiry = f"\nTTL toDateTime({spec.time_column}) + INTERVAL {spec.ttl_days} DAY DELETE"
+        time = _identifier(spec.time_column)
+        expiry = f"\nTTL toDateTime({time}) + INTERVAL {spec.ttl_days} DAY DELETE"
         storage = _STORAGE_TABLE.format(
             table=f"{database}.{self.storage_name}",
             on_cluster=f" ON CLUSTER {cluster}" if cluster else "",
-            columns=", ".join(f"{column.name} {column.type}" for column in spec.columns),
+            columns=", ".join(f"{_identifier(c.name)} {c.type}" for c in spec.columns),
             engine="ReplicatedMergeTree" if cluster else "MergeTree",
-            time=spec.time_column,
+            time=time,
             order=", ".join(map(self._sort_expression, spec.order_by)) or "tuple()",
             ttl="" if spec.ttl_days is None else expiry,
             deduplication=f"{'' if cluster else 'non_'}replicated_deduplication_window",
@@ -63,9 +79,9 @@ class DatabaseTable:
         spanning = _SPANNING_TABLE.format(
             cluster=cluster,
             database=database,
-            name=spec.name,
+            name=_identifier(spec.name),
             storage=self.storage_name,
-            columns=", ".join(spec.column_names),
+            columns=", ".join(map(_identifier, spec.column_names)),
         )
         return [storage, spanning]
 
@@ -75,20 +91,36 @@ class DatabaseTable:
             options = self.jdbc_options(query="SELECT 1 AS done", sessionInitStatement=statement)
             spark.read.format("jdbc").options(**options).load().first()
 
-    def blocks(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows so that the same rows always give the same insert blocks.
+    def blocks(self, rows: DataFrame, load_id: str) -> dict[str, DataFrame]:
+        """Cut rows into single inserts, each under a token made of ``load_id`` and its number.
 
-        The server drops a block that it has seen before, so a repeated micro-batch adds nothing.
+        The same rows always give the same blocks, so a repeated micro-batch adds nothing, while
+        equal rows of another load, such as a second instance's, add up.
         """
-        names = self.spec.column_names
-        return bind(rows, self.spec).repartition(self.writers, *names).sortWithinPartitions(*names)
+        bound, names = bind(rows, self.spec), list(map(quoted, self.spec.column_names))
+        count = math.ceil(bound.count() / ROWS_PER_INSERT)
+        parts = (bound.where(F.pmod(F.hash(*names), count) == number) for number in range(count))
+        return {
+            f"{load_id}-{number}": part.repartition(1).sortWithinPartitions(*names)
+            for number, part in enumerate(parts)
+        }
 
     def insert(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Append rows given by position. Repeats are told by content, not by ``load_id``."""
-        options = self.jdbc_options(
-            dbtable=self.spec.name, batchsize=str(ROWS_PER_INSERT), isolationLevel="NONE"
-        )
-        self.blocks(rows).write.format("jdbc").options(**options).mode("append").save()
+        """Append rows given by position. Repeating a ``load_id`` adds nothing."""
+
+        @inheritable_thread_target(rows.sparkSession)
+        def send(token: str, block: DataFrame) -> None:
+            block.write.format("jdbc").options(**self.insert_options(token)).mode("append").save()
+
+        with cached(rows), ThreadPoolExecutor(self.writers) as pool:
+            blocks = self.blocks(rows, load_id or uuid.uuid4().hex)
+            list(pool.map(send, blocks, blocks.values()))
+
+    def insert_options(self, token: str) -> dict[str, str]:
+        """A block is sent in one batch: a second batch under the same token would be dropped."""
+        table = _identifier(self.spec.name)
+        options = self.jdbc_options(dbtable=table, batchsize=str(2**31 - 1), isolationLevel="NONE")
+        return options | {TOKEN_PROPERTY: token}
 
     def jdbc_options(self, **further: str) -> dict[str, str]:
         """The options of Spark's JDBC source for this connection."""
@@ -98,9 +130,15 @@ class DatabaseTable:
 
     def _sort_expression(self, key: SortKey) -> str:
         """A sort key descends by being negated, which only numbers and times allow."""
+        kinds = self.spec.column_kinds
+        text = _identifier(key.expression) if key.expression in kinds else key.expression
         if not key.descending:
-            return key.column
-        kind = self.spec.columns[self.spec.column_names.index(key.column)].spark_type
-        if kind == "string":
-            raise ConfigError("table", f"the database cannot sort {key.column} descending")
-        return f"-toUnixTimestamp({key.column})" if kind == "timestamp_ntz" else f"-{key.column}"
+            return text
+        kind, _ = key.in_spark_sql(kinds)
+        if kind == TEXT:
+            raise ConfigError("table", f"the database cannot sort {text} descending")
+        return f"-toUnixTimestamp({text})" if kind == TIME else f"-{text}"
+
+
+def _identifier(name: str) -> str:
+    return name if _PLAIN_NAME.fullmatch(name) else "`" + re.sub(r"[`\\]", r"\\\g<0>", name) + "`"

@@ -46,14 +46,14 @@ class Intake:
             self._rows.write.partitionBy(*self._partition_by).parquet(self.folder.path)
         return self.accepted()
 
-    def start(self, runner: StreamRunner, keep_days: int | None = None) -> StreamingQuery:
+    def start(self, runner: StreamRunner) -> StreamingQuery:
         """Append a stream to the folder, each row exactly once across restarts."""
         runner = runner.with_settings(_WRITE_SETTINGS)
-        return runner.start_files(self._rows, self.folder, self._partition_by, keep_days)
+        return runner.start_files(self._rows, self.folder, self._partition_by)
 
-    def accepted(self, streaming: bool = False) -> DataFrame:
-        """The usable rows written so far, or a stream that follows them."""
-        return self._read(streaming).where("outcome = 'accepted'").drop("outcome", REJECTED)
+    def accepted(self) -> DataFrame:
+        """The usable rows written so far."""
+        return self._read().where("outcome = 'accepted'").drop("outcome", REJECTED)
 
     def quarantined(self) -> DataFrame:
         """The input that was set aside, unchanged, with its ``reason``."""
@@ -63,6 +63,6 @@ class Intake:
         """What the reader made of all rows, usable or not."""
         return self._read().drop("outcome", REJECTED)
 
-    def _read(self, streaming: bool = False) -> DataFrame:
-        reader = self.folder.spark.readStream if streaming else self.folder.spark.read
-        return reader.schema(self._rows.schema.toNullable()).parquet(self.folder.path)
+    def _read(self) -> DataFrame:
+        reader = self.folder.spark.read.schema(self._rows.schema.toNullable())
+        return reader.parquet(self.folder.path)

@@ -8,6 +8,9 @@ An append adds a load to the partition's newest generation, unless a load of tha
 already. A replacement adds the next generation, and readers see only the newest. A partition is
 therefore always wholly old or wholly new, and nothing has to be deleted first.
 
+A plain Parquet reader knows nothing of generations. So before one is superseded, it gets a marker
+file that is no Parquet: a plain read is right while no old files exist, and fails if any do.
+
 This needs storage that renames folders atomically, and one writer per partition at a time.
 """
 
@@ -21,10 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tracetally.plans.names import quoted, unused_name
 from tracetally.storage import Folder, OwnFolder, no_rows
 
 # Tasks that may share a partition even if it is too small for Spark to split.
 _LEAST_WRITERS = 16
+_MARKER_LOAD = "superseded"
+_MARKER_FILE = "old-rows-here-read-only-the-newest-generation.parquet"
+_MARKER_TEXT = b"This generation was replaced. `tracetally files` lists the current ones.\n"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -51,12 +58,19 @@ class PartitionedTable:
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
         self.shards = shards
+        self._shard_key, self._generation_key, self._load_key = (
+            unused_name(name, schema.names) for name in ("shard", "generation", "load_id")
+        )
         self._own_paths: set[str] = set()
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
         return [name for name in self._partitions_in(self.folder) if self._contents(name)[1]]
 
+    def current(self) -> list[str]:
+        """The folders that hold the table's rows as they are now, for any Parquet reader."""
+        return [self._generation(name, self._newest(name)).path for name in self.partitions()]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to. Partition values must be dates or numbers."""
         steps = (F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in self.partition_by)
@@ -70,19 +84,19 @@ class PartitionedTable:
         paths = [self._generation(name, number).path for name, number in newest if number >= 0]
         schema = T.StructType(list(self.schema.fields))
         if with_shard:
-            schema.add("shard", T.IntegerType())
+            schema.add(self._shard_key, T.IntegerType())
         if not paths:
             return no_rows(self.folder.spark, schema)
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        rows = reader.parquet(*paths).select(*schema.names)
-        return rows.fillna({"shard": 0}) if with_shard else rows
+        rows = reader.parquet(*paths, pathGlobFilter="part-*").select(*map(quoted, schema.names))
+        return rows.fillna({self._shard_key: 0}) if with_shard else rows
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows. Repeating a call with the same ``load_id`` adds only what is still missing."""
         with self._staged(rows) as staged:
             for name, files in staged.items():
                 generation = self._generation(name, max(self._newest(name), 0))
-                load = generation / f"load_id={load_id or uuid.uuid4().hex}"
+                load = self._load(generation, load_id or uuid.uuid4().hex)
                 # A named load is the proof that it took place, so it is never reclaimed.
                 if not load_id:
                     self._claim(self.folder / name, generation, load)
@@ -90,12 +104,6 @@ class PartitionedTable:
                     continue
                 files.move_to(load)
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the whole table."""
-        with self._staged(rows) as staged:
-            for name in {*self.partitions(), *staged}:
-                self._add_generation(name, staged.get(name), uuid.uuid4().hex)
-
     def rewrite(
         self,
         partitions: Iterable[str],
@@ -129,8 +137,10 @@ class PartitionedTable:
         for name in self._partitions_in(self.folder) if partitions is None else partitions:
             for number in self._generations(name)[: -1 - spared]:
                 generation = self._generation(name, number)
-                for load_id in generation.values("load_id"):
-                    self._discard_if_own(generation / f"load_id={load_id}")
+                for load_id in self._loads(generation):
+                    self._discard_if_own(self._load(generation, load_id))
+                if not self._loads(generation):
+                    self._discard_if_own(self._load(generation, _MARKER_LOAD))
                 if not generation.holds("*"):
                     self._discard_if_own(generation)
             if not (self.folder / name).holds("*/*"):
@@ -143,21 +153,26 @@ class PartitionedTable:
             for name in self._partitions_in(self.folder)
             for number in self._generations(name)[:-1]
         )
-        return [folder.path for folder in older if folder.values("load_id")]
+        return [folder.path for folder in older if self._loads(folder)]
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Merge small partitions into few files, and split a large one over many tasks."""
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
+            return rows
+        pieces = rows.withColumn("_piece", F.pmod(self._row_hash(), F.lit(_LEAST_WRITERS)))
+        return pieces.hint("rebalance", *self.partition_by, "_piece").drop("_piece")
+
+    def _row_hash(self) -> Column:
+        return F.hash(*map(quoted, self.schema.names))
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[dict[str, OwnFolder]]:
         """Write ``rows`` next to the table, and give each partition's folder of files."""
-        rows, folders = rows.select(*self.schema.names), self.partition_by
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            # Merges small partitions into few files and splits a large one over many tasks.
-            piece = F.pmod(F.hash(*rows.columns), F.lit(_LEAST_WRITERS))
-            rows = rows.withColumn("_piece", piece).hint("rebalance", *folders, "_piece")
-            rows = rows.drop("_piece")
+        rows, folders = self._dealt(rows.select(*map(quoted, self.schema.names))), self.partition_by
         if self.shards > 1:
             # Drawn after the last shuffle, so a task that is run again cannot lose or double rows.
-            rows = rows.withColumn("shard", (F.rand() * self.shards).cast("int"))
-            folders = [*folders, "shard"]
+            rows = rows.withColumn(self._shard_key, (F.rand() * self.shards).cast("int"))
+            folders = [*folders, self._shard_key]
         staging = self.folder.new_child("_staging")
         try:
             ordered = rows.sortWithinPartitions(*folders, *self.sort_by)
@@ -167,15 +182,25 @@ class PartitionedTable:
             staging.discard()
 
     def _add_generation(self, partition: str, files: OwnFolder | None, load_id: str) -> None:
-        generation = self._generation(partition, self._newest(partition) + 1)
-        self._claim(self.folder / partition, generation, generation / f"load_id={load_id}")
+        number, loads = self._contents(partition)
+        if loads:
+            self._mark_superseded(self._generation(partition, number))
+        generation = self._generation(partition, number + 1)
+        self._claim(self.folder / partition, generation, self._load(generation, load_id))
         if files is None:
             generation.create()
             return
         draft = self.folder.new_child("_staging")
-        files.move_to(draft / f"load_id={load_id}")
+        files.move_to(self._load(draft, load_id))
         draft.move_to(generation)
 
+    def _mark_superseded(self, generation: Folder) -> None:
+        marker = self._load(generation, _MARKER_LOAD)
+        self._claim(marker)
+        file = (marker / f"{self._shard_key}=0" if self.shards > 1 else marker) / _MARKER_FILE
+        if not file.exists():
+            file.write_file(_MARKER_TEXT)
+
     def _claim(self, *folders: Folder) -> None:
         """Note which of the folders that are about to be written to will be made by this object."""
         self._own_paths.update(folder.path for folder in folders if not folder.exists())
@@ -192,21 +217,27 @@ class PartitionedTable:
         return [name.rstrip("/") for name in names]
 
     def _generation(self, partition: str, number: int) -> Folder:
-        return self.folder / f"{partition}/generation={number}"
+        return self.folder / f"{partition}/{self._generation_key}={number}"
 
     def _generations(self, partition: str) -> list[int]:
-        return sorted(map(int, (self.folder / partition).values("generation")))
+        return sorted(map(int, (self.folder / partition).values(self._generation_key)))
 
     def _newest(self, partition: str) -> int:
         return max(self._generations(partition), default=-1)
 
     def _contents(self, partition: str) -> tuple[int, list[str]]:
         number = self._newest(partition)
-        return number, self._generation(partition, number).values("load_id")
+        return number, self._loads(self._generation(partition, number))
+
+    def _load(self, generation: Folder, load_id: str) -> Folder:
+        return generation / f"{self._load_key}={load_id}"
+
+    def _loads(self, generation: Folder) -> list[str]:
+        return [name for name in generation.values(self._load_key) if name != _MARKER_LOAD]
 
     def _has_load(self, partition: str, load_id: str) -> bool:
         """Older generations count too: a load may have been compacted before it is repeated."""
-        return (self.folder / partition).holds(f"generation=*/load_id={load_id}")
+        return (self.folder / partition).holds(f"*/{self._load_key}={load_id}")
 
 
 def with_day_and_hour(rows: DataFrame, time_column: str) -> DataFrame:

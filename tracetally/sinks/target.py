@@ -2,59 +2,57 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracetally.functions.clock import HOUR, epoch_ms, from_epoch_ms, wall_clock
+from tracetally.functions.clock import HOUR, epoch_ms, from_epoch_ms, moment
 from tracetally.functions.integers import floor_to
 from tracetally.plans.errors import ConfigError
+from tracetally.plans.names import quoted
 from tracetally.plans.rollup_spec import RollupSpec
-from tracetally.plans.table_spec import TableColumn, TableSpec
+from tracetally.plans.table_spec import TableSpec
+from tracetally.sinks.binding import bind, fits, named
+from tracetally.sinks.loads import Loads
 from tracetally.sinks.partitioned import PartitionedTable
-from tracetally.storage import Folder, materialize
+from tracetally.storage import Folder, cached, materialize, scratch_folder
 
 DECLARATION_FILE = "_table.json"
 
 
-def bind(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Give ``rows`` the declared names and types, by position."""
-    if len(rows.columns) != len(spec.columns):
-        raise ConfigError(
-            "columns",
-            f"table {spec.name} has {len(spec.columns)} columns, the rows {len(rows.columns)}",
-        )
-    return rows.toDF(*spec.column_names).select(*map(_as_declared, spec.columns))
-
-
-def _as_declared(column: TableColumn) -> Column:
-    value = F.col(column.name).cast(column.spark_type)
-    if column.type == "DateTime":
-        value = wall_clock(epoch_ms(value), utc_offset_hours=0)
-    return value.alias(column.name)
-
-
 class TargetTable(PartitionedTable):
     """A table with declared columns, daily partitions, a sort order and a time to live.
 
-    Get one with :meth:`create` or :meth:`open`; the declaration is stored with the table.
+    Get one with :meth:`create` or :meth:`open`; the declaration is stored with the table. Rows
+    that the declared types cannot hold are kept as :meth:`misfits`, or fail a ``strict`` table.
     """
 
-    def __init__(self, folder: Folder, spec: TableSpec):
-        columns = ", ".join(f"`{column.name}` {column.spark_type}" for column in spec.columns)
-        order = [(F.desc if key.descending else F.asc)(key.column) for key in spec.order_by]
-        schema = T.StructType.fromDDL(f"{columns}, day date")
-        super().__init__(folder, schema, sort_by=order, shards=spec.shards)
+    def __init__(self, folder: Folder, spec: TableSpec, strict: bool = False):
+        columns = "".join(f"{quoted(c.name)} {c.stored_as.spark_type}, " for c in spec.columns)
+        order = [
+            (F.desc if key.descending else F.asc)(F.expr(key.in_spark_sql(spec.column_kinds)[1]))
+            for key in spec.order_by
+        ]
+        schema = T.StructType.fromDDL(f"{columns}{spec.day_column} date")
+        super().__init__(folder, schema, [spec.day_column], order, spec.shards)
         self.spec = spec
+        self.strict = strict
+        self.time = F.col(quoted(spec.time_column))
+        self._misfits = Loads(Folder(folder.spark, f"{folder.path}_misfits"), "outcome")
 
     @classmethod
-    def create(cls, warehouse: Folder, spec: TableSpec) -> TargetTable:
+    def create(cls, warehouse: Folder, spec: TableSpec, strict: bool = False) -> TargetTable:
         """Create the table in ``warehouse`` if absent. One that exists is kept as it is."""
-        folder = warehouse / spec.name
+        folder = warehouse / spec.folder_name
         stored = TableSpec.from_json(folder.remember(DECLARATION_FILE, spec.to_json()))
         if stored.columns != spec.columns:
             raise ConfigError("table", f"{folder.path} exists with other columns")
-        return cls(folder, stored)
+        return cls(folder, stored, strict)
 
     @classmethod
     def open(cls, folder: Folder) -> TargetTable:
@@ -63,13 +61,18 @@ class TargetTable(PartitionedTable):
             raise FileNotFoundError(f"{folder.path} holds no table")
         return cls(folder, TableSpec.from_json(folder.read_text(DECLARATION_FILE)))
 
+    def partition(self, day: date) -> str:
+        """The name of a day's partition."""
+        return f"{self.spec.day_column}={day}"
+
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Bind ``rows`` to the declared columns by position and add their ``day``."""
-        return bind(rows, self.spec).withColumn("day", F.col(self.spec.time_column).cast("date"))
+        """Bind ``rows`` to the declared columns by position and add their day. All must fit."""
+        return bind(rows, self.spec).withColumn(self.spec.day_column, self.time.cast("date"))
 
     def insert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Append rows given by position. Repeating a ``load_id`` adds nothing."""
-        self.append(self.conform(rows), load_id)
+        with self._fitting(rows, load_id) as fitting:
+            self.append(fitting, load_id)
 
     def upsert(self, rows: DataFrame, rollup: RollupSpec) -> None:
         """Let each row of ``rollup`` replace the stored rows of its group and window, or insert it.
@@ -79,35 +82,69 @@ class TargetTable(PartitionedTable):
         if not self.partitions():
             self.insert(rows)
             return
-        scratch = self.folder.new_child("_upsert")
-        try:
-            self._replace_windows(materialize(self.conform(rows), scratch / "rows"), rollup)
-        finally:
-            scratch.discard()
+        with self._fitting(rows) as fresh, scratch_folder(rows.sparkSession, "fresh") as scratch:
+            self._replace_windows(materialize(fresh, scratch), rollup)
+
+    def replace_period(self, rows: DataFrame, since: datetime, until: datetime) -> None:
+        """Make ``rows`` all that the table holds from ``since`` to before ``until``, on its clock.
+
+        Only the period's days are rewritten, and given rows outside it are left out.
+        """
+        is_inside = (self.time >= moment(since)) & (self.time < moment(until))
+        first, last = since.date(), (until - timedelta(microseconds=1)).date()
+        days = [self.partition(first + timedelta(n)) for n in range((last - first).days + 1)]
+        with self._fitting(rows) as fresh:
+            self.rewrite(days, lambda old: old.where(~is_inside).union(fresh.where(is_inside)))
 
     def rows(self) -> DataFrame:
         """The declared columns of all rows."""
-        return self.read().drop("day")
+        return self.read().drop(self.spec.day_column)
 
-    def group_columns(self, rollup: RollupSpec) -> list[str]:
+    def misfits(self) -> DataFrame:
+        """The rows that were set aside because a value did not fit its column, all as text."""
+        as_text = T.StructType([T.StructField(n, T.StringType()) for n in self.spec.column_names])
+        return self._misfits.read("misfit", T.StructType().add("row", as_text)).select("row.*")
+
+    def group_columns(self, rollup: RollupSpec) -> list[Column]:
         """The columns that hold the groups of ``rollup``, whatever their declared type."""
-        return self.spec.column_names[1 : 1 + len(rollup.groups)]
+        return [F.col(quoted(name)) for name in self.spec.column_names[1 : 1 + len(rollup.groups)]]
 
     def window_start_ms(self, rollup: RollupSpec) -> Column:
         """The start of a row's window. It is aligned in UTC, but given on the table's clock."""
         offset_ms = rollup.utc_offset_hours * HOUR * 1000
-        utc_ms = epoch_ms(F.col(self.spec.time_column)) - offset_ms
-        return floor_to(utc_ms, rollup.window_seconds * 1000) + offset_ms
+        return floor_to(epoch_ms(self.time) - offset_ms, rollup.window_seconds * 1000) + offset_ms
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """The files of a load hold separate ranges of the sort key, so lookups skip most of them.
+
+        A hash of the row comes last, which lets a range end inside a very common key.
+        """
+        return rows.repartitionByRange(*self.partition_by, *self.sort_by, self._row_hash())
+
+    @contextmanager
+    def _fitting(self, rows: DataFrame, load_id: str | None = None) -> Iterator[DataFrame]:
+        """Set the misfits aside, and give the other rows conformed."""
+        rows = named(rows, self.spec)
+        is_fitting = None if self.strict else fits(rows, self.spec)
+        if is_fitting is None:
+            yield self.conform(rows)
+            return
+        texts = (F.col(quoted(name)).cast("string").alias(name) for name in rows.columns)
+        misfit = F.struct(*texts).alias("row"), F.lit("misfit").alias("outcome")
+        with cached(rows):
+            self._misfits.add(rows.where(~is_fitting).select(*misfit), load_id or uuid.uuid4().hex)
+            yield self.conform(rows.where(is_fitting))
 
     def _replace_windows(self, fresh: DataFrame, rollup: RollupSpec) -> None:
         """A window may lie across midnight, so its stored row may be in another day."""
         start_ms, length_ms = self.window_start_ms(rollup), rollup.window_seconds * 1000
         first_day, last_day = (from_epoch_ms(start_ms + n).cast("date") for n in (0, length_ms - 1))
-        days = fresh.select(F.explode(F.sequence(first_day, last_day)).alias("day"))
-        replaced = fresh.select(*self.group_columns(rollup), start_ms.alias("_window"))
+        days = fresh.select(F.explode(F.sequence(first_day, last_day)).alias(self.spec.day_column))
+        window = F.struct(start_ms.alias("start"), F.struct(*self.group_columns(rollup)))
+        replaced = fresh.select(window.alias("window"))
 
         def merge(stored: DataFrame) -> DataFrame:
-            kept = stored.withColumn("_window", start_ms).join(replaced, replaced.columns, "anti")
-            return kept.drop("_window").unionByName(fresh)
+            keyed = stored.select(window.alias("window"), F.struct("*").alias("row"))
+            return keyed.join(replaced, "window", "anti").select("row.*").union(fresh)
 
         self.rewrite(self.partitions_of(days), merge)

@@ -45,6 +45,8 @@ SPAN_FIELDS = {
     "attributes": _ATTRIBUTES,
     "status": struct_of(code=T.IntegerType()),
 }
+# Only protobuf messages are read with these.
+_LINK_FIELDS = {"links": T.ArrayType(struct_of(trace_id=T.StringType(), span_id=T.StringType()))}
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,8 @@ class Projection:
     @property
     def data_type(self) -> T.ArrayType:
         """The type of the ``resource_spans`` column."""
-        spans = T.ArrayType(struct_of(**{name: SPAN_FIELDS[name] for name in self.span_fields}))
+        known = SPAN_FIELDS | _LINK_FIELDS
+        spans = T.ArrayType(struct_of(**{name: known[name] for name in self.span_fields}))
         scope = {"scope": struct_of(name=T.StringType())} if self.scope_name else {}
         return T.ArrayType(
             struct_of(
@@ -74,6 +77,7 @@ class Projection:
 
 START_TIMES = Projection(("start_time_unix_nano",))
 SPAN_IDENTITY = Projection(("trace_id", "span_id", "start_time_unix_nano"))
+SPAN_LINKS = Projection((*SPAN_IDENTITY.span_fields, "end_time_unix_nano", "links"))
 SPAN_TABLE = Projection(tuple(name for name in SPAN_FIELDS if name != "attributes"))
 EVERYTHING = Projection(tuple(SPAN_FIELDS), scope_name=True)
 

@@ -29,8 +29,10 @@ OTLP_MESSAGES = {
         "start_time_unix_nano": (7, "sfixed64"),
         "end_time_unix_nano": (8, "sfixed64"),
         "attributes": (9, "KeyValue*"),
+        "links": (13, "Link*"),
         "status": (15, "Status"),
     },
+    "Link": {"trace_id": (1, "bytes"), "span_id": (2, "bytes"), "attributes": (4, "KeyValue*")},
     "Status": {"code": (3, "int32")},
     "KeyValue": {"key": (1, "string"), "value": (2, "AnyValue")},
     "AnyValue": {
@@ -38,7 +40,12 @@ OTLP_MESSAGES = {
         "bool_value": (2, "bool"),
         "int_value": (3, "int64"),
         "double_value": (4, "double"),
+        "array_value": (5, "ArrayValue"),
+        "kvlist_value": (6, "KeyValueList"),
+        "bytes_value": (7, "bytes"),
     },
+    "ArrayValue": {"values": (1, "AnyValue*")},
+    "KeyValueList": {"values": (1, "KeyValue*")},
 }
 # Messages are converted in groups, which bounds the memory that Python values take.
 MESSAGES_PER_CHUNK = 512
@@ -131,6 +138,8 @@ class _Columns:
         _, values = self._span_fields[name]
         if name == "attributes":
             return [_attributes(entries, self._keys) for entries in values]
+        if name == "links":
+            return [[(to.trace_id.hex(), to.span_id.hex()) for to in links] for links in values]
         if name == "status":
             return [(code,) for code in values]
         return list(map(bytes.hex, values)) if name.endswith("_id") else values

@@ -8,6 +8,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracetally.functions.clock import MAX_EPOCH_MS
 from tracetally.functions.json_values import parse_values
 from tracetally.plans.paths import JsonPath
 from tracetally.plans.rollup_spec import RollupSpec
@@ -40,6 +41,7 @@ class RecordReader:
     def reason(self, spec: RollupSpec) -> Column:
         """Why the rollup rejects a record; null if it can use it."""
         reason = F.when(~F.col("is_object"), "not_json").when(F.col("event_ms").isNull(), "no_time")
+        reason = reason.when(~F.col("event_ms").between(-MAX_EPOCH_MS, MAX_EPOCH_MS), "bad_time")
         for _, role, value in self._values(spec):
             reason = reason.when(value.isNull(), f"bad_{role}")
         return reason

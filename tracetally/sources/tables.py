@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracetally.sources.otlp import EVERYTHING, Projection, struct_of
-from tracetally.storage import row_group_bytes
+from tracetally.storage import data_files, row_group_bytes
 
 # The tables whose rows cost far more to decode than to read.
-ENCODED_TABLES = ("otlp_messages", "otlp_json_messages", "span_records", "events")
+ENCODED_TABLES = (
+    "otlp_messages",
+    "otlp_json_messages",
+    "collector_messages",
+    "span_records",
+    "events",
+)
 # Less uncompressed input than this is not worth a task of its own.
 MIN_TASK_BYTES = 4 * 2**20
 
@@ -29,6 +35,7 @@ def trace_batch_schema(projection: Projection) -> T.StructType:
 SCHEMAS = {
     "otlp_messages": f"{_MESSAGE}, payload binary",
     "otlp_json_messages": f"{_MESSAGE}, payload string",
+    "collector_messages": f"{_MESSAGE}, payload binary",
     "trace_batches": trace_batch_schema(EVERYTHING),
     "spans": """row_id bigint, trace_id string, span_id string, parent_span_id string,
         service string, host_name string, operation string, kind int, status_code int,
@@ -46,18 +53,27 @@ def read_table(
     spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:
     """Read an input table with its declared schema, or with a narrower one."""
-    rows = spark.read.schema(schema or SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return _spread(rows, data_dir, name)
+    declared = _declared(name, schema)
+    rows = spark.read.schema(declared).parquet(f"{data_dir}/{name}.parquet")
+    return _spread(rows, data_dir, name).select(*declared.names)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:
-    """Read an input table as a stream; what it holds at the start is the first micro-batch."""
-    # As a pattern the path may match a single file, which a plain stream path may not be.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    rows = spark.readStream.schema(schema or SCHEMAS[name]).parquet(pattern)
-    return _spread(rows, data_dir, name)
+    """Read an input table as a stream; what it holds at the start is the first micro-batch.
+
+    Its files may lie in partition folders, and new folders may come at any time.
+    """
+    declared, path = _declared(name, schema), f"{data_dir}/{name}.parquet"
+    steps = next(data_files(spark, path), "").rpartition(f"/{name}.parquet")[2]
+    reader = spark.readStream.schema(declared)
+    if any(f"/{column}=" in steps for column in declared.names):
+        rows = reader.parquet(path)
+    else:
+        # As a pattern the path may match a single file, which a plain stream path may not be.
+        rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}", recursiveFileLookup=True)
+    return _spread(rows, data_dir, name).select(*declared.names)
 
 
 def read_trace_batches(spark: SparkSession, data_dir: str, projection: Projection) -> DataFrame:
@@ -65,6 +81,11 @@ def read_trace_batches(spark: SparkSession, data_dir: str, projection: Projectio
     return read_table(spark, data_dir, "trace_batches", trace_batch_schema(projection))
 
 
+def _declared(name: str, schema: T.StructType | None) -> T.StructType:
+    schema = schema or SCHEMAS[name]
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Deal an encoded table out to more tasks if its row groups would leave most cores idle.
 

@@ -7,47 +7,62 @@ emitted in a closed window, waits in an open one, or was dropped.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import logging
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tracetally.operators.rollup import rollup
+from tracetally.operators.rollup import EVENTS, rollup
 from tracetally.plans.rollup_spec import RollupSpec
+from tracetally.storage import Folder
+from tracetally.streaming.guard import AHEAD
 from tracetally.streaming.runner import StreamRunner
 
+log = logging.getLogger(__name__)
+
+ENTERED, EMITTED = "entered", "emitted"
+
 
 def counted_rollup(events: DataFrame, spec: RollupSpec) -> DataFrame:
-    """A streaming rollup whose progress reports the metrics ``entered`` and ``emitted``."""
-    entered = events.observe("entered", F.count("*").alias("events"))
-    windows = rollup(entered, spec, F.count("*").alias("_events"))
-    return windows.observe("emitted", F.sum("_events").alias("events")).drop("_events")
+    """A streaming rollup whose progress reports the events that entered it and that it emitted."""
+    entered = events.observe("input", F.count("*").alias(ENTERED))
+    windows = rollup(entered, spec, F.count("*").alias(EVENTS))
+    return windows.observe("output", F.sum(EVENTS).alias(EMITTED)).drop(EVENTS)
 
 
-@dataclass
+@dataclass(frozen=True)
 class EventBalance:
-    """The events of a :func:`counted_rollup`, added up over all runs since its first start."""
+    """Where the events of a rollup went, over all runs since its first start.
 
-    entered: int = 0
-    emitted: int = 0
-    waiting: int = 0
+    Those from a clock too far ``ahead`` never entered it.
+    """
+
+    entered: int
+    emitted: int
+    waiting: int
+    ahead: int
+
+    @classmethod
+    def of(cls, runner: StreamRunner) -> EventBalance:
+        """Read the ledger and the state of a stopped rollup whose last aggregate counts events."""
+        totals, waiting = runner.ledger.totals(), 0
+        if totals[ENTERED]:
+            reader = runner.checkpoint.spark.read.format("statestore")
+            state = reader.load((runner.checkpoint / "query").path).select("value.*")
+            names = [f"value_{number}" for number in range(len(state.columns))]
+            waiting = state.toDF(*names).agg(F.sum(names[-1])).first()[0] or 0
+        return cls(totals[ENTERED], totals[EMITTED], waiting, totals[AHEAD])
 
     @property
     def dropped(self) -> int:
         """The events that came after their window had closed."""
         return self.entered - self.emitted - self.waiting
 
-    def add_run(self, query: StreamingQuery) -> None:
-        """Add a finished run, which must be short enough for ``recentProgress`` to hold it."""
-        for progress in query.recentProgress:
-            counts = {name: row["events"] for name, row in progress.observedMetrics.items()}
-            self.entered += counts.get("entered") or 0
-            self.emitted += counts.get("emitted") or 0
-
-    def count_waiting(self, runner: StreamRunner) -> None:
-        """Read from the saved state how many events wait in open windows."""
-        if self.entered:
-            reader = runner.checkpoint.spark.read.format("statestore")
-            state = reader.load((runner.checkpoint / "query").path)
-            self.waiting = state.agg(F.sum("value.count")).first()[0] or 0
+    def report(self, folder: Folder) -> None:
+        """Write the balance to ``lateness.json``, and warn if any event was left out."""
+        folder.remember("lateness.json", json.dumps({**asdict(self), "dropped": self.dropped}))
+        if self.dropped or self.ahead:
+            message = "of %d events, %d were too far ahead and %d were late"
+            log.warning(message, self.entered + self.ahead, self.ahead, self.dropped)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -12,6 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tracetally.plans.errors import ConfigError
 from tracetally.session import is_single_machine, overriding
 from tracetally.storage import Folder
+from tracetally.streaming.guard import AHEAD
+from tracetally.streaming.ledger import Ledger
+
+log = logging.getLogger(__name__)
 
 # Takes a micro-batch and a load id, which is the same whenever that micro-batch is repeated.
 Insert = Callable[[DataFrame, str], None]
@@ -36,6 +41,8 @@ _LOCAL_DISK = {
 # it is written, and without it every state partition would leave a tiny file of its own.
 _ADAPTIVE_WRITES = {"spark.sql.adaptive.enabled": "true"}
 _POLL_SECONDS = 1
+# Rows that a stateful step dropped as late. Each stands for one event, or for several combined.
+LATE_ROWS = "late_rows"
 
 
 @dataclass(frozen=True)
@@ -50,6 +57,11 @@ class StreamRunner:
     trigger_seconds: float | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def ledger(self) -> Ledger:
+        """What the stream has counted since its first start."""
+        return Ledger(self.checkpoint / "counts")
+
     def branch(self, name: str) -> StreamRunner:
         """A runner for one of several queries of the same job."""
         return replace(self, checkpoint=self.checkpoint / name)
@@ -87,27 +99,42 @@ class StreamRunner:
         return self._start(rows, rows.writeStream.foreachBatch(write))
 
     def start_files(
-        self,
-        rows: DataFrame,
-        output: Folder,
-        partition_by: Sequence[str] = (),
-        keep_days: int | None = None,
+        self, rows: DataFrame, output: Folder, partition_by: Sequence[str] = ()
     ) -> StreamingQuery:
-        """Append the stream to a folder with Spark's exactly-once Parquet sink.
-
-        Files older than ``keep_days`` are struck from the sink's log, so that it stops growing.
-        """
+        """Append the stream to a folder with Spark's exactly-once Parquet sink."""
         writer = rows.writeStream.format("parquet").option("path", output.path)
-        if keep_days:
-            writer = writer.option("retention", f"{keep_days}d")
         return self._start(rows, writer.partitionBy(*partition_by))
 
+    def follow(self, query: StreamingQuery) -> None:
+        """Wait until ``query`` ends, entering each micro-batch's counts in the ledger meanwhile."""
+        entered = -1
+        try:
+            while not query.awaitTermination(_POLL_SECONDS):
+                entered = self._enter_progress(query, after=entered)
+        finally:
+            query.stop()
+            self._enter_progress(query, after=entered)
+
     def upstream(self, query: StreamingQuery) -> StreamingQuery:
         """Let other queries follow ``query``. If they end by themselves, it has to end first."""
         if self.trigger_seconds is None:
             finish([query])
         return query
 
+    def _enter_progress(self, query: StreamingQuery, after: int) -> int:
+        for progress in query.recentProgress:
+            if progress.batchId > after and "addBatch" in progress.durationMs:
+                after = progress.batchId
+                late = sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
+                counts = {LATE_ROWS: late}
+                for row in progress.observedMetrics.values():
+                    counts |= row.asDict()
+                self.ledger.record(f"batch-{after}", counts)
+                if late or counts.get(AHEAD):
+                    message = "batch %d left out %d events too far ahead and at least %d late ones"
+                    log.warning(message, after, counts.get(AHEAD, 0), late)
+        return after
+
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         if self.trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
@@ -141,9 +168,12 @@ def finish(queries: Sequence[StreamingQuery]) -> None:
 
 
 def drain(rows: DataFrame, folder: Folder, settings: Mapping[str, str] | None = None) -> DataFrame:
-    """Work off a stream's backlog into ``folder`` and return all that it has emitted there."""
+    """Work off a stream's backlog into ``folder`` and return all that it has emitted there.
+
+    What it leaves out is logged, and counted in the ledger ``checkpoint/counts``.
+    """
     runner = StreamRunner(folder / "checkpoint", settings=settings or {})
-    finish([runner.start_files(rows, folder / "output")])
+    runner.follow(runner.start_files(rows, folder / "output"))
     return emitted(rows, folder / "output")
 
 
