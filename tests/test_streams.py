@@ -123,7 +123,8 @@ def test_the_sample_spans_give_all_pairs_in_several_deliveries(folder, sample_di
     spans = read_rows(sample_dir, "spans")
     for data_dir in deliveries(tmp_path, spans, [datetime(2025, 3, *cut) for cut in cuts]):
         found = stream_call_pairs(folder.spark, data_dir, work_dir=f"{tmp_path}/work")
-        assert CallMatcher(folder / "work").waiting.read().count() < len(spans) / 4
+        waiting = CallMatcher(folder / "work").waiting.read()
+        assert tuples(waiting.selectExpr("max(arrival_hour) - min(arrival_hour)")) == [(7,)]
     assert_same_rows(found, tuples(run_sql(sample_dir, equivalent_sql(stream_call_pairs))))
 
 

@@ -131,10 +131,8 @@ class ConfiguredRollups:
                 self._intake.publish("quarantined", parts["quarantined"], f"{load_id}-{group[0]}")
             paths = [parts["parsed"].path] if parts else []
             parsed = spark.read.schema(schema).parquet(*paths)
-            yield {
-                key: parsed.where(reader.reason(spec).isNull()).select(*times, *reader.columns(spec))
-                for key, spec in specs.items()
-            }
+            usable = {key: parsed.where(reader.reason(specs[key]).isNull()) for key in group}
+            yield {key: usable[key].select(*times, *reader.columns(specs[key])) for key in group}
 
     def _land(self, events: Mapping[int, DataFrame], load_id: str) -> dict[str, int]:
         """Land each config's partial windows in one write, and count the events of each table."""

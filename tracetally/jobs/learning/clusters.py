@@ -87,4 +87,5 @@ def _nearest(centres: Sequence[Centre]) -> Column:
 def service_load_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort services into four groups by their daily load, to plan capacity and alerts by group."""
     profiles = load_profiles(read_table(spark, data_dir, "stored_rollups"))
-    return cluster_profiles(materialize(profiles, interim_folder(spark, "profiles"))).drop("profile")
+    stored = materialize(profiles, interim_folder(spark, "profiles"))
+    return cluster_profiles(stored).drop("profile")
