@@ -23,7 +23,8 @@ FRAGMENTS = [
     *("a", "the", "S", "re", "ll", "'", "'s", "'ve", "1", "٣", "é", "😀", "!", "=", "\x00", "\x1c"),
     *(" ", "  ", "\n", "\x85", "\xa0", "\u3000", "<|endoftext|>", "<|endof", "text|>", "e" * 200),
 ]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=20).map("".join)
+PARTS = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
+TEXTS = st.lists(PARTS, max_size=20).map("".join)
 
 
 @pytest.fixture(scope="module")

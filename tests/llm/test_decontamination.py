@@ -62,7 +62,8 @@ def test_the_randomised_basis_is_nearly_as_good_as_that_of_a_full_svd(spark):
     space = TermSpace.of_items(words_of(pa.array(items)), idf)
     every_term = np.eye(len(space.weights), dtype=np.float32)
     passages = space.rows(cut_passages(words_of(pa.array(texts)), 16).terms)
-    sides = [space.project(*side, every_term) for side in (passages, (space.items, space.item_norms))]
+    both = passages, (space.items, space.item_norms)
+    sides = [space.project(rows, norms, every_term) for rows, norms in both]
     matrix = np.vstack([side / len(side) ** 0.5 for side in sides])
     basis = latent_basis(docs, space, count, 16, rank=10, power_iterations=2)
     assert count == len(sides[0]) and basis.T @ basis == pytest.approx(np.eye(10), abs=1e-5)
@@ -95,7 +96,8 @@ def test_copies_and_paraphrases_are_found_anywhere_in_a_text(spark, group_bytes)
     clean += [edited(random, item, len(item.split()) * 3 // 4) for item in items[:20]]
     late = (500, f"{prose(random, 100_000)} {items[0]}")
     docs = documents(spark, [*leaking, late, *enumerate(clean, 1000), *odd_documents()])
-    found = find_leaks(docs, benchmark(spark, enumerate(items)), LeakSearch(group_bytes=group_bytes))
+    search = LeakSearch(group_bytes=group_bytes)
+    found = find_leaks(docs, benchmark(spark, enumerate(items)), search)
     assert_same_rows(found.select("doc_id", "item_id"), [(500, 0), *((n, n) for n in range(201))])
 
 
@@ -103,7 +105,8 @@ def test_a_reordered_question_leaks_only_together_with_its_answer(spark):
     parts = [" ".join(WORDS[start : start + 6]) for start in (300, 400, 500)]
     reordered, schema = " ".join(parts[::-1]), "item_id bigint, text string, answer string"
     items = benchmark(spark, [(7, " ".join(parts), "Forty-two")], schema)
-    docs = documents(spark, [(1, f"{reordered}? It is forty two."), (2, reordered), (3, "forty two")])
+    texts = [f"{reordered}? It is forty two.", reordered, "forty two"]
+    docs = documents(spark, enumerate(texts, 1))
     assert_same_rows(find_leaks(docs, items), [(1, 7, 1 / 3, 1.0, True)])
 
 

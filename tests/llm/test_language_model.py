@@ -72,7 +72,8 @@ def test_backpropagation_agrees_with_finite_differences():
 
 def test_the_factored_probabilities_add_up_to_one():
     window = np.full((1, 9), 4), np.arange(9)[None], np.full((3, 9), 0.3)
-    assert np.exp(NETWORK.log_likelihoods(random_parameters(), *window)[0]).sum() == pytest.approx(1)
+    scores, _ = NETWORK.log_likelihoods(random_parameters(), *window)
+    assert np.exp(scores).sum() == pytest.approx(1)
 
 
 def test_the_state_is_carried_across_windows_but_not_from_text_to_text():

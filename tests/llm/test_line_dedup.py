@@ -7,8 +7,8 @@ from random import Random
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, cluttered, documents, odd_documents, table
+from tests.support.plans import plan
 from tests.support.tables import assert_same_rows, read_rows, tuples
-from tests.test_plans import plan
 from tracetally.llm.common import documents as document_helpers
 from tracetally.llm.dedup.lines import dedup_lines, without_repeated_lines
 from tracetally.llm.queries import deduplicated_lines
@@ -66,7 +66,8 @@ def test_the_sample_corpus_is_cleaned_without_python(spark, sample_dir):
 
 
 def test_emptied_documents_go_and_the_others_keep_their_columns(spark):
-    rows = [(1, "a\nb\nc", 99), (2, "a\nb\nc\n", 6), (3, "é\na\nb\nc", 7), (4, None, None), (5, "", 0)]
+    rows = [(1, "a\nb\nc", 99), (2, "a\nb\nc\n", 6), (3, "é\na\nb\nc", 7)]
+    rows += [(4, None, None), (5, "", 0)]
     docs = cluttered(table(spark, f"{DOCUMENTS}, n_chars bigint", rows))
     kept = without_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes

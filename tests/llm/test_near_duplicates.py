@@ -43,9 +43,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 
     links = [pair for pair in combinations(range(len(rows)), 2) if is_near(*pair)]
     classes = [[rows[n][0] for n in group] for group in groups_of(range(len(rows)), links)]
-    return [
-        (doc_id, min(set(ids) - {None}, default=None), len(ids)) for ids in classes for doc_id in ids
-    ]
+    return [(n, min(set(ids) - {None}, default=None), len(ids)) for ids in classes for n in ids]
 
 
 def corpus() -> list[tuple]:

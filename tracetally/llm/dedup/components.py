@@ -39,7 +39,7 @@ def connected_components(
 
 
 def smallest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``count`` numbered nodes, the smallest that the edges ``(a, b)`` connect to it."""
+    """For each of ``count`` numbered nodes, the smallest that edges ``(a, b)`` connect to it."""
     root = np.arange(count)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))

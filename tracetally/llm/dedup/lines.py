@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracetally.llm.common.documents import KEYED_ROW_BYTES, document_key, join_side, keyed
-from tracetally.storage import materialize, run_folder, scratch_folder
+from tracetally.storage import interim_folder, materialize, scratch_folder
 
 _PADDING = " \t\r"
 _SPAN_BYTES = 32
@@ -94,7 +94,7 @@ def _removed_spans(docs: DataFrame, window_lines: int) -> DataFrame:
         covered = later.groupBy("key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
         merged = covered.select("key", _merged(F.col("spans")).alias("removed"))
         row_bytes = KEYED_ROW_BYTES + _SPAN_BYTES * F.size("removed")
-        return join_side(merged, run_folder(spark, "removed-lines"), row_bytes)
+        return join_side(merged, interim_folder(spark, "removed-lines"), row_bytes)
 
 
 def _windows(docs: DataFrame, window_lines: int) -> DataFrame:

@@ -18,7 +18,7 @@ from tracetally.llm.common.tasks import Batches, chunks, map_batches
 from tracetally.llm.common.words import split_words
 from tracetally.llm.dedup.bag_minhash import Bags, overlaps, shingle_bags, signatures
 from tracetally.llm.dedup.linking import connect_within_groups
-from tracetally.storage import Folder, materialize, run_folder, scratch_folder
+from tracetally.storage import Folder, interim_folder, materialize, scratch_folder
 
 # Signatures are let through if they are at most this many standard deviations short.
 _TOLERANCE = 5
@@ -98,7 +98,7 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
     shared = _classes(docs, similarity).where(F.col("class_size") > 1)
     special = shared.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
     special = special.where(~F.col("stays") | (F.col("count") > 1)).select("key", "stays")
-    special = join_side(special, run_folder(docs.sparkSession, "near-duplicates"))
+    special = join_side(special, interim_folder(docs.sparkSession, "near-duplicates"))
     kept = keyed(docs).join(special, "key", "left_anti")
     stored_twice = special.where("stays")
     if not stored_twice.isEmpty():
@@ -138,7 +138,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             F.coalesce("first", "key").alias("first"),
             F.coalesce("class_size", F.lit(1)).alias("class_size"),
         )
-        return materialize(classes, run_folder(spark, "duplicate-classes"))
+        return materialize(classes, interim_folder(spark, "duplicate-classes"))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -16,7 +16,7 @@ from tracetally.llm.common.tasks import Batches, chunks, map_batches, sum_over_t
 from tracetally.llm.lm.gru import Adam, Network
 from tracetally.llm.lm.sequences import learn, text_log_likelihoods
 from tracetally.llm.lm.vocabulary import RARE, Vocabulary, count_tokens, tokens_of
-from tracetally.storage import materialize, run_folder
+from tracetally.storage import interim_folder, materialize
 
 # Enough text to keep many lanes busy beside a long document.
 _CHUNK_BYTES = 8 * 2**20
@@ -61,7 +61,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     documents the model gives the end and an unseen word one half each.
     """
     docs = id_and_text(docs)
-    counts = materialize(count_tokens(docs), run_folder(docs.sparkSession, "token-counts"))
+    counts = materialize(count_tokens(docs), interim_folder(docs.sparkSession, "token-counts"))
     vocabulary = Vocabulary.collect(counts, training.max_common_tokens, training.words)
     network = Network(vocabulary.class_starts(training.classes), training.hidden)
     parameters = network.initial(vocabulary.smoothed_counts())
@@ -90,7 +90,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     partial = _scored_in_tasks(id_and_text(docs), model)
     partial = partial.withColumn("row", F.monotonically_increasing_id())
-    partial = materialize(partial, run_folder(docs.sparkSession, "partial-scores"))
+    partial = materialize(partial, interim_folder(docs.sparkSession, "partial-scores"))
     uncommon = partial.select("row", F.inline(F.arrays_zip("token", "times")))
     found = uncommon.join(model.counts.hint("shuffle_hash"), "token")
     rest = found.groupBy("row").agg(

@@ -30,7 +30,10 @@ def train_quality_model(
     """
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     usable = usable.select("doc_id", F.col("quality").cast("double")).distinct()
-    drawn = usable.orderBy(F.xxhash64("doc_id"), "quality").limit(max_labelled)
+    # A filter first leaves about twice the bound, so the exact cut does not grow with the labels.
+    share = (2 * max_labelled + 100) / max(usable.count(), 1)
+    near_front = usable.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
+    drawn = near_front.orderBy(F.xxhash64("doc_id"), "quality").limit(max_labelled)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     labelled = labelled.select(F.xxhash64("doc_id").alias("draw"), "quality", "text")
 

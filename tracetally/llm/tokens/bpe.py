@@ -57,7 +57,7 @@ def encode_documents(
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Path) -> DataFrame:
-    """``doc_id`` and the ``text`` of each row of ``encoded (doc_id, ids)``, special tokens included.
+    """``doc_id`` and the ``text`` of each row of ``encoded (doc_id, ids)``, with special tokens.
 
     Bytes that form no character become U+FFFD. Null and unknown ids are skipped, and a null list
     is an empty text. Every row gives one row, and other columns are ignored.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracetally.llm.common.documents import KEYED_ROW_BYTES, join_side
-from tracetally.storage import run_folder
+from tracetally.storage import interim_folder
 
 VERDICTS = ("allow", "block")
 # The longest rule that is accepted. This bounds the number of expressions of a URL.
@@ -82,7 +82,7 @@ def _digested_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
         ).alias("precedence"),
     )
     row_bytes = 2 * KEYED_ROW_BYTES + F.octet_length("precedence.rule")
-    return join_side(digested, run_folder(rules.sparkSession, "url-rules"), row_bytes)
+    return join_side(digested, interim_folder(rules.sparkSession, "url-rules"), row_bytes)
 
 
 def _expressions(parsed: DataFrame, listed: DataFrame) -> DataFrame:
