@@ -17,7 +17,7 @@ from tracetally.llm.queries import quality_model
 from tracetally.llm.search.decontamination import without_leaks
 from tracetally.llm.tables import read_corpus_table, read_documents
 from tracetally.llm.tokens.bpe import encode_documents, tokenizer_file
-from tracetally.storage import materialize, run_folder, scratch_folder
+from tracetally.storage import interim_folder, materialize, releasing_interim_tables
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,10 +72,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to shared storage and reread."""
-    *cleaning, (last_name, last_stage) = STAGES
-    docs = read_documents(spark, sf_dir)
-    with scratch_folder(spark, "pipeline") as scratch:
-        for name, stage in cleaning:
-            docs = materialize(stage(spark, docs, sf_dir), scratch / name)
-        return materialize(last_stage(spark, docs, sf_dir), run_folder(spark, last_name))
+    """Apply all stages to ``documents``.
+
+    Each result is written to shared storage, reread by the next stage, and then deleted.
+    """
+    docs, consumed = read_documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = interim_folder(spark, name)
+        with releasing_interim_tables():
+            docs = materialize(stage(spark, docs, sf_dir), folder)
+        if consumed:
+            consumed.discard()
+        consumed = folder
+    return docs
