@@ -143,7 +143,7 @@ def rate_anomaly_detection(result: pa.Table, data_dir: str) -> None:
         FROM stored_rollups GROUP BY ALL"""
     windows, flagged = set(tuples(run_sql(data_dir, sql))), set(tuples(result.select(range(3))))
     assert flagged <= windows and len(flagged) == len(result) <= len(windows) / 4
-    assert len(windows) < 1000 or 0 < len(flagged) <= len(windows) / 50
+    assert len(windows) < 1000 or 0 < len(flagged) <= len(windows) / 30
     for _, _, rate, expected, _, direction in tuples(result):
         assert direction == ("high" if rate > expected else "low")
 

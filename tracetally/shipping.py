@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from functools import cache
 from pathlib import Path
@@ -13,14 +14,16 @@ from pyspark.sql import SparkSession
 from tracetally.storage import run_folder
 
 _ARCHIVE_NAME = "tracetally-modules.zip"
+_one_at_a_time = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library's modules to the executors, once per Spark application."""
-    if not _is_shipped(spark.sparkContext):
-        target = run_folder(spark, "library") / _ARCHIVE_NAME
-        target.write_file(_archive())
-        spark.sparkContext.addPyFile(target.path)
+    with _one_at_a_time:
+        if not _is_shipped(spark.sparkContext):
+            target = run_folder(spark, "library") / _ARCHIVE_NAME
+            target.write_file(_archive())
+            spark.sparkContext.addPyFile(target.uri())
 
 
 def _is_shipped(context: SparkContext) -> bool:
