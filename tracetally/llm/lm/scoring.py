@@ -92,7 +92,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     partial = partial.withColumn("row", F.monotonically_increasing_id())
     partial = materialize(partial, interim_folder(docs.sparkSession, "partial-scores"))
     uncommon = partial.select("row", F.inline(F.arrays_zip("token", "times")))
-    found = uncommon.join(model.counts.hint("shuffle_hash"), "token")
+    found = uncommon.join(model.counts, "token")
     rest = found.groupBy("row").agg(
         F.sum("times").alias("more_known"),
         F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("more_score"),
