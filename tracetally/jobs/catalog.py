@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,20 +18,23 @@ def all_jobs() -> dict[str, Job]:
     """Every public function of the job packages that needs only ``(spark, data_dir)``."""
     found = {}
     for entry in pkgutil.walk_packages([str(Path(__file__).parent)], f"{__package__}."):
-        module = importlib.import_module(entry.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == entry.name and _is_entry_point(function):
-                found[name] = function
+        found |= jobs_of(importlib.import_module(entry.name))
     return found
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: f for name, f in functions if f.__module__ == module.__name__ and _is_job(f)}
+
+
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB statement ``<job>.sql`` that lies beside the job's code, if there is one."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None
 
 
-def _is_entry_point(function: Callable) -> bool:
+def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
     required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
     return not function.__name__.startswith("_") and required == ["spark", "data_dir"]
