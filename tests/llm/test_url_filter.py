@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpus import cluttered, sql_over_pages, table
 from tests.support.tables import assert_same_rows, assert_same_table, tuples
 from tracetally.jobs.catalog import equivalent_sql
+from tracetally.llm.__main__ import main
 from tracetally.llm.queries import URL_RULES, url_verdicts
 from tracetally.llm.web.url_filter import judge_urls
 
@@ -75,6 +76,7 @@ def test_empty_tables_and_odd_rules(spark):
         judged(spark, page, [("test", "/", "maybe")])
 
 
-def test_the_sample_pages(spark, sample_dir):
+def test_the_sample_pages_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["url_verdicts", "--data", sample_dir, "--output", f"{tmp_path}/verdicts"])
     expected = sql_over_pages(sample_dir, equivalent_sql(url_verdicts))
-    assert_same_table(url_verdicts(spark, sample_dir), expected)
+    assert_same_table(spark.read.parquet(f"{tmp_path}/verdicts"), expected)
