@@ -15,6 +15,8 @@ from tracetally.llm.search.hnsw import Graph
 from tracetally.shipping import ship_library
 from tracetally.storage import Folder
 
+# Wide enough to find over nine in ten even in a full shard of vectors without any structure.
+SEARCH_BEAM = 192
 _QUERIES_AT_ONCE = 256
 _SHARD_SCHEMA = """shard int, dimensions int, degree int, vectors array<double>,
     neighbours array<int>, copies array<bigint>, vec_ids array<bigint>"""
@@ -25,7 +27,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 class IndexLayout:
     """Shards hold at most about ``shard_values`` components; ``degree`` and ``beam`` are HNSW's."""
 
-    shard_values: int = 2**21
+    shard_values: int = 2**20
     min_shards: int = 6
     degree: int = 16
     beam: int = 64
@@ -63,7 +65,7 @@ def build_index(vectors: DataFrame, folder: Folder, layout: IndexLayout = IndexL
             | {name: list_array(flat, [0, len(flat)]) for name, flat in arrays.items()}
         )
 
-    dealt = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards).cast("int"))
+    dealt = usable.distinct().withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards).cast("int"))
     grouped = dealt.repartitionById(shards, "shard").groupBy("shard", "dimensions")
     grouped.applyInArrow(build, _SHARD_SCHEMA).write.parquet(folder.path)
 
@@ -73,7 +75,7 @@ def nearest_neighbours(
     queries: DataFrame,
     count: int,
     skip_own_id: bool = False,
-    beam: int = 64,
+    beam: int = SEARCH_BEAM,
     block_values: int = 2**19,
 ) -> DataFrame:
     """The ``count`` largest inner products found for each of ``queries (vec_id, embedding)``.
@@ -107,7 +109,7 @@ def nearest_neighbours(
         rows.withColumn("task", F.explode(tasks))
         .repartition(4 * blocks * shards, "task", "dimensions")
         .groupBy("task", "dimensions")
-        for rows, tasks in ((stored, of_shard), (usable, of_query))
+        for rows, tasks in ((stored, of_shard), (usable.distinct(), of_query))
     )
     found = graphs.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score double")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -152,7 +154,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     has_length = F.exists("embedding", lambda value: value != 0)
-    usable = rows.where(F.col("vec_id").isNotNull() & is_finite & has_length).distinct()
+    usable = rows.where(F.col("vec_id").isNotNull() & is_finite & has_length)
     return usable.withColumn("dimensions", F.size("embedding"))
 
 
