@@ -153,8 +153,9 @@ class SpanRateJob:
         """The spans that have a measure, with their ``event_ms``, and the rejected messages."""
         records = self._reader.of_messages(messages, self.encoding, keep)
         checked = fail_on_rejected(records) if self.strict else records
-        measured = checked.where(is_rejected() | F.col(self.spec.measure.name).isNotNull())
-        return measured.withColumn("event_ms", ns_to_ms("start_ns"))
+        name = self.spec.measure.name
+        measured = checked.where(is_rejected() | F.col(name).isNotNull())
+        return measured.withColumns({"event_ms": ns_to_ms("start_ns"), name: F.zeroifnull(name)})
 
     def _is_inside(self, period: Period) -> Column:
         epoch = datetime(1970, 1, 1) + timedelta(hours=self.spec.utc_offset_hours)
