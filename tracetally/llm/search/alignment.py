@@ -18,7 +18,7 @@ class Item:
     """An item's words, the weight of each, and the words of its answer."""
 
     def __init__(self, words: Sequence[int], weights: Sequence[float], answer: Sequence[int]):
-        self.length = len(words)
+        self._length = len(words)
         self._answer = list(answer)
         self._weights = dict(zip(words, weights))
         self._total_weight = sum(self._weights.values())
@@ -26,27 +26,22 @@ class Item:
         for place, word in enumerate(words):
             self._places[word] = self._places.get(word, 0) | 1 << place
 
-    @property
-    def reach(self) -> int:
-        """How many words a reworded copy with its answer may run on beyond a passage."""
-        return self.length + self.length // 2 + len(self._answer)
-
     def evidence(self, stretch: list[int]) -> Evidence:
         """The share of the words that come in order, and of the weight that comes in any order."""
         present = self._weights.keys() & stretch
         return Evidence(
-            in_order=self.common_subsequence(stretch) / self.length,
+            in_order=self.common_subsequence(stretch) / self._length,
             coverage=sum(self._weights[word] for word in present) / self._total_weight,
             has_answer=self._has_answer(stretch),
         )
 
     def common_subsequence(self, stretch: Sequence[int]) -> int:
         """The length of the longest common subsequence, by Hyyro's bit-parallel recurrence."""
-        unmatched = every = (1 << self.length) - 1
+        unmatched = every = (1 << self._length) - 1
         for places in filter(None, map(self._places.get, stretch)):
             matches = unmatched & places
             unmatched = (unmatched + matches | unmatched - matches) & every
-        return self.length - unmatched.bit_count()
+        return self._length - unmatched.bit_count()
 
     def _has_answer(self, stretch: list[int]) -> bool:
         answer = self._answer

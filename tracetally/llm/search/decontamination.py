@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracetally.llm.common.arrays import count_by_row, offsets_of, owners, ranges, row_sums, spans
 from tracetally.llm.common.documents import doc_id_of, document_key, join_side, keyed
 from tracetally.llm.common.tasks import Batches, chunks, map_batches
 from tracetally.llm.common.words import Words
@@ -25,7 +27,8 @@ from tracetally.llm.search.latent import (
 from tracetally.llm.search.passages import cut_passages, terms_of, words_of
 from tracetally.storage import materialize, run_folder, scratch_folder
 
-_SCORES_AT_ONCE = 2**19
+_SCORES_AT_ONCE = 2**17
+_WORDS_AT_ONCE = 2**17
 # Of an item without a stated answer, this many closing words stand for it.
 _CLOSING_WORDS = 5
 _EVIDENCE = "item_id bigint, in_order double, coverage double, has_answer boolean"
@@ -137,15 +140,20 @@ class _Matcher:
         # The cosine between an item and its own image in the space.
         self._fidelity = np.maximum(np.linalg.norm(latent, axis=1), np.float32(1e-6))
         self._directions = np.ascontiguousarray(latent.T / self._fidelity)
+        # How many words a reworded copy with its answer may run on beyond a passage.
+        self._reach = np.diff(self._words.offsets) * 3 // 2 + np.diff(self._answers.offsets)
+        offsets, columns = offsets_of(space.items.lengths), space.items.columns
+        self._entries = pd.Index(owners(offsets) * len(space.weights) + columns)
+        self._first_entry = offsets[:-1]
+        distinct, _, bounds = count_by_row(self._words.hashes, self._words.offsets)
+        self._item_weights = row_sums(space.idf[terms_of(distinct)], bounds)
 
     def __call__(self, batches: Batches) -> Batches:
         item_of = lru_cache(maxsize=4096)(self._item)
         for batch in chunks(batches):
             words, best = words_of(batch["text"]), {}
-            for text, start, number in self._candidates(words):
-                item, own = item_of(number), _row(words, text)
-                stop = start + 2 * self._search.stride
-                found = item.evidence(own[max(0, start - item.reach) : stop + item.reach].tolist())
+            for text, start, stop, number in self._stretches(words):
+                found = item_of(number).evidence(words.hashes[start:stop].tolist())
                 if self._search.is_leak(found):
                     best[text, number] = max(found, best.get((text, number), found))
             if best:
@@ -154,8 +162,40 @@ class _Matcher:
                 pairs = [batch["key"].take(texts), self._item_ids.take(numbers)]
                 yield pa.record_batch([*pairs, *map(pa.array, zip(*best.values()))], names)
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """The text, the first word and the item of each passage that is close to an item."""
+    def _stretches(self, words: Words) -> Iterator[list[int]]:
+        """The text, the range of words and the item of the candidates that can be leaks.
+
+        Coverage is first measured on hashed terms, for all candidates at once. That can only
+        overstate it, and leaves few to align word by word.
+        """
+        columns = self._space.column_of[terms_of(words.hashes)]
+        places = np.flatnonzero(columns >= 0)
+        columns = columns[places]
+        for texts, starts, items in self._candidates(words):
+            first, end, reach = words.offsets[texts], words.offsets[texts + 1], self._reach[items]
+            stops = np.minimum(first + starts + 2 * self._search.stride + reach, end)
+            starts = np.maximum(first + starts - reach, first)
+            low, high = np.searchsorted(places, [starts, stops])
+            for own in (slice(*span) for span in spans(offsets_of(high - low), _WORDS_AT_ONCE)):
+                lengths = high[own] - low[own]
+                inside = columns[ranges(low[own], lengths)]
+                bound = self._coverage_bound(inside, lengths, items[own])
+                rows = np.column_stack([texts[own], starts[own], stops[own], items[own]])
+                yield from rows[bound >= self._search.min_coverage].tolist()
+
+    def _coverage_bound(
+        self, columns: np.ndarray, lengths: np.ndarray, items: np.ndarray
+    ) -> np.ndarray:
+        space, sizes = self._space, self._space.items.lengths[items]
+        offsets = offsets_of(sizes)
+        missing = space.weights[space.items.columns[ranges(self._first_entry[items], sizes)]]
+        found = self._entries.get_indexer(np.repeat(items * len(space.weights), lengths) + columns)
+        shifts = np.repeat(offsets[:-1] - self._first_entry[items], lengths)
+        missing[(found + shifts)[found >= 0]] = 0
+        return 1 - row_sums(missing, offsets) / self._item_weights[items]
+
+    def _candidates(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The texts, first words and items of the passages that are close to an item."""
         passages = cut_passages(words, self._search.stride)
         step = int(np.clip(_SCORES_AT_ONCE // len(self._fidelity), 1, PASSAGES_AT_ONCE))
         for first in range(0, len(passages.terms), PASSAGES_AT_ONCE):
@@ -164,8 +204,7 @@ class _Matcher:
             for at in range(0, len(norms), step):
                 close, items = self._close(latent[at : at + step], norms[at : at + step])
                 close += first + at
-                texts, starts = passages.text[close].tolist(), passages.start[close].tolist()
-                yield from zip(texts, starts, items.tolist())
+                yield passages.text[close], passages.start[close], items
 
     def _close(self, latent: np.ndarray, norms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """If one of two texts holds the other, their cosine is the ratio of their norms."""
