@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -126,7 +126,9 @@ class ConfiguredRollups:
         both = _values_and_rejects(records, reader, specs, self.strict)
         schema = both.drop("record", "reasons", "outcome").schema
         times = [name for name in ("event_ms", "received_at") if name in schema.names]
-        with overriding(spark, UNSORTED_WRITES), self._intake.staged(both) as parts:
+        with ExitStack() as staging:
+            with overriding(spark, UNSORTED_WRITES):
+                parts = staging.enter_context(self._intake.staged(both))
             if "quarantined" in parts:
                 self._intake.publish("quarantined", parts["quarantined"], f"{load_id}-{group[0]}")
             paths = [parts["parsed"].path] if parts else []

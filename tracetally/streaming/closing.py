@@ -27,11 +27,13 @@ class WindowCloser:
         runner.check_unchanged(spec.state_layout)
         self._spec, self._loads, self._table, self._runner = spec, loads, table, runner
         self._query: StreamingQuery | None = None
+        self._consumed: set[str] = set()
 
     def start(self, insert: Insert) -> StreamingQuery:
         """Pass each window to ``insert`` once, when it closes, as time, groups and measure."""
 
         def write(windows: DataFrame, load_id: str) -> None:
+            self._note_consumed()
             # A write reads its rows twice, and each reading of the batch would update the state.
             with cached(windows):
                 if events := windows.agg(F.sum(EVENTS)).first()[0]:
@@ -46,7 +48,12 @@ class WindowCloser:
     def landed(self, load_id: str, entered: int | None, ahead: int | None) -> None:
         """Note the events of a new load, and free the earlier loads that are now in the state."""
         self._runner.ledger.record(f"landed-{load_id}", {ENTERED: entered, AHEAD: ahead})
-        for progress in self._query.recentProgress if self._query else ():
-            for read in progress.observedMetrics.values():
-                for consumed in set(read["loads"]) - {load_id}:
-                    self._loads.release(self._table, consumed)
+        self._note_consumed()
+        for consumed in self._consumed - {load_id}:
+            self._loads.release(self._table, consumed)
+            self._consumed.remove(consumed)
+
+    def _note_consumed(self) -> None:
+        """Progress is reported after a commit, so the loads that it names are never read again."""
+        if progress := self._query and self._query.lastProgress:
+            self._consumed.update(*(read["loads"] for read in progress.observedMetrics.values()))
