@@ -87,14 +87,14 @@ def page_record(page: Capture, payload: bytes, date: str, original: Capture | No
     head = _HTTP_HEAD % len(payload)
     if not original:
         return _member(headers, head + payload)
-    reference = {
+    referral = {
         "WARC-Profile": _SAME_PAYLOAD,
         "WARC-Refers-To": original.record_id(digest),
         "WARC-Refers-To-Target-URI": original.target(),
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original.page_id,
     }
-    return _member(headers | reference, head)
+    return _member(headers | referral, head)
 
 
 def read_pages(stream: BinaryIO) -> Iterator[ArchivedPage]:
