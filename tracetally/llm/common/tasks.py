@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tracetally.llm.common.arrays import offsets_of, spans
+from tracetally.session import SMALL_ARROW_BATCHES
 from tracetally.shipping import ship_library
 
 Batches = Iterable[pa.RecordBatch]
@@ -19,9 +20,20 @@ CHUNK_BYTES = 2**20
 _SUM_BLOCK_VALUES = 2**14
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the library, and ask for small Arrow batches unless the session has set their size.
+
+    Spark's default is 64 MB, which the JVM and Python each hold several times, off the heap.
+    """
+    ship_library(spark)
+    for key, value in SMALL_ARROW_BATCHES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 
@@ -32,10 +44,19 @@ def text_spans(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches cut by :func:`text_spans` on their ``text`` column."""
-    for batch in batches:
-        for span in text_spans(batch["text"], limit):
-            yield batch[span]
+    """The same rows, joined and cut into the :func:`text_spans` of their ``text`` column."""
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        size += batch["text"].nbytes
+        if size > limit:
+            joined = pa.concat_batches(held) if len(held) > 1 else batch
+            parts = [joined[span] for span in text_spans(joined["text"], limit)]
+            held = [parts.pop()] if len(parts) > 1 else []
+            size = sum(part["text"].nbytes for part in held)
+            yield from parts
+    if held:
+        yield pa.concat_batches(held)
 
 
 def tuples(batches: Batches, at_once: int = 256) -> Iterator[tuple]:

@@ -6,10 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracetally.llm.common.tasks import Batches, map_batches
+from tracetally.llm.common.tasks import Batches, map_batches, prepare_tasks
 from tracetally.llm.quality.additive import AdditiveModel, Boosting, fit_additive_model
 from tracetally.llm.quality.features import FEATURE_NAMES, text_features
-from tracetally.shipping import ship_library
 
 THRESHOLD = 0.3
 
@@ -70,7 +69,7 @@ def good_documents(
 
 
 def _score(spark: SparkSession, model: AdditiveModel) -> Column:
-    ship_library(spark)
+    prepare_tasks(spark)
 
     @F.arrow_udf("double")
     def quality_score(texts: pa.Array) -> pa.Array:

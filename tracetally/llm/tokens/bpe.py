@@ -18,7 +18,7 @@ from tracetally.llm.common.tasks import Batches, chunks, map_batches
 from tracetally.llm.tokens.merges import MergeList
 from tracetally.llm.tokens.transducers import Decoder, Encoder
 
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
 _BLOCK_IDS = 2**19
 
 

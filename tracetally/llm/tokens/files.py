@@ -35,10 +35,10 @@ from tracetally.llm.common.tasks import (
     tuples,
 )
 from tracetally.llm.tokens import stream_vbyte
-from tracetally.llm.tokens.bpe import BLOCK_BYTES
 from tracetally.llm.tokens.library import LibraryEncoder
 from tracetally.storage import Folder, scratch_folder
 
+_ENCODED_AT_ONCE = 4 * 2**20
 _MAGIC = b"TTOKENS1"
 _FILE_HEAD = struct.Struct("<8sI")
 _BLOCK_HEAD = struct.Struct("<QQQI")
@@ -117,7 +117,7 @@ def _tokenized(
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder, counts = LibraryEncoder(definition), np.zeros(id_limit, np.int64)
         schema = pa.schema({"id": pa.int64(), "ids": pa.binary(), "counts": pa.binary()})
-        for batch in chunks(batches, BLOCK_BYTES):
+        for batch in chunks(batches, _ENCODED_AT_ONCE):
             ids, offsets = encoder.encode(batch["text"])
             ids = np.insert(ids.astype(id_type), offsets[1:], end_id)
             counts += np.bincount(ids, minlength=id_limit)
