@@ -8,15 +8,19 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tracetally.llm.common.arrays import flat_lists, list_array, offsets_of, utf8
 from tracetally.llm.common.tasks import text_spans
-from tracetally.llm.tokens.pieces import PieceMemo, Splitter, splits_into_pieces
+from tracetally.llm.tokens.pieces import PieceMemo, Splitter, is_plain_byte_bpe
 
 # The library keeps about a hundred bytes for each token of a call.
 _BYTES_PER_CALL = 2**15
+# Pieces are sent in strings of several, each piece closed by a byte that takes part in no merge.
+_SEPARATOR = b"\0"
+_PIECES_PER_STRING = 32
 
 
 class LibraryEncoder:
@@ -27,8 +31,8 @@ class LibraryEncoder:
     """
 
     def __init__(self, definition_json: str):
-        self._tokenizer, self._splitter = _load(definition_json)
-        self._memo = PieceMemo(self._encode_each)
+        self._tokenizer, self._splitter, self._separator_id = _load(definition_json)
+        self._memo = PieceMemo(self._encode_pieces)
 
     def id_limit(self) -> int:
         """One more than the largest id."""
@@ -44,6 +48,16 @@ class LibraryEncoder:
         ids, offsets = self._memo.encode(data, bounds)
         return ids, offsets[np.searchsorted(bounds, edges)]
 
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        spelt = utf8(pieces)
+        starts = range(0, len(spelt), _PIECES_PER_STRING)
+        strings = [_SEPARATOR.join([*spelt[at : at + _PIECES_PER_STRING], b""]) for at in starts]
+        ids, _ = flat_lists(self._encode_each(pa.array(strings, pa.large_binary())))
+        # A piece may hold separators of its own, which come before the one that closes it.
+        own = pc.count_substring(pieces, _SEPARATOR).to_numpy()
+        closing = np.flatnonzero(ids == self._separator_id)[np.cumsum(own + 1) - 1]
+        return list_array(np.delete(ids, closing), offsets_of(np.diff(closing, prepend=-1) - 1))
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
         strings = texts.cast(pa.large_string())
@@ -58,12 +72,15 @@ class LibraryEncoder:
 
 
 @lru_cache(maxsize=1)
-def _load(definition_json: str) -> tuple[Tokenizer, Splitter | None]:
+def _load(definition_json: str) -> tuple[Tokenizer, Splitter | None, int | None]:
     tokenizer, definition = Tokenizer.from_str(definition_json), json.loads(definition_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not splits_into_pieces(definition):
-        return tokenizer, None
+    if not is_plain_byte_bpe(definition):
+        return tokenizer, None, None
+    separator = tokenizer.encode(_SEPARATOR.decode(), add_special_tokens=False)
+    if sum(separator.tokens[0] in token for token in definition["model"]["vocab"]) > 1:
+        return tokenizer, None, None
     tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
     specials = [token["content"].encode() for token in definition.get("added_tokens", ())]
-    return tokenizer, Splitter(specials)
+    return tokenizer, Splitter(specials), separator.ids[0]

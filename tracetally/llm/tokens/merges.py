@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tracetally.llm.common.arrays import list_array, offsets_of, utf8
-from tracetally.llm.tokens.pieces import splits_into_pieces
+from tracetally.llm.tokens.pieces import is_plain_byte_bpe
 
 # Pieces up to this many bytes are merged side by side in arrays; longer ones through a window.
 _SHORT_PIECE = 48
@@ -29,9 +29,7 @@ class MergeList:
     def __init__(self, definition_json: str):
         definition = json.loads(definition_json)
         model = definition["model"]
-        options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-        is_plain = model.get("type") == "BPE" and not any(map(model.get, options))
-        if not (is_plain and splits_into_pieces(definition)):
+        if not is_plain_byte_bpe(definition):
             raise ValueError("the tokenizer is not a plain byte-level BPE")
         ids, alphabet = model["vocab"], _byte_alphabet()
         added = definition.get("added_tokens", ())

@@ -26,11 +26,14 @@ _RULE_REACH = 16
 _MAX_REMEMBERED_PIECES = 2**20
 
 
-def splits_into_pieces(definition: dict) -> bool:
-    """Whether the tokenizer of a ``tokenizers`` file cuts texts as :class:`Splitter` does."""
-    splitter = definition.get("pre_tokenizer") or {}
+def is_plain_byte_bpe(definition: dict) -> bool:
+    """Whether a ``tokenizers`` file only cuts texts as :class:`Splitter` does and merges bytes."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
-        not definition.get("normalizer")
+        model.get("type") == "BPE"
+        and not any(map(model.get, options))
+        and not definition.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
