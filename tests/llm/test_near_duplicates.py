@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import combinations
 from random import Random
@@ -14,10 +14,12 @@ import pytest
 from tests.llm.corpus import documents, edited, odd_documents, prose, table
 from tests.support.tables import assert_same_rows, tuples
 from tracetally.llm.common.arrays import offsets_of
+from tracetally.llm.dedup import linking
 from tracetally.llm.dedup.bag_minhash import Bags, overlaps, signatures
 from tracetally.llm.dedup.components import connected_components
 from tracetally.llm.dedup.linking import connect_within_groups
 from tracetally.llm.dedup.near import Similarity, near_duplicate_classes, without_near_duplicates
+from tracetally.llm.dedup.prefix_filter import split_crowds
 
 
 def bag(text: str | None) -> Counter:
@@ -103,6 +105,48 @@ def test_classes_equal_those_of_all_pairs_whatever_the_block_size(spark, similar
     assert_same_rows(near_duplicate_classes(documents(spark, rows), similarity), brute_force(rows))
 
 
+def test_classes_equal_those_of_all_pairs_when_buckets_and_families_are_split(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_MAX_OUTER_BLOCKS", 0)
+    random = Random(2)
+    passage = prose(random, 104)
+    crowd = [f"{passage} {prose(random, random.randrange(14, 70))}" for _ in range(150)]
+    texts = [passage, *crowd, *(edited(random, text, 3) for text in crowd[:40])]
+    rows = [*enumerate(texts, start=1000), *corpus()]
+    similarity = Similarity(block_documents=12, block_shingles=2400)
+    assert_same_rows(near_duplicate_classes(documents(spark, rows), similarity), brute_force(rows))
+
+
+def regrouped(folder, sets: list[set[int]], max_holders: int) -> list[dict[int, bool]]:
+    """One crowd of numbered sets, split: for each new group, which of its members are anchors."""
+    number_of = {Random(number).getrandbits(63): number for number in range(len(sets))}
+    items = [(node, len(sets[n]), item) for node, n in number_of.items() for item in sets[n]]
+    members = table(folder.spark, "group long, node long", [(7, node) for node in number_of])
+    shingles = table(folder.spark, "node long, size long, item long", items)
+    groups = defaultdict(dict)
+    for group, node, anchor in tuples(split_crowds(members, shingles, 0.8, max_holders, folder)):
+        groups[group][number_of[node]] = anchor
+    return [group for group in groups.values() if len(group) > 1]
+
+
+def test_every_similar_pair_of_a_split_crowd_still_shares_a_group(folder):
+    random = Random(0)
+    shares = [0.95] * 6 + [0.5] * 3 + [0.1] * 12
+    sets = [{n for n, share in enumerate(shares) if random.random() < share} for _ in range(300)]
+    pairs = combinations(enumerate(sets), 2)
+    similar = {(m, n) for (m, a), (n, b) in pairs if 5 * len(a & b) >= 4 * len(a | b)}
+    groups = regrouped(folder, sets, max_holders=50)
+    assert len(similar) > 500
+    assert similar <= {pair for group in groups for pair in combinations(sorted(group), 2)}
+
+
+def test_a_shared_passage_keeps_only_its_near_copies_together(folder):
+    passage = set(range(-100, 0))
+    tails = [5, 20, 21, 25, 26, *[40] * 200]
+    sets = [passage | set(range(100 * n, 100 * n + tail)) for n, tail in enumerate(tails)]
+    groups = regrouped(folder, [*sets, sets[-1] | {-999}], max_holders=10)
+    assert sorted(groups, key=min) == [{0: True, 1: False}, {204: False, 205: False}]
+
+
 def test_exactly_one_row_of_each_class_stays_with_all_its_columns(spark):
     random = Random(1)
     text, odd = prose(random, 300), odd_documents()

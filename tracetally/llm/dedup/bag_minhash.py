@@ -49,6 +49,10 @@ class Bags(NamedTuple):
         terms = mix(self.elements ^ self.weights.view(np.uint64) * GOLDEN)
         return np.add.reduceat(terms, self.offsets[:-1]).view(np.int64)
 
+    def items(self) -> np.ndarray:
+        """The bags as sets, laid end to end: every repeat of an element is an item of its own."""
+        return np.repeat(self.elements, self.weights) + ranges(0, self.weights).view(np.uint64)
+
     def part(self, first: int, stop: int) -> Bags:
         """The bags from ``first`` up to ``stop``."""
         own = slice(self.offsets[first], self.offsets[stop])
@@ -80,9 +84,7 @@ def signatures(bags: Bags, slots: int) -> np.ndarray:
 
 def overlaps(bags: Bags) -> np.ndarray:
     """The exact size of the multiset intersection of every two bags, as a square matrix."""
-    # Numbering the repeats of an element turns a bag into a set, and overlap into a dot product.
-    items = np.repeat(bags.elements, bags.weights) + ranges(0, bags.weights).view(np.uint64)
-    sizes = bags.sizes()
+    items, sizes = bags.items(), bags.sizes()
     order = np.argsort(items)
     items, holders = items[order], np.repeat(np.arange(len(sizes)), sizes)[order]
     same = np.concatenate([[False], items[1:] == items[:-1], [False]])

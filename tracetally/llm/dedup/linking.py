@@ -5,11 +5,15 @@ forest. A group that exceeds a block is cut into several, and a few anchors are
 that a mass of similar members is connected in one linear pass. Only the members that are then
 still outside their group's main component meet the other blocks. Pairs that are skipped are
 connected already, so the components are exactly those of comparing all pairs of each group.
+
+That is linear while the outsiders fill a few blocks. A group with more is a *crowd*, which the
+caller can split into smaller groups by what it knows about the relation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -24,18 +28,27 @@ from tracetally.llm.dedup.components import connected_components, smallest_conne
 from tracetally.storage import Folder, materialize, materialize_counted
 
 Related = Callable[[Sequence], np.ndarray]
+Regroup = Callable[[DataFrame], DataFrame]
 
 _ANCHORS = 8
+_MAX_OUTER_BLOCKS = 8
 
 
 def connect_within_groups(
-    members: DataFrame, payloads: DataFrame, related: Related, block_cost: int, scratch: Folder
+    members: DataFrame,
+    payloads: DataFrame,
+    related: Related,
+    block_cost: int,
+    scratch: Folder,
+    regroup: Regroup | None = None,
 ) -> DataFrame:
     """``node`` and component ``label`` of the nodes that are related to another of some group.
 
     ``members`` has ``group``, ``node`` and ``cost``, and a node may be in many groups. A block's
-    costs add up to about ``block_cost``. ``related`` turns the ``payloads (node, payload)`` of a
-    block's members into a boolean matrix. The result is a table under ``scratch``.
+    costs add up to about ``block_cost``, and an optional column ``anchor`` puts a member into all
+    blocks of its group. ``related`` turns the ``payloads (node, payload)`` of a block's members
+    into a boolean matrix. ``regroup`` turns the ``(group, node)`` of crowds into smaller groups
+    ``(group, node, anchor)`` that keep every wanted pair. The result is a table under ``scratch``.
     """
     sizes = members.groupBy("group").agg(
         F.count("*").alias("size"), F.ceil(F.sum("cost") / block_cost).alias("blocks")
@@ -51,11 +64,19 @@ def connect_within_groups(
     labels = components(_forest(_blocks_with_anchors(members), payloads, related))
     if not cut_groups:
         return labels
-    tiles = _remaining_tiles(members.where(F.col("blocks") > 1), labels, block_cost, scratch)
-    tiles, count = materialize_counted(tiles, scratch.new_child("tiles"))
-    if not count:
+
+    is_crowd = F.col("outer") > _MAX_OUTER_BLOCKS if regroup else F.lit(False)
+    unsettled = _unsettled(members.where(F.col("blocks") > 1), labels, block_cost, scratch)
+    unsettled, crowded = materialize_counted(unsettled, scratch.new_child("unsettled"), is_crowd)
+    tiled, further = unsettled.where(~is_crowd), []
+    if not tiled.isEmpty():
+        further.append(_forest(_tiles(tiled), payloads, related))
+    if crowded:
+        smaller = _regrouped(unsettled.where(is_crowd), regroup, scratch)
+        further.append(connect_within_groups(smaller, payloads, related, block_cost, scratch))
+    if not further:
         return labels
-    return components(_forest(tiles, payloads, related).union(labels.toDF("a", "b")))
+    return components(reduce(DataFrame.union, further, labels.toDF("a", "b")))
 
 
 def _lot(among: Column | str, draw: int = 0) -> Column:
@@ -64,16 +85,21 @@ def _lot(among: Column | str, draw: int = 0) -> Column:
 
 def _blocks_with_anchors(members: DataFrame) -> DataFrame:
     # Anchors must not outweigh a block where its members are few and large.
-    anchors = F.least(F.lit(_ANCHORS), F.col("size") / F.col("blocks"))
+    is_anchor = _lot("size", draw=1) < F.least(F.lit(_ANCHORS), F.col("size") / F.col("blocks"))
+    if "anchor" in members.columns:
+        is_anchor |= F.col("anchor")
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    tiles = F.when(_lot("size", draw=1) < anchors, everywhere).otherwise(F.array(_lot("blocks")))
+    tiles = F.when(is_anchor, everywhere).otherwise(F.array(_lot("blocks")))
     return members.select("group", F.explode(tiles).alias("tile"), "node")
 
 
-def _remaining_tiles(
+def _unsettled(
     members: DataFrame, labels: DataFrame, block_cost: int, scratch: Folder
 ) -> DataFrame:
-    """Tiles that pair each block of outsiders with every other block of their group."""
+    """The members, with their ``label``, of the groups that hold several components.
+
+    ``main`` is a group's heaviest label. It fills ``inner`` blocks, and the others ``outer``.
+    """
     labelled = members.join(labels, "node", "left").select(
         "group", "node", "cost", F.coalesce("label", "node").alias("label")
     )
@@ -85,17 +111,31 @@ def _remaining_tiles(
         F.ceil((F.sum("cost") - F.max("cost")) / block_cost).alias("outer"),
     )
     layout = join_side(layout.where(F.col("outer") > 0), scratch.new_child("layout"))
+    return labelled.join(layout, "group")
 
+
+def _tiles(unsettled: DataFrame) -> DataFrame:
+    """Tiles that pair each block of outsiders with every other block of their group."""
     inner, outer, is_inside = F.col("inner"), F.col("outer"), F.col("label") == F.col("main")
     own = F.when(is_inside, outer + _lot(inner)).otherwise(_lot(outer))
     partners = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
-    paired = labelled.join(layout, "group").select(
+    paired = unsettled.select(
         "*", own.alias("own"), F.explode(F.array_remove(partners, own)).alias("other")
     )
     tile = F.least("own", "other") * (outer + inner) + F.greatest("own", "other")
     return paired.select("group", tile.alias("tile"), "node")
 
 
+def _regrouped(crowds: DataFrame, regroup: Regroup, scratch: Folder) -> DataFrame:
+    """The members of the smaller groups, less the groups that are connected already."""
+    known = crowds.select("node", "cost", "label").distinct()
+    members = regroup(crowds.select("group", "node")).join(known, "node")
+    members = materialize(members, scratch.new_child("regrouped"))
+    groups = members.groupBy("group").agg((F.min("label") < F.max("label")).alias("is_mixed"))
+    mixed = join_side(groups.where("is_mixed"), scratch.new_child("mixed"))
+    return members.drop("label").join(mixed, "group", "left_semi")
+
+
 def _forest(tiles: DataFrame, payloads: DataFrame, related: Related) -> DataFrame:
     """For each tile, an edge from every member to the first that it is connected with there."""
 

@@ -18,6 +18,7 @@ from tracetally.llm.common.tasks import Batches, chunks, map_batches
 from tracetally.llm.common.words import split_words
 from tracetally.llm.dedup.bag_minhash import Bags, overlaps, shingle_bags, signatures
 from tracetally.llm.dedup.linking import connect_within_groups
+from tracetally.llm.dedup.prefix_filter import split_crowds
 from tracetally.storage import Folder, interim_folder, materialize, scratch_folder
 
 # Signatures are let through if they are at most this many standard deviations short.
@@ -77,7 +78,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Two texts are linked if their bags of shingles have a weighted Jaccard similarity at or above
     the threshold. A class is what links connect, and its id is its smallest ``doc_id``. Equal
     bags are merged first. The others are banded by their BagMinHash signatures, gathered into
-    families of similar signatures, and verified exactly; only texts in a family are shuffled.
+    families of similar signatures, and verified exactly. A bucket or family that a shared passage
+    has filled with different texts is split by their rarest shingles, which loses no link.
 
     A text shorter than a shingle is linked only to texts with the same words, so null, empty and
     blank texts form one class. Texts are used whole. Repeated rows are all returned and counted.
@@ -120,7 +122,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             F.first("signature").alias("signature"),
         )
         nodes = materialize(nodes, scratch / "nodes")
-        families = _families(nodes, similarity, scratch)
+        families = _families(texts, nodes, similarity, scratch)
         labels = _verified_labels(texts, nodes.join(families, "node"), similarity, scratch)
 
         labelled = (
@@ -157,7 +159,9 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_batches(texts, sketch, schema)
 
 
-def _families(nodes: DataFrame, similarity: Similarity, scratch: Folder) -> DataFrame:
+def _families(
+    texts: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Folder
+) -> DataFrame:
     """Connect the bags that share a band and whose whole signatures are plausibly similar."""
     width = 2 * similarity.band_slots
     buckets = [
@@ -168,8 +172,13 @@ def _families(nodes: DataFrame, similarity: Similarity, scratch: Folder) -> Data
         F.explode(F.array(*buckets)).alias("group"), "node", F.lit(1).alias("cost")
     )
     payloads = nodes.select("node", F.col("signature").alias("payload"))
+
+    def regroup(crowds: DataFrame) -> DataFrame:
+        crowded = _texts_of(nodes.join(crowds, "node", "left_semi"), texts, scratch)
+        return _split(crowds, crowded, similarity, scratch)
+
     return connect_within_groups(
-        members, payloads, similarity.plausible, similarity.block_documents, scratch
+        members, payloads, similarity.plausible, similarity.block_documents, scratch, regroup
     )
 
 
@@ -181,12 +190,35 @@ def _verified_labels(
     cost = F.greatest("shingles", F.lit(least_cost))
     members = relatives.select(F.col("label").alias("group"), "node", "key", cost.alias("cost"))
     members = materialize(members, scratch / "relatives")
-    wanted = join_side(members.select("key", "node"), scratch / "wanted")
-    payloads = texts.join(wanted, "key").groupBy("node").agg(F.first("text").alias("payload"))
+    payloads = materialize(_texts_of(members, texts, scratch), scratch / "texts")
+    members = members.drop("key")
+
+    def regroup(crowds: DataFrame) -> DataFrame:
+        return _split(crowds, payloads.join(crowds, "node", "left_semi"), similarity, scratch)
+
     return connect_within_groups(
-        members.drop("key"),
-        materialize(payloads, scratch / "texts"),
-        similarity.verified,
-        similarity.block_shingles,
-        scratch,
+        members, payloads, similarity.verified, similarity.block_shingles, scratch, regroup
     )
+
+
+def _texts_of(nodes: DataFrame, texts: DataFrame, scratch: Folder) -> DataFrame:
+    """Each of ``nodes (node, key)`` with its text as ``payload``."""
+    wanted = join_side(nodes.select("key", "node"), scratch.new_child("wanted"))
+    return texts.join(wanted, "key").groupBy("node").agg(F.first("text").alias("payload"))
+
+
+def _split(
+    crowds: DataFrame, payloads: DataFrame, similarity: Similarity, scratch: Folder
+) -> DataFrame:
+    """Smaller groups for ``crowds (group, node)``, whose texts are ``payloads (node, payload)``."""
+
+    def shingle(batches: Batches) -> Batches:
+        for batch in chunks(batches):
+            bags = similarity.bags(batch["text"])
+            nodes, sizes = np.repeat([batch["node"].to_numpy(), bags.sizes()], bags.sizes(), axis=1)
+            items = bags.items().view(np.int64)
+            yield pa.record_batch({"node": nodes, "size": sizes, "item": items})
+
+    texts = payloads.withColumnRenamed("payload", "text")
+    shingles = map_batches(texts, shingle, "node bigint, size bigint, item bigint")
+    return split_crowds(crowds, shingles, similarity.threshold, similarity.block_documents, scratch)
