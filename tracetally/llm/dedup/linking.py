@@ -31,7 +31,7 @@ Related = Callable[[Sequence], np.ndarray]
 Regroup = Callable[[DataFrame], DataFrame]
 
 _ANCHORS = 8
-_MAX_OUTER_BLOCKS = 8
+_MAX_OUTER_BLOCKS = 2
 
 
 def connect_within_groups(

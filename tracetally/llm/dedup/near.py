@@ -23,6 +23,7 @@ from tracetally.storage import Folder, interim_folder, materialize, scratch_fold
 
 # Signatures are let through if they are at most this many standard deviations short.
 _TOLERANCE = 5
+_COMPARED_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -57,13 +58,15 @@ class Similarity:
         """Which pairs of signatures agree in enough slots for their texts to be worth comparing."""
         count = len(packed_signatures)
         by_slot = np.frombuffer(b"".join(packed_signatures), "<u2").reshape(count, -1).T.copy()
-        agreeing = np.zeros((count, count), np.uint16)
-        step = max(1, 2**20 // count**2)
-        for first in range(0, self.slots, step):
-            labels = by_slot[first : first + step]
-            agreeing += (labels[:, :, None] == labels[:, None, :]).sum(axis=0, dtype=np.uint16)
+        agreeing = np.zeros((count, count), np.min_scalar_type(self.slots))
+        step = max(1, _COMPARED_AT_ONCE // by_slot.size)
+        for first in range(0, count, step):
+            rows = slice(first, first + step)
+            equal = by_slot[:, rows, None] == by_slot[:, None, first:]
+            agreeing[rows, first:] = equal.view(np.uint8).sum(axis=0, dtype=agreeing.dtype)
         expected = self.threshold * self.slots
-        return agreeing >= int(expected - _TOLERANCE * math.sqrt(expected * (1 - self.threshold)))
+        needed = int(expected - _TOLERANCE * math.sqrt(expected * (1 - self.threshold)))
+        return np.maximum(agreeing, agreeing.T) >= needed
 
     def verified(self, texts: Sequence[str | None]) -> np.ndarray:
         """Which pairs of texts reach the threshold, by the exact overlap of their shingle bags."""
