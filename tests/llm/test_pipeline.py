@@ -13,7 +13,7 @@ import corpus_pipeline
 from tests.llm.corpus import documents, edited, odd_documents, prose
 from tests.support.tables import assert_same_rows, tuples
 from tracetally.llm.tokens.bpe import tokenizer_file
-from tracetally.storage import materialize
+from tracetally.storage import SHARED_FOLDER_SETTING, materialize, releasing_interim_tables
 
 
 def write_corpus(spark, directory: Path, docs: list, labels: dict, items: list[str]) -> str:
@@ -54,6 +54,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, tmp_pa
     assert_same_rows(encoded, [(doc_id, library.encode(text or "").ids) for doc_id, text in rows])
 
 
-def test_empty_tables_pass_through_all_stages(spark, tmp_path):
-    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], {}, []))
-    assert result.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"] and result.isEmpty()
+def test_empty_tables_pass_through_all_stages_and_no_table_is_left_behind(spark, tmp_path):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.rglob("*.parquet"))
+    with releasing_interim_tables():
+        result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], {}, []))
+        assert result.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"]
+        assert result.isEmpty()
+    assert set(shared.rglob("*.parquet")) == before

@@ -25,7 +25,7 @@ from tracetally.llm.search.latent import (
     latent_basis,
 )
 from tracetally.llm.search.passages import cut_passages, terms_of, words_of
-from tracetally.storage import materialize, run_folder, scratch_folder
+from tracetally.storage import interim_folder, materialize, scratch_folder
 
 _SCORES_AT_ONCE = 2**17
 _WORDS_AT_ONCE = 2**17
@@ -87,7 +87,7 @@ def without_leaks(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which :func:`find_leaks` finds nothing."""
     leaking = _leaks(docs, benchmark, search).select("key")
-    leaking = join_side(leaking, run_folder(docs.sparkSession, "leaking"))
+    leaking = join_side(leaking, interim_folder(docs.sparkSession, "leaking"))
     return keyed(docs).join(leaking, "key", "left_anti").select("row.*")
 
 
@@ -108,7 +108,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
         matches = spark.read.schema(schema).parquet(scratch.path)
         best = F.max(F.struct(*Evidence._fields)).alias("best")
         leaks = matches.groupBy("key", "item_id").agg(best).select("key", "item_id", "best.*")
-        return materialize(leaks, run_folder(spark, "leaks"))
+        return materialize(leaks, interim_folder(spark, "leaks"))
 
 
 def _item_groups(benchmark: DataFrame, search: LeakSearch) -> Iterator[pa.RecordBatch]:
