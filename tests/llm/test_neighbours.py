@@ -10,6 +10,7 @@ import pytest
 from tests.llm.corpus import cluttered, table
 from tests.support.tables import read_rows, tuples
 from tracetally.llm.queries import embedding_neighbours
+from tracetally.llm.search import neighbours
 from tracetally.llm.search.hnsw import Graph
 from tracetally.llm.search.neighbours import IndexLayout, build_index, nearest_neighbours
 
@@ -66,6 +67,15 @@ def test_ties_copies_other_lengths_and_unusable_vectors(spark, folder):
     assert sorted(tuples(found)) == sorted(brute_force(usable, usable, 5))
 
 
+def test_a_task_can_take_many_blocks_and_shards_in_turn(spark, folder, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MAX_TASKS", 2)
+    points = list(enumerate((np.random.default_rng(0).integers(1, 99, (80, 4)) / 4).tolist()))
+    rows = vectors(spark, points)
+    build_index(rows, folder / "index")
+    found = nearest_neighbours(folder / "index", rows, 5, skip_own_id=True, block_values=1000)
+    assert sorted(tuples(found)) == sorted(brute_force(points, points, 5))
+
+
 def test_an_empty_index_or_no_queries_give_no_rows(spark, folder):
     one, none = vectors(spark, [(1, [1.0])]), vectors(spark, [])
     for name, stored, asked in (("empty", none, one), ("filled", one, none)):

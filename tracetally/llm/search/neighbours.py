@@ -18,6 +18,8 @@ from tracetally.storage import Folder
 # Wide enough to find over nine in ten even in a full shard of vectors without any structure.
 SEARCH_BEAM = 192
 _QUERIES_AT_ONCE = 256
+# Beyond this many tasks, each takes several pairs of a block and a shard, one after another.
+_MAX_TASKS = 2**16
 _SHARD_SCHEMA = """shard int, dimensions int, degree int, vectors array<double>,
     neighbours array<int>, copies array<bigint>, vec_ids array<bigint>"""
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -102,14 +104,14 @@ def nearest_neighbours(
         parts = (_arrays(block.slice(start, _QUERIES_AT_ONCE)) for start in starts)
         return pa.concat_tables(searcher.best(*part) for part in parts)
 
-    first_task = F.pmod(F.xxhash64("vec_id"), blocks).cast("int") * shards
-    of_query = F.sequence(first_task, first_task + shards - 1)
-    of_shard = F.sequence("shard", F.lit(blocks * shards - 1), F.lit(shards))
+    first_pair = F.pmod(F.xxhash64("vec_id"), blocks) * shards
+    of_query = F.sequence(first_pair, first_pair + shards - 1)
+    of_shard = F.sequence(F.col("shard").cast("bigint"), F.lit(blocks * shards - 1), F.lit(shards))
     graphs, asked = (
-        rows.withColumn("task", F.explode(tasks))
-        .repartition(4 * blocks * shards, "task", "dimensions")
-        .groupBy("task", "dimensions")
-        for rows, tasks in ((stored, of_shard), (usable.distinct(), of_query))
+        rows.withColumn("pair", F.explode(pairs))
+        .repartition(min(4 * blocks * shards, _MAX_TASKS), "pair", "dimensions")
+        .groupBy("pair", "dimensions")
+        for rows, pairs in ((stored, of_shard), (usable.distinct(), of_query))
     )
     found = graphs.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score double")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
