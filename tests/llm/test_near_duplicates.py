@@ -90,6 +90,14 @@ def test_a_signature_does_not_depend_on_the_other_texts_of_its_batch():
         assert (signatures(Similarity().bags(texts[row : row + 1]), 160) == together[row]).all()
 
 
+@pytest.mark.parametrize(("bands", "needed"), [(32, 102), (64, 220)])
+def test_a_pair_is_plausible_if_enough_slots_agree(bands, needed):
+    random, similarity = np.random.default_rng(0), Similarity(bands=bands)
+    labels = (random.random((150, similarity.slots)) < random.random((150, 1))).astype("<u2")
+    expected = (labels[:, None] == labels).sum(axis=2) >= needed
+    assert (similarity.plausible([row.tobytes() for row in labels]) == expected).all()
+
+
 def test_overlaps_count_repeated_shingles():
     texts = [text for _, text in corpus()[:60]] + ["la " * 9, "la " * 20, None]
     bags = list(map(bag, texts))
