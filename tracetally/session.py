@@ -11,8 +11,15 @@ from pyspark.sql import SparkSession
 SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 # A task that meets only a few partitions keeps a file open for each, and need not sort its rows.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+# Every stream runs in a copy of the session. Isolated, each would start Python workers and compile
+# its code anew, and the streams of a few configs would push each other's code out of the cache.
+_SHARED_CODE = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 DEFAULT_SETTINGS = {
     **SMALL_ARROW_BATCHES,
+    **_SHARED_CODE,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -37,6 +44,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def is_adaptive(spark: SparkSession) -> bool:
+    """Whether Spark merges and splits the partitions of a shuffle by their measured size."""
+    return spark.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block and put the old ones back afterwards."""
