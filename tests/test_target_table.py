@@ -13,7 +13,9 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from tests.support.plans import plan
 from tests.support.tables import frame, tuples
 from tracetally import ConfigError, Measure, TableColumn, TargetTable, span_rate_config
 from tracetally.jobs.maintenance.ageing import compact, expire
@@ -222,3 +224,15 @@ def test_the_files_of_a_day_hold_separate_ranges_of_the_sort_key(spark, table):
     keys = [(service, march(2) - time) for own in stored for time, service, _ in own]
     assert len(stored) == 8 and max(map(len, stored)) < 600
     assert all(a <= b for a, b in pairwise(keys))
+
+
+def test_only_a_load_that_is_known_to_be_small_skips_the_search_for_ranges(spark, table):
+    def is_cut_into_ranges(numbers) -> bool:
+        time = F.timestamp_seconds("id").cast("timestamp_ntz")
+        rows = numbers.select(time, F.col("id").cast("string").alias("service"), "id")
+        return "rangepartitioning" in plan(table._dealt(table.conform(rows)))
+
+    of_unknown_size = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id bigint")
+    assert not is_cut_into_ranges(spark.range(1000))
+    assert is_cut_into_ranges(spark.range(10**7))
+    assert is_cut_into_ranges(of_unknown_size)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracetally.plans.names import quoted, unused_name
+from tracetally.session import is_adaptive
 from tracetally.storage import Folder, OwnFolder, no_rows
 
 # Tasks that may share a partition even if it is too small for Spark to split.
@@ -157,7 +158,7 @@ class PartitionedTable:
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
         """Merge small partitions into few files, and split a large one over many tasks."""
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
+        if not is_adaptive(rows.sparkSession):
             return rows
         pieces = rows.withColumn("_piece", F.pmod(self._row_hash(), F.lit(_LEAST_WRITERS)))
         return pieces.hint("rebalance", *self.partition_by, "_piece").drop("_piece")

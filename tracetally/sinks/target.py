@@ -17,12 +17,14 @@ from tracetally.plans.errors import ConfigError
 from tracetally.plans.names import quoted
 from tracetally.plans.rollup_spec import RollupSpec
 from tracetally.plans.table_spec import TableSpec
+from tracetally.session import is_adaptive
 from tracetally.sinks.binding import bind, fits, named
 from tracetally.sinks.loads import Loads
 from tracetally.sinks.partitioned import PartitionedTable
-from tracetally.storage import Folder, cached, materialize, scratch_folder
+from tracetally.storage import Folder, cached, estimated_bytes, materialize, scratch_folder
 
 DECLARATION_FILE = "_table.json"
+SMALL_LOAD_BYTES = 8 * 2**20
 
 
 class TargetTable(PartitionedTable):
@@ -117,8 +119,12 @@ class TargetTable(PartitionedTable):
     def _dealt(self, rows: DataFrame) -> DataFrame:
         """The files of a load hold separate ranges of the sort key, so lookups skip most of them.
 
-        A hash of the row comes last, which lets a range end inside a very common key.
+        A hash of the row comes last, which lets a range end inside a very common key. Finding the
+        ranges costs a pass over the rows, so a small load, whose ranges adaptive execution would
+        merge again, goes straight to one file a day.
         """
+        if is_adaptive(rows.sparkSession) and estimated_bytes(rows) <= SMALL_LOAD_BYTES:
+            return rows.repartition(*self.partition_by)
         return rows.repartitionByRange(*self.partition_by, *self.sort_by, self._row_hash())
 
     @contextmanager

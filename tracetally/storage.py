@@ -153,6 +153,11 @@ def row_group_bytes(spark: SparkSession, path: str, enough: int) -> list[int]:
     return sizes
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the size of ``rows``. It is huge where Spark cannot tell."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 @cache
 def _local_root() -> str:
     return tempfile.mkdtemp(prefix="tracetally-")
