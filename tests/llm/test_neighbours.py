@@ -13,6 +13,7 @@ from tracetally.llm.queries import embedding_neighbours
 from tracetally.llm.search import neighbours
 from tracetally.llm.search.hnsw import Graph
 from tracetally.llm.search.neighbours import IndexLayout, build_index, nearest_neighbours
+from tracetally.storage import materialize_counted
 
 
 def vectors(spark, rows):
@@ -67,8 +68,7 @@ def test_ties_copies_other_lengths_and_unusable_vectors(spark, folder):
     assert sorted(tuples(found)) == sorted(brute_force(usable, usable, 5))
 
 
-def test_a_task_can_take_many_blocks_and_shards_in_turn(spark, folder, monkeypatch):
-    monkeypatch.setattr(neighbours, "_MAX_TASKS", 2)
+def test_a_task_can_take_many_blocks_and_shards_in_turn(spark, folder):
     points = list(enumerate((np.random.default_rng(0).integers(1, 99, (80, 4)) / 4).tolist()))
     rows = vectors(spark, points)
     build_index(rows, folder / "index")
@@ -76,6 +76,28 @@ def test_a_task_can_take_many_blocks_and_shards_in_turn(spark, folder, monkeypat
     assert sorted(tuples(found)) == sorted(brute_force(points, points, 5))
 
 
+def test_later_waves_report_little_and_lose_nothing_among_many_ties(spark, folder, monkeypatch):
+    search, reported = neighbours._search, []
+
+    def counting(*arguments):
+        found, rows = materialize_counted(search(*arguments), folder.new_child("found"))
+        reported.append(rows)
+        return found
+
+    monkeypatch.setattr(neighbours, "_search", counting)
+    monkeypatch.setattr(neighbours, "_WAVE_GROWTH", 3)
+    values = np.random.default_rng(0).integers(-4, 5, (600, 4)) + 0.5
+    values[::3] = 4.5
+    points, count = list(enumerate(values.tolist())), 5
+    asked = points[::10]
+    build_index(vectors(spark, points), folder / "index", IndexLayout(min_shards=27))
+    found = nearest_neighbours(
+        folder / "index", vectors(spark, asked), count, skip_own_id=True, block_values=2000
+    )
+    assert sorted(tuples(found)) == sorted(brute_force(asked, points, count))
+    assert len(reported) == 3 and max(reported) <= 4 * count * len(asked)
+
+
 def test_an_empty_index_or_no_queries_give_no_rows(spark, folder):
     one, none = vectors(spark, [(1, [1.0])]), vectors(spark, [])
     for name, stored, asked in (("empty", none, one), ("filled", one, none)):

@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracetally.llm.common.arrays import flat_lists, list_array, mix, offsets_of, ranges
+from tracetally.llm.common.tasks import Batches, map_batches
 from tracetally.llm.search.hnsw import Graph
 from tracetally.shipping import ship_library
-from tracetally.storage import Folder
+from tracetally.storage import Folder, interim_folder, materialize, no_rows, scratch_folder
 
 # Wide enough to find over nine in ten even in a full shard of vectors without any structure.
 SEARCH_BEAM = 192
 _QUERIES_AT_ONCE = 256
-# Beyond this many tasks, each takes several pairs of a block and a shard, one after another.
-_MAX_TASKS = 2**16
+_WAVE_GROWTH = 8
 _SHARD_SCHEMA = """shard int, dimensions int, degree int, vectors array<double>,
     neighbours array<int>, copies array<bigint>, vec_ids array<bigint>"""
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -82,38 +85,82 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``count`` largest inner products found for each of ``queries (vec_id, embedding)``.
 
-    Every block of queries, of about ``block_values`` components, searches every shard, and the
-    shards' best are merged. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
-    inner product of the original vectors summed in order in double precision. Ties go to the
-    smaller ``vec_id``. A query meets only vectors of its own length, and gets all of them if they
-    are fewer than ``count``. Queries are usable as in :func:`build_index`; those that share an
-    id share one list.
+    Every query searches every shard. A task holds one shard at a time and streams the queries
+    from shared storage, in blocks of about ``block_values`` components. The shards are taken in
+    growing waves, and report only what beats a query's last place after the earlier waves. That
+    changes no result, and the rows merged per query grow with the logarithm of the index.
+
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the
+    original vectors summed in order in double precision. Ties go to the smaller ``vec_id``. A
+    query meets only vectors of its own length, and gets all of them if they are fewer than
+    ``count``. Queries are usable as in :func:`build_index`; those that share an id share one list.
     """
     spark = queries.sparkSession
-    ship_library(spark)
     stored = spark.read.schema(_SHARD_SCHEMA).parquet(index.path)
     shards = (stored.agg(F.max("shard")).first()[0] or 0) + 1
     usable = _usable(queries)
     blocks = max(1, _blocks_needed(usable, block_values))
+    wanted = _Wanted(count, skip_own_id, max(beam, 2 * count))
+
+    best = no_rows(spark, "query_id bigint, rank int, vec_id bigint, score double")
+    with scratch_folder(spark, "neighbours-so-far") as scratch:
+        for wave in _waves(shards):
+            is_last = wave.stop == shards
+            target = interim_folder(spark, "neighbours") if is_last else scratch.new_child("best")
+            with scratch_folder(spark, "query-blocks") as asked:
+                _write_blocks(usable, best.where(F.col("rank") == count), blocks, asked)
+                found = _search(stored, wave, asked, blocks, wanted)
+                best = materialize(_ranked(best.drop("rank").union(found), count), target)
+    return best
+
+
+@dataclass(frozen=True)
+class _Wanted:
+    count: int
+    skip_own_id: bool
+    beam: int
+
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not shard.num_rows or not block.num_rows:
-            return _FOUND.empty_table()
-        searcher = _ShardSearcher(shard, count, skip_own_id, max(beam, 2 * count))
-        starts = range(0, block.num_rows, _QUERIES_AT_ONCE)
-        parts = (_arrays(block.slice(start, _QUERIES_AT_ONCE)) for start in starts)
-        return pa.concat_tables(searcher.best(*part) for part in parts)
-
-    first_pair = F.pmod(F.xxhash64("vec_id"), blocks) * shards
-    of_query = F.sequence(first_pair, first_pair + shards - 1)
-    of_shard = F.sequence(F.col("shard").cast("bigint"), F.lit(blocks * shards - 1), F.lit(shards))
-    graphs, asked = (
-        rows.withColumn("pair", F.explode(pairs))
-        .repartition(min(4 * blocks * shards, _MAX_TASKS), "pair", "dimensions")
-        .groupBy("pair", "dimensions")
-        for rows, pairs in ((stored, of_shard), (usable.distinct(), of_query))
-    )
-    found = graphs.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score double")
+def _waves(shards: int) -> Iterator[range]:
+    """Shards are random samples, so a wave reports about ``count`` rows times its growth."""
+    done = 0
+    while done < shards:
+        wave = range(done, min(shards, _WAVE_GROWTH * max(done, 1)))
+        yield wave
+        done = wave.stop
+
+
+def _write_blocks(queries: DataFrame, last_places: DataFrame, blocks: int, folder: Folder) -> None:
+    """A file per block, each query with the ``last_score`` and ``last_id`` that it has so far."""
+    last = last_places.select("query_id", "score", "vec_id").toDF("vec_id", "last_score", "last_id")
+    dealt = queries.join(last, "vec_id", "left").distinct()
+    dealt.repartition(blocks, "vec_id", "embedding").write.parquet(folder.path)
+
+
+def _search(
+    stored: DataFrame, wave: range, asked: Folder, blocks: int, wanted: _Wanted
+) -> DataFrame:
+    """What the shards of a wave find. If they are fewer than the cores, several tasks share one."""
+    uri = asked.uri()
+    lanes = min(blocks, math.ceil(stored.sparkSession.sparkContext.defaultParallelism / len(wave)))
+    graphs = stored.where(F.col("shard").between(wave[0], wave[-1]))
+    graphs = graphs.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    if lanes > 1:
+        graphs = graphs.repartitionById(len(wave) * lanes, F.col("shard") * lanes + F.col("lane"))
+
+    def search(batches: Batches) -> Batches:
+        files = sorted(ds.dataset(uri).get_fragments(), key=attrgetter("path"))
+        for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            searcher = _ShardSearcher(shard, wanted)
+            same_length = ds.field("dimensions") == shard["dimensions"][0]
+            for file in files[shard["lane"][0].as_py() :: lanes]:
+                block = file.to_table(filter=same_length, use_threads=False)
+                yield from map(searcher.best, filter(len, block.to_batches(_QUERIES_AT_ONCE)))
+
+    return map_batches(graphs, search, "query_id bigint, vec_id bigint, score double")
+
+
+def _ranked(found: DataFrame, count: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(nearest_first))
     return ranked.where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
@@ -122,21 +169,22 @@ def nearest_neighbours(
 class _ShardSearcher:
     """Searches one stored shard, and scores what it finds exactly."""
 
-    def __init__(self, shard: pa.Table, count: int, skip_own_id: bool, beam: int):
+    def __init__(self, shard: pa.RecordBatch, wanted: _Wanted):
         vectors, neighbours, copies, self._vec_ids = (
-            flat_lists(shard[name].combine_chunks())[0]
+            shard[name].flatten().to_numpy()
             for name in ("vectors", "neighbours", "copies", "vec_ids")
         )
         self._vectors = vectors.reshape(len(copies), -1)
         self._graph = Graph.from_flat(self._vectors, neighbours, shard["degree"][0].as_py())
         self._first_copy = offsets_of(copies)
         # The ids of a node ascend and tie, so those beyond these can never be among the best.
-        self._useful_copies = np.minimum(copies, count + 1)
-        self._count, self._skip_own_id, self._beam = count, skip_own_id, beam
+        self._useful_copies = np.minimum(copies, wanted.count + 1)
+        self._wanted = wanted
 
-    def best(self, query_ids: np.ndarray, queries: np.ndarray) -> pa.Table:
-        """The shard's best rows for each query."""
-        found = self._graph.search(queries, self._beam)
+    def best(self, block: pa.RecordBatch) -> pa.RecordBatch:
+        """The shard's best rows for each query, as far as they beat its last place."""
+        query_ids, queries = _arrays(pa.table(block))
+        found = self._graph.search(queries, self._wanted.beam)
         rows, nodes = np.nonzero(found >= 0)[0], found[found >= 0]
         scores = np.zeros(len(nodes))
         for asked, stored in zip(queries.T, self._vectors.T):
@@ -145,11 +193,16 @@ class _ShardSearcher:
         copies = self._useful_copies[nodes]
         vec_ids = self._vec_ids[ranges(self._first_copy[nodes], copies)]
         rows, scores = np.repeat(rows, copies), np.repeat(scores, copies)
+        # A query whose list is not full yet has a last score of NaN, which no score is behind.
+        last_scores = block["last_score"].to_numpy(zero_copy_only=False)[rows]
+        last_ids = block["last_id"].fill_null(0).to_numpy()[rows]
+        useless = (scores < last_scores) | ((scores == last_scores) & (vec_ids >= last_ids))
+        if self._wanted.skip_own_id:
+            useless |= vec_ids == query_ids[rows]
+        rows, vec_ids, scores = rows[~useless], vec_ids[~useless], scores[~useless]
         order = np.lexsort((vec_ids, -scores, rows))
-        if self._skip_own_id:
-            order = order[vec_ids[order] != query_ids[rows[order]]]
-        order = order[ranges(0, np.bincount(rows[order])) < self._count]
-        return pa.table([query_ids[rows[order]], vec_ids[order], scores[order]], schema=_FOUND)
+        order = order[ranges(0, np.bincount(rows)) < self._wanted.count]
+        return pa.record_batch([query_ids[rows[order]], vec_ids[order], scores[order]], _FOUND)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
