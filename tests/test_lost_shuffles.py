@@ -5,8 +5,12 @@ from __future__ import annotations
 import pytest
 
 from tests.support.answers import assert_right
+from tests.support.builders import later, record, stamp
 from tests.support.losses import despite_lost_shuffles
+from tests.support.tables import frame, tuples
 from tracetally.jobs.catalog import all_jobs
+from tracetally.jobs.streams.late_records import WEIGHT_PER_SERVICE, replay_dropping_late
+from tracetally.streaming.lateness import EventBalance
 
 
 @pytest.mark.parametrize(
@@ -22,3 +26,17 @@ from tracetally.jobs.catalog import all_jobs
 def test_no_row_is_lost_or_doubled(spark, sample_dir, name):
     job = all_jobs()[name]
     despite_lost_shuffles(spark, lambda: assert_right(job, job(spark, sample_dir), sample_dir))
+
+
+def test_late_records_and_wrong_clocks_are_counted_once(spark, folder):
+    second = [{**record(n), "received_at": later(1)} for n in (1, 1, 1, 6, 30, 9000)]
+    archive = frame(spark, "span_records", [record(0), record(16), *second])
+
+    def check() -> None:
+        windows, balance = replay_dropping_late(
+            archive, WEIGHT_PER_SERVICE, [later(1)], folder.new_child("run"), max_ahead_seconds=60
+        )
+        assert sorted(tuples(windows)) == [(stamp(seconds), "api", 2) for seconds in (0, 6, 16)]
+        assert balance == EventBalance(entered=7, emitted=3, waiting=1, ahead=1)
+
+    despite_lost_shuffles(spark, check)

@@ -13,13 +13,12 @@ from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tracetally.functions.clock import epoch_ms, wall_clock
-from tracetally.functions.integers import sum_if
 from tracetally.jobs.configured.configs import load_configs, passes
 from tracetally.operators.rollup import EVENTS, partial_rollup, rollup
 from tracetally.plans.job_config import JobConfig
@@ -138,7 +137,7 @@ class ConfiguredRollups:
 
     def _land(self, events: Mapping[int, DataFrame], load_id: str) -> dict[str, int]:
         """Land each config's partial windows in one write, and count the events of each table."""
-        parts, names, counts = [], [], Observation()
+        parts, names = [], []
         for key, own in events.items():
             config = self.configs[key]
             ahead = is_ahead(F.col("event_ms"), "received_at", config.max_ahead_seconds)
@@ -147,9 +146,7 @@ class ConfiguredRollups:
             parts.append(partial_rollup(started, config.rollup, "config"))
             names += [f"{key}", f"{key}_ahead"]
         partials = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        sums = (sum_if(F.col("config") == name, EVENTS).alias(name) for name in names)
-        self._partials.add(partials.observe(counts, *sums), load_id)
-        return counts.get
+        return self._partials.add_counted(partials, load_id, EVENTS, names)
 
 
 def configured_rollups_backfill(

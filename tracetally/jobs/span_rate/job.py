@@ -6,13 +6,12 @@ import json
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tracetally.functions.clock import ns_to_ms
-from tracetally.functions.integers import sum_if
 from tracetally.operators.rollup import EVENTS, finished, partial_rollup, partial_schema, rollup
 from tracetally.plans.errors import ConfigError
 from tracetally.plans.job_config import JobConfig
@@ -54,12 +53,9 @@ class SpanIntake(Loads):
     def land(self, records: DataFrame, outcome: Column, load_id: str) -> dict[str, int]:
         """Store ``records`` by the ``outcome`` of their spans, and count each outcome."""
         outcome = F.when(is_rejected(), QUARANTINED).otherwise(outcome)
-        judged, counts = records.withColumn("outcome", outcome), Observation()
+        judged = records.withColumn("outcome", outcome)
         partials = partial_rollup(judged, self._spec, "outcome", REJECTED)
-        outcomes = (ACCEPTED, QUARANTINED, AHEAD, OUTSIDE)
-        sums = (sum_if(F.col("outcome") == name, EVENTS).alias(name) for name in outcomes)
-        self.add(partials.observe(counts, *sums), load_id)
-        return counts.get
+        return self.add_counted(partials, load_id, EVENTS, (ACCEPTED, QUARANTINED, AHEAD, OUTSIDE))
 
     def accepted(self) -> DataFrame:
         """The partial rows of the spans that count."""

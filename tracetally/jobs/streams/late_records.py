@@ -12,17 +12,19 @@ from pyspark.sql import types as T
 
 from tracetally.functions.clock import MINUTE
 from tracetally.jobs.span_rate.replays import DELIVERY_CUTS
-from tracetally.operators.rollup import combined_measure, rollup
+from tracetally.operators.rollup import EVENTS, combined_measure, partial_rollup, rollup
 from tracetally.plans.rollup_spec import RATE_WINDOW_SECONDS, GroupField, Measure, RollupSpec
-from tracetally.sinks.partitioned import PartitionedTable, with_day_and_hour
+from tracetally.sinks.loads import Loads
+from tracetally.sinks.partitioned import PartitionedTable, with_day, with_day_and_hour
 from tracetally.sources.records import read_records
 from tracetally.sources.rejection import accepted
 from tracetally.sources.tables import read_table
 from tracetally.sources.topics import FolderTopic
 from tracetally.storage import Folder, cached, run_folder
-from tracetally.streaming.guard import guarded
-from tracetally.streaming.lateness import EventBalance, counted_rollup
-from tracetally.streaming.runner import StreamRunner, emitted, finish
+from tracetally.streaming.closing import WindowCloser
+from tracetally.streaming.guard import AHEAD, is_ahead
+from tracetally.streaming.lateness import ENTERED, EventBalance
+from tracetally.streaming.runner import StreamRunner, finish
 
 # A reader of a live table has this many micro-batches to finish before its files are deleted.
 VERSIONS_KEPT_FOR_READERS = 60
@@ -45,13 +47,27 @@ def replay_dropping_late(
 ) -> tuple[DataFrame, EventBalance]:
     """Stream records delivery by delivery; return the closed windows and where the records went."""
     topic = FolderTopic(folder / "topic", archive.schema)
-    runner = StreamRunner(folder / "checkpoint")
-    usable = usable_records(topic.stream(), spec)
-    credible = guarded(usable, F.col("event_ms"), "received_at", max_ahead_seconds)
-    windows = counted_rollup(credible, spec).select(*spec.row_columns)
+    landing, closing = map(StreamRunner(folder / "checkpoint").branch, ("intake", "rollup"))
+    intake = Loads(folder / "intake", "outcome")
+    closer = WindowCloser(spec, intake, ENTERED, closing)
+    stored = rollup(usable_records(archive, spec), spec).select(*spec.row_columns)
+    table = PartitionedTable(folder / "windows", with_day(stored, "timestamp").schema)
+    ahead = is_ahead(F.col("event_ms"), "received_at", max_ahead_seconds)
+    outcome = F.when(ahead, AHEAD).otherwise(ENTERED)
+
+    def land(records: DataFrame, load_id: str) -> None:
+        judged = usable_records(records, spec).withColumn("outcome", outcome)
+        partials = partial_rollup(judged, spec, "outcome")
+        counts = intake.add_counted(partials, load_id, EVENTS, (ENTERED, AHEAD))
+        closer.landed(load_id, counts[ENTERED], counts[AHEAD])
+
+    def insert(windows: DataFrame, load_id: str) -> None:
+        table.append(with_day(windows, "timestamp"), load_id)
+
     for _ in topic.replay(archive, "received_at", cuts):
-        runner.follow(runner.start_files(windows, folder / "windows"))
-    return emitted(windows, folder / "windows"), EventBalance.of(runner)
+        finish([landing.start(topic.stream(), land)])
+        finish([closer.start(insert)])
+    return table.read().drop("day"), EventBalance.of(closing)
 
 
 def stream_late_drop(

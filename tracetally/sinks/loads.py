@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tracetally.functions.integers import sum_if
 from tracetally.storage import Folder, OwnFolder, no_rows
 
 
@@ -28,6 +30,18 @@ class Loads:
             for value, files in parts.items():
                 self.publish(value, files, load_id)
 
+    def add_counted(
+        self, rows: DataFrame, load_id: str, weight: str, values: Iterable[str]
+    ) -> dict[str, int]:
+        """Like :meth:`add`, and total the column ``weight`` for each of the tables ``values``.
+
+        The tasks that write do the counting, so an earlier stage that runs again adds nothing.
+        """
+        totals = Observation()
+        sums = (sum_if(F.col(self._column) == value, weight).alias(value) for value in values)
+        self.add(rows.observe(totals, *sums), load_id)
+        return totals.get
+
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[dict[str, OwnFolder]]:
         """Write ``rows`` and give the files of each value. Those not published are deleted."""

@@ -241,9 +241,14 @@ class PartitionedTable:
         return (self.folder / partition).holds(f"*/{self._load_key}={load_id}")
 
 
+def with_day(rows: DataFrame, time_column: str) -> DataFrame:
+    """Add the column of a table that is partitioned by day."""
+    return rows.withColumn("day", F.col(time_column).cast("date"))
+
+
 def with_day_and_hour(rows: DataFrame, time_column: str) -> DataFrame:
     """Add the columns of a table that is partitioned by hour."""
-    return rows.withColumns({"day": F.col(time_column).cast("date"), "hour": F.hour(time_column)})
+    return with_day(rows, time_column).withColumn("hour", F.hour(time_column))
 
 
 def store(
@@ -264,5 +269,4 @@ def store_by_day(
     rows: DataFrame, folder: Folder, time_column: str, sort_by: Sequence[Column | str] = ()
 ) -> DataFrame:
     """Like :func:`store`, partitioned by the day of ``time_column``."""
-    dated = rows.withColumn("day", F.col(time_column).cast("date"))
-    return store(dated, folder, sort_by=sort_by).drop("day")
+    return store(with_day(rows, time_column), folder, sort_by=sort_by).drop("day")

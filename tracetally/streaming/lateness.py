@@ -11,11 +11,8 @@ import json
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracetally.operators.rollup import EVENTS, rollup
-from tracetally.plans.rollup_spec import RollupSpec
 from tracetally.storage import Folder
 from tracetally.streaming.guard import AHEAD
 from tracetally.streaming.runner import StreamRunner
@@ -25,13 +22,6 @@ log = logging.getLogger(__name__)
 ENTERED, EMITTED = "entered", "emitted"
 
 
-def counted_rollup(events: DataFrame, spec: RollupSpec) -> DataFrame:
-    """A streaming rollup whose progress reports the events that entered it and that it emitted."""
-    entered = events.observe("input", F.count("*").alias(ENTERED))
-    windows = rollup(entered, spec, F.count("*").alias(EVENTS))
-    return windows.observe("output", F.sum(EVENTS).alias(EMITTED)).drop(EVENTS)
-
-
 @dataclass(frozen=True)
 class EventBalance:
     """Where the events of a rollup went, over all runs since its first start.
