@@ -14,11 +14,13 @@ from tests.support.answers import assert_right
 from tests.support.builders import span
 from tests.support.tables import assert_same_rows, frame, tuples
 from tracetally.jobs.catalog import all_jobs
+from tracetally.jobs.quality.defects import count_defects
 from tracetally.jobs.traces.paths import locate_in_trace
 from tracetally.operators import skew
 from tracetally.operators.ordered import Slices, with_earlier_max
 from tracetally.operators.reachability import least_hops
 from tracetally.operators.skew import GROUP_LIMIT_SETTING, LargeGroups, join_many_to_many
+from tracetally.operators.traces import split_traces
 from tracetally.session import overriding
 
 JOBS_WITH_LARGE_GROUPS = [
@@ -67,6 +69,27 @@ def test_a_long_chain_and_a_long_cycle_in_one_trace(spark, monkeypatch, limit, m
     assert_same_rows(found.select("span_id", "state", "depth", "top_span_id"), expected)
 
 
+@pytest.mark.parametrize("traces", [1000, 6000])
+def test_more_traces_make_more_tasks_and_not_larger_ones(spark, traces):
+    # Each trace has five rows: a root, its copy, two of its children and a span without a parent.
+    spans = spark.range(5 * traces).selectExpr(
+        "id AS row_id",
+        "string(id div 5) AS trace_id",
+        "string(id % 5 % 4) AS span_id",
+        "array('', '0', '0', 'lost', '')[int(id % 5)] AS parent_span_id",
+        "'api' AS service",
+        "1L AS start_ns",
+        "2L AS end_ns",
+        "timestamp_ntz'2025-03-12' AS received_at",
+    )
+    with overriding(spark, {GROUP_LIMIT_SETTING: "1000"}):
+        ordinary, large = split_traces(spans)
+        placed = tuples(ordinary.select("trace_id", F.spark_partition_id()))
+        assert_same_rows(count_defects(spans), [("api", 5 * traces, 0, 0, 0, 0, traces, traces)])
+    assert large is None and (len(placed), len(set(placed))) == (5 * traces, traces)
+    assert max(Counter(task for _, task in placed).values()) < 1500
+
+
 def test_a_lookup_spreads_a_key_with_a_third_of_the_rows(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(30_000).select("id", key)

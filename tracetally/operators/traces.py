@@ -4,7 +4,8 @@ Nearly all traces have a handful of spans, but one batch job's trace can hold a
 :func:`per_trace` runs a job's logic on both kinds, each with the :class:`Links` that suit it:
 
 * Ordinary traces are shuffled once, by trace. Removing copies, finding parents, walking to the
-  root and grouping by trace then all happen inside the task, with no further shuffle.
+  root and grouping by trace then all happen inside the task, with no further shuffle. A larger
+  table gets more tasks, not larger ones.
 * Large traces stay spread over the cluster and are handled with salted joins and sliced scans.
 """
 
@@ -52,7 +53,7 @@ def split_traces(spans: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The labelled rows of ordinary traces, partitioned by trace, and of large ones, if any."""
     rows = labelled(spans).where(F.col("trace_id").isNotNull())
     large = LargeGroups(rows, ["trace_id"])
-    return large.outside(rows).repartition("trace_id"), large.inside(rows) if large else None
+    return large.dealt_outside(rows), large.inside(rows) if large else None
 
 
 def per_trace(
